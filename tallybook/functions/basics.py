@@ -39,6 +39,11 @@ def sum_or_zero(values: ColumnOrName) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """A SHA-256 digest, in hex, of named columns. It tells null from ``''`` and one column from the next."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a generated column, of which a ``select`` can hold one.
 

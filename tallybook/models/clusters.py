@@ -1,0 +1,93 @@
+"""Visitor segments and search topics, both found with k-means."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybook.functions.basics import non_empty
+from tallybook.operators.joins import lookup
+from tallybook.reports.dishes import searched_dishes
+from tallybook.scratch import materialize, materialize_and_measure
+from tallybook.sources.tables import read_table
+
+_SEED = 7
+# The app has a handful of pages. Beyond this many, the rarer ones share dimensions while segments are found.
+_PAGE_DIMENSIONS = 32
+_TOPIC_DIMENSIONS = 24
+
+
+def _k_means(points: DataFrame, k: int, iterations: int, label: str) -> DataFrame:
+    """Replace the array column ``point`` with the number of its cluster, in the column ``label``."""
+    points, found = materialize_and_measure(points.withColumn("point", array_to_vector("point")), rows=F.count("*"))
+    if not found["rows"]:
+        return points.withColumn(label, F.lit(0)).drop("point")
+    method = KMeans(featuresCol="point", predictionCol=label, k=k, maxIter=iterations, tol=1e-3, seed=_SEED)
+    return method.fit(points).transform(points).drop("point")
+
+
+def segment_visitors(totals: DataFrame, k: int = 5) -> DataFrame:
+    """Each track's segment by its shares of impressions per page, and its exact distance from the segment's mean."""
+    seen = totals.where(non_empty("track_id") & (F.col("count_event") > 0))
+    views = materialize(seen.groupBy("track_id", "page_id").agg(F.sum("count_event").alias("views")))
+    pages = views.groupBy("page_id").count().orderBy(F.desc("count"), "page_id").take(_PAGE_DIMENSIONS)
+    width = max(len(pages), 1)
+    own_dimension = (F.when(F.col("page_id").eqNullSafe(page.page_id), index) for index, page in enumerate(pages))
+    shares = [F.sum(F.when(F.col("dimension") == i, F.col("views")).otherwise(0)) / F.sum("views") for i in range(width)]
+    profiles = (
+        views.withColumn("dimension", F.coalesce(*own_dimension, F.pmod(F.hash("page_id"), F.lit(width))))
+        .groupBy("track_id")
+        .agg(F.sum("views").alias("impressions"), F.array(*shares).alias("point"))
+    )
+    tracks, counted = materialize_and_measure(
+        _k_means(profiles, k, 50, "segment"), sizes=F.array(*(F.count_if(F.col("segment") == i) for i in range(k)))
+    )
+
+    visits = lookup(views, tracks, ["track_id"]).withColumn("share", F.col("views") / F.col("impressions"))
+    size = F.lit(counted["sizes"])[F.col("segment")]
+    means = materialize(visits.groupBy("segment", "page_id").agg((F.sum("share") / size).alias("mean")))
+    squares = [F.count("*").alias("pages"), F.sum(F.col("mean") ** 2).alias("squares")]
+    segments = means.groupBy("segment").agg(F.struct(*squares).alias("all"))
+    compared = (
+        lookup(visits, means, ["segment", "page_id"])
+        .groupBy(*tracks.columns)
+        .agg(F.sum((F.col("share") - F.col("mean")) ** 2).alias("on_seen_pages"), *squares)
+    )
+    on_other_pages = F.when(F.col("pages") < F.col("all.pages"), F.abs(F.col("all.squares") - F.col("squares")))
+    distance = F.sqrt(F.col("on_seen_pages") + on_other_pages.otherwise(0.0))
+    return lookup(compared, segments, ["segment"]).select(*tracks.columns, distance.alias("distance"))
+
+
+def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of visitors, by how their impressions are spread over the pages."""
+    return segment_visitors(read_table(spark, data_dir, "stored_totals"))
+
+
+def group_terms_by_dishes(records: DataFrame, k: int = 20) -> DataFrame:
+    """Each canonical term's number of dishes and its topic.
+
+    Every dish starts at a random point, farther out the more terms it has. Averaging from dishes to terms,
+    back, and to terms again draws together the terms that share dishes, and their directions are clustered.
+    """
+    links = materialize(searched_dishes(records).toDF("term", "dish").distinct())
+    axes = [f"x{axis}" for axis in range(_TOPIC_DIMENSIONS)]
+    points = links.groupBy("dish").count()
+    points = points.selectExpr("dish", *(f"sign(xxhash64(dish, '{axis}')) * sqrt(count) AS {axis}" for axis in axes))
+    means = [F.count("*").alias("links"), *(F.expr(f"avg({axis}) AS {axis}") for axis in axes)]
+    for source, target in (("dish", "term"), ("term", "dish"), ("dish", "term")):
+        points = lookup(links, points, [source]).groupBy(target).agg(*means)
+    points, centre = materialize_and_measure(points, **{axis: F.expr(f"nvl(avg({axis}), 0)") for axis in axes})
+
+    offsets = F.zip_with(F.array(*axes), F.lit([centre[axis] for axis in axes]), lambda x, middle: x - middle)
+    length = F.sqrt(F.aggregate("point", F.lit(1e-18), lambda total, x: total + x * x))
+    directions = (
+        points.select("term", F.col("links").alias("dishes"), offsets.alias("point"))
+        .withColumn("length", length)
+        .select("term", "dishes", F.transform("point", lambda x: x / F.col("length")).alias("point"))
+    )
+    return _k_means(directions, k, 10, "topic")
+
+
+def term_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty topics of search terms, by the dishes that each term brings up."""
+    return group_terms_by_dishes(read_table(spark, data_dir, "impressions"))

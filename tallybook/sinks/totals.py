@@ -49,10 +49,10 @@ def upsert(change: Transaction, table: Table, rows: DataFrame, merge: Callable[[
     """
     if not change.folders(table):
         return change.append(table, rows)
-    rows, touched = materialize_and_measure(rows, rows_in=F.count("*"), labels=F.collect_set(table.partition()))
+    rows, touched = materialize_and_measure(rows, rows=F.count("*"), labels=F.collect_set(table.partition()))
     if touched["labels"]:
         change.replace(table, merge(change.read(table, touched["labels"]).unionByName(rows)), touched["labels"])
-    return touched["rows_in"]
+    return touched["rows"]
 
 
 class ParquetTotals:

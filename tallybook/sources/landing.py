@@ -20,9 +20,14 @@ def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
-def is_passed_over(name: str) -> bool:
+def is_hidden(name: str) -> bool:
+    """Whether Spark leaves a file of this name out of its listings."""
+    return name.startswith(("_", "."))
+
+
+def _is_passed_over(name: str) -> bool:
     """Whether Spark's own file readers ignore, or cannot open, a file of this name."""
-    return name.startswith(("_", ".")) or ":" in name
+    return is_hidden(name) or ":" in name
 
 
 def _scanned_name() -> Column:
@@ -35,7 +40,7 @@ def _is_one_of(names: Sequence[str]) -> Column:
 
     It is written as one SQL expression because ``isin`` makes a JVM call per name.
     """
-    literals = ",".join(f"X'{name.encode().hex()}'" for name in names if not is_passed_over(name))
+    literals = ",".join(f"X'{name.encode().hex()}'" for name in names if not _is_passed_over(name))
     return F.expr(f"CAST(file_name AS BINARY) IN ({literals})") if literals else F.lit(False)
 
 
@@ -68,23 +73,23 @@ class LandingFolder:
         return seen.unionByName(rest.withColumn("landed_at", F.timestamp_millis("landed_at")))
 
     def arrivals(self, max_files: int | None = None) -> DataFrame:
-        """A stream with the ``file_name`` of each log as it lands, at most ``max_files`` per micro-batch."""
+        """A stream of the ``file_name`` of each log that lands, unless hidden; ``max_files`` per micro-batch."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A file that is moved in keeps its old modification time, and by default Spark ignores week-old files.
         reader = reader.options(pathGlobFilter=f"*{LOG_SUFFIX}", maxFileAge="36500d")
-        return reader.load(self.path).select(_scanned_name())
+        return reader.load(self.path).select(_scanned_name()).where(~F.col("file_name").rlike("^[_.]"))
 
     def read_lines(self, names: Sequence[str]) -> DataFrame:
         """``(file_name, payload)`` for each line of the named gzip files. A damaged file is an error."""
-        scan = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=False)
+        scan = self.spark.read.text(self.path, lineSep="\n")
         lines = scan.select(
             _scanned_name(), F.col("value").alias("payload"), F.col("_metadata.file_size").alias("size_bytes")
         ).where(_is_one_of(names))
         lines = lines.where(~self._is_large).union(lines.where(self._is_large).repartition(self._cores))
         lines = lines.drop("size_bytes")
-        if any(map(is_passed_over, names)):
+        if any(map(_is_passed_over, names)):
             lines = lines.union(extract_lines(self._passed_over(names), self._folder.uri).repartition(self._cores))
         return lines
 
@@ -108,4 +113,4 @@ class LandingFolder:
         )
 
     def _passed_over(self, names: Sequence[str]) -> DataFrame:
-        return _without_content(name_table(self.spark, list(filter(is_passed_over, names))))
+        return _without_content(name_table(self.spark, list(filter(_is_passed_over, names))))
