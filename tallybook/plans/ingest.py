@@ -16,7 +16,7 @@ from tallybook.sinks.archive import Archive
 from tallybook.sinks.store import Store, Table
 from tallybook.sinks.totals import TotalsTarget
 from tallybook.sources.gzip_json import UNREADABLE
-from tallybook.sources.landing import LandingFolder, name_table
+from tallybook.sources.landing import LandingFolder, collect_names, name_table
 
 log = logging.getLogger(__name__)
 
@@ -133,8 +133,7 @@ def load_folder(
     totals.create()
     landing = LandingFolder(spark, landing_folder)
     logs = name_table(spark, landing.log_names())
-    pending = logs.join(totals.ledger(), F.col("file_name") == F.col("source"), "left_anti")
-    names = [file.file_name for file in pending.collect()]
+    names = collect_names(logs.join(totals.ledger(), F.col("file_name") == F.col("source"), "left_anti"))
     if not names:
         return 0
     values = landing.read_values(names).persist()
@@ -149,6 +148,12 @@ def load_folder(
     return rows
 
 
+def names_of_slots(landing: LandingFolder, run_times: Sequence[str]) -> list[str]:
+    """The logs named for the local minutes of UTC run times such as ``20250310T014000``."""
+    requests = name_table(landing.spark, run_times).toDF("ts_nodash")
+    return collect_names(files_of_slots(requests, name_table(landing.spark, landing.log_names())))
+
+
 def roll_up_slots(spark: SparkSession, landing_folder: str, requests: DataFrame) -> DataFrame:
     """The rollup of each requested ``slot``, read from just the logs that are named for it.
 
@@ -156,6 +161,5 @@ def roll_up_slots(spark: SparkSession, landing_folder: str, requests: DataFrame)
     """
     landing = LandingFolder(spark, landing_folder)
     chosen = files_of_slots(requests, name_table(spark, landing.log_names()))
-    names = [file.file_name for file in chosen.select("file_name").distinct().collect()]
-    by_file = roll_up(clean_lines(landing.read_lines(names), "file_name"), "file_name")
+    by_file = roll_up(clean_lines(landing.read_lines(collect_names(chosen)), "file_name"), "file_name")
     return combine(by_file.join(chosen, "file_name"), "slot")

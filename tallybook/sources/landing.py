@@ -20,6 +20,11 @@ def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
 
 
+def collect_names(files: DataFrame) -> list[str]:
+    """The distinct ``file_name`` values of a work list, as the file readers need them."""
+    return sorted({file.file_name for file in files.select("file_name").collect()})
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark leaves a file of this name out of its listings."""
     return name.startswith(("_", "."))

@@ -13,16 +13,12 @@ from tallybook.plans.ingest import MAX_FILES_PER_COMMIT, run_increment
 from tallybook.sinks.archive import FILES, Archive
 from tallybook.sinks.store import Store, Table, Transaction
 from tallybook.sinks.totals import TotalsTarget
-from tallybook.sources.landing import LandingFolder, is_hidden, name_table
+from tallybook.sources.landing import LandingFolder, collect_names, is_hidden, name_table
 from tallybook.streaming.sink import start_batches, write_to_store
 
 RAW_OBJECTS = Table("raw_objects", "file_name string, payload string")
 
 
-def _names(files: DataFrame) -> list[str]:
-    return [file.file_name for file in files.select("file_name").collect()]
-
-
 def collect_objects(
     spark: SparkSession, landing_folder: str, archive_folder: str, target: str, every: str | None = None
 ) -> StreamingQuery:
@@ -33,7 +29,7 @@ def collect_objects(
     landing, store = LandingFolder(spark, landing_folder), Store(spark, target)
 
     def take(files: DataFrame, change: Transaction) -> None:
-        if names := _names(pending_files(files, Archive(change.spark, archive_folder).inherited_files())):
+        if names := collect_names(pending_files(files, Archive(change.spark, archive_folder).inherited_files())):
             change.append(RAW_OBJECTS, keep_objects(landing.read_lines(names)))
 
     with store.transaction() as start:
@@ -67,4 +63,4 @@ def watch_landing_folder(
     if hidden := [name for name in landing.log_names() if is_hidden(name)]:
         take(hidden)
     arrivals = landing.arrivals(MAX_FILES_PER_COMMIT)
-    return start_batches(arrivals, progress_folder, lambda files, _: take(_names(files)), every)
+    return start_batches(arrivals, progress_folder, lambda files, _: take(collect_names(files)), every)

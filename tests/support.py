@@ -4,7 +4,8 @@ import gzip
 import json
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -92,12 +93,30 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted((tuple(row[name] for name in columns or row) for row in dicts(result)), key=_order)
 
 
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: str = "string") -> list:
+    """Apply a column function to each of the values."""
+    table = frame(spark, f"place int, value {kind}", enumerate(values))
+    return [result for _, result in rows(table.select("place", function("value").alias("result")))]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
