@@ -1,61 +1,54 @@
 """Strict JSON parsing that stays in the JVM.
 
-Spark's parser stops after the first value, so on its own it accepts ``{"a": 1} junk`` and loses the second
-of two objects on a line. Here the text is parsed as the first item of a list whose second item is a seal
-made from the text's hash. The seal comes out in second place only if the text was exactly one value.
+Spark's parser stops after the first value, so on its own it accepts ``{"a": 1} junk`` and loses the second of
+two objects on a line. It also reads an absent key like an explicit null. One rewrite of the text solves both::
+
+    {"region": null}   ->   {"region": "0", "platform": "", "region": null, "_seal": "<hash of the text>"}
+
+The last value of a repeated key wins, so the defaults in front count only where a key is absent. The seal at
+the end is reached only if the object closes with the text's final brace.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import ColumnOrName, as_column
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
-_STRING_TAG = "s"
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+from tallybook.functions.basics import ColumnOrName, as_column, quoted
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damage"}
+_TAG = " "
 
-def _sealed_pair(text: ColumnOrName, seal: Column, item_type: str) -> Column:
-    """The parsed text and the parsed seal; null unless they form a valid list of just these two."""
 
-    def unwrap(parsed: Column) -> Column:
-        items = parsed["line"]["items"]
-        return F.when(parsed["damage"].isNull() & (F.size(parsed["line"]) == 1) & (F.size(items) == 2), items)
+def parse_object(text: ColumnOrName, fields: Mapping[str, str | None]) -> Column:
+    """A struct of some top-level ``fields`` of text that is exactly one JSON object; otherwise null.
 
-    wrapped = F.concat(F.lit('{"line":{"items":['), text, F.lit(","), seal, F.lit("]}}"))
-    return _let(F.from_json(wrapped, f"line map<string,array<{item_type}>>, damage string", _STRICT), unwrap)
-
-
-def _last_value_wins(fields: Column) -> Column:
-    keys = F.map_keys(fields)
-    entries = F.reverse(F.map_entries(fields))
-    latest = F.filter(entries, lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == index + 1)
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), fields).otherwise(F.map_from_entries(latest))
-
-
-def object_fields(text: ColumnOrName) -> Column:
-    """The top-level fields of text that is exactly one JSON object, as a map; otherwise null.
-
-    Strings are unescaped, an explicit null is a null entry, and any other value is its JSON text. Of a
-    repeated key the last value counts.
+    ``fields`` maps each name to its value when absent. Strings are unescaped, an explicit null is null, and any
+    other value is its JSON text. Give the result a column of its own, where Spark parses the text once.
     """
-    digest = F.xxhash64(text).cast("string")
-    pair = _sealed_pair(text, F.concat(F.lit('{"seal":"'), digest, F.lit('"}')), "map<string,string>")
-    return _let(pair, lambda items: F.when(items[1]["seal"] == digest, _last_value_wins(items[0])))
+    text = as_column(text)
+    head, tail = F.substring_index(text, "{", 1), F.substring_index(text, "}", -1)
+    outside = F.concat(head, tail)
+    # As bytes, the text is cut without being scanned for character boundaries.
+    inside = F.substring(text.cast("binary"), F.octet_length(head) + 2, F.octet_length(text) - F.octet_length(outside) - 2)
+    defaults = json.dumps({"_seal": ""} | {name: value for name, value in fields.items() if value is not None})[:-1]
+    opening = F.when(text.contains('"'), f"{defaults},").otherwise(defaults)
+    seal = F.xxhash64(text).cast("string")
+    parsed = F.from_json(
+        F.concat(opening, inside.cast("string"), F.lit(',"_seal":"'), seal, F.lit('"}')),
+        ", ".join(f"{quoted(name)} string" for name in (*fields, "_seal", "_damage")),
+        _STRICT,
+    )
+    return F.when(parsed["_damage"].isNull() & (parsed["_seal"] == seal) & (head != text) & is_blank(outside), parsed)
 
 
 def is_json_value(text: ColumnOrName) -> Column:
-    """Whether text is exactly one JSON value of any kind."""
-    digest = F.xxhash64(text).cast("string")
-    return _sealed_pair(text, digest, "string")[1].eqNullSafe(digest)
+    """Whether text that is not blank is exactly one JSON value: only that fits both after a key and in a list."""
+    after_key, in_list = (
+        parse_object(F.concat(F.lit(start), text, F.lit(end)), {}) for start, end in (('{"":', "}"), ('{"":[', "]}"))
+    )
+    return after_key.isNotNull() & in_list.isNotNull()
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -63,21 +56,32 @@ def is_blank(text: ColumnOrName) -> Column:
 
 
 def tagged_fields(text: ColumnOrName) -> Column:
-    """``object_fields`` with a tag before every key and string, which tells ``"7"`` from ``7``.
+    """All top-level fields of a valid JSON object as a map, in which a tag tells ``"7"`` from ``7``.
 
-    Read the entries with ``tagged_value``, ``json_type`` and ``untagged``.
+    A space is put after every unescaped quote. Between tokens it means nothing; every key and string then
+    starts with one. Read the entries with ``tagged_value``, ``json_type`` and ``untagged``.
     """
-    return object_fields(F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_TAG}$1'))
+    tagged = F.replace(F.replace(text, F.lit('"'), F.lit(f'"{_TAG}')), F.lit(f'\\"{_TAG}'), F.lit('\\"'))
+    return F.from_json(tagged, "map<string,string>")
+
+
+def last_values(fields: ColumnOrName) -> Column:
+    """A parsed map without the earlier values of its repeated keys."""
+    fields = as_column(fields)
+    keys = F.map_keys(fields)
+    entries = F.reverse(F.map_entries(fields))
+    latest = F.filter(entries, lambda entry, index: F.array_position(F.reverse(keys), entry["key"]) == index + 1)
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), fields).otherwise(F.map_from_entries(latest))
 
 
 def tagged_value(fields: ColumnOrName, key: str) -> Column:
-    return as_column(fields)[_STRING_TAG + key]
+    return as_column(fields)[_TAG + key]
 
 
 def untagged(value: ColumnOrName) -> Column:
     """The text of a tagged key or string; null for a value of any other type."""
     value = as_column(value)
-    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(len(_STRING_TAG) + 1)))
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
 def json_type(value: ColumnOrName) -> Column:
@@ -85,7 +89,7 @@ def json_type(value: ColumnOrName) -> Column:
     value = as_column(value)
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith(_TAG), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

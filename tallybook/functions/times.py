@@ -11,9 +11,11 @@ from tallybook.functions.basics import ColumnOrName, as_column
 LOCAL_OFFSET = timedelta(hours=7)
 DAY_SECONDS = 86_400
 
-# 2025-03-10 08:40:12 +0700; fields may be unpadded and the offset may be Z or hold a colon.
+# 2025-03-10 08:40:12 +0700. Fields may be unpadded; the offset, at most 18 hours, may be Z or hold a colon.
 _EVENT_TIME = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} (?:Z|[+-][0-9]{2}:?[0-9]{2})\z"
+    r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    r" (?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
+    r" (?:[+-](?:(?:0[0-9]|1[0-7]):?[0-5][0-9]|18:?00)|Z)\z"
 )
 # 20250310T014000
 _COMPACT_TIME = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})\z"
@@ -32,21 +34,21 @@ def written_day(text: ColumnOrName) -> Column:
 
 def event_day(text: ColumnOrName) -> Column:
     """The date as the record wrote it; null for a missing or invalid time."""
-    return F.when(event_instant(text).isNotNull(), written_day(text))
+    return F.when(as_column(text).rlike(_EVENT_TIME), written_day(text))
 
 
 def event_midnight(text: ColumnOrName) -> Column:
     """The instant at which the record's day began in its own offset: the ``date`` of the totals."""
     midnight = F.concat(F.substring_index(text, " ", 1), F.lit(" 0:0:0 "), F.substring_index(text, " ", -1))
-    return F.when(event_instant(text).isNotNull(), midnight.try_cast("timestamp"))
+    return F.when(as_column(text).rlike(_EVENT_TIME), midnight.try_cast("timestamp"))
 
 
 def event_midnight_text(text: ColumnOrName) -> Column:
     """``event_midnight`` as ISO 8601 text that keeps the offset. A missing time is null, an invalid one ``''``."""
     zone = F.substring_index(text, " ", -1)
     offset = F.when(zone.rlike("[1-9]"), F.concat_ws(":", zone.substr(1, 3), zone.substr(-2, 2))).otherwise("+00:00")
-    midnight = F.concat(written_day(text).cast("string"), F.lit("T00:00:00"), offset)
-    return F.when(event_instant(text).isNotNull(), midnight).when(as_column(text) != "", "")
+    midnight = F.concat(event_day(text).cast("string"), F.lit("T00:00:00"), offset)
+    return F.coalesce(midnight, F.when(as_column(text) != "", ""))
 
 
 def local_day(instant: ColumnOrName, offset: timedelta = LOCAL_OFFSET) -> Column:

@@ -58,7 +58,7 @@ def core_columns(record: Column) -> list[Column]:
 def archive_rows(objects: DataFrame, dropped: Collection[str] = DROPPED_FIELDS) -> DataFrame:
     """The archive's fixed columns and, with inferred types, every further field that is not ``dropped``.
 
-    ``objects`` has the ``file_name``, ``payload`` and ``keys`` of the accepted log objects.
+    ``objects`` has the ``file_name`` and ``payload`` of the accepted log objects.
     """
     fixed = [name for name in _FIXED_FIELDS if name != "fluentd_time"]
     further = infer_field_types(objects, skip={*fixed, *dropped})

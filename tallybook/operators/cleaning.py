@@ -4,49 +4,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import evaluated_once, parse_integer
-from tallybook.functions.strict_json import is_blank, is_json_value, object_fields
+from tallybook.functions.strict_json import is_blank, is_json_value, parse_object
 from tallybook.functions.times import event_instant, event_midnight
 from tallybook.functions.vietnamese import canonical_tones
 
 # The kinds of line. A skipped line is valid JSON, but no object.
 OBJECT, BLANK, SKIPPED, MALFORMED = "object", "blank", "skipped", "malformed"
 
+# The fields that make an impression, each with its value when the key is absent. An explicit null stays null.
+_FIELD_DEFAULTS = {
+    "fluentd_time": None,
+    "track_id": "",
+    "page_id": "",
+    "block_id": "",
+    "search_term": "",
+    "position": None,
+    "region": "0",
+    "platform": "",
+}
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    parsed = lines.withColumn("fields", parse_object("payload", _FIELD_DEFAULTS))
+    return parsed.withColumn("fields", evaluated_once(F.col("fields")))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``kind`` of each ``payload`` and, for objects, the map of its top-level ``fields``."""
+    """Add the ``kind`` of each ``payload`` and, for objects, the struct ``fields`` with an impression's text."""
     kind = (
         F.when(F.col("fields").isNotNull(), OBJECT)
         .when(is_blank("payload"), BLANK)
         .when(is_json_value("payload"), SKIPPED)
         .otherwise(MALFORMED)
     )
-    return lines.withColumn("fields", evaluated_once(object_fields("payload"))).withColumn("kind", kind)
+    return _with_fields(lines).withColumn("kind", kind)
 
 
 def keep_objects(lines: DataFrame) -> DataFrame:
     """The lines that hold exactly one JSON object, with their ``fields``."""
-    return lines.withColumn("fields", evaluated_once(object_fields("payload"))).where(F.col("fields").isNotNull())
+    return _with_fields(lines).where(F.col("fields").isNotNull())
 
 
-def field(name: str, if_absent: str | None = None) -> Column:
-    """The text of a parsed line's field. The default is for an absent key only; an explicit null stays null."""
-    value = F.col("fields")[name]
-    return value if if_absent is None else F.when(F.map_contains_key("fields", name), value).otherwise(if_absent)
+def _typed_columns(prefix: str) -> list[Column]:
+    """The columns of a typed impression, from logged text whose column names start with ``prefix``."""
+    return [
+        event_midnight(f"{prefix}fluentd_time").alias("date"),
+        *(F.col(f"{prefix}{name}") for name in ("track_id", "page_id", "block_id")),
+        canonical_tones(f"{prefix}search_term").alias("search_term"),
+        *(parse_integer(f"{prefix}{name}").alias(name) for name in ("position", "region")),
+        F.col(f"{prefix}platform"),
+    ]
 
 
 def to_impressions(parsed: DataFrame, *keep: str | Column) -> DataFrame:
     """The typed impression of each parsed line, after the columns in ``keep``. Bad values become null."""
-    return parsed.select(
-        *keep,
-        event_midnight(field("fluentd_time")).alias("date"),
-        field("track_id", "").alias("track_id"),
-        field("page_id", "").alias("page_id"),
-        field("block_id", "").alias("block_id"),
-        canonical_tones(field("search_term", "")).alias("search_term"),
-        parse_integer(field("position")).alias("position"),
-        parse_integer(field("region", "0")).alias("region"),
-        field("platform", "").alias("platform"),
-    )
+    return parsed.select(*keep, *_typed_columns("fields."))
 
 
 def clean_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -56,16 +68,7 @@ def clean_lines(lines: DataFrame, *keep: str) -> DataFrame:
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Typed impressions from records that are already extracted into text columns. Nulls stay null."""
-    return records.select(
-        event_midnight("fluentd_time").alias("date"),
-        "track_id",
-        "page_id",
-        "block_id",
-        canonical_tones("search_term").alias("search_term"),
-        parse_integer("position").alias("position"),
-        parse_integer("region").alias("region"),
-        "platform",
-    )
+    return records.select(*_typed_columns(""))
 
 
 def record_fault(time: Column, region: Column) -> Column:
@@ -78,7 +81,7 @@ def record_fault(time: Column, region: Column) -> Column:
 def line_fault() -> Column:
     """Why a parsed line cannot be archived, or null. A blank line is no fault."""
     not_object = F.create_map(F.lit(MALFORMED), F.lit(MALFORMED), F.lit(SKIPPED), F.lit("not_object"))[F.col("kind")]
-    return F.coalesce(not_object, record_fault(field("fluentd_time"), field("region")))
+    return F.coalesce(not_object, record_fault(F.col("fields.fluentd_time"), F.col("fields.region")))
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import quoted
-from tallybook.functions.strict_json import json_type, tagged_fields, untagged
+from tallybook.functions.strict_json import json_type, last_values, tagged_fields, untagged
+from tallybook.operators.cleaning import keep_objects
 
 # More fields than this mean that the logs use data as keys, and no table can give each a column.
 MAX_FIELDS = 10_000
@@ -22,28 +23,20 @@ def field_type_counts(lines: DataFrame) -> DataFrame:
 
     Each file also has a row with a null ``field`` that counts its objects.
     """
-    fields = lines.select("file_name", F.explode(F.array(tagged_fields("payload"))).alias("fields"))
+    fields = keep_objects(lines).select("file_name", tagged_fields("payload").alias("fields"))
     object_marker = F.expr("array(named_struct('key', string(null), 'value', string(null)))")
-    entries = fields.select("file_name", F.inline(F.concat(F.map_entries("fields"), object_marker)))
-    counts = entries.groupBy("file_name", "key", json_type("value").alias("json_type")).agg(
-        F.count("*").alias("occurrences")
-    )
-    return counts.select("file_name", untagged("key").alias("field"), "json_type", "occurrences")
+    entries = fields.select("file_name", F.concat(F.map_entries(last_values("fields")), object_marker).alias("entries"))
+    counts = entries.select("file_name", F.inline_outer("entries")).groupBy("file_name", "key", json_type("value"))
+    return counts.count().withColumn("key", untagged("key")).toDF("file_name", "field", "json_type", "occurrences")
 
 
 def infer_field_types(objects: DataFrame, skip: Collection[str] = ()) -> dict[str, str]:
-    """The column type that fits all values of each top-level field, judged on every object.
-
-    ``objects`` has the ``payload`` of valid JSON objects and the list of their ``keys``.
-    """
-    wanted = F.array_except("keys", F.lit(list(skip)).cast("array<string>"))
-    parsed = objects.where(F.size(wanted) > 0).select(
-        wanted.alias("keys"), F.from_json("payload", "map<string,variant>").alias("values")
-    )
+    """The column type that fits all values of each top-level field, judged on the ``payload`` of every object."""
     # An object that repeats a nested key has no variant form, so its fields count as text.
-    value = F.when(F.col("values").isNull(), F.lit("").cast("variant")).otherwise(F.col("values")[F.col("field")])
-    types = parsed.select(F.explode("keys").alias("field"), "values").groupBy("field").agg(F.schema_of_variant_agg(value))
-    found = types.orderBy("field").take(MAX_FIELDS + 1)
+    as_text = F.from_json("payload", "map<string,string>").cast("map<string,variant>")
+    values = objects.select(F.coalesce(F.from_json("payload", "map<string,variant>"), as_text).alias("values"))
+    fields = values.select(F.explode_outer("values")).where(F.col("key").isNotNull() & ~F.col("key").isin(list(skip)))
+    found = fields.groupBy("key").agg(F.schema_of_variant_agg("value")).orderBy("key").take(MAX_FIELDS + 1)
     if len(found) > MAX_FIELDS:
         raise ValueError(f"The logs have more than {MAX_FIELDS} different top-level fields.")
     return {name: _TYPE_WORD.sub(lambda word: _COLUMN_TYPES.get(word[0], word[0]), kind) for name, kind in found}

@@ -1,5 +1,7 @@
 """Finding similar texts and similar sets without comparing everything with everything."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +68,12 @@ def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
         "name", F.when(is_first, F.col("last")).otherwise(F.col("first")).alias("other"), F.lit(1.0).alias("similarity")
     )
 
-    placed = _min_hash_buckets(members.join(sets.where(is_first), "name", "left_semi"))
+    placed = materialize(_min_hash_buckets(members.join(sets.where(is_first), "name", "left_semi")))
     as_other = F.struct(F.col("name").alias("other"), F.col("size").alias("other_size"))
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("sets"), F.min(as_other).alias("first"))
-    placed = materialize(lookup(placed, buckets.where(F.col("sets") > 1), ["bucket"]))
-    crowded = placed.where(F.col("sets") > _CROWDED_BUCKET).select("name", "size", "first.*")
-    found = materialize(twins.union(_confirmed(crowded, members)))
+    placed = materialize(lookup(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
+    crowded = placed.where(F.col("count") > _CROWDED_BUCKET)
+    with_first = lookup(crowded, crowded.groupBy("bucket").agg(F.min(as_other).alias("first")), ["bucket"])
+    found = materialize(twins.union(_confirmed(with_first.select("name", "size", "first.*"), members)))
 
     alone = placed.join(found, "name", "left_anti")
     found = found.union(_confirmed(alone.join(placed.select("bucket", F.inline(F.array(as_other))), "bucket"), members))
@@ -80,15 +82,22 @@ def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _min_hash_buckets(members: DataFrame) -> DataFrame:
-    """``(name, size, bucket)`` for each band. A band that one item fills alone would gather all its sets."""
-    picks = [F.min_by("item", F.xxhash64("item", "band", F.lit(row))) for row in range(_HASHES_PER_BAND)]
-    bands = (
-        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy("name", "band")
-        .agg(F.count("*").alias("size"), F.array(*picks).alias("picks"))
+    """``(name, size, bucket)`` for each band, but for bands that one item fills alone and would crowd with its sets.
+
+    The high half of each hash orders the items anew, and the low half tells which item came first.
+    """
+    low_half = (1 << 32) - 1
+    picks = [f"min(xxhash64(item, {seed}) << 32 | item & {low_half})" for seed in range(_BANDS * _HASHES_PER_BAND)]
+    bands = ", ".join(f"array({', '.join(band)})" for band in batched(picks, _HASHES_PER_BAND))
+    signatures = (
+        members.withColumn("item", F.xxhash64("item"))
+        .groupBy("name")
+        .agg(F.count("*").alias("size"), F.expr(f"array({bands})").alias("bands"))
     )
-    varied = bands.where(F.array_min("picks") != F.array_max("picks"))
-    return varied.select("name", "size", F.xxhash64("band", "picks").alias("bucket"))
+    band = F.col("band")
+    is_varied = F.greatest(*(band[0].bitwiseXOR(band[row]).bitwiseAND(low_half) for row in range(_HASHES_PER_BAND))) > 0
+    varied = signatures.withColumn("band", F.explode_outer("bands")).where(is_varied)
+    return varied.select("name", "size", F.xxhash64(band).alias("bucket"))
 
 
 def _confirmed(proposals: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import evaluated_once, sum_or_zero
-from tallybook.functions.strict_json import tagged_fields, tagged_value, untagged
+from tallybook.functions.basics import sum_or_zero
+from tallybook.functions.strict_json import last_values, tagged_fields, tagged_value, untagged
 from tallybook.operators.cleaning import MALFORMED, faulty_lines, keep_objects
 from tallybook.operators.inference import column_names, field_type_counts, infer_field_types, read_fields
 from tallybook.operators.joins import lookup
@@ -30,7 +30,7 @@ def gzip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     log.info("Read %(values)d JSON values; %(damaged)d files are unreadable.", counts)
     fields = F.when(F.col("kind") == "object", tagged_fields("payload"))
-    return values.withColumn("fields", evaluated_once(fields)).select(
+    return values.withColumn("fields", fields).withColumn("fields", last_values("fields")).select(
         "file_name",
         "value_no",
         "kind",
@@ -43,7 +43,7 @@ def gzip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_fields(lines: DataFrame) -> DataFrame:
     """One row per JSON object: the line's other columns, then a typed column for every field of any object."""
     origin = lines.drop("payload").columns
-    objects = keep_objects(lines).withColumn("keys", F.map_keys("fields"))
+    objects = keep_objects(lines)
     types = infer_field_types(objects)
     if not types:
         return objects.select(*origin)

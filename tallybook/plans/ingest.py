@@ -108,14 +108,7 @@ def _judged_lines(landing: LandingFolder, names: Sequence[str], free_framing: bo
     """All that the archive and the rollup need of each line, so that the files are decompressed once."""
     lines = landing.read_values(names) if free_framing else landing.read_lines(names)
     reason = F.when(F.col("payload").isNull(), UNREADABLE).otherwise(line_fault())
-    return to_impressions(
-        parse_lines(lines.select("file_name", "payload")),
-        "file_name",
-        "payload",
-        "kind",
-        reason.alias("reason"),
-        F.map_keys("fields").alias("keys"),
-    )
+    return to_impressions(parse_lines(lines), "file_name", "payload", "kind", reason.alias("reason"))
 
 
 def _as_sources(files: DataFrame, run: str | None) -> DataFrame:

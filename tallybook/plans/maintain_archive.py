@@ -7,7 +7,7 @@ from tallybook.functions.basics import parse_integer, sum_or_zero
 from tallybook.functions.file_names import archive_stem, is_log, log_stem
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.archiving import core_columns
-from tallybook.operators.cleaning import field, keep_objects, record_fault
+from tallybook.operators.cleaning import keep_objects, record_fault
 from tallybook.schema import ROLLUP_KEY
 from tallybook.scratch import new_folder
 from tallybook.sinks.store import Store, Table, day_label
@@ -18,7 +18,7 @@ def compare_with_logs(files: DataFrame, lines: DataFrame, archived: DataFrame) -
     """Per ``file_name``, how far its archived rows match, copy for copy, the rows that its lines should give."""
     files = files.select("file_name", log_stem("file_name").alias("source_stem"))
     objects = keep_objects(lines.join(files, "file_name"))
-    accepted = objects.where(record_fault(field("fluentd_time"), field("region")).isNull())
+    accepted = objects.where(record_fault(F.col("fields.fluentd_time"), F.col("fields.region")).isNull())
     expected = accepted.select("source_stem", *core_columns(F.col("fields")))
     actual = archived.join(files, "source_stem", "left_semi").select(*expected.columns)
     copies = (

@@ -15,7 +15,7 @@ from tallybook.plans.load import import_totals
 from tallybook.schema import ROLLUP_KEY
 from tallybook.sinks.store import UNDATED, Table, day_label
 from tallybook.sinks.totals import TOTALS, ParquetTotals
-from tallybook.sources.tables import read_table
+from tallybook.sources.tables import read_records, read_table
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def totals_restate_days(
 ) -> DataFrame:
     """Repair wrongly loaded days of the stored totals from the extracted records."""
     totals = import_totals(spark, data_dir, target, merge_keys=False)
-    restate_days(totals, clean_records(read_table(spark, data_dir, "impressions")), first_day, last_day)
+    restate_days(totals, clean_records(read_records(spark, data_dir)), first_day, last_day)
     return totals.read()
 
 

@@ -15,14 +15,13 @@ from tallybook.operators.cleaning import (
     SKIPPED,
     clean_lines,
     clean_records,
-    field,
     parse_lines,
     to_impressions,
 )
 from tallybook.operators.rollup import roll_up, zero_bad_measures
 from tallybook.schema import ROLLUP_KEY
 from tallybook.scratch import materialize_and_measure
-from tallybook.sources.tables import read_log_lines, read_table
+from tallybook.sources.tables import read_log_lines, read_records, read_table
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +54,13 @@ def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup of the records that arrive already extracted into columns."""
-    return roll_up(clean_records(read_table(spark, data_dir, "impressions")))
+    return roll_up(clean_records(read_records(spark, data_dir)))
 
 
 def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's instant and its day: in its own offset as the totals see it, in UTC as the archive does."""
     instant = times.event_instant("fluentd_time")
-    return read_table(spark, data_dir, "impressions").select(
+    return read_records(spark, data_dir).select(
         "record_id",
         instant.alias("instant"),
         times.event_day("fluentd_time").alias("day"),
@@ -73,7 +72,7 @@ def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: its lines of each kind, its objects without a usable time, and the size of its own rollup."""
-    impressions = to_impressions(parse_lines(lines), "file_name", "kind", non_empty(field("fluentd_time")).alias("timed"))
+    impressions = to_impressions(parse_lines(lines), "file_name", "kind", non_empty("fields.fluentd_time").alias("timed"))
     groups = impressions.groupBy("file_name", "kind", *ROLLUP_KEY).agg(
         F.count("*").alias("lines"), F.count_if("timed").alias("timed")
     )

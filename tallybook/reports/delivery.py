@@ -14,7 +14,7 @@ from tallybook.operators.inference import field_type_counts
 from tallybook.operators.joins import lookup
 from tallybook.operators.similarity import wide_hash
 from tallybook.scratch import materialize
-from tallybook.sources.tables import read_log_lines, read_table
+from tallybook.sources.tables import read_log_lines, read_records, read_table
 
 _STRETCH_BITS = 14
 
@@ -105,7 +105,7 @@ def resend_inflation(records: DataFrame) -> DataFrame:
 
 def resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much records that were sent more than once inflate the impression counts."""
-    return resend_inflation(read_table(spark, data_dir, "impressions"))
+    return resend_inflation(read_records(spark, data_dir))
 
 
 def arrival_curve(records: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def arrival_curve(records: DataFrame) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a day's impressions take to arrive, and so when its totals can be trusted."""
-    return arrival_curve(read_table(spark, data_dir, "impressions"))
+    return arrival_curve(read_records(spark, data_dir))
 
 
 def day_shifts(records: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def day_shifts(records: DataFrame) -> DataFrame:
 
 def day_boundary_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why daily counts differ between the totals, which use a record's own day, and the archive's UTC days."""
-    return day_shifts(read_table(spark, data_dir, "impressions"))
+    return day_shifts(read_records(spark, data_dir))
 
 
 def missing_positions(records: DataFrame) -> DataFrame:
@@ -162,4 +162,4 @@ def missing_positions(records: DataFrame) -> DataFrame:
 
 def position_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of lost log records, from the holes in the positions seen for each list."""
-    return missing_positions(read_table(spark, data_dir, "impressions"))
+    return missing_positions(read_records(spark, data_dir))

@@ -9,7 +9,7 @@ from tallybook.operators.cooccurrence import top_partners
 from tallybook.operators.ranking import top_per_group
 from tallybook.operators.timeline import period, tracked_events
 from tallybook.scratch import materialize
-from tallybook.sources.tables import read_table
+from tallybook.sources.tables import read_records, read_table
 
 
 def _list_position() -> Column:
@@ -59,7 +59,7 @@ def competitors(records: DataFrame, k: int = 5, min_showings: int = 2) -> DataFr
 
 def dish_co_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dish's closest competitors: the five dishes most often shown in the same list."""
-    return competitors(read_table(spark, data_dir, "impressions"))
+    return competitors(read_records(spark, data_dir))
 
 
 def exposure_per_shop(archived: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import empty_to_null, non_empty, parse_integer
+from tallybook.functions.basics import empty_to_null, non_empty, parse_integer, sum_or_zero
 from tallybook.functions.times import event_day, local_day
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.similarity import similar_sets
 from tallybook.reports.dishes import searched_dishes
-from tallybook.scratch import new_folder
+from tallybook.scratch import materialize_and_measure, new_folder
 from tallybook.sinks.store import Store, Table
-from tallybook.sources.tables import read_table
+from tallybook.sources.tables import read_records, read_table
 
 VISITOR_SKETCHES = Table("visitor_sketches", "platform string, day date, visitors binary")
 
@@ -41,7 +41,7 @@ def daily_reach(records: DataFrame) -> DataFrame:
 
 def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many visitors, search terms and dishes each region has per day."""
-    return daily_reach(read_table(spark, data_dir, "impressions"))
+    return daily_reach(read_records(spark, data_dir))
 
 
 def visitor_sketches(totals: DataFrame) -> DataFrame:
@@ -87,19 +87,19 @@ def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_terms(records: DataFrame, share: float = 0.002) -> DataFrame:
     """Every canonical term with ``share`` of the searches or more, and none with less than half of that.
 
-    Each task fills a frequent-items sketch whose error is under a sixth of the share. The sketches merge in
-    two steps, so that no task receives all of them.
+    Each task fills a frequent-items sketch. The sketches merge in groups, so that no task receives all of them,
+    and the groups' counts are added up. The error stays under a quarter of the share.
     """
     terms = records.where(non_empty("search_term")).select(canonical_tones("search_term").alias("term"))
-    sketches = terms.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(term, {math.ceil(20 / share)})").alias("sketch"), F.count("*").alias("searches")
+    tracked = math.ceil(30 / share)
+    groups, total = materialize_and_measure(
+        terms.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+            F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("top"), F.count("*").alias("searches")
+        ),
+        searches=sum_or_zero("searches"),
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)})").alias("top"),
-        F.sum("searches").alias("searches"),
-    )
-    top = merged.select(F.inline("top"), "searches").where(F.col("count") >= 0.75 * share * F.col("searches"))
-    return top.select(F.col("item").alias("term"), F.col("count").alias("records"))
+    counts = groups.select(F.inline("top")).groupBy(F.col("item").alias("term")).agg(F.sum("count").alias("records"))
+    return counts.where(F.col("records") >= 0.75 * share * total["searches"])
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

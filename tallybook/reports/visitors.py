@@ -16,7 +16,7 @@ from tallybook.operators.timeline import (
     with_previous,
 )
 from tallybook.scratch import materialize
-from tallybook.sources.tables import read_table
+from tallybook.sources.tables import read_records, read_table
 
 
 def visits(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
@@ -51,7 +51,7 @@ def visits(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFram
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with its length, searches, depth, and entry and exit pages."""
-    return visits(read_table(spark, data_dir, "impressions"))
+    return visits(read_records(spark, data_dir))
 
 
 def page_moves(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
@@ -124,7 +124,7 @@ def peak_rates(records: DataFrame, window_seconds: int = 60, human_limit: int =
 
 def crawler_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking ids that see items faster than a person can, and so distort the totals."""
-    return peak_rates(read_table(spark, data_dir, "impressions"))
+    return peak_rates(read_records(spark, data_dir))
 
 
 def credit_campaigns(records: DataFrame, within_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -155,4 +155,4 @@ def credit_campaigns(records: DataFrame, within_seconds: int = DAY_SECONDS) -> D
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions credited to the advert keyword that last brought the visitor within a day."""
-    return credit_campaigns(read_table(spark, data_dir, "impressions"))
+    return credit_campaigns(read_records(spark, data_dir))

@@ -1,10 +1,13 @@
 """The Parquet tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.schema import INPUT_TABLES
 
+# Neighbouring records mostly share their rollup key, so they are spread in runs and still combine early.
+_RUN_BITS = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, a file or a folder, with its declared schema."""
@@ -13,13 +16,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``log_lines`` table, laid out so that every core has lines to parse."""
-    return use_all_cores(read_table(spark, data_dir, "log_lines"), "file_name", "line_no")
+    return use_all_cores(read_table(spark, data_dir, "log_lines"), "file_name", F.shiftright("line_no", _RUN_BITS))
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``impressions`` table, laid out so that every core has times to parse."""
+    return use_all_cores(read_table(spark, data_dir, "impressions"), F.shiftright("record_id", _RUN_BITS))
 
 
-def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. A large scan is left unshuffled."""
+def use_all_cores(scan: DataFrame, *even_key: Column | str) -> DataFrame:
+    """Spread a scan so small that most cores would get no split. Any larger scan is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *unique_key)
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *even_key)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallybook.functions.basics import parse_integer
 from tallybook.functions.times import event_day, local_day
@@ -81,7 +80,7 @@ def test_depth_quantiles(spark, data_dir):
 def test_frequent_terms(spark, data_dir):
     terms = read_table(spark, data_dir, "impressions").select(canonical_tones("search_term"))
     exact = Counter(term for (term,) in rows(terms) if term)
-    found = dict(rows(estimates.approx_frequent_terms(spark, data_dir)))
-    assert found.keys() >= {term for term, count in exact.items() if count >= 0.002 * exact.total()}
+    found, searches = dict(rows(estimates.approx_frequent_terms(spark, data_dir))), exact.total()
+    assert found.keys() >= {term for term, count in exact.items() if count >= 0.002 * searches}
     for term, count in found.items():
-        assert abs(count - exact[term]) <= 0.001 * exact.total() <= exact[term]
+        assert abs(count - exact[term]) <= 0.001 * searches <= exact[term]

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tallybook.functions.strict_json import json_type, object_fields, tagged_fields, tagged_value, untagged
+from tallybook.functions.strict_json import json_type, last_values, parse_object, tagged_fields, tagged_value, untagged
 from tallybook.operators.cleaning import parse_lines
 from tests.support import evaluate, lines_of, rows
 
@@ -42,6 +42,7 @@ def test_lines_are_judged_as_a_strict_parser_judges_them(spark):
         *('{"a":1},{"seal":"0"}]}}', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":NaN}', '{"a":-Infinity}'),
         *('{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "﻿{}", "\f", "\xa0", "1 2", "1,2", "nul", '""', "null", "[]"),
         *(' \t{"a":{"b":1,"b":2}}\r', '{"damage":"x","line":1,"seal":2}', '{"a":1e999}', '{"":""}', "", " \t\r"),
+        *("{", "}", " { ", " } ", "}{", "{,}", "{ \t}", '{,"a":1}', '1,"a":2', '1],"a":[2', '{"_seal":"x","_damage":1}'),
         *(SAMPLE[:end] for end in range(len(SAMPLE) + 1)),
         *_mutations(4000),
     ]
@@ -51,9 +52,9 @@ def test_lines_are_judged_as_a_strict_parser_judges_them(spark):
 
 def test_fields_keep_nulls_and_give_other_values_as_json(spark):
     text = r'{"a": 1, "A": "à", "n": null, "o": {"a": [1, true]}, "a": "last", "z": "x", "z": null}'
-    [fields] = evaluate(spark, object_fields, [text])
-    assert dict(fields) == {"a": "last", "A": "à", "n": None, "o": '{"a":[1,true]}', "z": None}
-    assert len(fields) == 5
+    expected = {"a": "last", "n": None, "o": '{"a":[1,true]}', "z": None, "absent": "default"}
+    [fields] = evaluate(spark, lambda line: parse_object(line, dict.fromkeys(expected, "default")), [text])
+    assert fields.items() >= expected.items()
 
 
 def test_types(spark):
@@ -69,6 +70,6 @@ def test_types(spark):
 
 def test_tags_come_off_strings_only(spark):
     def values(text):
-        return F.transform(F.map_values(tagged_fields(text)), lambda value: untagged(value))
+        return F.transform(F.map_values(last_values(tagged_fields(text))), lambda value: untagged(value))
 
-    assert evaluate(spark, values, ['{"a": "sữa", "b": "", "c": 1}']) == [["sữa", "", None]]
+    assert evaluate(spark, values, [r'{"a": 0, "a": " \" \\", "b": "", "c": 1}']) == [[None, "", ' " \\']]
