@@ -44,6 +44,11 @@ def fingerprint(*columns: ColumnOrName) -> Column:
     return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256)
 
 
+def wide_hash(*values: ColumnOrName) -> list[Column]:
+    """``hash0`` and ``hash1`` of the non-null values: cheap 64-bit hashes that are too wide together to collide."""
+    return [F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in range(2)]
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a generated column, of which a ``select`` can hold one.
 

@@ -21,34 +21,32 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _TAG = " "
 
 
-def parse_object(text: ColumnOrName, fields: Mapping[str, str | None]) -> Column:
+def parse_object(text: str, fields: Mapping[str, str | None]) -> Column:
     """A struct of some top-level ``fields`` of text that is exactly one JSON object; otherwise null.
 
-    ``fields`` maps each name to its value when absent. Strings are unescaped, an explicit null is null, and any
-    other value is its JSON text. Give the result a column of its own, where Spark parses the text once.
+    ``text`` is a column name or SQL expression, and ``fields`` maps each name to its value when absent. Strings
+    are unescaped, an explicit null is null, and any other value is its JSON text. Give the result a column of
+    its own, where Spark parses the text once.
     """
-    text = as_column(text)
-    head, tail = F.substring_index(text, "{", 1), F.substring_index(text, "}", -1)
-    outside = F.concat(head, tail)
+    head, tail = f"substring_index({text}, '{{', 1)", f"substring_index({text}, '}}', -1)"
+    size = f"octet_length({text}) - octet_length({head} || {tail}) - 2"
     # As bytes, the text is cut without being scanned for character boundaries.
-    inside = F.substring(text.cast("binary"), F.octet_length(head) + 2, F.octet_length(text) - F.octet_length(outside) - 2)
+    inside = F.expr(f"string(substring(binary({text}), octet_length({head}) + 2, {size}))")
     defaults = json.dumps({"_seal": ""} | {name: value for name, value in fields.items() if value is not None})[:-1]
-    opening = F.when(text.contains('"'), f"{defaults},").otherwise(defaults)
-    seal = F.xxhash64(text).cast("string")
+    comma, seal = F.expr(f"""if(contains({text}, '"'), ',', '')"""), F.expr(f"string(xxhash64({text}))")
     parsed = F.from_json(
-        F.concat(opening, inside.cast("string"), F.lit(',"_seal":"'), seal, F.lit('"}')),
+        F.concat(F.lit(defaults), comma, inside, F.lit(',"_seal":"'), seal, F.lit('"}')),
         ", ".join(f"{quoted(name)} string" for name in (*fields, "_seal", "_damage")),
         _STRICT,
     )
-    return F.when(parsed["_damage"].isNull() & (parsed["_seal"] == seal) & (head != text) & is_blank(outside), parsed)
+    in_braces = F.expr(f"{size} >= 0") & is_blank(F.expr(f"{head} || {tail}"))
+    return F.when(parsed["_damage"].isNull() & (parsed["_seal"] == seal) & in_braces, parsed)
 
 
-def is_json_value(text: ColumnOrName) -> Column:
+def is_json_value(text: str) -> Column:
     """Whether text that is not blank is exactly one JSON value: only that fits both after a key and in a list."""
-    after_key, in_list = (
-        parse_object(F.concat(F.lit(start), text, F.lit(end)), {}) for start, end in (('{"":', "}"), ('{"":[', "]}"))
-    )
-    return after_key.isNotNull() & in_list.isNotNull()
+    after_key, in_list = f"""'{{"":' || {text} || '}}'""", f"""'{{"":[' || {text} || ']}}'"""
+    return parse_object(after_key, {}).isNotNull() & parse_object(in_list, {}).isNotNull()
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Callable
 from functools import partial
+from itertools import groupby
 from unicodedata import normalize
 
 import pyarrow as pa
@@ -121,6 +122,13 @@ def _ranked_characters() -> str:
     return string.punctuation + string.digits + lower.upper() + lower
 
 
+def _as_ranges(characters: str) -> str:
+    """The content of a character class. Java tries single characters one by one, so neighbours are joined."""
+    numbered = enumerate(sorted(map(ord, characters)))
+    runs = ([code for _, code in run] for _, run in groupby(numbered, lambda pair: pair[1] - pair[0]))
+    return "".join(f"\\u{run[0]:04x}-\\u{run[-1]:04x}" for run in runs)
+
+
 def alphabetical_key(text: ColumnOrName) -> Column:
     """A string whose binary order is the Vietnamese order of NFC text.
 
@@ -129,5 +137,5 @@ def alphabetical_key(text: ColumnOrName) -> Column:
     """
     ranked = _ranked_characters()
     ranks = "".join(chr(rank) for rank in range(1, len(ranked) + 1))
-    marked = F.regexp_replace(text, f"[^{re.escape(ranked)}]", "\u00ff$0")
+    marked = F.regexp_replace(text, f"[^{_as_ranges(ranked)}]", "\u00ff$0")
     return F.translate(marked, ranked, ranks)

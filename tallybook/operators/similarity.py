@@ -2,9 +2,10 @@
 
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.functions.basics import wide_hash
 from tallybook.operators.joins import lookup
 from tallybook.scratch import materialize, write_table
 
@@ -16,11 +17,6 @@ _BANDS, _HASHES_PER_BAND = 48, 4
 _CROWDED_BUCKET = 32
 
 
-def wide_hash(*values: Column | str) -> list[Column]:
-    """Two independent 64-bit hashes, which together do not collide at any realistic number of rows."""
-    return [F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in range(2)]
-
-
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """``(node, root)`` edges that connect the distinct ``(node, text)`` rows lying one edit apart.
 

@@ -5,14 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import evaluated_once, non_empty, parse_integer
+from tallybook.functions.basics import evaluated_once, non_empty, parse_integer, wide_hash
 from tallybook.functions.file_names import series
 from tallybook.functions.times import event_day, event_instant, local_day, utc_day, written_day
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.discovery import describe_files
 from tallybook.operators.inference import field_type_counts
 from tallybook.operators.joins import lookup
-from tallybook.operators.similarity import wide_hash
 from tallybook.scratch import materialize
 from tallybook.sources.tables import read_log_lines, read_records, read_table
 

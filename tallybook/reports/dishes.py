@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import non_empty, parse_integer, sum_or_zero
+from tallybook.functions.basics import non_empty, parse_integer, sum_or_zero, wide_hash
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.cooccurrence import top_partners
 from tallybook.operators.ranking import top_per_group
@@ -49,8 +49,10 @@ def term_dish_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitors(records: DataFrame, k: int = 5, min_showings: int = 2) -> DataFrame:
     """Each dish's ``k`` most frequent companions in a showing: one visitor's list within one minute."""
-    shown = tracked_events(records.dropna(subset="parent_dish_id"), "page_id", "block_id", "search_term", "parent_dish_id")
-    showing = F.struct("track_id", "page_id", "block_id", "search_term", period(60).alias("minute"))
+    place = ["page_id", "block_id", "search_term"]
+    shown = tracked_events(records.dropna(subset="parent_dish_id"), *place, "parent_dish_id")
+    halves = wide_hash("track_id", period(60), *place, *map(F.isnull, place))
+    showing = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
     members = shown.select(showing.alias("basket"), F.col("parent_dish_id").alias("item")).distinct()
     return top_partners(members, k, min_showings).toDF(
         "parent_dish_id", "partner_rank", "other_dish_id", "showings", "jaccard"

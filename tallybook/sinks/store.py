@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.basics import quoted
-from tallybook.sources.folders import Folder
+from tallybook.sources.folders import Folder, one_listing_task_per_core
 from tallybook.sources.tables import empty_table
 
 UNDATED = "undated"
@@ -80,9 +80,10 @@ class Snapshot:
         if not folders:
             return empty_table(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema)
-        if table.folder_column is None:
-            return reader.parquet(*folders)
-        rows = reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
+        with one_listing_task_per_core(self.spark):
+            if table.folder_column is None:
+                return reader.parquet(*folders)
+            rows = reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
         return rows.select(*(quoted(name) for name in StructType.fromDDL(table.schema).names))
 
 

@@ -1,9 +1,36 @@
 """Names and small control files in any folder that Spark can reach, through Hadoop's file system API."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unless told otherwise, Spark lists up to 10,000 paths with a task for each, which costs far more than the listing.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """For opening a table of many folders. A session that has its own setting is left alone."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with one listing task per core, for a file stream, which lists as long as it runs."""
+    session = spark.newSession()
+    with one_listing_task_per_core(spark):
+        for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+    return session
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -33,6 +60,10 @@ class Folder:
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
+    def mean_file_bytes(self) -> float:
+        summary = self._files.getContentSummary(self._path)
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def size_and_time(self, name: str) -> tuple[int, int]:
         """An entry's size in bytes and the time of its last change in epoch milliseconds."""
         status = self._files.getFileStatus(self._entry(name))

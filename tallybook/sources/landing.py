@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.file_names import LOG_SUFFIX
-from tallybook.sources.folders import Folder
+from tallybook.sources.folders import Folder, listing_session
 from tallybook.sources.gzip_json import extract_lines, extract_values
 
-# Gzip cannot be split. What a file above this compressed size holds is dealt out to other tasks for parsing.
-LARGE_FILE_BYTES = 32 << 20
+# Gzip cannot be split, so what a large file holds is dealt out to other tasks for parsing. Between these two
+# compressed sizes, a file is large if it exceeds one core's share of the files being read.
+NEVER_LARGE_BYTES, ALWAYS_LARGE_BYTES = 256 << 10, 32 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -56,11 +57,10 @@ def _without_content(files: DataFrame) -> DataFrame:
 class LandingFolder:
     """Lists the folder and reads chosen files of it. Only names pass through the application itself."""
 
-    def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._is_large = F.col("size_bytes") > large_file_bytes
         self._cores = spark.sparkContext.defaultParallelism
         if not self._folder.exists():
             raise FileNotFoundError(path)
@@ -79,7 +79,7 @@ class LandingFolder:
 
     def arrivals(self, max_files: int | None = None) -> DataFrame:
         """A stream of the ``file_name`` of each log that lands, unless hidden; ``max_files`` per micro-batch."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        reader = listing_session(self.spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A file that is moved in keeps its old modification time, and by default Spark ignores week-old files.
@@ -92,18 +92,22 @@ class LandingFolder:
         lines = scan.select(
             _scanned_name(), F.col("value").alias("payload"), F.col("_metadata.file_size").alias("size_bytes")
         ).where(_is_one_of(names))
-        lines = lines.where(~self._is_large).union(lines.where(self._is_large).repartition(self._cores))
-        lines = lines.drop("size_bytes")
+        is_large = self._is_large(len(names))
+        uneven = lines.where(is_large).drop("size_bytes")
         if any(map(_is_passed_over, names)):
-            lines = lines.union(extract_lines(self._passed_over(names), self._folder.uri).repartition(self._cores))
-        return lines
+            uneven = uneven.union(extract_lines(self._passed_over(names), self._folder.uri))
+        return lines.where(~is_large).drop("size_bytes").union(uneven.repartition(self._cores))
 
     def read_values(self, names: Sequence[str]) -> DataFrame:
         """The freely framed JSON values of the named gzip files, as ``extract_values`` gives them."""
-        files = self._files().where(_is_one_of(names))
-        streamed = _without_content(files.where(self._is_large)).union(self._passed_over(names))
-        streamed_values = extract_values(streamed.repartition(self._cores), self._folder.uri)
-        return extract_values(files.where(~self._is_large)).union(streamed_values.repartition(self._cores))
+        files, is_large = self._files().where(_is_one_of(names)), self._is_large(len(names))
+        streamed = _without_content(files.where(is_large)).union(self._passed_over(names))
+        uneven = extract_values(streamed.repartition(self._cores, "file_name"), self._folder.uri)
+        return extract_values(files.where(~is_large)).union(uneven.repartition(self._cores, "value_no"))
+
+    def _is_large(self, files_read: int) -> Column:
+        share = self._folder.mean_file_bytes() * files_read / self._cores
+        return F.col("size_bytes") > int(min(max(share, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES))
 
     def _files(self) -> DataFrame:
         return (
@@ -111,7 +115,7 @@ class LandingFolder:
             .load(self.path)
             .select(
                 _scanned_name(),
-                F.col("length").alias("size_bytes"),
+                F.col("_metadata.file_size").alias("size_bytes"),
                 F.col("modificationTime").alias("landed_at"),
                 "content",
             )

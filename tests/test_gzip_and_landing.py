@@ -62,13 +62,14 @@ def test_long_files_come_back_whole_wherever_the_pieces_end(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("large_file_bytes", [1, 10_000])
-def test_only_the_named_files_are_read_whatever_their_names(spark, tmp_path, large_file_bytes):
+def test_only_the_named_files_are_read_whatever_their_names(spark, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr("tallybook.sources.landing.ALWAYS_LARGE_BYTES", large_file_bytes)
     folder = tmp_path / "thư mục"
     for name in ODD_NAMES:
         write_log(folder, name, {"name": name}, "1\r")
     (folder / "damaged.json.gz").write_bytes(b"not gzip")
     (folder / "empty.json.gz").touch()
-    landing, names = LandingFolder(spark, str(folder), large_file_bytes), [*ODD_NAMES, "empty.json.gz"]
+    landing, names = LandingFolder(spark, str(folder)), [*ODD_NAMES, "empty.json.gz"]
     objects = [(name, json.dumps({"name": name})) for name in ODD_NAMES]
     assert rows(landing.read_lines(names)) == sorted(objects + [(name, "1\r") for name in ODD_NAMES])
     assert rows(landing.read_values(names), "file_name", "payload") == sorted(objects + [(n, "1") for n in ODD_NAMES])
