@@ -103,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
         ("manifest", _manifest, ("--landing", "--output")),
     ):
         _add_command(commands, name, action, options, action=action)
-    named = commands.add_parser("job", help="Run a job over a data folder.").add_subparsers(required=True, metavar="NAME")
+    job_command = commands.add_parser("job", help="Run a job over a data folder.")
+    named = job_command.add_subparsers(required=True, metavar="NAME")
     for name, job in jobs().items():
         writes = ["--target"] if "target" in inspect.signature(job).parameters else []
         _add_command(named, name, job, ("--data", "--output", *writes), action=_job, job=job)

@@ -38,7 +38,7 @@ def forecast(totals: DataFrame, series: Sequence[str] = ("region", "platform"),
         .groupBy(*series)
         .agg(F.array(*levels).alias("levels"), (F.sum(from_middle * F.col("impressions")) / variation).alias("slope"))
     )
-    ahead = F.transform(F.lit(list(range(calendar.stop, calendar.stop + days_ahead))), lambda n: F.date_from_unix_date(n))
+    ahead = F.array(*(F.date_from_unix_date(F.lit(calendar.stop + offset)) for offset in range(days_ahead)))
     fitted = F.col("levels")[weekday] + F.col("slope") * from_middle
     return fits.withColumn("day", F.explode(ahead)).select(
         *series, "day", F.when(fitted < _NEGLIGIBLE, 0.0).otherwise(fitted).alias("forecast")

@@ -76,7 +76,7 @@ def archive_rows(objects: DataFrame, dropped: Collection[str] = DROPPED_FIELDS)
         F.transform(record["tags"], _string_only).alias("tags"),
         F.when(record["device"].isNotNull(), device).alias("device"),
         *(
-            _text(record, names[field]) if kind == "STRING" else F.col(f"record.{quoted(names[field])}")
+            _text(record, names[field]) if kind == "string" else F.col(f"record.{quoted(names[field])}")
             for field, kind in further.items()
         ),
     )

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.basics import sum_or_zero
 from tallybook.operators.joins import lookup
 from tallybook.scratch import materialize, materialize_and_measure, write_table
 
@@ -23,32 +24,35 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     and sum, with no total to fetch in between.
     """
     links = materialize(links)
-    ends = links.select(F.col("source"), "weight").union(links.select("target", F.lit(0)))
+    ends = links.select("source", "weight").union(links.select("target", F.lit(0)))
     nodes, size = materialize_and_measure(ends.groupBy("source").agg(F.sum("weight").alias("total")), n=F.count("*"))
     node_count = max(size["n"], 1)
     pool = F.lit(None).cast(links.schema["source"].dataType)
+
     along_links = lookup(links, nodes, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
     )
-    of_nodes = along_links.union(nodes.select("source", pool, F.when(F.col("total") > 0, 1 - damping).otherwise(1.0)))
-    of_pool = of_nodes.groupBy(pool.alias("source"), "target").agg(F.sum("share") / node_count)
-    transfers = write_table(of_nodes.union(of_pool).hint("rebalance"))
+    into_pool = nodes.select("source", pool, F.when(F.col("total") > 0, 1 - damping).otherwise(1.0))
+    from_nodes = along_links.union(into_pool)
+    from_pool = from_nodes.groupBy(pool.alias("source"), "target").agg(F.sum("share") / node_count)
+    transfers = write_table(from_nodes.union(from_pool).hint("rebalance"))
 
     held = links.sparkSession.range(1, numPartitions=1).select(pool.alias("source"), F.lit(1.0).alias("held"))
+    received = F.sum(F.col("held") * F.col("share")).alias("held")
     for iteration in range(1, iterations + 1):
-        passed = lookup(transfers, held, ["source"])
-        held = passed.groupBy(F.col("target").alias("source")).agg(F.sum(F.col("held") * F.col("share")).alias("held"))
+        held = lookup(transfers, held, ["source"]).groupBy(F.col("target").alias("source")).agg(received)
         if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
             held = materialize(held)
-    held, total = materialize_and_measure(held, pool=F.sum(F.when(F.col("source").isNull(), F.col("held"))))
-    score = F.coalesce("held", F.lit(0.0)) + (total["pool"] or 0.0) / node_count
+    held, total = materialize_and_measure(held, pool=sum_or_zero(F.when(F.col("source").isNull(), F.col("held"))))
+    score = F.coalesce("held", F.lit(0.0)) + total["pool"] / node_count
     return nodes.join(held, "source", "left").select(F.col("source").alias("node"), score.alias("score"))
 
 
 def nearest_goal(links: DataFrame, goals: DataFrame) -> DataFrame:
     """``(node, hops, goal)``: the fewest ``(source, target)`` links from each node to a ``node`` of ``goals``.
 
-    Of equally near goals the least is given. Both values are null where no goal can be reached.
+    Of equally near goals the least is given. Both values are null where no goal can be reached. Routes grow by
+    one link a step, a free move from each node to itself keeping those found, until a step adds none.
     """
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     moves = links.select("source", F.col("target").alias("node"), F.lit(1).alias("cost"))
@@ -72,16 +76,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even a long chain takes few passes.
     """
     while True:
-        edges = write_table(edges.hint("rebalance", "root").mapInArrow(_contract, "node bigint, root bigint").distinct())
+        contracted = edges.hint("rebalance", "root").mapInArrow(_contract, "node bigint, root bigint")
+        edges = write_table(contracted.distinct())
         both_ways = edges.union(edges.select("root", "node"))
-        roles = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("edges"))
-        if roles.where((F.col("least") < F.col("node")) & (F.col("edges") > 1)).isEmpty():
+        neighbours = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("edges"))
+        # The edges form stars once every node with a lesser neighbour has no other.
+        if neighbours.where((F.col("least") < F.col("node")) & (F.col("edges") > 1)).isEmpty():
             return edges
-        least_nearby = roles.select(F.col("node").alias("root"), F.least("node", "least").alias("least"))
-        edges = lookup(edges, least_nearby, ["root"]).select("node", F.col("least").alias("root")).distinct()
-        least_root = edges.groupBy("node").agg(F.min("root").alias("least"))
-        joined_roots = lookup(edges, least_root, ["node"]).where(F.col("root") != F.col("least"))
-        edges = least_root.union(joined_roots.select("root", "least")).toDF("node", "root")
+        edges = _small_star(_large_star(edges, neighbours))
+
+
+def _large_star(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Point each edge past its root, to the least node that the root touches."""
+    least_nearby = neighbours.select(F.col("node").alias("root"), F.least("node", "least").alias("least"))
+    return lookup(edges, least_nearby, ["root"]).select("node", F.col("least").alias("root")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Keep each node's edge to its least root, and point its other roots there too."""
+    least_root = edges.groupBy("node").agg(F.min("root").alias("least"))
+    other_roots = lookup(edges, least_root, ["node"]).where(F.col("root") != F.col("least"))
+    return least_root.union(other_roots.select("root", "least")).toDF("node", "root")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

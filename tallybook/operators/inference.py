@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
 from tallybook.functions.basics import quoted
 from tallybook.functions.strict_json import json_type, last_values, tagged_fields, untagged
@@ -13,9 +14,8 @@ from tallybook.operators.cleaning import keep_objects
 # More fields than this mean that the logs use data as keys, and no table can give each a column.
 MAX_FIELDS = 10_000
 
-# How a variant's type is spelled as a column type. Mixed and all-null values are kept as text.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "OBJECT<>": "STRING", "VARIANT": "STRING", "VOID": "STRING"}
-_TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|OBJECT<>|\w+:?")
+# In a variant's type: a quoted name, or the word that a column type spells STRUCT.
+_OBJECT_WORD = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
 
 def field_type_counts(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,17 @@ def infer_field_types(objects: DataFrame, skip: Collection[str] = ()) -> dict[st
     found = fields.groupBy("key").agg(F.schema_of_variant_agg("value")).orderBy("key").take(MAX_FIELDS + 1)
     if len(found) > MAX_FIELDS:
         raise ValueError(f"The logs have more than {MAX_FIELDS} different top-level fields.")
-    return {name: _TYPE_WORD.sub(lambda word: _COLUMN_TYPES.get(word[0], word[0]), kind) for name, kind in found}
+    spelled = {name: _OBJECT_WORD.sub(lambda word: word[1] or "STRUCT<", kind) for name, kind in found}
+    return {name: _column_type(DataType.fromDDL(kind)) for name, kind in spelled.items()}
+
+
+def _column_type(kind: DataType) -> str:
+    """The DDL of a type, with JSON text for what no column can hold: mixtures, only nulls, odd objects."""
+    if isinstance(kind, ArrayType):
+        return f"array<{_column_type(kind.elementType)}>"
+    if isinstance(kind, StructType) and 0 < len(kind) == len({name.lower() for name in kind.names}):
+        return "struct<" + ",".join(f"{quoted(field.name)}:{_column_type(field.dataType)}" for field in kind) + ">"
+    return "string" if isinstance(kind, (StructType, VariantType, NullType)) else kind.simpleString()
 
 
 def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:

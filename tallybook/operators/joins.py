@@ -1,4 +1,4 @@
-"""Joining many rows to a table that has one row per key."""
+"""An equi-join that copes with null keys and hot keys."""
 
 from collections.abc import Sequence
 

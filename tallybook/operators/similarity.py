@@ -55,6 +55,24 @@ def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
     and a crowded bucket is tried against its first set before those still alone look at the others.
     """
     members = write_table(members.hint("rebalance", "name"))
+    twins, unlike = _pair_equal_sets(members, min_size)
+    placed = materialize(_min_hash_buckets(members.join(unlike, "name", "left_semi")))
+    placed = materialize(lookup(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
+    as_other = F.struct(F.col("name").alias("other"), F.col("size").alias("other_size"))
+
+    crowded = placed.where(F.col("count") > _CROWDED_BUCKET)
+    with_first = lookup(crowded, crowded.groupBy("bucket").agg(F.min(as_other).alias("proposed")), ["bucket"])
+    found = materialize(twins.union(_confirmed(with_first, members)))
+
+    alone = placed.join(found, "name", "left_anti")
+    with_others = lookup(alone, placed.select("bucket", as_other.alias("proposed")), ["bucket"])
+    found = found.union(_confirmed(with_others, members))
+    best = found.groupBy("name").agg(F.max(F.struct("similarity", "other")).alias("best"))
+    return best.select("name", "best.other", "best.similarity")
+
+
+def _pair_equal_sets(members: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """A partner for each large enough set that equals another, and the ``name`` of one set of each content."""
     content = F.struct(*(F.bit_xor(half) for half in wide_hash("item"))).alias("content")
     sets = members.groupBy("name").agg(F.count("*").alias("size"), content).where(F.col("size") >= min_size)
     equals = sets.groupBy("content").agg(F.min("name").alias("first"), F.max("name").alias("last"))
@@ -63,18 +81,7 @@ def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
     twins = sets.where(F.col("first") != F.col("last")).select(
         "name", F.when(is_first, F.col("last")).otherwise(F.col("first")).alias("other"), F.lit(1.0).alias("similarity")
     )
-
-    placed = materialize(_min_hash_buckets(members.join(sets.where(is_first), "name", "left_semi")))
-    as_other = F.struct(F.col("name").alias("other"), F.col("size").alias("other_size"))
-    placed = materialize(lookup(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
-    crowded = placed.where(F.col("count") > _CROWDED_BUCKET)
-    with_first = lookup(crowded, crowded.groupBy("bucket").agg(F.min(as_other).alias("first")), ["bucket"])
-    found = materialize(twins.union(_confirmed(with_first.select("name", "size", "first.*"), members)))
-
-    alone = placed.join(found, "name", "left_anti")
-    found = found.union(_confirmed(alone.join(placed.select("bucket", F.inline(F.array(as_other))), "bucket"), members))
-    best = found.groupBy("name").agg(F.max(F.struct("similarity", "other")).alias("best"))
-    return best.select("name", "best.other", "best.similarity")
+    return twins, sets.where(is_first).select("name")
 
 
 def _min_hash_buckets(members: DataFrame) -> DataFrame:
@@ -100,8 +107,9 @@ def _confirmed(proposals: DataFrame, members: DataFrame) -> DataFrame:
     """The proposed pairs that are similar enough, with their exact similarity."""
     pair = ["name", "size", "other", "other_size"]
     sizes_allow = F.least("size", "other_size") >= MIN_SIMILARITY * F.greatest("size", "other_size")
-    pairs = proposals.where((F.col("name") != F.col("other")) & sizes_allow).select(*pair).distinct()
-    common = pairs.join(members, "name").join(members.withColumnRenamed("name", "other"), ["other", "item"], "left_semi")
+    pairs = proposals.select("name", "size", "proposed.*").where((F.col("name") != F.col("other")) & sizes_allow)
+    own_items = pairs.distinct().join(members, "name")
+    common = own_items.join(members.withColumnRenamed("name", "other"), ["other", "item"], "left_semi")
     similarity = F.count("*") / (F.col("size") + F.col("other_size") - F.count("*"))
     scored = common.groupBy(*pair).agg(similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY).select("name", "other", "similarity")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import batched
 
@@ -68,25 +69,17 @@ def run_increment(
         totals.create()
     logs = name_table(spark, landing.log_names() if names is None else names)
     for work in batched(_work_list(logs, archive, totals), max_files_per_commit):
-        lines = _judged_lines(landing, [file.file_name for file in work], free_framing).persist()
-        try:
-            if to_archive := [file.file_name for file in work if not file.archived]:
-                files = name_table(spark, to_archive)
-                own = lines if len(to_archive) == len(work) else lines.join(files, "file_name", "left_semi")
-                accepted = own.where((F.col("kind") == OBJECT) & F.col("reason").isNull())
-                rows, rejects = archive.add(files, archive_rows(accepted, dropped_fields), own.dropna(subset="reason"))
-                report.files_archived += len(to_archive)
+        with closing(_Batch(landing, [file.file_name for file in work], free_framing)) as batch:
+            if unarchived := [file.file_name for file in work if not file.archived]:
+                rows, rejects = batch.archive(unarchived, archive, dropped_fields)
+                report.files_archived += len(unarchived)
                 report.rows_archived += rows
                 report.lines_rejected += rejects
                 on_commit(report)
-            if to_load := [file.file_name for file in work if not file.loaded]:
-                files = name_table(spark, to_load)
-                own = lines if len(to_load) == len(work) else lines.join(files, "file_name", "left_semi")
-                report.rollup_rows += totals.add(roll_up(own.where(F.col("kind") == OBJECT)), _as_sources(files, run))
-                report.files_loaded += len(to_load)
+            if unloaded := [file.file_name for file in work if not file.loaded]:
+                report.rollup_rows += batch.load(unloaded, totals, run)
+                report.files_loaded += len(unloaded)
                 on_commit(report)
-        finally:
-            lines.unpersist()
     log.info("Finished: %s", report)
     return report
 
@@ -104,11 +97,32 @@ def _work_list(logs: DataFrame, archive: Archive, totals: TotalsTarget | None) -
     return sorted(unfinished.collect(), key=lambda file: file.file_name)
 
 
-def _judged_lines(landing: LandingFolder, names: Sequence[str], free_framing: bool) -> DataFrame:
-    """All that the archive and the rollup need of each line, so that the files are decompressed once."""
-    lines = landing.read_values(names) if free_framing else landing.read_lines(names)
-    reason = F.when(F.col("payload").isNull(), UNREADABLE).otherwise(line_fault())
-    return to_impressions(parse_lines(lines), "file_name", "payload", "kind", reason.alias("reason"))
+class _Batch:
+    """The lines of some logs, decompressed and parsed once for both the archive and the totals."""
+
+    def __init__(self, landing: LandingFolder, names: Sequence[str], free_framing: bool):
+        lines = landing.read_values(names) if free_framing else landing.read_lines(names)
+        reason = F.when(F.col("payload").isNull(), UNREADABLE).otherwise(line_fault()).alias("reason")
+        self._lines = to_impressions(parse_lines(lines), "file_name", "payload", "kind", reason).persist()
+        self._file_count = len(names)
+
+    def archive(self, names: Sequence[str], archive: Archive, dropped_fields: Collection[str]) -> tuple[int, int]:
+        files, lines = self._part(names)
+        accepted = lines.where((F.col("kind") == OBJECT) & F.col("reason").isNull())
+        return archive.add(files, archive_rows(accepted, dropped_fields), rejects=lines.dropna(subset="reason"))
+
+    def load(self, names: Sequence[str], totals: TotalsTarget, run: str | None) -> int:
+        files, lines = self._part(names)
+        return totals.add(roll_up(lines.where(F.col("kind") == OBJECT)), _as_sources(files, run))
+
+    def close(self) -> None:
+        self._lines.unpersist()
+
+    def _part(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        files = name_table(self._lines.sparkSession, names)
+        if len(names) == self._file_count:
+            return files, self._lines
+        return files, self._lines.join(files, "file_name", "left_semi")
 
 
 def _as_sources(files: DataFrame, run: str | None) -> DataFrame:

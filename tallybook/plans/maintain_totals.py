@@ -103,7 +103,8 @@ def age_out(totals: ParquetTotals, keep: timedelta = timedelta(weeks=4)) -> int:
         if not days:
             return 0
         limit = F.timestamp_micros(F.unix_micros(F.max("date")) - keep // timedelta(microseconds=1))
-        cutoff, cutoff_day = change.read(TOTALS, days[-1:]).agg(F.unix_micros(limit), day_label(local_day(limit))).first()
+        newest_day = change.read(TOTALS, days[-1:])
+        cutoff, cutoff_day = newest_day.agg(F.unix_micros(limit), day_label(local_day(limit))).first()
         old_days = [day for day in days if day <= cutoff_day]
         is_old = F.unix_micros("date") < cutoff
         weekly = (

@@ -1,7 +1,8 @@
 WITH expected AS (
     SELECT * EXCLUDE (fields) FROM @archivable_lines()
 ), archived AS (
-    SELECT source_stem || '.json.gz' AS file_name, date, track_id, page_id, block_id, search_term, position, region, platform
+    SELECT source_stem || '.json.gz' AS file_name, date, track_id, page_id, block_id, search_term, position, region,
+           platform
     FROM archived_impressions
 ), missing AS (FROM expected EXCEPT ALL FROM archived), extra AS (FROM archived EXCEPT ALL FROM expected), counts AS (
     SELECT file_name,

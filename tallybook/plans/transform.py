@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions import times
@@ -31,11 +31,15 @@ def roll_up_lines(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
     Lines that hold no object ride along as one group per kind, so the counts cost no second pass.
     """
-    by_kind = roll_up(to_impressions(parse_lines(lines), "kind"), "kind")
-    counted = {"values": [OBJECT, SKIPPED], "skipped": [SKIPPED], "malformed": [MALFORMED]}
+
+    def lines_of(*kinds: str) -> Column:
+        return sum_or_zero(F.when(F.col("kind").isin(*kinds), F.col("count_event")))
+
     rollup, counts = materialize_and_measure(
-        by_kind,
-        **{name: sum_or_zero(F.when(F.col("kind").isin(kinds), F.col("count_event"))) for name, kinds in counted.items()},
+        roll_up(to_impressions(parse_lines(lines), "kind"), "kind"),
+        values=lines_of(OBJECT, SKIPPED),
+        skipped=lines_of(SKIPPED),
+        malformed=lines_of(MALFORMED),
     )
     return rollup.where(F.col("kind") == OBJECT).drop("kind"), counts
 
@@ -72,11 +76,13 @@ def event_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_file(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: its lines of each kind, its objects without a usable time, and the size of its own rollup."""
-    impressions = to_impressions(parse_lines(lines), "file_name", "kind", non_empty("fields.fluentd_time").alias("timed"))
+    timed = non_empty("fields.fluentd_time").alias("timed")
+    impressions = to_impressions(parse_lines(lines), "file_name", "kind", timed)
     groups = impressions.groupBy("file_name", "kind", *ROLLUP_KEY).agg(
         F.count("*").alias("lines"), F.count_if("timed").alias("timed")
     )
-    is_object, kinds = F.col("kind") == OBJECT, {"blank": BLANK, "objects": OBJECT, "skipped": SKIPPED, "malformed": MALFORMED}
+    is_object = F.col("kind") == OBJECT
+    kinds = {"blank": BLANK, "objects": OBJECT, "skipped": SKIPPED, "malformed": MALFORMED}
     counts = groups.groupBy("file_name").agg(
         F.sum("lines").alias("lines"),
         *(F.sum(F.when(F.col("kind") == kind, F.col("lines"))).alias(name) for name, kind in kinds.items()),

@@ -32,9 +32,10 @@ def content_digests(lines: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("file_name").orderBy("stretch")) - F.col("count")
     starts = lines.groupBy("file_name", "stretch").count().select("file_name", "stretch", before.alias("before"))
     place = F.col("before") + F.row_number().over(Window.partitionBy("file_name", "stretch").orderBy("line_no"))
-    hashed = lines.select("file_name", "stretch", "line_no", *wide_hash("payload")).join(starts, ["file_name", "stretch"])
+    hashed = lines.select("file_name", "stretch", "line_no", *wide_hash("payload"))
     return (
-        hashed.withColumn("place", place)
+        hashed.join(starts, ["file_name", "stretch"])
+        .withColumn("place", place)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("lines"),
@@ -66,7 +67,8 @@ def silent_stretches(listing: DataFrame, longer_than: timedelta = timedelta(hour
     )
     gaps = periods.withColumn("gap_start", F.lag("last").over(Window.partitionBy("series").orderBy("gap_end")))
     seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
-    return gaps.where(seconds > limit).select("series", "gap_start", "gap_end", F.floor(seconds / 60).alias("gap_minutes"))
+    minutes = F.floor(seconds / 60).alias("gap_minutes")
+    return gaps.where(seconds > limit).select("series", "gap_start", "gap_end", minutes)
 
 
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

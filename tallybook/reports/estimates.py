@@ -47,7 +47,8 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sketches(totals: DataFrame) -> DataFrame:
     """One sketch of the visitors per platform and local day."""
     tracked = totals.where(F.col("date").isNotNull() & non_empty("track_id"))
-    return tracked.groupBy("platform", local_day("date").alias("day")).agg(_distinct_sketch("track_id").alias("visitors"))
+    days = tracked.groupBy("platform", local_day("date").alias("day"))
+    return days.agg(_distinct_sketch("track_id").alias("visitors"))
 
 
 def rolling_reach(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
@@ -72,10 +73,9 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str, target: str | None
 def depth_quantiles(totals: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of the deepest position per page, block and platform, within 0.01% in rank."""
     quantiles = F.percentile_approx("max_position", [percent / 100 for percent in percents], accuracy=10_000)
-    return (
-        totals.dropna(subset="max_position")
-        .groupBy("page_id", "block_id", "platform")
-        .agg(F.count("*").alias("row_count"), *(quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents)))
+    groups = totals.dropna(subset="max_position").groupBy("page_id", "block_id", "platform")
+    return groups.agg(
+        F.count("*").alias("row_count"), *(quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents))
     )
 
 

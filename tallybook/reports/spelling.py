@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import empty_to_null, evaluated_once, non_empty, sum_or_zero
-from tallybook.functions.vietnamese import alphabetical_key, canonical_tones, composed, folded, has_accents, tidied
+from tallybook.functions.vietnamese import alphabetical_key, canonical_tones, composed, folded, has_accents
 from tallybook.operators.graph import connected_components
 from tallybook.operators.joins import lookup
 from tallybook.operators.ranking import top_per_group
@@ -55,7 +55,8 @@ def term_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def accent_map(records: DataFrame) -> DataFrame:
     """Per folded form: its records, those typed without accents, and its most common accented term."""
     term = F.when(has_accents("spelling"), canonical_tones("spelling"))
-    terms = _folded_spellings(records).withColumn("term", term).groupBy("folded", "term").agg(F.sum("records").alias("uses"))
+    spellings = _folded_spellings(records).withColumn("term", term)
+    terms = spellings.groupBy("folded", "term").agg(F.sum("records").alias("uses"))
     is_bare = F.col("term").isNull()
     best = F.min(F.when(~is_bare, F.struct(-F.col("uses"), "term", "uses")))
     return terms.groupBy("folded").agg(
@@ -95,12 +96,12 @@ def collocations(records: DataFrame, min_occurrences: int = 5) -> DataFrame:
     searches = records.where(non_empty("track_id") & non_empty("search_term"))
     texts = searches.select("track_id", F.lower(canonical_tones("search_term")).alias("text"))
     texts = texts.groupBy("text").agg(F.count_distinct("track_id").alias("searches"))
-    gaps = F.size("syllables") - 1
+    gaps = F.greatest(F.size("syllables") - 1, F.lit(0))
     neighbours = F.arrays_zip(
         F.slice("syllables", 1, gaps).alias("first_syllable"), F.slice("syllables", 2, gaps).alias("second_syllable")
     )
     pairs, total = materialize_and_measure(
-        texts.withColumn("syllables", F.split(tidied("text"), " "))
+        texts.withColumn("syllables", F.regexp_extract_all("text", F.lit(r"(\S+)")))
         .select(F.inline(neighbours), "searches")
         .groupBy("first_syllable", "second_syllable")
         .agg(F.sum("searches").alias("occurrences")),

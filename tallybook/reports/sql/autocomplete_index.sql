@@ -5,6 +5,7 @@ WITH terms AS (
     SELECT left(folded, size) AS prefix, term, tracks FROM terms JOIN range(1, 11) sizes(size) ON size <= length(folded)
 )
 SELECT prefix,
-       CAST(row_number() OVER (PARTITION BY prefix ORDER BY tracks DESC, @alphabetical_key(term)) AS INT) AS suggestion_rank,
+       CAST(row_number() OVER (PARTITION BY prefix ORDER BY tracks DESC, @alphabetical_key(term)) AS INT)
+           AS suggestion_rank,
        term, tracks
 FROM prefixed QUALIFY suggestion_rank <= 5

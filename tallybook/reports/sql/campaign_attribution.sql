@@ -5,4 +5,5 @@ WITH events AS (
 )
 SELECT day, CASE WHEN events.second - touches.second <= 86400 THEN keyword END AS campaign, count(*) AS impressions,
        count(DISTINCT events.track_id) AS tracks
-FROM events ASOF LEFT JOIN touches ON events.track_id = touches.track_id AND events.second >= touches.second GROUP BY ALL
+FROM events ASOF LEFT JOIN touches ON events.track_id = touches.track_id AND events.second >= touches.second
+GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT list(page_id ORDER BY second, record_id) AS pages FROM @visit_records() WHERE page_id <> '' GROUP BY track_id, visit
+    SELECT list(page_id ORDER BY second, record_id) AS pages FROM @visit_records() WHERE page_id <> ''
+    GROUP BY track_id, visit
 ), steps AS (
     SELECT unnest(list_prepend(NULL, pages)) AS from_page, unnest(list_append(pages, NULL)) AS to_page FROM paths
 )

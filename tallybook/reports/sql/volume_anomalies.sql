@@ -4,7 +4,8 @@ WITH dated AS (
     SELECT region, first + CAST(unnest(range(last - first + 1)) AS INT), 0
     FROM (SELECT DISTINCT region, min(day) OVER () AS first, max(day) OVER () AS last FROM dated)
 ), daily AS (
-    SELECT region, day, CAST(sum(count_event) AS BIGINT) AS impressions FROM (FROM dated UNION ALL FROM calendar) GROUP BY ALL
+    SELECT region, day, CAST(sum(count_event) AS BIGINT) AS impressions FROM (FROM dated UNION ALL FROM calendar)
+    GROUP BY ALL
 ), judged AS (
     SELECT *, median(CAST(impressions AS DOUBLE)) OVER history AS baseline,
            mad(CAST(impressions AS DOUBLE)) OVER history AS spread

@@ -90,7 +90,9 @@ def _median(values: Column, count: int) -> Column:
     return (ordered[(count - 1) // 2] + ordered[count // 2]) / 2
 
 
-def unusual_days(totals: DataFrame, series: str = "region", history_days: int = 14, tolerance: float = 4.0) -> DataFrame:
+def unusual_days(
+    totals: DataFrame, series: str = "region", history_days: int = 14, tolerance: float = 4.0
+) -> DataFrame:
     """Flag the days that lie more than ``tolerance`` median deviations from the median of the days before."""
     first, last = (totals.agg(local_day(end("date"))).scalar() for end in (F.min, F.max))
     days_before = Window.partitionBy(series).orderBy("day").rowsBetween(-history_days, -1)

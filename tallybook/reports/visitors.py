@@ -54,8 +54,11 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_records(spark, data_dir))
 
 
-def page_moves(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """The moves between different pages within visits. A null page stands for a visit's start or end."""
+def _page_steps(records: DataFrame, gap_seconds: int) -> DataFrame:
+    """The ``count`` of steps from the page ``before`` to a track's next ``page_id``.
+
+    ``left_between`` tells whether a visit ended in between, and ``is_last`` whether the track ends there.
+    """
     pages = tracked_events(records.where(non_empty("page_id")), "record_id", "page_id")
     paused = F.col("second") - F.col("previous.second") > gap_seconds
     steps = with_previous(pages, "page_id", keep=paused | (F.col("page_id") != F.col("previous.page_id")))
@@ -63,18 +66,25 @@ def page_moves(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Data
     pause = F.when(paused, F.struct("track_id", period(gap_seconds).alias("period"), "previous.second"))
     steps = steps.groupBy(F.col("previous.page_id").alias("before"), "page_id", "is_last", pause.alias("pause")).count()
     spans = assign_visits(event_spans(tracked_events(records), gap_seconds), gap_seconds)
-    steps = lookup(steps.select("*", "pause.*"), spans, ["track_id", "period"], "left")
-
-    before, page, outside = F.col("before"), F.col("page_id"), F.lit(None).cast("string")
-    left_between = F.coalesce(F.col("visit") > F.col("second"), F.lit(False))
-    cases = [
-        (~left_between & ~before.eqNullSafe(page), before, page),
-        (left_between, before, outside),
-        (left_between, outside, page),
-        (F.col("is_last"), page, outside),
-    ]
-    options = [F.struct(made.alias("made"), start.alias("from_page"), end.alias("to_page")) for made, start, end in cases]
-    made = steps.select(F.inline(F.array(*options)), "count").where("made")
+    placed = lookup(steps.select("*", "pause.*"), spans, ["track_id", "period"], "left")
+    return placed.withColumn("left_between", F.coalesce(F.col("visit") > F.col("second"), F.lit(False)))
+
+
+def page_moves(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """The moves between different pages within visits. A null page stands for a visit's start or end."""
+
+    def move(start: Column, end: Column, made: Column) -> Column:
+        return F.struct(start.alias("from_page"), end.alias("to_page"), made.alias("made"))
+
+    before, page, left_between = F.col("before"), F.col("page_id"), F.col("left_between")
+    outside = F.lit(None).cast("string")
+    possible = F.array(
+        move(before, page, made=~left_between & ~before.eqNullSafe(page)),
+        move(before, outside, made=left_between),
+        move(outside, page, made=left_between),
+        move(page, outside, made=F.col("is_last")),
+    )
+    made = _page_steps(records, gap_seconds).select(F.inline(possible), "count").where("made")
     moves = made.groupBy("from_page", "to_page").agg(F.sum("count").alias("moves"))
     return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
 

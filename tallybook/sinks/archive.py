@@ -14,7 +14,7 @@ from tallybook.sources.folders import Folder
 from tallybook.sources.landing import name_table
 from tallybook.sources.tables import empty_table
 
-FILES = Table("files", "file_name string")
+FILES = Table("files", "file_name string", max_folders=32)
 REJECTS = Table("rejects", "file_name string, payload string, reason string")
 
 _STORE_FOLDER = "_archive"
@@ -82,7 +82,7 @@ class Archive:
     def add(self, files: DataFrame, rows: DataFrame, rejects: DataFrame) -> tuple[int, int]:
         """Archive new files, all or nothing. Returns the numbers of rows and of rejects."""
         with self.store.transaction() as change:
-            if change.folders(FILES) and not files.join(change.read(FILES), "file_name", "left_semi").isEmpty():
+            if change.holds_any(FILES, files):
                 raise FileExistsError(f"{self.store.path} already holds some of these files.")
             change.append(FILES, files.hint("rebalance"))
             archived = change.append(_rows_table(rows.schema.toNullable().toDDL()), rows)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.basics import quoted
+from tallybook.scratch import materialize_and_measure
 from tallybook.sources.folders import Folder, one_listing_task_per_core
 from tallybook.sources.tables import empty_table
 
@@ -37,13 +38,15 @@ class Table:
 
     ``partition`` builds the text label of the partition that a row belongs to; partitions can be read and
     replaced singly. ``folder_column`` instead names a column with too many values to list in a commit, which
-    only divides the files into folders.
+    only divides the files into folders. A small table that every run appends to sets ``max_folders``, and is
+    rewritten as one folder when it has that many.
     """
 
     name: str
     schema: str
     partition: Callable[[], Column] | None = None
     folder_column: str | None = None
+    max_folders: int | None = None
 
 
 def day_label(day: Column) -> Column:
@@ -86,6 +89,10 @@ class Snapshot:
             rows = reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
         return rows.select(*(quoted(name) for name in StructType.fromDDL(table.schema).names))
 
+    def holds_any(self, table: Table, keys: DataFrame) -> bool:
+        """Whether a row of the table equals one of ``keys`` in their columns."""
+        return bool(self.folders(table)) and not self.read(table).join(keys, keys.columns, "left_semi").isEmpty()
+
 
 class Transaction(Snapshot):
     """Changes on top of a snapshot. It reads its own writes; nobody else does until it commits."""
@@ -98,10 +105,12 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
+        if table.max_folders and len(self.folders(table)) >= table.max_folders:
+            self.compact(table)
         return self.replace(table, rows, partitions=())
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
-        """Let ``rows`` take the place of some partitions, or of the whole table and its schema. Returns their number."""
+        """Put ``rows`` in place of some partitions, or of the whole table and its schema. Returns their number."""
         if partitions is None:
             self.state["tables"].pop(table.name, None)
         self.create(table)
@@ -113,6 +122,23 @@ class Transaction(Snapshot):
             parts.setdefault(label, []).append(folder)
         return count
 
+    def upsert(self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
+        """Bring ``rows``, one per key, into a partitioned table and return their number.
+
+        ``merge`` reduces stored and new rows to one per key. Only the partitions that the new rows fall into are
+        read and rewritten.
+        """
+        if not self.folders(table):
+            return self.append(table, rows)
+        rows, found = materialize_and_measure(rows, rows=F.count("*"), touched=F.collect_set(table.partition()))
+        if found["touched"]:
+            self.replace(table, merge(self.read(table, found["touched"]).unionByName(rows)), found["touched"])
+        return found["rows"]
+
+    def compact(self, table: Table, partitions: Collection[str] | None = None) -> None:
+        """Rewrite the many small folders that appends have left in a table, or in some of its partitions."""
+        self.replace(table, self.read(table, partitions).hint("rebalance"), partitions)
+
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Note that this transaction applies a stream's micro-batch. False if an earlier one did."""
         if batch_id <= self.state["streams"].get(stream_id, -1):

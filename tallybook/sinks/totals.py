@@ -1,22 +1,17 @@
 """The running totals as a Parquet table, with a ledger of what has been added to them."""
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallybook.functions.times import local_day
 from tallybook.operators.rollup import combine
 from tallybook.schema import TOTALS_SCHEMA
-from tallybook.scratch import materialize_and_measure
-from tallybook.sinks.store import Store, Table, Transaction, day_label
+from tallybook.sinks.store import Store, Table, day_label
 
 TOTALS = Table("totals", TOTALS_SCHEMA, partition=lambda: day_label(local_day("date")))
 # A source is a file name or a batch; ``run`` is a free label for the run that took it.
-LEDGER = Table("ledger", "source string, run string")
-
-_MAX_LEDGER_FOLDERS = 32
+LEDGER = Table("ledger", "source string, run string", max_folders=32)
 
 
 class AlreadyLoadedError(RuntimeError):
@@ -42,19 +37,6 @@ class TotalsTarget(Protocol):
         """
 
 
-def upsert(change: Transaction, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
-    """Merge ``rows``, one per key, into a partitioned table and return their number.
-
-    Only the partitions that the rows fall into are read and rewritten.
-    """
-    if not change.folders(table):
-        return change.append(table, rows)
-    rows, touched = materialize_and_measure(rows, rows=F.count("*"), labels=F.collect_set(table.partition()))
-    if touched["labels"]:
-        change.replace(table, merge(change.read(table, touched["labels"]).unionByName(rows)), touched["labels"])
-    return touched["rows"]
-
-
 class ParquetTotals:
     """A ``TotalsTarget`` in a folder, partitioned by local day."""
 
@@ -80,11 +62,7 @@ class ParquetTotals:
 
     def add(self, rollup: DataFrame, sources: DataFrame) -> int:
         with self.store.transaction() as change:
-            recorded = change.read(LEDGER)
-            if change.folders(LEDGER) and not sources.join(recorded, "source", "left_semi").isEmpty():
+            if change.holds_any(LEDGER, sources.select("source")):
                 raise AlreadyLoadedError(f"{self.store.path} already holds some of these sources.")
-            if len(change.folders(LEDGER)) < _MAX_LEDGER_FOLDERS:
-                change.append(LEDGER, sources.hint("rebalance"))
-            else:
-                change.replace(LEDGER, recorded.unionByName(sources).hint("rebalance"))
-            return upsert(change, TOTALS, rollup, combine)
+            change.append(LEDGER, sources.hint("rebalance"))
+            return change.upsert(TOTALS, rollup, combine)

@@ -20,7 +20,7 @@ from tallybook.operators.rollup import combine, roll_up
 from tallybook.operators.timeline import VISIT_GAP_SECONDS, assign_visits, event_spans, tracked_events
 from tallybook.scratch import materialize_and_measure
 from tallybook.sinks.store import Store, Table, Transaction, day_label
-from tallybook.sinks.totals import TOTALS, upsert
+from tallybook.sinks.totals import TOTALS
 from tallybook.streaming.sink import write_to_store
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def keep_totals(lines: DataFrame, target: str, every: str | None = None) -> Stre
     Store(lines.sparkSession, target).create(TOTALS)
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        upsert(change, TOTALS, roll_up(batch), combine)
+        change.upsert(TOTALS, roll_up(batch), combine)
 
     return write_to_store(clean_lines(lines), target, apply, every)
 
@@ -111,7 +111,7 @@ def keep_term_windows(
         )
         log.info("Left out %(rows)d records that came too late.", left_out)
         hours = quarters.where(~F.col("is_late")).withColumn("hour", F.window("quarter.start", "1 hour", "15 minutes"))
-        upsert(change, TERM_WINDOWS, merge(hours.withColumn("window_start", F.col("hour.start"))), merge)
+        change.upsert(TERM_WINDOWS, merge(hours.withColumn("window_start", F.col("hour.start"))), merge)
 
     timed = records.where(non_empty("search_term")).withColumn("instant", evaluated_once(event_instant("fluentd_time")))
     searches = timed.dropna(subset="instant").select(
@@ -151,4 +151,4 @@ def monitor_quality(
         """Running counts only grow, so the greater is the newer."""
         return rows.groupBy("arrival_hour", "platform").agg(*(F.max(name).alias(name) for name in faults))
 
-    return write_to_store(hours, target, lambda updates, change: upsert(change, QUALITY, updates, newest), every)
+    return write_to_store(hours, target, lambda updates, change: change.upsert(QUALITY, updates, newest), every)

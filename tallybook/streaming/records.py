@@ -51,7 +51,7 @@ def drop_resent(
     """Append each record to ``FIRST_SENDINGS`` unless a copy of it, kept or not, arrived shortly before.
 
     Records must come in order of arrival. Every copy restarts the clock, which Spark's own streaming
-    deduplication does not do, so arrivals are kept in a table of which a batch reads only the latest days.
+    deduplication does not do, so the arrivals of the latest days are kept in a table.
     """
     limit = within // timedelta(microseconds=1)
     content = records.drop("record_id", "received_at").columns
@@ -64,16 +64,19 @@ def drop_resent(
         )
         firsts, reach = materialize_and_measure(
             periods.select("first.*", *content, "last_received", F.unhex(fingerprint(*content)).alias("content")),
-            day=day_label(utc_day(F.timestamp_micros(F.min(arrival) - limit))),
+            day=utc_day(F.timestamp_micros(F.min(arrival) - limit)).cast("string"),
         )
-        recent = change.read(_LAST_SENDINGS, [day for day in change.partitions(_LAST_SENDINGS) if day >= reach["day"]])
+        if reach["day"] is None:
+            return
+        expired = {day for day in change.partitions(_LAST_SENDINGS) if day < reach["day"]}
+        recent = change.read(_LAST_SENDINGS, change.partitions(_LAST_SENDINGS).keys() - expired)
         before = F.lag(F.unix_micros("last_received")).over(
             Window.partitionBy("content").orderBy("last_received", "record_id")
         )
         timed = firsts.unionByName(recent, allowMissingColumns=True).withColumn("pause", arrival - before)
         is_first = F.col("record_id").isNotNull() & (F.col("pause").isNull() | (F.col("pause") > limit))
         change.append(FIRST_SENDINGS, timed.where(is_first))
-        change.append(_LAST_SENDINGS, firsts)
+        change.replace(_LAST_SENDINGS, firsts, expired)
 
     return write_to_store(records, target, apply, every)
 

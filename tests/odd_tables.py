@@ -15,7 +15,7 @@ from tests.support import MORNING, midnight, utc
 TERMS = [
     *("hoà", "hòa", normalize("NFD", "hòa"), "HOÀ", "trà sưã", "trà sữa", "tra sua", "Trà  sữa ", "trà\tsữa\n"),
     *("chaó gà", "cháo gà", "chao ga", "chao gaa", "bún đậu", "Bún Đậu", "bun dau", "qúa ngon", "gìa", "piña"),
-    *("1a", "Ba", "an", "àa", "~", "a b", "a_b", "寿司", "🍜", "ＡＢ", " ", "́", "", None, "phở bò " * 40),
+    *("1a", "Ba", "an", "àa", "~", "a b", "a_b", "寿司", "🍜", "ＡＢ", " ", "\u0301", "", None, "phở bò " * 40),
 ]
 TRACKS = ["0" * 16] * 5 + ["t1", "t2", "t3", "T1", "t1 ", "t4", "t5", "", None]
 PAGES = ["home", "home", "search", "search", "cart", "Home", "", None]
@@ -35,9 +35,9 @@ LOG_NAMES = [
 def _time(rng: random.Random) -> str | None:
     if rng.random() < 0.08:
         return rng.choice(BAD_TIMES)
-    seconds = rng.choice([0, 1, 59, 60, 300, 301]) + rng.choice([0, 1800, 3599, 5400, 7201]) + 86_400 * rng.randrange(-2, 9)
+    seconds = rng.choice([0, 1, 59, 60, 300, 301]) + rng.choice([0, 1800, 3599, 5400, 7201])
     zone = timezone(timedelta(minutes=rng.choice([420, 420, 420, 0, -300, 330, 1080])))
-    moment = (MORNING + timedelta(seconds=seconds)).astimezone(zone)
+    moment = (MORNING + timedelta(days=rng.randrange(-2, 9), seconds=seconds)).astimezone(zone)
     return moment.strftime(rng.choice(["%Y-%m-%d %H:%M:%S %z", "%Y-%-m-%-d %-H:%-M:%-S %:z"])).replace("+0000", "Z")
 
 
@@ -79,13 +79,16 @@ def _payload(rng: random.Random) -> str:
         "device": rng.choice([{"platform": "ios 15"}, {"model": "m", "platform": None}, None]),
         "ab_group": rng.choice([1, "a"]),
     }
-    text = json.dumps({name: value for name, value in fields.items() if rng.random() < 0.85}, ensure_ascii=rng.random() < 0.5)
-    odd = [text[:-9], text + "}", text + text, text[:-1] + ",}", f"[{text}]", f" {text}\t", "{'a': 1}", "{}", "", " ", "7"]
-    return rng.choice([*odd, "null", '{"page_id": "first", "page_id": "last"}']) if rng.random() < 0.2 else text
+    present = {name: value for name, value in fields.items() if rng.random() < 0.85}
+    text = json.dumps(present, ensure_ascii=rng.random() < 0.5)
+    odd = [text[:-9], text + "}", text + text, text[:-1] + ",}", f"[{text}]", f" {text}\t"]
+    odd += ["{'a': 1}", "{}", "", " ", "7", "null", '{"page_id": "first", "page_id": "last"}']
+    return rng.choice(odd) if rng.random() < 0.2 else text
 
 
 def _log_lines(rng: random.Random) -> list[tuple]:
-    payloads = {name: [_payload(rng) for _ in range(rng.randint(3, 30))] for name in LOG_NAMES if name != "empty.json.gz"}
+    payloads = {name: [_payload(rng) for _ in range(rng.randint(3, 30))] for name in LOG_NAMES}
+    del payloads["empty.json.gz"]
     original = payloads["s.c1.20250310_0840.json.gz"]
     payloads |= {"s.c1.20250310_0840.resent.json.gz": original, "notes.txt": original, "unlisted.json.gz": original}
     payloads["s.c1.20250310_0840_1.json.gz"] = original[::-1]
@@ -97,8 +100,9 @@ def _log_lines(rng: random.Random) -> list[tuple]:
 
 
 def _total(rng: random.Random) -> dict:
+    day = midnight(1) + timedelta(days=rng.randrange(45), hours=rng.choice([0, 0, 7, -1]))
     return {
-        "date": rng.choice([None, *[midnight(1) + timedelta(days=rng.randrange(45), hours=rng.choice([0, 0, 7, -1]))] * 9]),
+        "date": day if rng.random() < 0.9 else None,
         "track_id": rng.choice(TRACKS),
         "page_id": rng.choice(PAGES),
         "search_term": rng.choice(TERMS),
@@ -126,17 +130,20 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     rng = random.Random(seed)
     blank_key = {"track_id": "", "page_id": "", "search_term": "", "block_id": "", "region": 0, "platform": ""}
     keys = [{}, blank_key, *(_total(rng) for _ in range(400))]
-    run_times = ["20250310T014000", "20250310T014059", "20250311T014000", "20250308T193000", "20250230T000000", "", None]
+    run_times = ["20250310T014000", "20250310T014059", "20250311T014000", "20250308T193000"]
+    run_times += ["20250230T000000", "", None]
+    archives = ["done.parquet", "done.orc", "gone.parquet", "half.parquet.tmp", "007"]
     sound = gzip.compress(b'{"search_term": "ho\\u00e0"}{}\n[1] 2 "x" null {\n"search_term": 5, "a": 1, "a": 2}')
     return {
         "impressions": _impressions(rng),
         "log_lines": _log_lines(rng),
         "landing_files": [
-            (name, rng.randrange(99), utc(2025, 3, rng.choice([10, 11]), 1, 40, 0, rng.choice([0, 1]))) for name in LOG_NAMES
+            (name, rng.randrange(99), utc(2025, 3, rng.choice([10, 11]), 1, 40, 0, rng.choice([0, 1])))
+            for name in LOG_NAMES
         ],
-        "archive_files": [(name, MORNING) for name in ("done.parquet", "done.orc", "gone.parquet", "half.parquet.tmp", "007")],
+        "archive_files": [(name, MORNING) for name in archives],
         "archived_impressions": [row for _ in range(150) for row in [_archived(rng)] * rng.randint(1, 2)],
-        "gzip_files": [("sound.json.gz", MORNING, sound), ("cut.json.gz", MORNING, sound[:-6]), ("none.json.gz", MORNING, b"")],
+        "gzip_files": [(f"{n}.json.gz", MORNING, content) for n, content in enumerate([sound, sound[:-6], b""])],
         "stored_totals": [
             key | {"max_position": rng.choice([1, 3, 10, 120, 0, None]), "count_event": rng.choice([1, 2, 50, 0, None])}
             for key in keys + rng.choices(keys[:40], k=200)

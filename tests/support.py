@@ -44,7 +44,8 @@ def logged_time(seconds: int) -> str:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows for a DDL schema or an input table's name. Columns that a dict leaves out are null."""
     fields = to_arrow_schema(StructType.fromDDL(INPUT_TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

@@ -128,9 +128,9 @@ def test_similar_terms(spark):
 
 
 def test_similar_sets_at_the_threshold_among_crowds_and_with_a_hot_item(spark):
-    sets = {f"edge{n}{side}": [0, *range(100 * n + shift, 100 * n + shift + 5)] for n in range(1, 150) for side, shift in
-            (("a", 0), ("b", 2))}
-    sets |= {f"equal{n}": range(-9, 0) for n in range(50)} | {f"near{n}": [*range(-29, -20), -100 - n] for n in range(80)}
+    sets = {f"edge{start}": [0, *range(start, start + 5)] for n in range(1, 150) for start in (100 * n, 100 * n + 2)}
+    sets |= {f"equal{n}": range(-9, 0) for n in range(50)}
+    sets |= {f"near{n}": [*range(-29, -20), -100 - n] for n in range(80)}
     members = [(name, item) for name, items in (sets | {"small": range(-9, -5)}).items() for item in items]
     _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
 
@@ -147,8 +147,8 @@ def test_top_partners_when_items_are_shared_and_baskets_sliced(spark, monkeypatc
         for item, own in itertools.groupby(ranked, key=lambda entry: entry[0])
         for rank, (_, count, partner) in zip((1, 2, 3), own)
     ]
-    members = frame(spark, "basket int, item bigint", [(n, item) for n, basket in enumerate(baskets) for item in basket])
-    assert rows(cooccurrence.top_partners(members, 3, 2)) == expected
+    members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    assert rows(cooccurrence.top_partners(frame(spark, "basket int, item bigint", members), 3, 2)) == expected
 
 
 def test_numbering_runs_on_across_tasks(spark):

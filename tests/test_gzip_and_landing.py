@@ -41,8 +41,9 @@ def test_a_damaged_file_gives_one_row_and_spares_the_others(spark):
         "checksum": sound[:-8] + b"\0\0\0\0" + sound[-4:],
         "plain": b'{"a": 1}',
         "trailing": sound + b"junk",
-        **{f"text{n}": gzip.compress(b"{} " + text) for n, text in enumerate([b'"\xff"', b"{", b"NaN", b"{},{}", b'"a'])},
     }
+    for number, ending in enumerate([b'"\xff"', b"{", b"NaN", b"{},{}", b'"a']):
+        damaged[f"text{number}"] = gzip.compress(b"{} " + ending)
     values = _extract(spark, sound=gzip.compress(b"1"), none=b"", blank=gzip.compress(b" \n"), **damaged)
     assert rows(values) == sorted([("sound", 1, "number", "1"), *((name, 0, "unreadable", None) for name in damaged)])
 

@@ -19,7 +19,8 @@ def test_absent_keys_get_defaults_and_nulls_stay(spark):
 
 def test_spellings_share_a_row_and_positions_compare_as_numbers(spark):
     shown = [("hoà", "9"), ("hòa", 10), ("hòa", "n/a"), ("Hòa", None)]
-    lines = lines_of(spark, *({"fluentd_time": logged_time(0), "search_term": term, "position": at} for term, at in shown))
+    objects = [{"fluentd_time": logged_time(0), "search_term": term, "position": at} for term, at in shown]
+    lines = lines_of(spark, *objects)
     rollup = rows(roll_up(clean_lines(lines)), "date", "search_term", "max_position", "count_event")
     assert rollup == [(midnight(10), "Hòa", None, 1), (midnight(10), "hòa", 10, 3)]
 
@@ -50,6 +51,7 @@ def test_all_fields_get_a_column_of_a_fitting_type(spark):
             spark,
             {"count": 1, "mixed": 1, "VOID": None, "nested": {"a b": [1], "OBJECT": {}}, "line_no": True},
             {"count": 2, "mixed": "a", "Count": 1.5, "nested": {"VARIANT": "x"}, "odd`.name": []},
+            {"cases": {"a": 1, "A": 2}},
             '{"twice": {"k": 1, "k": 2}}',
             "[1]",
         )
@@ -59,6 +61,7 @@ def test_all_fields_get_a_column_of_a_fitting_type(spark):
         "line_no": "bigint",
         "Count_": "decimal(2,1)",
         "VOID": "string",
+        "cases": "string",
         "count": "bigint",
         "line_no_": "boolean",
         "mixed": "string",
@@ -69,6 +72,7 @@ def test_all_fields_get_a_column_of_a_fitting_type(spark):
     assert rows(table, "line_no", "count", "mixed", "twice") == [
         (1, 1, "1", None),
         (2, 2, "a", None),
-        (3, None, None, '{"k":1,"k":2}'),
+        (3, None, None, None),
+        (4, None, None, '{"k":1,"k":2}'),
     ]
     assert dicts(table.where("line_no = 1"))[0]["nested"] == {"OBJECT": "{}", "VARIANT": None, "a b": [1]}

@@ -7,7 +7,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallybook.operators.cleaning import clean_lines
 from tallybook.operators.joins import lookup
@@ -70,6 +69,7 @@ def _cluster_session(settings: dict) -> SimpleNamespace:
 
 
 def test_a_cluster_keeps_scratch_data_in_its_shared_folder_or_nowhere():
-    assert new_folder(_cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/x-")
+    configured = _cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert new_folder(configured, "x").startswith("hdfs:///shared/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(_cluster_session({}))

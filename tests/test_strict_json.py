@@ -9,7 +9,7 @@ from tallybook.functions.strict_json import json_type, last_values, parse_object
 from tallybook.operators.cleaning import parse_lines
 from tests.support import evaluate, lines_of, rows
 
-SAMPLE = r'{"a": "x\"à", "b": [1, -2.5e3, {"c": null}], "d": {"e": true}, "f": 10}'
+SAMPLE = r'{"a": "x\"à\u00e0", "b": [1, -2.5e3, {"c": null}], "d": {"e": true}, "f": 10}'
 
 
 def _kind_by_python(text: str) -> str:
@@ -39,10 +39,10 @@ def _mutations(count: int) -> list[str]:
 def test_lines_are_judged_as_a_strict_parser_judges_them(spark):
     texts = [
         *('{"a":1} junk', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1}]}}', '{"a":1}],"items":[{}'),
-        *('{"a":1},{"seal":"0"}]}}', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":NaN}', '{"a":-Infinity}'),
-        *('{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "﻿{}", "\f", "\xa0", "1 2", "1,2", "nul", '""', "null", "[]"),
-        *(' \t{"a":{"b":1,"b":2}}\r', '{"damage":"x","line":1,"seal":2}', '{"a":1e999}', '{"":""}', "", " \t\r"),
-        *("{", "}", " { ", " } ", "}{", "{,}", "{ \t}", '{,"a":1}', '1,"a":2', '1],"a":[2', '{"_seal":"x","_damage":1}'),
+        *('{"_seal":"0"} {}', '{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":NaN}', '{"a":-Infinity}'),
+        *('{"a":"\t"}', '{"a":"\\x"}', '{"a":1}//', "\ufeff{}", "\f", "\xa0", "1 2", "1,2", "nul", '""', "null", "[]"),
+        *(' \t{"a":{"b":1,"b":2}}\r', '{"_damage":"x","_seal":2}', '{"a":1e999}', '{"":""}', "", " \t\r"),
+        *("{", "}", " { ", " } ", "}{", "{,}", "{ \t}", '{,"a":1}', '1,"a":2', '1],"a":[2'),
         *(SAMPLE[:end] for end in range(len(SAMPLE) + 1)),
         *_mutations(4000),
     ]
@@ -51,7 +51,7 @@ def test_lines_are_judged_as_a_strict_parser_judges_them(spark):
 
 
 def test_fields_keep_nulls_and_give_other_values_as_json(spark):
-    text = r'{"a": 1, "A": "à", "n": null, "o": {"a": [1, true]}, "a": "last", "z": "x", "z": null}'
+    text = r'{"a": 1, "A": "\u00e0", "n": null, "o": {"a": [1, true]}, "a": "last", "z": "x", "z": null}'
     expected = {"a": "last", "n": None, "o": '{"a":[1,true]}', "z": None, "absent": "default"}
     [fields] = evaluate(spark, lambda line: parse_object(line, dict.fromkeys(expected, "default")), [text])
     assert fields.items() >= expected.items()
@@ -65,7 +65,8 @@ def test_types(spark):
         **{"true": "boolean", "null": "null", '["x"]': "array", '{"k":1,"k":2}': "object"},
     }
     texts = [f'{{"k": {value}}}' for value in cases]
-    assert evaluate(spark, lambda text: json_type(tagged_value(tagged_fields(text), "k")), texts) == list(cases.values())
+    types = evaluate(spark, lambda text: json_type(tagged_value(tagged_fields(text), "k")), texts)
+    assert types == list(cases.values())
 
 
 def test_tags_come_off_strings_only(spark):

@@ -64,14 +64,15 @@ def test_integers(spark):
 
 
 def test_fingerprints_tell_nulls_and_columns_apart(spark):
-    pairs = frame(spark, "a string, b string", [("x", None), (None, "x"), ("x", ""), ("", "x"), ("x ", ""), (None, None)])
-    assert pairs.select(fingerprint("a", "b")).distinct().count() == 6
+    pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("x ", ""), (None, None)]
+    assert frame(spark, "a string, b string", pairs).select(fingerprint("a", "b")).distinct().count() == 6
 
 
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (file_names.file_stem, {"a.b.json.gz": "a.b", "notes.txt": "notes", ".lock": ".lock", "..a.b": "..a", "a": "a"}),
+        (file_names.file_stem, {"a.b.json.gz": "a.b", "notes.txt": "notes", "a": "a"}),
+        (file_names.file_stem, {".lock": ".lock", "..a.b": "..a", ".json.gz": ".json", "a..": "a"}),
         (file_names.log_stem, {"a.b.json.gz": "a.b", ".json.gz": "", "🍜.json.gz": "🍜"}),
         (file_names.archive_stem, {"a.b.parquet": "a.b", "a.parquet.tmp": "a.parquet", "a": "a"}),
         (file_names.first_slot, {"x120250310_08401": "20250310_0840", "2025031_0840": None}),

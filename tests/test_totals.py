@@ -10,7 +10,6 @@ from tallybook.plans.load import load_batches, load_totals, scheduled_catchup
 from tallybook.plans.maintain_totals import WEEKLY_TOTALS, age_out, totals_restate_days
 from tallybook.schema import TOTALS_SCHEMA
 from tallybook.sinks import database
-from tallybook.sinks import totals as totals_module
 from tallybook.sinks.totals import LEDGER, TOTALS, AlreadyLoadedError, ParquetTotals
 from tests.support import frame, midnight, rows, utc
 
@@ -34,8 +33,9 @@ def _add(spark, totals, source, *rollup):
 
 
 def test_counts_add_up_and_the_deeper_position_stays(spark, totals):
-    _add(spark, totals, "first", ("deeper", 5, 3), ("higher", 5, 3), (None, 5, 3), ("left", 5, 3), ("nulls", None, None))
-    _add(spark, totals, "second", ("deeper", 9, 2), ("higher", 1, 1), (None, None, 1), ("", 4, 2), ("nulls", None, None))
+    nulls = ("nulls", None, None)
+    _add(spark, totals, "first", ("deeper", 5, 3), ("higher", 5, 3), (None, 5, 3), ("left", 5, 3), nulls)
+    _add(spark, totals, "second", ("deeper", 9, 2), ("higher", 1, 1), (None, None, 1), ("", 4, 2), nulls)
     totals.create()
     assert rows(totals.read(), *MEASURES) == [
         (None, 5, 4),
@@ -43,7 +43,7 @@ def test_counts_add_up_and_the_deeper_position_stays(spark, totals):
         ("deeper", 9, 5),
         ("higher", 5, 4),
         ("left", 5, 3),
-        ("nulls", None, None),
+        nulls,
     ]
     assert rows(totals.ledger(), "source") == [("first",), ("second",)]
 
@@ -96,10 +96,9 @@ def test_the_postgresql_statements_merge_in_a_database_that_shares_their_syntax(
     with duckdb.connect() as connection:
         connection.execute(database.create_statement("totals", columns, keyed=True))
         connection.execute(database.create_statement("staged", columns, keyed=False))
-        connection.execute("INSERT INTO totals (digest, max_position, count_event) VALUES ('a', 5, 3), ('b', NULL, NULL)")
-        connection.execute(
-            "INSERT INTO staged (digest, max_position, count_event) VALUES ('a', NULL, 1), ('b', 2, 2), ('c', 1, 1)"
-        )
+        insert = "INSERT INTO {} (digest, max_position, count_event) VALUES (?, ?, ?)"
+        connection.executemany(insert.format("totals"), [("a", 5, 3), ("b", None, None)])
+        connection.executemany(insert.format("staged"), [("a", None, 1), ("b", 2, 2), ("c", 1, 1)])
         connection.execute(database.upsert_statement(database.POSTGRESQL, "totals", "staged"))
         merged = connection.execute("SELECT digest, max_position, count_event FROM totals ORDER BY 1").fetchall()
     assert merged == [("a", 5, 4), ("b", 2, 2), ("c", 1, 1)]
@@ -120,15 +119,6 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
     assert [day for day in after if after[day] != before[day]] == ["2025-03-02"]
 
 
-def test_the_ledger_is_folded_as_it_grows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(totals_module, "_MAX_LEDGER_FOLDERS", 2)
-    totals = ParquetTotals(spark, str(tmp_path))
-    for source in "abc":
-        _add(spark, totals, source)
-    assert rows(totals.ledger(), "source") == [("a",), ("b",), ("c",)]
-    assert len(totals.store.snapshot().folders(LEDGER)) == 1
-
-
 @pytest.mark.parametrize("job", [load_totals, totals_restate_days])
 def test_running_a_job_again_on_its_target_changes_nothing(spark, odd_folder, tmp_path, job):
     assert rows(job(spark, odd_folder, str(tmp_path))) == rows(job(spark, odd_folder, str(tmp_path)))

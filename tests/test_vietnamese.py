@@ -19,9 +19,17 @@ SPELLINGS = [
     ("HOÀ", "HÒA", "HOÀ"),
     ("thúy", "thúy", "thuý"),
     ("hoà_ hoà2 hoàđ hoà-", "hoà_ hoà2 hoàđ hòa-", "hoà_ hoà2 hoàđ hoà-"),
-    *((typed, right, right) for typed, right in [("hòang", "hoàng"), ("nứơc", "nước"), ("việt", "việt"), ("sưã", "sữa")]),
-    *((typed, right, right) for typed, right in [("chaó", "cháo"), ("goỉ", "gỏi"), ("muà", "mùa"), ("miá", "mía")]),
-    *((typed, right, right) for typed, right in [("qúa", "quá"), ("gìa", "già"), ("canción", "cancíon")]),
+    ("hòang", "hoàng", "hoàng"),
+    ("nứơc", "nước", "nước"),
+    ("việt", "việt", "việt"),
+    ("sưã", "sữa", "sữa"),
+    ("chaó", "cháo", "cháo"),
+    ("goỉ", "gỏi", "gỏi"),
+    ("muà", "mùa", "mùa"),
+    ("miá", "mía", "mía"),
+    ("qúa", "quá", "quá"),
+    ("gìa", "già", "già"),
+    ("canción", "cancíon", "cancíon"),
     *((text, text, text) for text in ["pizza", " Phở\tBÒ\n", "김밥 🍜", ""]),
 ]
 
@@ -61,14 +69,14 @@ def test_known_spellings(spark, form):
 @pytest.mark.parametrize("new_style", [False, True])
 def test_short_runs_of_letters_and_marks_follow_the_rules(spark, new_style):
     rng = random.Random(5)
-    texts = ["".join(run) for run in itertools.product("aeiouyqgń̛", repeat=4)]
+    texts = ["".join(run) for run in itertools.product("aeiouyqgn\u0301\u031b", repeat=4)]
     texts += ["".join(rng.choices("aeiouyAOUqQgn _\nđ" + TONES + MODIFIERS, k=12)) for _ in range(5000)]
     respell = partial(canonical_tones, new_style=new_style, decomposed=True)
     assert evaluate(spark, respell, texts) == [_by_the_rules(text, new_style) for text in texts]
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text(st.sampled_from("hoàòaưãữệ q̣") | st.characters(codec="utf-8")), min_size=30, max_size=60))
+@given(st.lists(st.text(st.sampled_from("hoàòaưãữệ q\u0323") | st.characters(codec="utf-8")), min_size=30, max_size=60))
 def test_marks_only_move_and_the_encoding_does_not_matter(spark, texts):
     respelled = evaluate(spark, canonical_tones, [normalize(form, text) for text in texts for form in ("NFC", "NFD")])
     assert respelled[::2] == respelled[1::2]
@@ -82,7 +90,7 @@ def test_decomposed_terms(spark, odd_folder):
 
 
 def test_folding(spark):
-    texts = ["Bún  Đậu\t", "bun dau", " ́ ", "a\xa0b", "김밥", None]
+    texts = ["Bún  Đậu\t", "bun dau", " \u0301 ", "a\xa0b", "김밥", None]
     assert evaluate(spark, folded, texts) == ["bun dau", "bun dau", "", "a\xa0b", "김밥", None]
     assert evaluate(spark, has_accents, texts) == [True, False, True, False, False, None]
 
