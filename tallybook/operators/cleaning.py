@@ -1,5 +1,7 @@
 """From raw log lines to typed impression records."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallybook.functions.vietnamese import canonical_tones
 OBJECT, BLANK, SKIPPED, MALFORMED = "object", "blank", "skipped", "malformed"
 
 # The fields that make an impression, each with its value when the key is absent. An explicit null stays null.
-_FIELD_DEFAULTS = {
+IMPRESSION_FIELDS = {
     "fluentd_time": None,
     "track_id": "",
     "page_id": "",
@@ -24,8 +26,8 @@ _FIELD_DEFAULTS = {
 }
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    parsed = lines.withColumn("fields", parse_object("payload", _FIELD_DEFAULTS))
+def _with_fields(lines: DataFrame, fields: Mapping[str, str | None]) -> DataFrame:
+    parsed = lines.withColumn("fields", parse_object("payload", fields))
     return parsed.withColumn("fields", evaluated_once(F.col("fields")))
 
 
@@ -37,12 +39,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(is_json_value("payload"), SKIPPED)
         .otherwise(MALFORMED)
     )
-    return _with_fields(lines).withColumn("kind", kind)
+    return _with_fields(lines, IMPRESSION_FIELDS).withColumn("kind", kind)
 
 
-def keep_objects(lines: DataFrame) -> DataFrame:
-    """The lines that hold exactly one JSON object, with their ``fields``."""
-    return _with_fields(lines).where(F.col("fields").isNotNull())
+def keep_objects(lines: DataFrame, fields: Mapping[str, str | None] | None = None) -> DataFrame:
+    """The lines that hold exactly one JSON object, with a struct of the ``fields`` asked for or their defaults."""
+    return _with_fields(lines, fields or {}).where(F.col("fields").isNotNull())
 
 
 def _typed_columns(prefix: str) -> list[Column]:
@@ -63,7 +65,7 @@ def to_impressions(parsed: DataFrame, *keep: str | Column) -> DataFrame:
 
 def clean_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """One typed impression for each line that holds a JSON object."""
-    return to_impressions(keep_objects(lines), *keep)
+    return to_impressions(keep_objects(lines, IMPRESSION_FIELDS), *keep)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -80,8 +82,11 @@ def record_fault(time: Column, region: Column) -> Column:
 
 def line_fault() -> Column:
     """Why a parsed line cannot be archived, or null. A blank line is no fault."""
-    not_object = F.create_map(F.lit(MALFORMED), F.lit(MALFORMED), F.lit(SKIPPED), F.lit("not_object"))[F.col("kind")]
-    return F.coalesce(not_object, record_fault(F.col("fields.fluentd_time"), F.col("fields.region")))
+    return (
+        F.when(F.col("kind") == MALFORMED, MALFORMED)
+        .when(F.col("kind") == SKIPPED, "not_object")
+        .otherwise(record_fault(F.col("fields.fluentd_time"), F.col("fields.region")))
+    )
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streams that keep a table of aggregates current.
 
 Events may come weeks late, and some carry times in the future that would push a watermark past rows that
-still count. So where groups follow event time, the written table is the state: each micro-batch is aggregated
-and merged into the partitions it touches. Arrival time only moves forward, and there a watermark is safe.
+still count. So the written table is the state: each micro-batch is aggregated and merged into the partitions
+that it touches.
 """
 
 import logging
@@ -126,12 +126,9 @@ def keep_term_windows(
 def monitor_quality(
     records: DataFrame, target: str, late: timedelta = timedelta(hours=1), every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``QUALITY`` current: the faults of the records per hour of arrival and platform.
-
-    Records must come in order of arrival, give or take a day; an hour's state is then released.
-    """
+    """Keep ``QUALITY`` current: the faults of the records per hour of arrival and platform."""
     has_time = F.coalesce(non_empty("fluentd_time"), F.lit(False))
-    faults = {
+    counted = {
         "records": F.lit(True),
         "missing_times": ~has_time,
         "bad_times": has_time & F.col("instant").isNull(),
@@ -139,16 +136,14 @@ def monitor_quality(
         "bad_regions": F.col("region").isNotNull() & parse_integer("region", "tinyint").isNull(),
         "late_records": _later_than(late),
     }
-    hours = (
-        records.withColumn("instant", event_instant("fluentd_time"))
-        .withWatermark("received_at", "1 day")
-        .groupBy(F.window("received_at", "1 hour"), "platform")
-        .agg(*(F.count_if(fault).alias(name) for name, fault in faults.items()))
-        .select(F.col("window.start").alias("arrival_hour"), "platform", *faults)
-    )
 
-    def newest(rows: DataFrame) -> DataFrame:
-        """Running counts only grow, so the greater is the newer."""
-        return rows.groupBy("arrival_hour", "platform").agg(*(F.max(name).alias(name) for name in faults))
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("arrival_hour", "platform").agg(*(F.sum(name).alias(name) for name in counted))
+
+    def apply(batch: DataFrame, change: Transaction) -> None:
+        hours = batch.groupBy(F.window("received_at", "1 hour"), "platform").agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items())
+        )
+        change.upsert(QUALITY, hours.select(F.col("window.start").alias("arrival_hour"), "platform", *counted), merge)
 
-    return write_to_store(hours, target, lambda updates, change: change.upsert(QUALITY, updates, newest), every)
+    return write_to_store(records.withColumn("instant", event_instant("fluentd_time")), target, apply, every)

@@ -13,7 +13,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start a micro-batch ``every`` interval, such as ``"1 minute"``, or without one take what is there and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder)
+    writer = stream.writeStream.option("checkpointLocation", progress_folder)
     return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
@@ -31,8 +31,5 @@ def write_to_store(
         with Store(batch.sparkSession, target).transaction() as change:
             if change.claim_batch(stream_id, batch_id):
                 apply(batch, change)
-            else:
-                # A stateful operator saves its state only as its rows are read.
-                batch.write.format("noop").mode("append").save()
 
     return start_batches(stream, f"{target}/_progress", handle, every)
