@@ -1,25 +1,32 @@
 """Each item's most frequent companions, counted exactly and without a table of pairs.
 
-The counts are a sparse matrix product, computed in tiles. A basket's item list is sent once to each tile
-that owns one of its items; the tile tallies the lists and lets out only its items' best partners. An item in
-very many baskets is shared between tiles, and a very large basket is cut into slices.
+The counts are a sparse matrix product, computed in tiles. A basket's item list is sent once to each tile that
+owns one of its items; the tile tallies the lists and lets out only its items' best partners.
+
+An item in very many baskets is shared between tiles. A giant basket would make the work quadratic, so it is
+kept as one bit of each item's ``giants`` instead. Of the items with the same bits only the lowest few can become
+a partner through giants alone; they stay in the giants' lists, and for the others the bits are counted. Giants
+beyond the 63 largest are tallied like any basket.
 """
 
-import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallybook.functions.basics import sum_or_zero
 from tallybook.operators.joins import lookup
 from tallybook.operators.ranking import top_per_group
-from tallybook.scratch import materialize
+from tallybook.scratch import materialize, materialize_and_measure
 
 TALLIES_PER_TILE = 1_000_000
 BASKETS_PER_SHARE = 20_000
 ITEMS_PER_SLICE = 50_000
+GIANT_ITEMS = 1_000
+_GIANT_BITS = 63
 
 
 def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
@@ -29,52 +36,94 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
     to the lower partner.
     """
     members = materialize(members)
-    items = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_together)
-    members = materialize(lookup(members, items, ["item"]))
-    largest, work = members.groupBy("basket").count().agg(F.max("count"), F.sum(F.pow("count", 2))).first()
-    slices = math.ceil((largest or 1) / ITEMS_PER_SLICE)
-    blocks = math.ceil((work or 1) / slices / TALLIES_PER_TILE)
+    giants, longest, work = _measure_baskets(members)
+    bits = (F.when(F.col("basket") == F.lit(giant.basket), 1 << index) for index, giant in enumerate(giants))
+    members = members.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("giants"))
+    items = items.where(F.col("baskets") >= min_together)
+    items, found = materialize_and_measure(
+        _with_unlisted(items, k) if giants else items.withColumn("unlisted", F.col("giants")),
+        listed=F.count_if(F.col("giants") != F.col("unlisted")),
+    )
+    work -= sum(giant.size * max(giant.size - found["listed"], 0) for giant in giants)
+
+    tiles = _tiles(materialize(lookup(members, items, ["item"])), longest, work)
+    tallies = tiles.groupBy("block", "slice").applyInArrow(
+        _tile_counter(k, min_together), "item bigint, partner bigint, tallied bigint, by_bits bigint"
+    )
+    counts = tallies.groupBy("item", "partner").agg((F.sum("tallied") + F.max("by_bits")).alias("together"))
+    frequent = counts.where(F.col("together") >= min_together)
+    best = top_per_group(frequent, ["item"], [F.desc("together"), "partner"], k, "partner_rank")
+
+    partners = items.selectExpr("item AS partner", "baskets AS partner_baskets")
+    either = F.col("baskets") + F.col("partner_baskets") - F.col("together")
+    return lookup(best.join(items, "item"), partners, ["partner"]).select(
+        "item", "partner_rank", "partner", "together", (F.col("together") / either).alias("jaccard")
+    )
+
+
+def _measure_baskets(members: DataFrame) -> tuple[list[Row], int, float]:
+    """The giant baskets with their ``size``, the greatest size, and the tallies that all baskets would take in full."""
+    size = F.col("size")
+    sizes, found = materialize_and_measure(
+        members.groupBy("basket").agg(F.count("*").alias("size")), longest=F.max(size), work=sum_or_zero(size**2)
+    )
+    longest, giants = found["longest"] or 0, []
+    if longest > GIANT_ITEMS:
+        giants = sizes.where(size > GIANT_ITEMS).orderBy(size.desc(), "basket").take(_GIANT_BITS)
+    return giants, longest, found["work"]
+
+
+def _with_unlisted(items: DataFrame, k: int) -> DataFrame:
+    """Add the giants in whose lists an item goes ``unlisted``: all of its own, unless it is among their lowest."""
+    lowest = top_per_group(items, ["giants"], ["item"], k + 1, "place").select("item", "place")
+    unlisted = F.when(F.col("place").isNull(), F.col("giants")).otherwise(0)
+    return items.join(lowest, "item", "left").select(*items.columns, unlisted.alias("unlisted"))
 
+
+def _tiles(members: DataFrame, longest: int, work: float) -> DataFrame:
+    """Per basket and tile ``(block, slice)``: the items that the tile has ``owned`` and the ``partners`` to tally."""
+    slices = longest // ITEMS_PER_SLICE + 1
+    blocks = int(work / slices / TALLIES_PER_TILE) + 1
     shares = F.ceil(F.col("baskets") / BASKETS_PER_SHARE)
     block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("basket"), shares)), F.lit(blocks))
     owners = members.groupBy("basket", block.alias("block")).agg(
-        F.collect_list(F.struct("item", (shares > 1).alias("shared"))).alias("owned")
-    )
-    lists = members.groupBy("basket", F.pmod(F.hash("item"), F.lit(slices)).alias("slice")).agg(
-        F.collect_list("item").alias("partners")
+        F.collect_list(F.struct("item", "giants", (shares > 1).alias("shared"))).alias("owned")
     )
-    tallies = (
-        lookup(owners, lists, ["basket"])
-        .drop("basket")
-        .groupBy("block", "slice")
-        .applyInArrow(_tile_counter(k, min_together), "item bigint, partner bigint, together bigint")
+    lists = (
+        members.where(F.col("bit").bitwiseAND(F.col("unlisted")) == 0)
+        .groupBy("basket", F.pmod(F.hash("item"), F.lit(slices)).alias("slice"))
+        .agg(F.collect_list(F.struct("item", "unlisted")).alias("partners"))
     )
-    counts = tallies.groupBy("item", "partner").agg(F.sum("together").alias("together"))
-    frequent = counts.where(F.col("together") >= min_together)
-    best = top_per_group(frequent, ["item"], [F.desc("together"), "partner"], k, "partner_rank")
-    sized = lookup(best.join(items, "item"), items.toDF("partner", "partner_baskets"), ["partner"])
-    either = F.col("baskets") + F.col("partner_baskets") - F.col("together")
-    return sized.select("item", "partner_rank", "partner", "together", (F.col("together") / either).alias("jaccard"))
+    return lookup(owners, lists, ["basket"]).drop("basket")
+
 
+def _encode(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """A code for each entry of the lists, and the fields of the distinct items by code, lowest item first."""
+    entries = lists.flatten()
+    _, first, codes = np.unique(entries.field("item"), return_index=True, return_inverse=True)
+    return codes, {field.name: np.asarray(entries.field(field.name))[first] for field in entries.type}
 
-def _tile_counter(k: int, min_together: int):
+
+def _tile_counter(k: int, min_together: int) -> Callable[[pa.Table], pa.Table]:
     def count_tile(tile: pa.Table) -> pa.Table:
         owned, lists = tile["owned"].combine_chunks(), tile["partners"].combine_chunks()
-        items, item_codes = np.unique(owned.flatten().field("item"), return_inverse=True)
-        partners, partner_codes = np.unique(lists.flatten(), return_inverse=True)
+        (item_codes, items), (partner_codes, partners) = _encode(owned), _encode(lists)
+        width = len(partners["item"])
         coded_lists = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), partner_codes)
         seen = coded_lists.take(pc.list_parent_indices(owned))
-        cells = np.repeat(item_codes * len(partners), seen.value_lengths()) + seen.flatten().to_numpy()
-        cells, together = np.unique(cells, return_counts=True)
-        item, partner = np.divmod(cells, len(partners))
-
-        # The counts of a shared item are only a part, so all of them leave the tile to be added up.
-        shared = np.zeros(len(items), bool)
-        shared[item_codes] = owned.flatten().field("shared").to_numpy(zero_copy_only=False)
-        kept = np.flatnonzero((items[item] != partners[partner]) & (shared[item] | (together >= min_together)))
+        cells = np.repeat(item_codes * width, seen.value_lengths()) + seen.flatten().to_numpy()
+        cells, tallied = np.unique(cells, return_counts=True)
+        item, partner = np.divmod(cells, width)
+        by_bits = np.bitwise_count(items["giants"][item] & partners["unlisted"][partner]).astype(np.int64)
+        counts = {"item": items["item"][item], "partner": partners["item"][partner]}
+        counts |= {"tallied": tallied, "by_bits": by_bits}
+
+        # The tallies of a shared item are only a part, so all of them leave the tile to be added up.
+        together, shared = tallied + by_bits, items["shared"][item]
+        kept = np.flatnonzero((counts["item"] != counts["partner"]) & (shared | (together >= min_together)))
         kept = kept[np.lexsort((-together[kept], item[kept]))]
         place = np.arange(len(kept)) - np.searchsorted(item[kept], item[kept])
-        kept = kept[(place < k) | shared[item[kept]]]
-        return pa.table({"item": items[item[kept]], "partner": partners[partner[kept]], "together": together[kept]})
+        return pa.table(counts).take(kept[(place < k) | shared[kept]])
 
     return count_tile

@@ -135,11 +135,14 @@ def test_similar_sets_at_the_threshold_among_crowds_and_with_a_hot_item(spark):
     _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
 
 
-def test_top_partners_when_items_are_shared_and_baskets_sliced(spark, monkeypatch):
-    for limit, value in {"TALLIES_PER_TILE": 400, "BASKETS_PER_SHARE": 20, "ITEMS_PER_SLICE": 25}.items():
+@pytest.mark.parametrize("giant_items", [2, 20, 1000], ids=["more giants than bits", "some giants", "no giants"])
+def test_top_partners_when_items_are_shared_and_baskets_sliced(spark, monkeypatch, giant_items):
+    limits = {"TALLIES_PER_TILE": 400, "BASKETS_PER_SHARE": 20, "ITEMS_PER_SLICE": 10, "GIANT_ITEMS": giant_items}
+    for limit, value in limits.items():
         monkeypatch.setattr(cooccurrence, limit, value)
     rng = random.Random(8)
-    baskets = [set(range(60)), *({0, *rng.sample(range(70), rng.randint(0, 6))} for _ in range(150))]
+    baskets = [set(range(90)), set(range(30, 120)), set(range(0, 120, 3))]
+    baskets += [{0, *rng.sample(range(70), rng.randint(0, 6))} for _ in range(150)]
     together = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
     ranked = sorted((item, -count, partner) for (item, partner), count in together.items() if count >= 2)
     expected = [
