@@ -17,7 +17,7 @@ _BATCHES_PER_CONTRACTION = 400
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``(node, score)`` after a fixed number of iterations over ``(source, target, weight)`` links.
+    """``(node, score)`` after one or more iterations over ``(source, target, weight)`` links.
 
     The score that goes to all nodes alike, by teleport or from nodes without links, is held by one extra
     node, the pool (null), which passes on what the average node does. That makes an iteration a single join
@@ -37,9 +37,10 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     from_pool = from_nodes.groupBy(pool.alias("source"), "target").agg(F.sum("share") / node_count)
     transfers = write_table(from_nodes.union(from_pool).hint("rebalance"))
 
-    held = links.sparkSession.range(1, numPartitions=1).select(pool.alias("source"), F.lit(1.0).alias("held"))
+    # At the start the pool holds everything, so the first iteration is just its own transfers.
+    held = transfers.where(F.col("source").isNull()).selectExpr("target AS source", "share AS held")
     received = F.sum(F.col("held") * F.col("share")).alias("held")
-    for iteration in range(1, iterations + 1):
+    for iteration in range(2, iterations + 1):
         held = lookup(transfers, held, ["source"]).groupBy(F.col("target").alias("source")).agg(received)
         if iteration % _STEPS_PER_CHECKPOINT == 0 and iteration < iterations:
             held = materialize(held)

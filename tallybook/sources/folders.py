@@ -1,10 +1,11 @@
 """Names and small control files in any folder that Spark can reach, through Hadoop's file system API."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Unless told otherwise, Spark lists up to 10,000 paths with a task for each, which costs far more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -23,13 +24,21 @@ def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
-def listing_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with one listing task per core, for a file stream, which lists as long as it runs."""
-    session = spark.newSession()
+def open_file_stream(spark: SparkSession, read: Callable[[DataStreamReader], DataFrame]) -> DataFrame:
+    """A file stream that lists with one task per core for as long as it runs.
+
+    A source keeps the settings of the session that opened it, so a copy of the session does. The stream is
+    handed back through a view, and its query belongs to ``spark`` like any other.
+    """
+    opener, view = spark.newSession(), f"files_{uuid.uuid4().hex}"
     with one_listing_task_per_core(spark):
-        for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-            session.conf.set(name, value)
-    return session
+        for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+            opener.conf.set(name, value)
+    read(opener.readStream).createGlobalTempView(view)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 class Folder:

@@ -1,13 +1,15 @@
 """The flat folder into which collectors drop gzip JSON logs."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallybook.functions.file_names import LOG_SUFFIX
-from tallybook.sources.folders import Folder, listing_session
+from tallybook.sources.folders import Folder, one_listing_task_per_core, open_file_stream
 from tallybook.sources.gzip_json import extract_lines, extract_values
 
 # Gzip cannot be split, so what a large file holds is dealt out to other tasks for parsing. Between these two
@@ -15,6 +17,7 @@ from tallybook.sources.gzip_json import extract_lines, extract_values
 NEVER_LARGE_BYTES, ALWAYS_LARGE_BYTES = 256 << 10, 32 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -26,14 +29,13 @@ def collect_names(files: DataFrame) -> list[str]:
     return sorted({file.file_name for file in files.select("file_name").collect()})
 
 
-def is_hidden(name: str) -> bool:
+def _is_hidden(name: str) -> bool:
     """Whether Spark leaves a file of this name out of its listings."""
     return name.startswith(("_", "."))
 
 
-def _is_passed_over(name: str) -> bool:
-    """Whether Spark's own file readers ignore, or cannot open, a file of this name."""
-    return is_hidden(name) or ":" in name
+def _spark_can_read(name: str) -> bool:
+    return not _is_hidden(name) and ":" not in name
 
 
 def _scanned_name() -> Column:
@@ -41,21 +43,15 @@ def _scanned_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _is_one_of(names: Sequence[str]) -> Column:
-    """A filter on file metadata, which Spark applies to the listing so that other files are never opened.
-
-    It is written as one SQL expression because ``isin`` makes a JVM call per name.
-    """
-    literals = ",".join(f"X'{name.encode().hex()}'" for name in names if not _is_passed_over(name))
-    return F.expr(f"CAST(file_name AS BINARY) IN ({literals})") if literals else F.lit(False)
-
-
 def _without_content(files: DataFrame) -> DataFrame:
     return files.select("file_name", F.lit(None).cast("binary").alias("content"))
 
 
 class LandingFolder:
-    """Lists the folder and reads chosen files of it. Only names pass through the application itself."""
+    """Lists the folder and reads chosen files of it. Only names pass through the application itself.
+
+    The few files whose names Spark's readers refuse are streamed by Python tasks, so that none goes uncounted.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -69,57 +65,51 @@ class LandingFolder:
         """The names of the finished logs, empty ones included."""
         return [name for name in self._folder.names() if name.endswith(LOG_SUFFIX)]
 
+    def hidden_log_names(self) -> list[str]:
+        """The names of the logs that ``arrivals`` does not report."""
+        return list(filter(_is_hidden, self.log_names()))
+
     def listing(self) -> DataFrame:
         """``(file_name, size_bytes, landed_at)`` for every entry, without reading any content."""
-        seen = self._files().select("file_name", "size_bytes", "landed_at")
+        seen = self.spark.read.load(self.path, "binaryFile").select(_scanned_name(), "length", "modificationTime")
         unseen = name_table(self.spark, self._folder.names()).join(seen, "file_name", "left_anti")
-        described = [(row.file_name, *self._folder.size_and_time(row.file_name)) for row in unseen.toLocalIterator()]
+        described = [(name, *self._folder.size_and_time(name)) for name in collect_names(unseen)]
         rest = self.spark.createDataFrame(described, "file_name string, size_bytes bigint, landed_at bigint")
-        return seen.unionByName(rest.withColumn("landed_at", F.timestamp_millis("landed_at")))
+        return rest.withColumn("landed_at", F.timestamp_millis("landed_at")).union(seen)
+
+    def arrivals(self, max_files: int) -> DataFrame:
+        """A stream of the ``file_name`` of each log that lands, at most ``max_files`` per micro-batch."""
+
+        def read(reader: DataStreamReader) -> DataFrame:
+            # A file that is moved in keeps its old modification time, and by default Spark ignores week-old files.
+            reader = reader.options(pathGlobFilter=f"*{LOG_SUFFIX}", maxFilesPerTrigger=max_files, maxFileAge="36500d")
+            return reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA).select(_scanned_name())
 
-    def arrivals(self, max_files: int | None = None) -> DataFrame:
-        """A stream of the ``file_name`` of each log that lands, unless hidden; ``max_files`` per micro-batch."""
-        reader = listing_session(self.spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        # A file that is moved in keeps its old modification time, and by default Spark ignores week-old files.
-        reader = reader.options(pathGlobFilter=f"*{LOG_SUFFIX}", maxFileAge="36500d")
-        return reader.load(self.path).select(_scanned_name()).where(~F.col("file_name").rlike("^[_.]"))
+        return open_file_stream(self.spark, read).where(~F.col("file_name").rlike("^[_.]"))
 
     def read_lines(self, names: Sequence[str]) -> DataFrame:
         """``(file_name, payload)`` for each line of the named gzip files. A damaged file is an error."""
-        scan = self.spark.read.text(self.path, lineSep="\n")
-        lines = scan.select(
-            _scanned_name(), F.col("value").alias("payload"), F.col("_metadata.file_size").alias("size_bytes")
-        ).where(_is_one_of(names))
-        is_large = self._is_large(len(names))
-        uneven = lines.where(is_large).drop("size_bytes")
-        if any(map(_is_passed_over, names)):
-            uneven = uneven.union(extract_lines(self._passed_over(names), self._folder.uri))
-        return lines.where(~is_large).drop("size_bytes").union(uneven.repartition(self._cores))
+        small, large = self._scan(names, "text", F.col("value").alias("payload"), lineSep="\n")
+        if not all(map(_spark_can_read, names)):
+            large = large.union(extract_lines(self._refused(names), self._folder.uri))
+        return small.union(large.repartition(self._cores))
 
     def read_values(self, names: Sequence[str]) -> DataFrame:
         """The freely framed JSON values of the named gzip files, as ``extract_values`` gives them."""
-        files, is_large = self._files().where(_is_one_of(names)), self._is_large(len(names))
-        streamed = _without_content(files.where(is_large)).union(self._passed_over(names))
-        uneven = extract_values(streamed.repartition(self._cores, "file_name"), self._folder.uri)
-        return extract_values(files.where(~is_large)).union(uneven.repartition(self._cores, "value_no"))
-
-    def _is_large(self, files_read: int) -> Column:
-        share = self._folder.mean_file_bytes() * files_read / self._cores
-        return F.col("size_bytes") > int(min(max(share, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES))
-
-    def _files(self) -> DataFrame:
-        return (
-            self.spark.read.format("binaryFile")
-            .load(self.path)
-            .select(
-                _scanned_name(),
-                F.col("_metadata.file_size").alias("size_bytes"),
-                F.col("modificationTime").alias("landed_at"),
-                "content",
-            )
-        )
-
-    def _passed_over(self, names: Sequence[str]) -> DataFrame:
-        return _without_content(name_table(self.spark, list(filter(_is_passed_over, names))))
+        small, large = self._scan(names, "binaryFile", F.col("content"))
+        streamed = _without_content(large).union(self._refused(names)).repartition(self._cores, "file_name")
+        streamed_values = extract_values(streamed, self._folder.uri)
+        return extract_values(small).union(streamed_values.repartition(self._cores, "value_no"))
+
+    def _scan(self, names: Sequence[str], source: str, content: Column, **options: str) -> tuple[DataFrame, DataFrame]:
+        """``file_name`` and ``content`` of the small and of the large files. Each side opens only its own."""
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.path}/{name}") for name in names if _spark_can_read(name)]
+        with one_listing_task_per_core(self.spark):
+            scan = self.spark.read.load(paths, source, **options)
+        share = self._folder.mean_file_bytes() * len(names) / self._cores
+        is_large = F.col("_metadata.file_size") > int(min(max(share, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES))
+        columns = _scanned_name(), content
+        return scan.where(~is_large).select(*columns), scan.where(is_large).select(*columns)
+
+    def _refused(self, names: Sequence[str]) -> DataFrame:
+        return _without_content(name_table(self.spark, [name for name in names if not _spark_can_read(name)]))

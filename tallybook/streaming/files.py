@@ -13,7 +13,7 @@ from tallybook.plans.ingest import MAX_FILES_PER_COMMIT, run_increment
 from tallybook.sinks.archive import FILES, Archive
 from tallybook.sinks.store import Store, Table, Transaction
 from tallybook.sinks.totals import TotalsTarget
-from tallybook.sources.landing import LandingFolder, collect_names, is_hidden, name_table
+from tallybook.sources.landing import LandingFolder, collect_names, name_table
 from tallybook.streaming.sink import start_batches, write_to_store
 
 RAW_OBJECTS = Table("raw_objects", "file_name string, payload string")
@@ -34,7 +34,7 @@ def collect_objects(
 
     with store.transaction() as start:
         start.create(RAW_OBJECTS)
-        if hidden := [name for name in landing.log_names() if is_hidden(name)]:
+        if hidden := landing.hidden_log_names():
             new = name_table(spark, hidden).join(start.read(FILES), "file_name", "left_anti")
             take(new, start)
             start.append(FILES, new)
@@ -60,7 +60,7 @@ def watch_landing_folder(
         run_increment(spark, landing_folder, archive_folder, totals, names=names, **options)
 
     totals.create()
-    if hidden := [name for name in landing.log_names() if is_hidden(name)]:
+    if hidden := landing.hidden_log_names():
         take(hidden)
     arrivals = landing.arrivals(MAX_FILES_PER_COMMIT)
     return start_batches(arrivals, progress_folder, lambda files, _: take(collect_names(files)), every)

@@ -143,6 +143,21 @@ def test_each_landed_file_is_collected_once(spark, tmp_path, folders):
     assert collect() == ["_hidden.json.gz", "a b.json.gz", "a b.json.gz", "late.json.gz"]
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, folders):
+    query = files.collect_objects(spark, *map(str, folders), str(tmp_path / "raw"), every="200 milliseconds")
+    try:
+        assert spark.streams.get(query.id) is not None
+        query.processAllAvailable()
+        write_log(folders[0], "new.json.gz.tmp", {})
+        (folders[0] / "new.json.gz.tmp").rename(folders[0] / "new.json.gz")
+        # The first wait may be answered by a look at the folder that began before the file landed.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert Store(spark, str(tmp_path / "raw")).read(files.RAW_OBJECTS).count() == 4
+
+
 def test_watching_loads_each_file_once_even_without_its_progress(spark, tmp_path, folders):
     def watch(progress):
         files.watch_landing_folder(spark, *map(str, folders), totals, str(tmp_path / progress)).awaitTermination()
