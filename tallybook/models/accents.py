@@ -15,6 +15,7 @@ from tallybook.functions.basics import evaluated_once, non_empty
 from tallybook.functions.vietnamese import canonical_tones, folded, tidied
 from tallybook.models.holdout import FIRST_LATER_DAY, split_by_day
 from tallybook.operators.joins import lookup
+from tallybook.scratch import materialize
 from tallybook.sources.tables import read_table
 
 _CONTEXT_WEIGHTS = {"term": 16.0, "before": 2.0, "after": 2.0, "alone": 1.0}
@@ -67,7 +68,7 @@ class AccentModel:
 
     def restore(self, forms: DataFrame) -> DataFrame:
         """Add ``restored`` to distinct ``folded`` terms. A syllable that training never saw stays bare."""
-        forms = forms.withColumn("term_id", F.unhex(F.sha2("folded", 256)))
+        forms = materialize(forms.withColumn("term_id", F.monotonically_increasing_id()))
         cast = lookup(_in_context(forms), self.votes, ["syllable", "kind", "context"], "left")
         tallies = cast.groupBy("term_id", "place", F.coalesce("spelling", "syllable").alias("spelling"))
         winners = (

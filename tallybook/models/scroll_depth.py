@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.models.holdout import FIRST_LATER_DAY, split_by_day
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.operators.rollup import combine
 from tallybook.schema import ROLLUP_KEY
-from tallybook.scratch import materialize, materialize_and_measure
+from tallybook.scratch import materialize_and_measure
 from tallybook.sources.tables import read_table
 
 _EFFECTS = (("page_id", "block_id"), ("platform",), ("track_id",))
@@ -44,7 +44,7 @@ class ScrollDepthModel:
         cells = cells.withColumn("estimate", F.lit(model.level))
         unexplained = F.sum(F.col("depth") - F.col("lists") * F.col("estimate")) / (F.sum("lists") + _SHRINKAGE)
         for group in _EFFECTS:
-            model.effects.append(materialize(cells.groupBy(*group).agg(unexplained.alias("effect"))))
+            model.effects.append(broadcast_if_small(cells.groupBy(*group).agg(unexplained.alias("effect"))))
             cells = _add_effect(cells, model.effects[-1])
         return model
 

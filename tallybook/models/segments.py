@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.basics import non_empty, sum_or_zero
 from tallybook.models.kmeans import cluster
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.scratch import materialize, materialize_and_measure
 from tallybook.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def _with_distance(tracks: DataFrame, views: DataFrame, k: int) -> DataFrame:
     tracks, counted = materialize_and_measure(tracks, sizes=sizes)
     shares = lookup(views, tracks, ["track_id"]).withColumn("share", F.col("views") / F.col("impressions"))
     mean = F.sum("share") / F.lit(counted["sizes"])[F.col("segment")]
-    means = materialize(shares.groupBy("segment", "page_id").agg(mean.alias("mean")))
+    means = broadcast_if_small(shares.groupBy("segment", "page_id").agg(mean.alias("mean")))
 
     summary = F.struct(F.count("*").alias("pages"), F.sum(F.col("mean") ** 2).alias("squares"))
     compared = (
@@ -48,7 +48,8 @@ def _with_distance(tracks: DataFrame, views: DataFrame, k: int) -> DataFrame:
         .groupBy(*tracks.columns)
         .agg(F.sum((F.col("share") - F.col("mean")) ** 2).alias("on_seen_pages"), summary.alias("seen"))
     )
-    compared = lookup(compared, means.groupBy("segment").agg(summary.alias("all")), ["segment"])
+    segments = means.groupBy("segment").agg(summary.alias("all"))  # at most k rows
+    compared = compared.join(F.broadcast(segments), "segment")
     on_other_pages = F.when(F.col("seen.pages") < F.col("all.pages"), F.col("all.squares") - F.col("seen.squares"))
     distance = F.sqrt(F.col("on_seen_pages") + F.greatest(on_other_pages, F.lit(0.0)))
     return compared.select(*tracks.columns, distance.alias("distance"))

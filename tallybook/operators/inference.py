@@ -69,4 +69,6 @@ def read_fields(types: dict[str, str], names: dict[str, str]) -> Column:
     """Parse ``payload`` into a struct of the typed fields under their column names. Unfitting values are null."""
     as_logged = ",".join(f"{quoted(field)}:{kind}" for field, kind in types.items())
     renamed = ",".join(f"{quoted(names.get(field, field))}:{kind}" for field, kind in types.items())
-    return F.from_json("payload", f"struct<{as_logged}>").cast(f"struct<{renamed}>")
+    # Spark gives one field name a special meaning, so that is set to a name that no field has.
+    options = {"columnNameOfCorruptRecord": max(types, key=len) + "_"}
+    return F.from_json("payload", f"struct<{as_logged}>", options).cast(f"struct<{renamed}>")

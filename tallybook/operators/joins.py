@@ -1,10 +1,23 @@
-"""An equi-join that copes with null keys and hot keys."""
+"""Joins that cope with null keys, hot keys and sides of unknown size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.scratch import materialize_and_measure
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table that is expected to be small, and mark it for broadcast if, written as JSON, it is.
+
+    Spark overrates the size of an aggregate and would shuffle the other side before it found out.
+    """
+    table, size = materialize_and_measure(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(table) if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of ``rows``.

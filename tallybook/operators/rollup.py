@@ -43,9 +43,12 @@ def zero_bad_measures(delivered: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(batches: DataFrame) -> DataFrame:
-    """The rows of each ``batch_id``'s lowest ``attempt``, with lower-case names and an integer position."""
-    batches = lower_case_columns(batches)
-    first = batches.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    counted = lookup(batches, first, ["batch_id", "attempt"], "left_semi")
-    return counted.withColumn("max_position", parse_integer(F.col("max_position").cast("string"))).drop("attempt")
+def first_attempts(batches: DataFrame) -> DataFrame:
+    """The lowest ``attempt`` of each ``batch_id``. Later ones are replays."""
+    return batches.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def delivered_rows(batches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of the chosen ``(batch_id, attempt)`` deliveries, with lower-case names and an integer position."""
+    rows = lookup(lower_case_columns(batches), deliveries, ["batch_id", "attempt"], "left_semi")
+    return rows.withColumn("max_position", parse_integer(F.col("max_position").cast("string"))).drop("attempt")

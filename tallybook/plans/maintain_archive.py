@@ -8,6 +8,7 @@ from tallybook.functions.file_names import archive_stem, is_log, log_stem
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.archiving import core_columns
 from tallybook.operators.cleaning import IMPRESSION_FIELDS, keep_objects, record_fault
+from tallybook.operators.joins import broadcast_if_small
 from tallybook.schema import ROLLUP_KEY
 from tallybook.scratch import new_folder
 from tallybook.sinks.store import Store, Table, day_label
@@ -16,7 +17,7 @@ from tallybook.sources.tables import read_log_lines, read_table
 
 def compare_with_logs(files: DataFrame, lines: DataFrame, archived: DataFrame) -> DataFrame:
     """Per ``file_name``, how far its archived rows match, copy for copy, the rows that its lines should give."""
-    files = files.select("file_name", log_stem("file_name").alias("source_stem"))
+    files = broadcast_if_small(files.select("file_name", log_stem("file_name").alias("source_stem")))
     objects = keep_objects(lines.join(files, "file_name"), fields=dict.fromkeys(IMPRESSION_FIELDS))
     accepted = objects.where(record_fault(F.col("fields.fluentd_time"), F.col("fields.region")).isNull())
     expected = accepted.select("source_stem", *core_columns(F.col("fields")))

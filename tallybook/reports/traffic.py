@@ -1,6 +1,7 @@
 """Dashboards over the running totals. Their windows run over daily sums, so the calendar bounds them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.basics import empty_to_null, sum_or_zero
 from tallybook.functions.times import local_day
 from tallybook.operators.rollup import combine, merged_measures
+from tallybook.scratch import materialize_and_measure
 from tallybook.sources.tables import read_table
 
 
@@ -17,10 +19,10 @@ def impressions_per_day(totals: DataFrame, *series: str) -> DataFrame:
     return days.agg(sum_or_zero("count_event").alias("impressions"))
 
 
-def _fill_days(daily: DataFrame, series: str, first: Column | None = None, last: Column | None = None) -> DataFrame:
+def _fill_days(daily: DataFrame, series: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """Add zero rows for the days that a series lacks, from its own first to last day unless others are given."""
     order = Window.partitionBy(series).orderBy("day")
-    start = F.when(F.lag("day").over(order).isNull(), first)
+    start = F.when(F.lag("day").over(order).isNull(), F.lit(first))
     end = F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.lit(last))
     spans = daily.withColumns({"start": F.coalesce(start, "day"), "end": F.coalesce(end, "day")})
     return spans.withColumn("filled", F.explode(F.sequence(F.unix_date("start"), F.unix_date("end")))).select(
@@ -94,11 +96,11 @@ def unusual_days(
     totals: DataFrame, series: str = "region", history_days: int = 14, tolerance: float = 4.0
 ) -> DataFrame:
     """Flag the days that lie more than ``tolerance`` median deviations from the median of the days before."""
-    first, last = (totals.agg(local_day(end("date"))).scalar() for end in (F.min, F.max))
+    daily, ends = materialize_and_measure(impressions_per_day(totals, series), first=F.min("day"), last=F.max("day"))
     days_before = Window.partitionBy(series).orderBy("day").rowsBetween(-history_days, -1)
     excess, allowed = F.col("impressions") - F.col("baseline"), tolerance * F.greatest("spread", F.lit(1.0))
     return (
-        _fill_days(impressions_per_day(totals, series), series, first, last)
+        _fill_days(daily, series, **ends)
         .withColumn("history", F.collect_list("impressions").over(days_before))
         .where(F.size("history") == history_days)
         .withColumn("baseline", _median(F.col("history"), history_days))

@@ -4,7 +4,7 @@ Adding counts is not idempotent and plain Parquet has no transactions. So Spark
 folders, and one small commit file then names the folders that make up each table::
 
     STORE/_commits/0000000007.json
-    STORE/totals/write=7-1f3a.../part=2025-03-10/part-00000.parquet
+    STORE/totals/write=7-1f3a.../store_part=2025-03-10/part-00000.parquet
 
 Readers follow the latest commit. Whatever a failed run left behind is named by no commit and never read, and
 nothing is overwritten or deleted. A store has one writer at a time.
@@ -28,7 +28,7 @@ from tallybook.sources.tables import empty_table
 
 UNDATED = "undated"
 
-_PART = "part"
+_PART = "store_part"
 _WHOLE = "all"
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallybook.operators.cleaning import clean_lines
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.operators.rollup import roll_up
 from tallybook.reports.delivery import arrival_curve
 from tallybook.reports.searches import top_terms_daily
@@ -58,6 +58,15 @@ def test_a_hot_key_is_split_when_its_aggregate_is_looked_up(spark):
         assert "skew=true" in _plan(joined)
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(10_000, True), (100, False)])
+def test_a_table_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit, broadcasts):
+    monkeypatch.setattr("tallybook.operators.joins.MAX_BROADCAST_BYTES", limit)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup(spark.range(1000), broadcast_if_small(spark.range(50)), ["id"])
+        assert ("BroadcastHashJoin" in _plan(joined)) == broadcasts
+        assert joined.count() == 50
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     scan = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(scan, "id") is scan
