@@ -1,72 +1,44 @@
-"""Finding similar texts and similar sets without comparing everything with everything."""
+"""Finding a similar set for each set, without comparing everything with everything.
+
+MinHash bands put sets into buckets, and every partner that a bucket proposes is checked on the whole sets. The
+sets of a small bucket try each other. Crowds are taken apart without losing any partner:
+
+- equal sets pair up among themselves, and only one of them is placed in buckets;
+- a crowded bucket is tried against its smallest set, which settles a crowd that really is alike;
+- sets that are still alone, brought together by popular items, must also share one of their rare items.
+"""
 
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import wide_hash
 from tallybook.operators.joins import lookup
-from tallybook.scratch import materialize, write_table
-
-_BLOCK = 64
+from tallybook.scratch import materialize, materialize_and_measure, write_table
 
 # Two sets with a Jaccard similarity of 0.5 meet in at least one band with a probability of 95%.
 MIN_SIMILARITY = 0.5
 _BANDS, _HASHES_PER_BAND = 48, 4
-_CROWDED_BUCKET = 32
-
-
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """``(node, root)`` edges that connect the distinct ``(node, text)`` rows lying one edit apart.
-
-    A text gets a key for each of its gaps and for each of its characters cut out, made of what stands to the
-    left and to the right. Texts share a key exactly when one insertion, deletion or replacement there relates
-    them. So a key is shared by at most one text per character, and each is linked only to the least of them.
-
-    What lies outside a block of 64 positions is hashed once for the block, which keeps long texts cheap.
-    """
-    cut, start, offset = F.col("cut"), F.col("start"), F.col("offset")
-    last = F.length("text") - cut
-    blocks = (
-        texts.withColumn("cut", F.explode(F.lit([0, 1])))
-        .where(last >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_BLOCK))))
-        .select(
-            "node",
-            "cut",
-            *wide_hash(F.left("text", start), F.substr("text", start + _BLOCK + cut + 1)),
-            F.substr("text", start + 1, cut + _BLOCK).alias("block"),
-            F.sequence(F.lit(0), F.least(last - start, F.lit(_BLOCK - 1))).alias("offsets"),
-        )
-    )
-    keys = blocks.withColumn("offset", F.explode("offsets")).select(
-        "node", *wide_hash("hash0", "hash1", F.left("block", offset), F.substr("block", offset + cut + 1))
-    )
-    linked = keys.select("node", F.min("node").over(Window.partitionBy("hash0", "hash1")).alias("root"))
-    return linked.where(F.col("node") != F.col("root"))
+CROWDED_BUCKET = 64
 
 
 def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """``(name, other, similarity)``: for each set of distinct ``(name, item)`` rows, one at least half alike.
-
-    MinHash bands propose partners, and every proposal is checked on the whole sets. A set needs just one
-    partner, which keeps crowds cheap: equal sets pair up among themselves and send on one of their number,
-    and a crowded bucket is tried against its first set before those still alone look at the others.
-    """
+    """``(name, other, similarity)``: for each set of distinct ``(name, item)`` rows, one at least half alike."""
     members = write_table(members.hint("rebalance", "name"))
-    twins, unlike = _pair_equal_sets(members, min_size)
-    placed = materialize(_min_hash_buckets(members.join(unlike, "name", "left_semi")))
-    placed = materialize(lookup(placed, placed.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
-    as_other = F.struct(F.col("name").alias("other"), F.col("size").alias("other_size"))
-
-    crowded = placed.where(F.col("count") > _CROWDED_BUCKET)
-    with_first = lookup(crowded, crowded.groupBy("bucket").agg(F.min(as_other).alias("proposed")), ["bucket"])
-    found = materialize(twins.union(_confirmed(with_first, members)))
-
-    alone = placed.join(found, "name", "left_anti")
-    with_others = lookup(alone, placed.select("bucket", as_other.alias("proposed")), ["bucket"])
-    found = found.union(_confirmed(with_others, members))
+    found, unlike = _pair_equal_sets(members, min_size)
+    placed = write_table(_min_hash_buckets(members.join(unlike, "name", "left_semi")))
+    shared_buckets = placed.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
+    is_crowded = F.col("sets") > CROWDED_BUCKET
+    placed, has = materialize_and_measure(lookup(placed, shared_buckets, ["bucket"]), crowds=F.bool_or(is_crowded))
+
+    proposals = _meet(placed.where(~is_crowded), placed.where(~is_crowded), ["bucket"])
+    if has["crowds"]:
+        crowds = placed.where(is_crowded)
+        smallest = crowds.groupBy("bucket").agg(F.min(_as_proposed()).alias("proposed"))
+        found = materialize(found.union(_confirmed(lookup(crowds, smallest, ["bucket"]), members)))
+        proposals = proposals.union(_meet_on_rare_items(crowds, members, served=found))
+    found = found.union(_confirmed(proposals, members))
     best = found.groupBy("name").agg(F.max(F.struct("similarity", "other")).alias("best"))
     return best.select("name", "best.other", "best.similarity")
 
@@ -103,13 +75,42 @@ def _min_hash_buckets(members: DataFrame) -> DataFrame:
     return varied.select("name", "size", F.xxhash64(band).alias("bucket"))
 
 
+def _as_proposed() -> Column:
+    return F.struct(F.col("size").alias("other_size"), F.col("name").alias("other"))
+
+
+def _meet(seeking: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+    """Propose to each seeking set the offered ones with the same keys."""
+    offers = offered.select(*keys, _as_proposed().alias("proposed"))
+    return lookup(seeking, offers, keys).select("name", "size", "proposed")
+
+
+def _meet_on_rare_items(crowds: DataFrame, members: DataFrame, served: DataFrame) -> DataFrame:
+    """Proposals within crowded buckets for the sets not yet ``served``, by the prefix filter.
+
+    With items ordered from rare to common, the first that two similar sets share lies in the rarest third of
+    the smaller and the rarest half of the larger: Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (2008).
+    """
+    members = members.join(crowds.select("name").distinct(), "name", "left_semi")
+    rarer = F.row_number().over(Window.partitionBy("name").orderBy("count", "item")) - 1
+    ranked = lookup(members, members.groupBy("item").count(), ["item"]).withColumn("rarer", rarer)
+    may_differ = F.col("size") * (1 - MIN_SIMILARITY)
+    as_larger = materialize(ranked.join(crowds, "name").where(F.col("rarer") <= may_differ))
+    as_smaller = as_larger.where(F.col("rarer") * (1 + MIN_SIMILARITY) <= may_differ)
+    one_way, other_way = (
+        _meet(seeking.join(served, "name", "left_anti"), offered, ["bucket", "item"])
+        for seeking, offered in ((as_smaller, as_larger), (as_larger, as_smaller))
+    )
+    return one_way.union(other_way)
+
+
 def _confirmed(proposals: DataFrame, members: DataFrame) -> DataFrame:
     """The proposed pairs that are similar enough, with their exact similarity."""
-    pair = ["name", "size", "other", "other_size"]
     sizes_allow = F.least("size", "other_size") >= MIN_SIMILARITY * F.greatest("size", "other_size")
     pairs = proposals.select("name", "size", "proposed.*").where((F.col("name") != F.col("other")) & sizes_allow)
     own_items = pairs.distinct().join(members, "name")
     common = own_items.join(members.withColumnRenamed("name", "other"), ["other", "item"], "left_semi")
     similarity = F.count("*") / (F.col("size") + F.col("other_size") - F.count("*"))
-    scored = common.groupBy(*pair).agg(similarity.alias("similarity"))
+    scored = common.groupBy(*pairs.columns).agg(similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= MIN_SIMILARITY).select("name", "other", "similarity")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.basics import empty_to_null, evaluated_once, non_empty, sum_or_zero
 from tallybook.functions.vietnamese import alphabetical_key, canonical_tones, composed, folded, has_accents
+from tallybook.operators.edits import one_edit_links
 from tallybook.operators.graph import connected_components
 from tallybook.operators.joins import lookup
 from tallybook.operators.ranking import top_per_group
-from tallybook.operators.similarity import one_edit_links
 from tallybook.scratch import materialize, materialize_and_measure
 from tallybook.sources.tables import read_table
 

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallybook.operators import cooccurrence, graph
+from tallybook.operators.edits import one_edit_links
 from tallybook.operators.ranking import number_in_order
-from tallybook.operators.similarity import one_edit_links, similar_sets
+from tallybook.operators.similarity import similar_sets
 from tallybook.reports.dishes import searched_dishes
 from tallybook.reports.estimates import approx_similar_terms
 from tallybook.reports.searches import nearest_popular_term, search_refinements, term_importance
@@ -135,6 +136,17 @@ def test_similar_sets_at_the_threshold_among_crowds_and_with_a_hot_item(spark):
     _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
 
 
+def test_taking_crowds_apart_loses_no_partner(spark, monkeypatch):
+    rng = random.Random(11)
+    sets = {f"set{n}": {0, 1, *rng.sample(range(2, 40), rng.randint(3, 9))} for n in range(300)}
+    members = frame(spark, "name string, item bigint", [(name, item) for name, items in sets.items() for item in items])
+    served = []
+    for crowded_above in (len(sets), 1):
+        monkeypatch.setattr("tallybook.operators.similarity.CROWDED_BUCKET", crowded_above)
+        served.append(rows(similar_sets(members, 5), "name"))
+    assert served[0] == served[1] != []
+
+
 @pytest.mark.parametrize("giant_items", [2, 20, 1000], ids=["more giants than bits", "some giants", "no giants"])
 def test_top_partners_when_items_are_shared_and_baskets_sliced(spark, monkeypatch, giant_items):
     limits = {"TALLIES_PER_TILE": 400, "BASKETS_PER_SHARE": 20, "ITEMS_PER_SLICE": 10, "GIANT_ITEMS": giant_items}
