@@ -33,7 +33,7 @@ _OPTIONS = {
     "--target": {"help": "the folder of the tables that the job writes; by default a scratch folder"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
 }
-_TOTALS = ("--totals", "--table", "--jdbc-properties", "--run")
+_TOTALS = ("--totals", "--table", "--jdbc-properties")
 
 
 def _totals(spark: SparkSession, args: argparse.Namespace) -> TotalsTarget:
@@ -74,6 +74,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_folder(spark, args.landing, _totals(spark, args), args.quarantine, args.run)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the current totals, or write them out as plain Parquet."""
+    _deliver(_totals(spark, args).read(), args.output)
+
+
 def _manifest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe the entries of a landing folder."""
     _deliver(describe_files(LandingFolder(spark, args.landing).listing()), args.output)
@@ -96,10 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallybook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, action, options in (
-        ("run", _run, ("--landing", "--archive", *_TOTALS, "--free-framing", "--slot")),
-        ("watch", _watch, ("--landing", "--archive", *_TOTALS, "--free-framing", "--progress", "--every")),
+        ("run", _run, ("--landing", "--archive", *_TOTALS, "--run", "--free-framing", "--slot")),
+        ("watch", _watch, ("--landing", "--archive", *_TOTALS, "--run", "--free-framing", "--progress", "--every")),
         ("archive", _archive, ("--landing", "--archive", "--free-framing")),
-        ("load", _load, ("--landing", *_TOTALS, "--quarantine")),
+        ("load", _load, ("--landing", *_TOTALS, "--run", "--quarantine")),
+        ("export", _export, (*_TOTALS, "--output")),
         ("manifest", _manifest, ("--landing", "--output")),
     ):
         _add_command(commands, name, action, options, action=action)

@@ -1,4 +1,5 @@
 import logging
+from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +46,12 @@ def test_any_split_into_batches_merges_to_the_same_rollup(spark, odd_folder, bat
     assert rows(combine(roll_up(clean_lines(lines, "batch"), "batch"))) == rows(roll_up(clean_lines(lines)))
 
 
+def test_inferred_numbers_keep_their_values(spark):
+    written = ["100.0", "0.001", "0.0", "-7", "123456789012345678901234.5"]
+    table = all_fields(lines_of(spark, *(f'{{"exact": {number}, "float": {number}e2}}' for number in written)))
+    assert rows(table, "exact", "float") == sorted((Decimal(number), float(f"{number}e2")) for number in written)
+
+
 def test_all_fields_get_a_column_of_a_fitting_type(spark):
     table = all_fields(
         lines_of(

@@ -2,12 +2,17 @@
 
 import io
 import re
+import subprocess
+import sys
 from contextlib import redirect_stdout
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tallybook.functions import vietnamese
 from tallybook.operators.cleaning import clean_lines
 from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.operators.rollup import roll_up
@@ -72,6 +77,12 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert use_all_cores(scan, "id") is scan
 
 
+def test_worker_code_runs_where_the_package_is_not_installed(spark, tmp_path):
+    shipped = cloudpickle.dumps(partial(vietnamese._fold, "Bún Đậu"))
+    program = "import pickle, sys; sys.modules['tallybook'] = None; print(pickle.load(sys.stdin.buffer)())"
+    assert subprocess.check_output([sys.executable, "-c", program], input=shipped, cwd=tmp_path) == b"bun dau\n"
+
+
 def _cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -54,6 +54,7 @@ def test_text_and_instants_come_back_exactly(spark, totals):
     _add(spark, totals, "first", *stored)
     _add(spark, totals, "second", *stored)
     assert rows(totals.read(), *stored[0]) == [(stored[0]["date"], term, 2**41) for term in sorted(terms)]
+    assert totals.read().where("search_term = 'a'").count() == 1
 
 
 def test_a_source_is_never_added_twice(spark, totals):
