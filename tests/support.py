@@ -4,6 +4,7 @@ import gzip
 import json
 import math
 import os
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta, timezone
@@ -70,6 +71,18 @@ def write_log(folder: Path, name: str, *values: str | dict) -> None:
     (folder / name).write_bytes(gzip.compress("".join(f"{as_line(value)}\n" for value in values).encode()))
 
 
+def values_in(content: bytes) -> list | None:
+    """The JSON values of a gzip file, decoded in one piece; ``None`` if it is damaged."""
+    try:
+        text, values = gzip.decompress(content).decode(), []
+        while text := text.lstrip(" \t\r\n"):
+            value, end = json.JSONDecoder().raw_decode(text)
+            text, values = text[end:], [*values, value]
+        return values
+    except (OSError, EOFError, ValueError, zlib.error):
+        return None
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     folder.mkdir(exist_ok=True)

@@ -9,7 +9,8 @@ import pytest
 from tallybook.plans.extract import gzip_extract
 from tallybook.sources import gzip_json
 from tallybook.sources.landing import LandingFolder
-from tests.support import MORNING, frame, rows, write_log, write_tables
+from tallybook.sources.tables import read_table
+from tests.support import MORNING, data_folder, frame, rows, values_in, write_log, write_tables
 
 ODD_NAMES = ["_a.json.gz", ".b.json.gz", "c:d.json.gz", "ghi chú+[1]{x}*%20'.json.gz", "_k=v.json.gz", "plain.json.gz"]
 
@@ -34,6 +35,19 @@ def test_values_may_touch_share_lines_and_span_members(spark, tmp_path):
     ]
 
 
+def test_the_sample_files_give_the_values_of_a_plain_decoder(spark):
+    expected = []
+    for name, content in rows(read_table(spark, data_folder("sf0.1"), "gzip_files"), "file_name", "content"):
+        values = values_in(content)
+        expected += [(name, 0, None)] if values is None else [(name, *entry) for entry in enumerate(values, 1)]
+    found = rows(gzip_extract(spark, data_folder("sf0.1")))
+    assert [(name, number, text and json.loads(text)) for name, number, _, text, *_ in found] == expected
+    for (*_, field_count, term), (*_, value) in zip(found, expected):
+        typed = value.get("search_term") if isinstance(value, dict) else None
+        assert field_count == (len(value) if isinstance(value, dict) else None)
+        assert term == (typed if isinstance(typed, str) else None)
+
+
 def test_a_damaged_file_gives_one_row_and_spares_the_others(spark):
     sound = gzip.compress(b'{"a": 1}\n' * 50)
     damaged = {

@@ -1,4 +1,6 @@
+import json
 import logging
+from contextlib import suppress
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.cleaning import clean_lines
 from tallybook.operators.rollup import combine, roll_up
-from tallybook.plans.extract import all_fields
+from tallybook.plans.extract import all_fields, inferred_scan
 from tallybook.plans.transform import daily_impressions, roll_up_lines
 from tallybook.sources.tables import read_table
-from tests.support import dicts, lines_of, logged_time, midnight, rows, write_tables
+from tests.support import data_folder, dicts, lines_of, logged_time, midnight, rows, write_tables
 
 
 def test_absent_keys_get_defaults_and_nulls_stay(spark):
@@ -46,6 +48,19 @@ def test_any_split_into_batches_merges_to_the_same_rollup(spark, odd_folder, bat
     assert rows(combine(roll_up(clean_lines(lines, "batch"), "batch"))) == rows(roll_up(clean_lines(lines)))
 
 
+def test_the_inferred_scan_holds_every_value_of_the_sample_logs(spark):
+    data_dir, logged = data_folder("sf0.01"), {}
+    for name, number, payload in rows(read_table(spark, data_dir, "log_lines")):
+        with suppress(ValueError):
+            if isinstance(value := json.loads(payload, parse_float=Decimal), dict):
+                logged[name, number] = value
+    scanned = {(row.pop("file_name"), row.pop("line_no")): row for row in dicts(inferred_scan(spark, data_dir))}
+    assert scanned.keys() == logged.keys()
+    for line, row in scanned.items():
+        assert logged[line].keys() <= row.keys()
+        assert all(value in (logged[line].get(name), str(logged[line].get(name))) for name, value in row.items())
+
+
 def test_inferred_numbers_keep_their_values(spark):
     written = ["100.0", "0.001", "0.0", "-7", "123456789012345678901234.5"]
     table = all_fields(lines_of(spark, *(f'{{"exact": {number}, "float": {number}e2}}' for number in written)))
