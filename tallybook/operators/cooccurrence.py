@@ -36,7 +36,7 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
     to the lower partner.
     """
     members = materialize(members)
-    giants, longest, work = _measure_baskets(members)
+    giants, work = _measure_baskets(members)
     bits = (F.when(F.col("basket") == F.lit(giant.basket), 1 << index) for index, giant in enumerate(giants))
     members = members.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
     items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("giants"))
@@ -45,9 +45,8 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
         _with_unlisted(items, k) if giants else items.withColumn("unlisted", F.col("giants")),
         listed=F.count_if(F.col("giants") != F.col("unlisted")),
     )
-    work -= sum(giant.size * max(giant.size - found["listed"], 0) for giant in giants)
 
-    tiles = _tiles(materialize(lookup(members, items, ["item"])), longest, work)
+    tiles = _tiles(materialize(lookup(members, items, ["item"])), *_grid(work, giants, found["listed"]))
     tallies = tiles.groupBy("block", "slice").applyInArrow(
         _tile_counter(k, min_together), "item bigint, partner bigint, tallied bigint, by_bits bigint"
     )
@@ -62,16 +61,24 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
     )
 
 
-def _measure_baskets(members: DataFrame) -> tuple[list[Row], int, float]:
-    """The giant baskets with their ``size``, the greatest size, and the tallies that all baskets would take in full."""
+def _measure_baskets(members: DataFrame) -> tuple[list[Row], float]:
+    """The giant baskets by falling ``size``, and the tallies that all baskets would take if listed in full."""
     size = F.col("size")
     sizes, found = materialize_and_measure(
-        members.groupBy("basket").agg(F.count("*").alias("size")), longest=F.max(size), work=sum_or_zero(size**2)
+        members.groupBy("basket").agg(F.count("*").alias("size")),
+        any_giant=F.bool_or(size > GIANT_ITEMS),
+        work=sum_or_zero(size**2),
     )
-    longest, giants = found["longest"] or 0, []
-    if longest > GIANT_ITEMS:
-        giants = sizes.where(size > GIANT_ITEMS).orderBy(size.desc(), "basket").take(_GIANT_BITS)
-    return giants, longest, found["work"]
+    giants = sizes.where(size > GIANT_ITEMS).orderBy(size.desc(), "basket")
+    return giants.take(_GIANT_BITS) if found["any_giant"] else [], found["work"]
+
+
+def _grid(work: float, giants: list[Row], listed: int) -> tuple[int, int]:
+    """The numbers of blocks and slices that keep lists and tiles small, with ``listed`` items left in giants."""
+    work -= sum(giant.size * max(giant.size - listed, 0) for giant in giants)
+    longest = max(listed, giants[-1].size if len(giants) == _GIANT_BITS else GIANT_ITEMS)
+    slices = longest // ITEMS_PER_SLICE + 1
+    return int(work / slices / TALLIES_PER_TILE) + 1, slices
 
 
 def _with_unlisted(items: DataFrame, k: int) -> DataFrame:
@@ -81,10 +88,8 @@ def _with_unlisted(items: DataFrame, k: int) -> DataFrame:
     return items.join(lowest, "item", "left").select(*items.columns, unlisted.alias("unlisted"))
 
 
-def _tiles(members: DataFrame, longest: int, work: float) -> DataFrame:
+def _tiles(members: DataFrame, blocks: int, slices: int) -> DataFrame:
     """Per basket and tile ``(block, slice)``: the items that the tile has ``owned`` and the ``partners`` to tally."""
-    slices = longest // ITEMS_PER_SLICE + 1
-    blocks = int(work / slices / TALLIES_PER_TILE) + 1
     shares = F.ceil(F.col("baskets") / BASKETS_PER_SHARE)
     block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("basket"), shares)), F.lit(blocks))
     owners = members.groupBy("basket", block.alias("block")).agg(

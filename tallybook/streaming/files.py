@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.operators.cleaning import keep_objects
 from tallybook.operators.discovery import pending_files
 from tallybook.plans.ingest import MAX_FILES_PER_COMMIT, run_increment
-from tallybook.sinks.archive import FILES, Archive
+from tallybook.sinks.archive import Archive
 from tallybook.sinks.store import Store, Table, Transaction
 from tallybook.sinks.totals import TotalsTarget
 from tallybook.sources.landing import LandingFolder, collect_names, name_table
 from tallybook.streaming.sink import start_batches, write_to_store
 
 RAW_OBJECTS = Table("raw_objects", "file_name string, payload string")
+_HIDDEN_LOGS_SEEN = Table("hidden_logs_seen", "file_name string")
 
 
 def collect_objects(
@@ -29,15 +30,17 @@ def collect_objects(
     landing, store = LandingFolder(spark, landing_folder), Store(spark, target)
 
     def take(files: DataFrame, change: Transaction) -> None:
-        if names := collect_names(pending_files(files, Archive(change.spark, archive_folder).inherited_files())):
+        archive = Archive(change.spark, archive_folder)
+        unprocessed = pending_files(files, archive.inherited_files()).join(archive.files(), "file_name", "left_anti")
+        if names := collect_names(unprocessed):
             change.append(RAW_OBJECTS, keep_objects(landing.read_lines(names)))
 
     with store.transaction() as start:
         start.create(RAW_OBJECTS)
         if hidden := landing.hidden_log_names():
-            new = name_table(spark, hidden).join(start.read(FILES), "file_name", "left_anti")
+            new = name_table(spark, hidden).join(start.read(_HIDDEN_LOGS_SEEN), "file_name", "left_anti")
             take(new, start)
-            start.append(FILES, new)
+            start.append(_HIDDEN_LOGS_SEEN, new)
     return write_to_store(landing.arrivals(MAX_FILES_PER_COMMIT), target, take, every)
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tallybook.plans.ingest import run_increment
 from tallybook.sinks.store import Store
 from tallybook.sinks.totals import TOTALS, ParquetTotals
 from tallybook.streaming import aggregates, files, records
@@ -139,6 +140,8 @@ def test_each_landed_file_is_collected_once(spark, tmp_path, folders):
         return [name for (name,) in rows(Store(spark, str(tmp_path / "raw")).read(files.RAW_OBJECTS), "file_name")]
 
     assert collect() == collect() == ["_hidden.json.gz", "a b.json.gz", "a b.json.gz"]
+    write_log(folders[0], "archived.json.gz", {})
+    run_increment(spark, *map(str, folders), totals=None, names=["archived.json.gz"])
     _land_an_old_file(folders[0])
     assert collect() == ["_hidden.json.gz", "a b.json.gz", "a b.json.gz", "late.json.gz"]
 
