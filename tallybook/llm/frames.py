@@ -1,12 +1,15 @@
 """DataFrame helpers that the corpus operators share."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallybook.llm.words import chunks
 from tallybook.operators.ranking import top_per_group
 
 
@@ -14,6 +17,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def row_key() -> Column:
+    """A short name for a document that is never null. The text's hash tells apart rows with null or equal ids."""
+    return F.concat_ws(":", "doc_id", F.xxhash64(text_or_empty()))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -22,6 +30,25 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def map_column(
+    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], results: str, keep: bool = False
+) -> DataFrame:
+    """Add the columns of the DDL schema ``results``, computed from a few megabytes of ``column`` at a time.
+
+    They replace columns of the same names, and ``column`` itself unless it is to be kept.
+    """
+    added = StructType.fromDDL(results)
+    rows = rows.drop(*added.names)
+    carried = [field for field in rows.schema if keep or field.name != column]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, column):
+            columns = {field.name: chunk[field.name] for field in carried}
+            yield pa.record_batch(columns | dict(zip(added.names, compute(chunk[column]), strict=True)))
+
+    return rows.mapInArrow(apply, StructType([*carried, *added]))
+
+
 def vocabulary_file(path: str | None, default_name: str) -> bytes:
     """The content of a tokenizer file: ``path``, or else the named file of the folder ``$TOKENIZER_DIR``."""
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()

@@ -8,7 +8,6 @@ keeps that rule (Berglund and van der Merwe, "Formalizing BPE Tokenization", 202
 Models must have byte fallback, leave text unnormalised, and have no piece that runs from one word into the next.
 """
 
-from collections.abc import Iterator
 from functools import lru_cache
 from math import inf
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallybook.llm.frames import per_worker, vocabulary_file
+from tallybook.llm.frames import map_column, per_worker, vocabulary_file
 from tallybook.llm.words import WordMemo, as_binary, as_lists, chunks, from_binary, join_by_text
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -59,21 +58,15 @@ def decode(rows: DataFrame, model_path: str | None = None, ids: str = "ids", tex
 
 
 def encode_verified(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``(doc_id, ids, round_trip)``: ``encode``, and whether decoding gives the text back. Null counts as empty.
-
-    Both happen in one pass over a few megabytes at a time. Other columns are ignored.
-    """
+    """Replace ``text`` by its ``ids`` and ``round_trip``, whether they decode to it. Null counts as empty."""
     codec = per_worker(docs.sparkSession, PieceCodec, vocabulary_file(model_path, DEFAULT_MODEL))
 
-    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            texts = chunk["text"].fill_null("")
-            ids = codec().encode(texts)
-            same = pc.equal(codec().decode(ids), texts.cast(pa.binary()))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "round_trip": same})
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        texts = texts.fill_null("")
+        ids = codec().encode(texts)
+        return ids, pc.equal(codec().decode(ids), texts.cast(pa.binary()))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(there_and_back, "doc_id bigint, ids array<int>, round_trip boolean")
+    return map_column(docs, "text", there_and_back, "ids array<int>, round_trip boolean")
 
 
 def text_pieces(model: SentencePieceProcessor) -> dict[str, int]:

@@ -3,8 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bit_sliced_search, exact_dedup, packing, piece_codec, sharding, simhash
-from tallybook.llm.frames import text_or_empty
+from tallybook.llm import (
+    bit_sliced_search,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    packing,
+    piece_codec,
+    pii,
+    sharding,
+    simhash,
+    toxicity,
+    word_baseline,
+)
+from tallybook.llm.frames import row_key, text_or_empty
+from tallybook.llm.pii_labelers import BASE_KINDS
+from tallybook.operators.joins import broadcast_if_small
+
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +38,41 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by self-attention, both learned from nine in ten."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = docs.select(row_key().alias("key"), "doc_id", in_fold(0, 10).alias("held_out"), "text")
+    counts = word_baseline.count_words(docs.where("NOT held_out"))
+    tokenized = lm_scoring.tokenize(docs)
+    model = lm_scoring.train(tokenized.where("NOT held_out"))
+    scores = lm_scoring.score(tokenized.select("key", "subwords"), model).dropDuplicates(["key"])
+    both = word_baseline.score(docs, counts).join(scores, "key")
+    return both.withColumn("train_tokens", F.lit(counts.tokens).cast("bigint")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from three in four: those marked toxic, against all of them unlabelled.
+
+    The other labels of those three quarters only serve to estimate the share of toxic documents.
+    """
+    docs = spread(read_corpus_table(spark, data_dir, "documents")).select("doc_id", in_fold(2, 4).alias("held_out"), "text")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(2, 4))
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    unlabelled = docs.where("NOT held_out")
+    toxic = unlabelled.join(broadcast_if_small(labels.where("toxic = 1").select("doc_id")), "doc_id", "left_semi")
+    scored = toxicity.score(docs, toxicity.train(toxic, unlabelled, prior))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three in four."""
+    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    model = language_id.train(docs.where(~in_fold(2, 4)))
+    return language_id.identify(docs.select("doc_id", in_fold(2, 4).alias("held_out"), "text"), model)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
     return exact_dedup.label_copies(read_corpus_table(spark, data_dir, "documents"))
@@ -35,10 +86,29 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
-    encoded = piece_codec.encode_verified(spread(read_corpus_table(spark, data_dir, "documents")))
+    encoded = piece_codec.encode_verified(spread(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "text"))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", "round_trip")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a checksum of those that base patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span.base)
+    return pii.find_spans(docs, pii.train(docs)).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
     docs = spread(read_corpus_table(spark, data_dir, "documents"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tallybook.llm.frames import spare_name, text_or_empty
+from tallybook.llm.frames import row_key, spare_name, text_or_empty
 from tallybook.operators.graph import connected_components
 from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.operators.ranking import top_per_group
@@ -44,8 +44,7 @@ def label_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radiu
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each component, with all its columns: that of the smallest ``doc_id``, a null id coming last."""
     name, place = spare_name(docs, "name"), spare_name(docs, "place")
-    # The text's hash tells apart rows whose ids are null or repeated.
-    named = docs.withColumn(name, F.concat_ws(":", "doc_id", F.xxhash64(text_or_empty())))
+    named = docs.withColumn(name, row_key())
     claim = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(name).alias("name"))
     grouped = _with_groups(named.select(claim.alias("claim"), fingerprint(shingle_words).alias("fingerprint")), radius)
     winners = grouped.groupBy("group").agg(F.min("claim")["name"].alias(name)).select(name)
