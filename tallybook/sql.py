@@ -25,7 +25,7 @@ def _expand(text: str) -> str:
 
 
 def has_sql(job: Callable) -> bool:
-    return _statement_file(job).is_file()
+    return "." in job.__module__ and _statement_file(job).is_file()
 
 
 def sql_for(job: Callable) -> str:
