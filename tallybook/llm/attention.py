@@ -22,7 +22,7 @@ class Shape:
     window: int = 32
     stride: int = 24
     width: int = 16
-    classes: int = 64
+    classes: int = 32
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window:
@@ -30,21 +30,23 @@ class Shape:
 
 
 class Attention:
-    """All learned numbers are rows of ``weights``, whose last column holds each row's squared gradients so far."""
+    """One head, for which the query and key projections fold into a single matrix, and a residual connection.
+
+    All learned numbers are rows of ``weights``, whose last column holds each row's squared gradients so far.
+    """
 
     def __init__(self, shape: Shape, class_of: np.ndarray, frequency: np.ndarray, weights: np.ndarray):
         self.shape, self._class_of, self._log_frequency = shape, class_of, np.log(frequency)
         self._class_mass = np.bincount(class_of, frequency, shape.classes).astype(np.float32)
         self._mask = np.tri(shape.window, dtype=np.float32)[-shape.stride :]
-        self._ones = np.ones(shape.window, np.float32)
         self._rows, self._energy = weights[:, :-1].astype(np.float32), weights[:, -1].astype(np.float32)
-        parts = np.split(self._rows, np.cumsum([len(class_of), shape.window, *[shape.width] * 3]))
-        self._embedding, self._position, self._query, self._key, self._value, self._output = parts
+        parts = np.split(self._rows, np.cumsum([len(class_of), shape.window, shape.width, shape.width]))
+        self._embedding, self._position, self._query, self._value, self._output = parts
 
     @staticmethod
     def initial_weights(shape: Shape, vocabulary: int) -> np.ndarray:
         """Random weights under an output layer of zeros, with which the model gives the corpus frequencies."""
-        rows = vocabulary + shape.window + 3 * shape.width + shape.classes
+        rows = vocabulary + shape.window + 2 * shape.width + shape.classes
         weights = np.random.default_rng(0).normal(0, 0.5 * shape.width**-0.5, (rows, shape.width + 1))
         weights[-shape.classes :], weights[:, -1] = 0, 1
         return weights
@@ -54,33 +56,34 @@ class Attention:
         return np.column_stack([self._rows, self._energy])
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """``[window, stride]`` natural logs for the last ids of ``[window, window + 1]`` ids, each given those before."""
-        targets = windows[:, -self.shape.stride :].ravel()
+        """The natural log of the probability of each window's last ``stride`` ids, each given those before it."""
+        targets = windows[:, -self.shape.stride :]
         odds = self._forward(windows)[-1]
-        lift = odds[np.arange(len(targets)), self._class_of[targets]] / (odds @ self._class_mass)
-        return (self._log_frequency[targets] + np.log(lift)).reshape(len(windows), -1)
+        return self._log_frequency[targets] + np.log(odds.take(self._cells(targets)) / self._total(odds))
 
     def gradient(self, windows: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights on which the scored ids' negative log-probability depends, and its gradient."""
-        count, stride, width = len(windows), self.shape.stride, self.shape.width
-        read, asking, query, key, value, attention, hidden, odds = self._forward(windows)
-        live = scored.ravel().astype(np.float32)
-        d_logits = odds * (live / (odds @ self._class_mass))[:, None]
-        d_logits *= self._class_mass
-        d_logits[np.arange(len(live)), self._class_of[windows[:, -stride:].ravel()]] -= live
-
-        d_hidden = (d_logits @ self._output).reshape(count, stride, width)
-        d_value = (attention.mT @ d_hidden).reshape(-1, width)
-        d_match = d_hidden @ value.mT
-        d_match -= ((d_match * attention) @ self._ones)[..., None]
+        targets, mass = windows[:, -self.shape.stride :], self._class_mass
+        read, keys, asking, query, attention, mixed, hidden, odds = self._forward(windows)
+        total = self._total(odds)
+        # The logits' gradient is scale * odds * mass after this; both factors are applied to narrower matrices.
+        odds.ravel()[self._cells(targets)] -= total / mass[self._class_of[targets]]
+        scale = np.repeat(scored / total, self.shape.width).reshape(hidden.shape)
+        d_hidden = scale * (odds @ (mass[:, None] * self._output))
+        d_output = mass[:, None] * _summed_outer(odds, scale * hidden)
+
+        d_mixed = _project(d_hidden, self._value.T)
+        d_match = d_mixed @ keys
+        d_match -= np.einsum("ijk,ijk->ij", d_mixed, mixed)[..., None]
         d_match *= attention
-        d_query, d_key = (d_match @ key).reshape(-1, width), (d_match.mT @ query).reshape(-1, width)
-        d_read = (d_key @ self._key.T + d_value @ self._value.T).reshape(count, -1, width)
-        d_read[:, -stride:] += d_hidden + (d_query @ self._query.T).reshape(d_hidden.shape)
+        d_query = d_match @ read
+        d_read = d_match.mT @ query + attention.mT @ d_mixed
+        d_read[:, -self.shape.stride :] += d_hidden + _project(d_query, self._query.T)
 
-        ids, d_embedding = _sum_by_id(windows[:, :-1].ravel(), d_read.reshape(-1, width), len(self._embedding))
-        shared = [d_read.sum(axis=0), asking.T @ d_query, read.T @ d_key, read.T @ d_value, d_logits.T @ hidden]
-        return np.r_[ids, len(self._embedding) : len(self._rows)], np.concatenate([d_embedding, *shared])
+        ids, d_embedding = _sum_by_id(windows[:, :-1], d_read, len(self._embedding))
+        rows = np.concatenate([ids, np.arange(len(self._embedding), len(self._rows))])
+        shared = [d_read.sum(axis=0), _summed_outer(asking, d_query), _summed_outer(mixed, d_hidden), d_output]
+        return rows, np.concatenate([d_embedding, *shared])
 
     def learn(self, windows: np.ndarray, scored: np.ndarray, rate: float) -> None:
         """One step of Adagrad."""
@@ -89,17 +92,23 @@ class Attention:
         self._rows[rows] -= gradient * (rate / np.sqrt(self._energy[rows]))[:, None]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        by_window, flat = (len(windows), -1, self.shape.width), (-1, self.shape.width)
         read = self._embedding.take(windows[:, :-1], axis=0)
         read += self._position
-        read, asking = read.reshape(flat), read[:, -self.shape.stride :].reshape(flat)
-        query = (asking @ self._query).reshape(by_window)
-        key, value = (read @ self._key).reshape(by_window), (read @ self._value).reshape(by_window)
-        attention = _bounded_exp(query @ key.mT)
+        keys, asking = read.mT.copy(), read[:, -self.shape.stride :].copy()
+        query = _project(asking, self._query)
+        attention = _bounded_exp(query @ keys)
         attention *= self._mask
-        attention *= (1 / (attention @ self._ones))[..., None]
-        hidden = asking + (attention @ value).reshape(flat)
-        return read, asking, query, key, value, attention, hidden, _bounded_exp(hidden @ self._output.T)
+        attention *= 1 / np.einsum("ijk->ij", attention)[..., None]
+        mixed = attention @ read
+        hidden = asking + _project(mixed, self._value)
+        return read, keys, asking, query, attention, mixed, hidden, _bounded_exp(hidden @ self._output.T.copy())
+
+    def _total(self, odds: np.ndarray) -> np.ndarray:
+        return (odds.reshape(-1, self.shape.classes) @ self._class_mass).reshape(odds.shape[:-1])
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where the odds of each target's class lie in the flattened odds."""
+        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self._class_of[targets]
 
 
 def window_batches(
@@ -127,10 +136,22 @@ def window_batches(
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def _project(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return (vectors.reshape(-1, len(square)) @ np.ascontiguousarray(square)).reshape(vectors.shape)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
 
-def _sum_by_id(ids: np.ndarray, rows: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(ids.astype(np.min_scalar_type(vocabulary)), kind="stable")
-    firsts = np.flatnonzero(np.diff(ids[order], prepend=-1))
-    return ids[order[firsts]], np.add.reduceat(rows.take(order, axis=0), firsts)
+def _sum_by_id(ids: np.ndarray, vectors: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = ids.astype(np.min_scalar_type(vocabulary)).ravel()
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    return ids[firsts], np.add.reduceat(vectors.reshape(len(ids), -1).take(order, axis=0), firsts)

@@ -5,6 +5,7 @@ their own share of the texts, and Spark averages their changes (McMahan et al.,
 the scores, therefore vary a little with how the table is split.
 """
 
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -14,14 +15,15 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from tallybook.llm.attention import Attention, Shape, window_batches
 from tallybook.llm.frames import map_column, per_worker, vocabulary_file
-from tallybook.llm.piece_codec import DEFAULT_MODEL, PieceCodec
-from tallybook.llm.words import as_binary, chunks, from_binary
+from tallybook.llm.words import chunks, from_binary
 from tallybook.scratch import write_table
 
+# The usual split of byte-level BPE, but with white space taken singly, so that no run of it makes the search backtrack.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _ID_TYPE = "<u2"
 _SMOOTHING = 0.1
 
@@ -38,38 +40,34 @@ class AttentionModel:
         return rows.sparkSession.sparkContext.broadcast((self.class_of, self.frequency, self.weights))
 
 
-def tokenize(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """A written table in which ``subwords`` replaces ``text``: its SentencePiece ids and the end id, two bytes each.
+def tokenize(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """A written table in which ``subwords`` replaces ``text``: its byte-level BPE ids and an end id, two bytes each.
 
-    A null or empty text is just the end id.
+    The end id is the first that the tiktoken rank file leaves free. A null or empty text is just the end id.
     """
-    model_file = vocabulary_file(model_path, DEFAULT_MODEL)
-    vocabulary = SentencePieceProcessor(model_proto=model_file)
-    if len(vocabulary) > 1 << 16:
-        raise ValueError("The vocabulary must have at most 65,536 pieces.")
-    codec, end_id = per_worker(docs.sparkSession, PieceCodec, model_file), vocabulary.eos_id()
+    ranks = _read_ranks(ranks_path)
+    encoding = partial(Encoding, "subwords", pat_str=_SPLIT, special_tokens={})
+    encoder = per_worker(docs.sparkSession, lambda ranks: encoding(mergeable_ranks=ranks), ranks)
+    end = np.array(len(ranks), _ID_TYPE).tobytes()
 
     def subwords(texts: pa.Array) -> list[pa.Array]:
-        ids = codec().encode(texts.fill_null(""))
-        offsets = ids.offsets.to_numpy()
-        ended = np.insert(ids.values.to_numpy().astype(_ID_TYPE), offsets[1:], end_id)
-        return [as_binary(offsets + np.arange(len(offsets)), ended)]
+        encoded = (encoder().encode_to_numpy(text or "") for text in texts.to_pylist())
+        return [pa.array([ids.astype(_ID_TYPE).tobytes() + end for ids in encoded], pa.binary())]
 
     return write_table(map_column(docs, "text", subwords, "subwords binary"))
 
 
 def train(
-    tokenized: DataFrame, shape: Shape = Shape(), rounds: int = 3, rate: float = 0.2, model_path: str | None = None
+    tokenized: DataFrame, shape: Shape = Shape(), rounds: int = 3, rate: float = 0.2, ranks_path: str | None = None
 ) -> AttentionModel:
     """Learn from every row, repeated ones each time. Without rows, all ids stay equally likely."""
-    vocabulary = SentencePieceProcessor(model_proto=vocabulary_file(model_path, DEFAULT_MODEL))
-    frequency = _frequencies(tokenized, len(vocabulary))
-    # Classes are equally frequent stretches of the alphabet, so the context tells how the next piece begins.
-    alphabetical = sorted(range(len(vocabulary)), key=vocabulary.id_to_piece)
-    class_of = np.empty(len(vocabulary), np.intp)
+    ranks = _read_ranks(ranks_path)
+    frequency = _frequencies(tokenized, len(ranks) + 1)
+    # Classes are equally frequent stretches of the alphabet, so the context tells how the next subword begins.
+    alphabetical = [len(ranks), *(ranks[spelling] for spelling in sorted(ranks))]
+    class_of = np.empty(len(frequency), np.intp)
     class_of[alphabetical] = (np.cumsum(frequency[alphabetical]) - frequency[alphabetical] / 2) * shape.classes
-    weights = Attention.initial_weights(shape, len(vocabulary))
-    model = AttentionModel(shape, vocabulary.bos_id(), class_of, frequency, weights)
+    model = AttentionModel(shape, len(ranks), class_of, frequency, Attention.initial_weights(shape, len(frequency)))
 
     for number in range(rounds):
         share = tokenized.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("subwords")
@@ -97,6 +95,13 @@ def score(tokenized: DataFrame, model: AttentionModel) -> DataFrame:
     return map_column(tokenized, "subwords", scores, "score double, n_subwords bigint")
 
 
+def _read_ranks(path: str | None) -> dict[bytes, int]:
+    lines = vocabulary_file(path, "byte_bpe_multi_50k.tiktoken").splitlines()
+    if len(lines) >= 1 << 16:
+        raise ValueError("The vocabulary must have fewer than 65,536 subwords.")
+    return {b64decode(spelling): int(rank) for spelling, rank in map(bytes.split, lines)}
+
+
 def _frequencies(tokenized: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(vocabulary, np.int64)
