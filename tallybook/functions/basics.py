@@ -1,5 +1,7 @@
 """Small expressions for the loosely typed text of log records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,8 @@ def evaluated_once(value: Column) -> Column:
     on and also used would run twice; behind a generator it runs once.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often and deep inside other lambdas it is used."""
+    return F.transform(F.array(value), body)[0]

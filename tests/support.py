@@ -1,12 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
 import gzip
+import io
 import json
 import math
 import os
+import time
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -25,6 +27,8 @@ MORNING = datetime(2025, 3, 10, 8, tzinfo=LOCAL)
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -113,6 +117,20 @@ def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind: st
     return [result for _, result in rows(table.select("place", function("value").alias("result")))]
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def eventually(condition: Callable[[], bool], seconds: float = 60) -> bool:
+    """Whether something that another thread brings about comes true in time."""
+    deadline = time.monotonic() + seconds
+    while not (met := condition()) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return met
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
@@ -128,8 +146,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
