@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from tallybook.llm.words import chunks
 from tallybook.operators.ranking import top_per_group
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
@@ -30,6 +32,13 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def map_batches(rows: DataFrame, apply: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """``mapInArrow`` for columns of any name. On its own it takes a dot in a name for a nested field."""
+    names = rows.columns
+    numbered = rows.toDF(*(f"column{place}" for place in range(len(names))))
+    return numbered.mapInArrow(lambda batches: apply(batch.rename_columns(names) for batch in batches), schema)
+
+
 def map_column(
     rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], results: str, keep: bool = False
 ) -> DataFrame:
@@ -41,12 +50,12 @@ def map_column(
     rows = rows.drop(*added.names)
     carried = [field for field in rows.schema if keep or field.name != column]
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for chunk in chunks(batches, column):
             columns = {field.name: chunk[field.name] for field in carried}
             yield pa.record_batch(columns | dict(zip(added.names, compute(chunk[column]), strict=True)))
 
-    return rows.mapInArrow(apply, StructType([*carried, *added]))
+    return map_batches(rows, apply, StructType([*carried, *added]))
 
 
 def vocabulary_file(path: str | None, default_name: str) -> bytes:

@@ -24,6 +24,7 @@ from tallybook.llm.words import WordMemo, offsets_of, split_words, sum_runs
 from tallybook.scratch import write_table
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 # Words hold no white space, which leaves it free to stand for unknown characters and to separate words.
 _UNKNOWN, _SEPARATOR = "\t", "\n"
 # Shares of a language's distribution that go to that of all languages, and to all pieces alike.
@@ -75,7 +76,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose language is identified with at least ``min_score``."""
+    """The rows, with all their columns, whose language is identified with at least ``min_score``.
+
+    A model without languages has no ground to reject a text, and keeps all that have a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     predict, verdict = _predictor(docs, model), spare_name(docs, "identified")
     judged = map_column(docs, "text", lambda texts: [predict(texts)[1] >= min_score], f"{verdict} boolean", keep=True)
     return judged.where(verdict).drop(verdict)
@@ -178,7 +184,7 @@ def _predictor(docs: DataFrame, model: LanguageModel):
         by_word = scorer()(words.values).flatten().to_numpy().reshape(-1, len(languages))
         by_text = sum_runs(words.offsets.to_numpy(), by_word)
         posterior = 1 / np.exp(by_text - by_text.max(axis=1, keepdims=True)).sum(axis=1)
-        lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
+        lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
         best = pa.array(languages).take(by_text.argmax(axis=1))
         return pc.if_else(lettered, best, UNDETERMINED), posterior * lettered.to_numpy(zero_copy_only=False)
 

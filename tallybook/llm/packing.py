@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallybook.llm.frames import per_worker, vocabulary_file
+from tallybook.llm.frames import map_batches, per_worker, vocabulary_file
 from tallybook.llm.words import WordMemo, as_binary, as_lists, chunks, join_by_text, offsets_of, split_words
 from tallybook.scratch import write_table
 
@@ -61,7 +61,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = 16_384
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
     grouped = dealt.repartitionById(groups, F.col("sequence_id").cast("int"))
     schema = dealt.withColumn("offset", F.lit(None).cast("bigint")).schema
-    return grouped.mapInArrow(partial(_pack_group, capacity, groups), schema)
+    return map_batches(grouped, partial(_pack_group, capacity, groups), schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.basics import let
 from tallybook.llm.frames import text_or_empty
 from tallybook.llm.pii_labelers import FINDERS, KINDS, LABELERS, Finder, is_certain
 
@@ -63,7 +64,7 @@ def redact(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     text = F.col("text")
     return docs.withColumn(
         "text",
-        _let(_spans(text_or_empty(), classifier), lambda spans: F.when(F.size(spans) > 0, _mask(text, spans)).otherwise(text)),
+        let(_spans(text_or_empty(), classifier), lambda spans: F.when(F.size(spans) > 0, _mask(text, spans)).otherwise(text)),
     )
 
 
@@ -100,11 +101,6 @@ def _logit(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often and deep inside other lambdas it is used."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative numbers. Doubling the reach takes n log n steps, appending n squared."""
 
@@ -112,7 +108,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         return F.transform(sofar, lambda value, at: combine(value, F.coalesce(F.get(sofar, at - reach), F.lit(0))))
 
     reaches = F.lit([1 << power for power in range(31)])
-    return _let(values, lambda start: F.aggregate(F.filter(reaches, lambda reach: reach < F.size(start)), start, widen))
+    return let(values, lambda start: F.aggregate(F.filter(reaches, lambda reach: reach < F.size(start)), start, widen))
 
 
 def _kind_number(span: Column) -> Column:
@@ -139,9 +135,9 @@ def _matches(text: Column, finder: Finder) -> Column:
 
     def if_any(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, finder.pattern))
-        return _let(gaps, lambda gaps: placed(values, gaps))
+        return let(gaps, lambda gaps: placed(values, gaps))
 
-    return _let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), if_any)
+    return let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), if_any)
 
 
 def _candidates(text: Column) -> Column:
@@ -171,12 +167,12 @@ def _spans(text: Column, classifier: SpanClassifier) -> Column:
         return F.struct(span["start"], -span["end"], ~span["base"], span.dropFields("features").alias("span"))
 
     def not_contained(spans: Column) -> Column:
-        return _let(
+        return let(
             _running(spans["end"], F.greatest),
             lambda reach: F.filter(spans, lambda span, at: span["base"] | (at == 0) | (span["end"] > F.get(reach, at - 1))),
         )
 
-    return _let(F.sort_array(F.transform(F.filter(_candidates(text), accepted), outer_first))["span"], not_contained)
+    return let(F.sort_array(F.transform(F.filter(_candidates(text), accepted), outer_first))["span"], not_contained)
 
 
 def _mask(text: Column, spans: Column) -> Column:
@@ -195,4 +191,4 @@ def _mask(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
     reach = _running(spans["end"], F.greatest)
-    return _let(F.split(text, ""), lambda characters: _let(reach, lambda reach: masked(characters, reach)))
+    return let(F.split(text, ""), lambda characters: let(reach, lambda reach: masked(characters, reach)))
