@@ -95,7 +95,8 @@ def _misra_gries(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     summary = pa.table({"digest": pa.array([], pa.binary()), "weight": pa.array([], pa.int64())})
     for batch in batches:
         arrivals = pa.table([batch["digest"], np.ones(len(batch), np.int64)], schema=summary.schema)
-        added = pa.concat_tables([summary, arrivals]).group_by("digest", use_threads=False).aggregate([("weight", "sum")])
+        both = pa.concat_tables([summary, arrivals])
+        added = both.group_by("digest", use_threads=False).aggregate([("weight", "sum")])
         weights = added["weight_sum"].to_numpy()
         if len(weights) > counters:
             weights = weights - np.partition(weights, -counters - 1)[-counters - 1]

@@ -5,7 +5,7 @@ pieces, which the forward algorithm finds; expectation-maximisation learns the p
 Texts are lower-cased, and no piece runs from one word into the next, so the sum is a product over words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -14,11 +14,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallybook.llm.frames import map_column, per_worker, sample_per_class, spare_name, vocabulary_file
+from tallybook.llm.frames import Batches, map_column, per_worker, sample_per_class, spare_name, vocabulary_file
 from tallybook.llm.piece_codec import DEFAULT_MODEL, text_pieces
 from tallybook.llm.words import WordMemo, offsets_of, split_words, sum_runs
 from tallybook.scratch import write_table
@@ -117,7 +118,8 @@ class Lattice:
         sizes = pc.utf8_length(words).to_numpy() + 2
         bounds = offsets_of(sizes)
         self._first, self._last, self._nodes = bounds[:-1], bounds[1:] - 1, bounds[-1]
-        start, end, piece = finder.find("".join(f" {word}{_SEPARATOR}" for word in words.to_numpy(zero_copy_only=False)))
+        joined = "".join(f" {word}{_SEPARATOR}" for word in words.to_numpy(zero_copy_only=False))
+        start, end, piece = finder.find(joined)
         word = np.repeat(np.arange(len(words)), sizes)[end]
         depth = (end - self._first[word]).astype(np.min_scalar_type(sizes.max(initial=0)))
         order = np.argsort(depth, kind="stable")
@@ -150,7 +152,9 @@ def _words_of(texts: pa.Array) -> pa.ListArray:
     return split_words(pc.utf8_lower(texts))
 
 
-def _expected_uses(finder, languages, log_probabilities, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expected_uses(
+    finder: Callable[[], PieceFinder], languages: list[str], log_probabilities: Broadcast, batches: Batches
+) -> Batches:
     """A task's part of the expectation step, by cell of the table of probabilities."""
     scores = log_probabilities.value.ravel()
     uses = np.zeros_like(scores)
@@ -173,7 +177,7 @@ def _word_scorer(pieces: list[str], log_probabilities: np.ndarray) -> WordMemo:
     return WordMemo(likelihoods)
 
 
-def _predictor(docs: DataFrame, model: LanguageModel):
+def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
     scorer = per_worker(docs.sparkSession, _word_scorer, model.pieces, model.log_probabilities)
     languages = model.languages
 

@@ -120,7 +120,8 @@ class PieceCodec:
     def _viterbi(self, word: str) -> list[int]:
         matches = self._automaton.iter(word)
         if not self._alphabet.issuperset(word):
-            unknown = [(at, (char, 1, self._unknown_score)) for at, char in enumerate(word) if char not in self._alphabet]
+            places = (at for at, char in enumerate(word) if char not in self._alphabet)
+            unknown = [(at, (word[at], 1, self._unknown_score)) for at in places]
             matches = sorted([*matches, *unknown], key=lambda match: match[0])
 
         # Both lists are indexed by a path's last character; the extra entry at -1 is the empty path.

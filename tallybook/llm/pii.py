@@ -61,11 +61,11 @@ def redact(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
 
     Every row stays, and so does every other column, every text without spans and a null text.
     """
-    text = F.col("text")
-    return docs.withColumn(
-        "text",
-        let(_spans(text_or_empty(), classifier), lambda spans: F.when(F.size(spans) > 0, _mask(text, spans)).otherwise(text)),
-    )
+
+    def masked(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _mask(F.col("text"), spans)).otherwise(F.col("text"))
+
+    return docs.withColumn("text", let(_spans(text_or_empty(), classifier), masked))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,10 +167,10 @@ def _spans(text: Column, classifier: SpanClassifier) -> Column:
         return F.struct(span["start"], -span["end"], ~span["base"], span.dropFields("features").alias("span"))
 
     def not_contained(spans: Column) -> Column:
-        return let(
-            _running(spans["end"], F.greatest),
-            lambda reach: F.filter(spans, lambda span, at: span["base"] | (at == 0) | (span["end"] > F.get(reach, at - 1))),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(spans, lambda span, at: span["base"] | (at == 0) | (span["end"] > F.get(reach, at - 1)))
+
+        return let(_running(spans["end"], F.greatest), beyond)
 
     return let(F.sort_array(F.transform(F.filter(_candidates(text), accepted), outer_first))["span"], not_contained)
 

@@ -47,6 +47,7 @@ _HARMLESS_CUES = "version|release|section|order|invoice|isbn|serial|tracking|com
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _DOT = r"(?: ?[\[(]dot[\])] ?|\.)"
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_AREA_CODE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])"
 _NAME_WORD = r"\p{Lu}\p{Ll}++"
 
 
@@ -65,9 +66,9 @@ FINDERS = (
     Finder("ip", "[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", base=True),
     Finder("card", "[0-9]", r"[0-9](?:[ -]?[0-9]){12,}+", base=True),
     Finder("phone", "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", base=True),
-    # The next three find numbers that a base pattern merges with a neighbouring number.
+    # Numbers that a base pattern merges with their neighbours, and phone numbers without a country code.
     Finder("card", "[0-9]", r"(?<![0-9])[0-9]{15,19}+(?![0-9])"),
-    Finder("phone", "[0-9]", r"(?:\+[0-9]{1,3} |(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])"),
+    Finder("phone", "[0-9]", r"(?:\+[0-9]{1,3} |(?<![0-9]))" + _AREA_CODE + "[0-9]{3}[.-][0-9]{4}(?![0-9])"),
     Finder("phone", "[0-9]", r"(?<![0-9] ?)0[1-9][0-9]{0,3}(?: [0-9]{2,8}+){1,4}+"),
     Finder("ssn", "[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
     Finder("secret", "[0-9]", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
@@ -106,7 +107,8 @@ def _by_kind(span: Column, **tests: Column) -> Column:
 def _passes_luhn(digits: Column) -> Column:
     from_right = F.split(F.reverse(digits), "").cast("array<int>")
     weighted = F.transform(from_right, lambda digit, place: digit * (1 + place % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)) % 10 == 0
+    digit_sums = F.transform(weighted, lambda term: F.when(term > 9, term - 9).otherwise(term))
+    return F.aggregate(digit_sums, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
 def _vote(test: Column, if_true: int, if_false: int = 0) -> Column:
@@ -149,8 +151,9 @@ def _impersonal(span: Column) -> Column:
 
 
 def _announced(span: Column) -> Column:
-    cues = {kind: span["before"].rlike(rf"(?iu)(?<!\p{{L}})({words})(?!\p{{L}}).{{0,16}}$") for kind, words in _CUES.items()}
-    return _vote(_by_kind(span, **cues, name=span["before"].rlike(rf"\b({_TITLES}|Dear|name is|[Nn]ame:) $")), 1)
+    cues = {kind: rf"(?iu)(?<!\p{{L}})({words})(?!\p{{L}}).{{0,16}}$" for kind, words in _CUES.items()}
+    cues["name"] = rf"\b({_TITLES}|Dear|name is|[Nn]ame:) $"
+    return _vote(_by_kind(span, **{kind: span["before"].rlike(cue) for kind, cue in cues.items()}), 1)
 
 
 def _announced_as_harmless(span: Column) -> Column:
@@ -158,7 +161,8 @@ def _announced_as_harmless(span: Column) -> Column:
 
 
 def _part_of_more(span: Column) -> Column:
-    return _vote(span["before"].rlike(r"([\p{L}\p{N}/]|[0-9]\.)\z") | span["after"].rlike(r"^([\p{L}\p{N}]|\.[0-9])"), -1)
+    continues = span["before"].rlike(r"([\p{L}\p{N}/]|[0-9]\.)\z")
+    return _vote(continues | span["after"].rlike(r"^([\p{L}\p{N}]|\.[0-9])"), -1)
 
 
 LABELERS: dict[str, Callable[[Column], Column]] = {

@@ -33,6 +33,10 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores, "doc_id")
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a row's ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -40,7 +44,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word counts and by self-attention, both learned from nine in ten."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = _spread_documents(spark, data_dir)
     docs = docs.select(row_key().alias("key"), "doc_id", in_fold(0, 10).alias("held_out"), "text")
     counts = word_baseline.count_words(docs.where("NOT held_out"))
     tokenized = lm_scoring.tokenize(docs)
@@ -57,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The other labels of those three quarters only serve to estimate the share of toxic documents.
     """
-    docs = spread(read_corpus_table(spark, data_dir, "documents")).select("doc_id", in_fold(2, 4).alias("held_out"), "text")
+    docs = _spread_documents(spark, data_dir).select("doc_id", in_fold(2, 4).alias("held_out"), "text")
     labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(2, 4))
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     unlabelled = docs.where("NOT held_out")
@@ -68,7 +72,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three in four."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = _spread_documents(spark, data_dir)
     model = language_id.train(docs.where(~in_fold(2, 4)))
     return language_id.identify(docs.select("doc_id", in_fold(2, 4).alias("held_out"), "text"), model)
 
@@ -86,7 +90,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
-    encoded = piece_codec.encode_verified(spread(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "text"))
+    encoded = piece_codec.encode_verified(_spread_documents(spark, data_dir).select("doc_id", "text"))
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", "round_trip")
 
 
@@ -111,7 +115,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
-    docs = spread(read_corpus_table(spark, data_dir, "documents"))
+    docs = _spread_documents(spark, data_dir)
     labelled = simhash.label_near_copies(docs, shingle_words=4, radius=4)
     return labelled.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -1,7 +1,8 @@
 """Toxicity scores learned from confirmed toxic texts and unlabelled ones, with no text known to be harmless.
 
 Training minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
-Estimator" (2017). The features are the lower-cased words, and their beginnings, that confirmed texts use unusually often.
+Estimator" (2017). The features are the lower-cased words, and their beginnings, that confirmed texts use
+unusually often.
 """
 
 from dataclasses import dataclass
@@ -37,8 +38,9 @@ def train(
     Spark picks the ``max_terms`` features, and only the examples' counts of those are collected. Copies of a text count
     once, and null as empty. Without examples of both kinds, the model gives every text the prior.
     """
-    marked = [rows.select("doc_id", "text", F.lit(rows is toxic).alias("confirmed")) for rows in (toxic, unlabelled)]
-    sample = sample_per_class(marked[0].union(marked[1]), "confirmed", max_examples)
+    confirmed = toxic.select("doc_id", "text", F.lit(True).alias("confirmed"))
+    marked = confirmed.union(unlabelled.select("doc_id", "text", F.lit(False)))
+    sample = sample_per_class(marked, "confirmed", max_examples)
     dealt = sample.repartition(toxic.sparkSession.sparkContext.defaultParallelism, "text")
     examples = write_table(dealt.select("text", "confirmed").distinct())
     sizes = dict(examples.groupBy("confirmed").count().collect())
@@ -48,8 +50,8 @@ def train(
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
 
     finder = per_worker(toxic.sparkSession, _term_finder, terms)
-    counted = map_column(examples, "text", lambda texts: _features(finder(), texts), "term array<int>, value array<float>")
-    features = counted.toArrow()
+    schema = "term array<int>, value array<float>"
+    features = map_column(examples, "text", lambda texts: _features(finder(), texts), schema).toArrow()
     term, value = features["term"].combine_chunks(), features["value"].combine_chunks()
     entries = term.value_parent_indices().to_numpy(), term.flatten().to_numpy(), value.flatten().to_numpy()
     weights = fit_positive_unlabelled(*entries, len(terms), features["confirmed"].to_numpy(), prior)

@@ -41,7 +41,8 @@ def count_words(docs: DataFrame, max_common: int = 1 << 19) -> WordCounts:
     by_magnitude = table.groupBy(F.floor(4 * F.log2("count")).alias("magnitude"))
     bands = by_magnitude.agg(F.min("count").alias("least"), F.count("*").alias("words"), F.sum("count").alias("tokens"))
     bands = sorted(bands.collect(), reverse=True)
-    fitting = [band.least for band, words in zip(bands, accumulate(band.words for band in bands)) if words <= max_common]
+    words_so_far = accumulate(band.words for band in bands)
+    fitting = [band.least for band, words in zip(bands, words_so_far) if words <= max_common]
     frequent = F.col("count") >= min(fitting) if fitting else F.lit(False)
     common = table.where(frequent & (F.octet_length("word") <= _COMMON_WORD_BYTES)).toArrow().combine_chunks()
     return WordCounts(table, common, sum(band.tokens for band in bands), sum(band.words for band in bands))
@@ -86,4 +87,5 @@ def _score_common(texts: pa.Array, common: pa.Table) -> tuple:
     counts = common["count"].take(pc.index_in(tokens, common["word"])).fill_null(0).to_numpy()[in_order]
     rare_offsets = offsets_of(counts == 0)[offsets]
     gain = sum_runs(offsets, np.log10(1 + counts / SMOOTHING))
-    return np.diff(offsets), np.diff(offsets - rare_offsets), gain, as_lists(rare_offsets, tokens.take(in_order[counts == 0]))
+    rare = as_lists(rare_offsets, tokens.take(in_order[counts == 0]))
+    return np.diff(offsets), np.diff(offsets - rare_offsets), gain, rare

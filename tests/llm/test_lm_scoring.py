@@ -43,7 +43,9 @@ def test_the_gradient_matches_finite_differences():
     for cell in np.ndindex(gradient.shape):
         nudge = np.zeros_like(WEIGHTS)
         nudge[cell] = 0.01
-        lower, upper = (_small_model(WEIGHTS + sign * nudge).log_probabilities(WINDOWS)[scored].sum() for sign in (-1, 1))
+        lower, upper = (
+            _small_model(WEIGHTS + sign * nudge).log_probabilities(WINDOWS)[scored].sum() for sign in (-1, 1)
+        )
         assert gradient[cell] == pytest.approx((lower - upper) / 0.02, abs=2e-3, rel=2e-3)
 
 
@@ -87,7 +89,9 @@ def _baseline(training, texts) -> list[tuple]:
     counts = Counter(token for text in training for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     found = [[counts[token] for token in tokens(text)] for text in texts]
-    return [(len(own), sum(map(bool, own)), pytest.approx(sum(math.log10((c + 0.1) / total) for c in own))) for own in found]
+    return [
+        (len(own), sum(map(bool, own)), pytest.approx(sum(math.log10((c + 0.1) / total) for c in own))) for own in found
+    ]
 
 
 @pytest.mark.parametrize("max_common", [0, 100])

@@ -40,7 +40,11 @@ def _plain_best_two_fit(lengths: list[int], capacity: int) -> list[list[int]]:
         for length in list(waiting):
             if sum(content) + length <= capacity:
                 content.append(waiting.pop(waiting.index(length)))
-        pairs = [pair for pair in itertools.combinations(waiting, 2) if content[-1] < sum(pair) <= capacity - sum(content[:-1])]
+        pairs = [
+            pair
+            for pair in itertools.combinations(waiting, 2)
+            if content[-1] < sum(pair) <= capacity - sum(content[:-1])
+        ]
         if len(content) > 1 and pairs:
             waiting = sorted([*waiting, content.pop()], reverse=True)
             content += [waiting.pop(waiting.index(length)) for length in max(pairs, key=sum)]

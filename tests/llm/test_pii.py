@@ -37,7 +37,9 @@ def classifier(spark):
 
 def test_base_spans_are_those_of_plain_patterns_and_need_neither_python_nor_a_shuffle(spark, tmp_path):
     rng = random.Random(12)
-    parts = ["4539 1488 0343 6467", "4539148803436467", "+1 (555) 010", "a@b.c", "1.2.3", "0255", "256", "🍜", *" .-_@+0é\n"]
+    parts = [
+        "4539 1488 0343 6467", "4539148803436467", "+1 (555) 010", "a@b.c", "1.2.3", "0255", "256", "🍜", *" .-_@+0é\n"
+    ]
     texts = ["".join(rng.choices(parts, k=12)) for _ in range(1500)] + ["a@b.c_d@e.f", None, ""]
     texts += [doc["text"] for doc in sample_rows(scale="sf0.001")]
     result = personal_data(spark, write_corpus(tmp_path, documents=enumerate(texts)))
@@ -64,7 +66,9 @@ def test_the_classifier_adds_what_the_votes_support_and_leaves_the_rest(spark, c
         "+1 (415) 555-0132 203.0.113.200": "[PHONE] [IP]",
         "a +1 203.0.113.200 b": "a [PHONE] b",
     }
-    harmless = ["commit 3f9a1c77e0b24d5586aa90c1d2e3f4a5", "order 9807915762804491", "v 1.2.3.999", "Apache License 2.0"]
+    harmless = [
+        "commit 3f9a1c77e0b24d5586aa90c1d2e3f4a5", "order 9807915762804491", "v 1.2.3.999", "Apache License 2.0"
+    ]
     harmless += ["key = xxxxxxxxxxxxxxxxxxxx0", "serial 000-12-3456"]
     docs = documents(spark, enumerate([*redacted, *harmless]))
     assert [text for _, text in rows(pii.redact(docs, classifier), "doc_id", "text")] == [*redacted.values(), *harmless]

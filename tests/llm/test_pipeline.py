@@ -11,7 +11,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
-    texts = ["the cat sat on the mat", "123 456", "the cat  sat on the mat", LONG_TEXT, f"{LONG_TEXT} more", "ask a@b.org"]
+    texts = [
+        "the cat sat on the mat", "123 456", "the cat  sat on the mat", LONG_TEXT, f"{LONG_TEXT} more", "ask a@b.org"
+    ]
     docs = documents(spark, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)])
     kept = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -23,7 +25,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert rows(packed.where("piece = 0"), "doc_id", "length") == [(2, 7), (3, 4096), (5, 5)]
 
 
-@pytest.mark.parametrize(("name", "kept"), [("language_id", 9), ("exact_dedup", 8), ("simhash_near_dedup", 8), ("pii", 13)])
+@pytest.mark.parametrize(
+    ("name", "kept"), [("language_id", 9), ("exact_dedup", 8), ("simhash_near_dedup", 8), ("pii", 13)]
+)
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, name, kept):
     docs = with_clashing_columns(documents(spark, [(*row, "en" if row[0] == 50 else None) for row in ODD_ROWS]))
     result = STAGES[name](spark, docs, "")

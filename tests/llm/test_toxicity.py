@@ -15,13 +15,17 @@ from tests.support import rows
 def _texts(count: int, toxic_every: int) -> list[tuple]:
     rng = random.Random(count)
     plain = [" ".join(f"w{rng.randrange(300)}" for _ in range(30)) for _ in range(count)]
-    return [(n, text if n % toxic_every else f"{text} {rng.choice(['Blorf!', 'snarg'])}") for n, text in enumerate(plain)]
+    return [
+        (n, text if n % toxic_every else f"{text} {rng.choice(['Blorf!', 'snarg'])}") for n, text in enumerate(plain)
+    ]
 
 
 def test_toxic_texts_hidden_among_the_unlabelled_ones_are_found(spark):
     toxic, unlabelled = documents(spark, _texts(60, 1)), documents(spark, _texts(500, 5))
     model = toxicity.train(with_clashing_columns(toxic), unlabelled.union(documents(spark, ODD_ROWS)), prior=0.2)
-    assert all((score >= 0.3) == (n % 5 == 0) for n, score in rows(toxicity.score(unlabelled, model), "doc_id", "score"))
+    assert all(
+        (score >= 0.3) == (n % 5 == 0) for n, score in rows(toxicity.score(unlabelled, model), "doc_id", "score")
+    )
 
     odd = with_clashing_columns(documents(spark, [*ODD_ROWS, (99, f"{LONG_TEXT} «SNARG»")]), "score")
     *harmless, (_, at_the_very_end) = rows(toxicity.score(odd, model), "doc_id", "score")
@@ -46,8 +50,12 @@ def test_held_out_sample_documents_are_told_apart_without_their_labels(spark, tm
     labels = sample_rows("labels", "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2}
     misleading = [row | {"toxic": 1 - row["toxic"]} if row["doc_id"] in truth else row for row in labels]
-    found = rows(toxicity_scores(spark, write_corpus(tmp_path, documents=sample_rows(scale="sf0.1"), labels=misleading)))
+    found = rows(
+        toxicity_scores(spark, write_corpus(tmp_path, documents=sample_rows(scale="sf0.1"), labels=misleading))
+    )
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in found)
-    actual, predicted = np.array([(truth[n], verdict) for n, held_out, _, verdict in found if held_out and n in truth]).T
+    actual, predicted = np.array(
+        [(truth[n], verdict) for n, held_out, _, verdict in found if held_out and n in truth]
+    ).T
     assert len(actual) == len(truth)
     assert 2 * (actual @ predicted) / (actual.sum() + predicted.sum()) >= 0.95
