@@ -1,18 +1,26 @@
-"""K-means over an array column."""
+"""K-means over a vector column."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallybook.scratch import materialize_and_measure
 
 _SEED = 7
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A vector from rising indices and their values. Reading its JSON form is the one way to make it in the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def cluster(points: DataFrame, k: int, iterations: int, label: str) -> DataFrame:
-    """Replace the array column ``point`` with the number of its cluster, in the column ``label``."""
-    points, found = materialize_and_measure(points.withColumn("point", array_to_vector("point")), rows=F.count("*"))
+    """Replace the vector column ``point`` with the number of its cluster, in the column ``label``."""
+    points, found = materialize_and_measure(points, rows=F.count("*"))
     if not found["rows"]:
         return points.withColumn(label, F.lit(0)).drop("point")
     method = KMeans(featuresCol="point", predictionCol=label, k=k, maxIter=iterations, tol=1e-3, seed=_SEED)

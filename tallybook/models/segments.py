@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import non_empty, sum_or_zero
-from tallybook.models.kmeans import cluster
+from tallybook.functions.basics import non_empty
+from tallybook.models.kmeans import cluster, sparse_vector
 from tallybook.operators.joins import broadcast_if_small, lookup
+from tallybook.operators.ranking import number_in_order
 from tallybook.scratch import materialize, materialize_and_measure
 from tallybook.sources.tables import read_table
 
-# The app has a handful of pages. Beyond this many, the rarer ones share dimensions while segments are found.
-_DIMENSIONS = 32
 _ITERATIONS = 50
 
 
@@ -22,16 +21,14 @@ def segment_visitors(totals: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _profiles(views: DataFrame) -> DataFrame:
-    """Each track's ``impressions`` and, as ``point``, their shares per page."""
-    pages = views.groupBy("page_id").count().orderBy(F.desc("count"), "page_id").take(_DIMENSIONS)
-    width = max(len(pages), 1)
-    own_dimension = (F.when(F.col("page_id").eqNullSafe(page.page_id), index) for index, page in enumerate(pages))
-    sums = [sum_or_zero(F.when(F.col("dimension") == index, F.col("views"))) for index in range(width)]
-    return (
-        views.withColumn("dimension", F.coalesce(*own_dimension, F.pmod(F.hash("page_id"), F.lit(width))))
-        .groupBy("track_id")
-        .agg(F.sum("views").alias("impressions"), F.array(*(part / F.sum("views") for part in sums)).alias("point"))
-    )
+    """Each track's ``impressions`` and, as the sparse vector ``point``, their shares per page."""
+    pages = number_in_order(views.select("page_id").distinct(), "page_id", "number")
+    pages = broadcast_if_small(pages.select("page_id", (F.col("number") - 1).cast("int").alias("dimension")))
+    seen = F.sort_array(F.collect_list(F.struct("dimension", "views"))).alias("seen")
+    tracks = lookup(views, pages, ["page_id"]).groupBy("track_id").agg(F.sum("views").alias("impressions"), seen)
+    shares = F.transform("seen.views", lambda count: count / F.col("impressions"))
+    point = sparse_vector(pages.count(), F.col("seen.dimension"), shares)
+    return tracks.select("track_id", "impressions", point.alias("point"))
 
 
 def _with_distance(tracks: DataFrame, views: DataFrame, k: int) -> DataFrame:

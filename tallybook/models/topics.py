@@ -4,6 +4,7 @@ Every dish starts at a random point, farther out the more terms it has. Averagin
 and to terms again draws together the terms that share dishes, and their directions are then clustered.
 """
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ def _directions(points: DataFrame) -> DataFrame:
     points, centre = materialize_and_measure(points, **{axis: F.expr(f"nvl(avg({axis}), 0)") for axis in _AXES})
     offsets = points.selectExpr("term", "links", *(f"{axis} - {centre[axis]:e} AS {axis}" for axis in _AXES))
     length = F.expr(f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in _AXES)}), 1e-9)")
-    point = F.array(*(F.expr(f"{axis} / length") for axis in _AXES))
+    point = array_to_vector(F.array(*(F.expr(f"{axis} / length") for axis in _AXES)))
     return offsets.withColumn("length", length).select("term", "links", point.alias("point"))
 
 
