@@ -1,32 +1,27 @@
 """Each item's most frequent companions, counted exactly and without a table of pairs.
 
 The counts are a sparse matrix product, computed in tiles. A basket's item list is sent once to each tile that
-owns one of its items; the tile tallies the lists and lets out only its items' best partners.
+owns one of its items; the tile tallies the lists and lets out only its items' best partners. An item in very many
+baskets is shared between tiles. Three rules, the same for baskets of any size, spare tallies without changing a result:
 
-An item in very many baskets is shared between tiles. A giant basket would make the work quadratic, so it is
-kept as one bit of each item's ``giants`` instead. Of the items with the same bits only the lowest few can become
-a partner through giants alone; they stay in the giants' lists, and for the others the bits are counted. Giants
-beyond the 63 largest are tallied like any basket.
+- equal baskets are tallied once, with a weight;
+- of the items that are in just the same baskets, only the lowest few can be anybody's partner;
+- a partner must be in at least as many baskets as the item is known to share with ``k`` others.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import sum_or_zero
+from tallybook.functions.basics import sum_or_zero, wide_hash
 from tallybook.operators.joins import lookup
 from tallybook.operators.ranking import top_per_group
-from tallybook.scratch import materialize, materialize_and_measure
+from tallybook.scratch import materialize
 
 TALLIES_PER_TILE = 1_000_000
 BASKETS_PER_SHARE = 20_000
 ITEMS_PER_SLICE = 50_000
-GIANT_ITEMS = 1_000
-_GIANT_BITS = 63
 
 
 def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
@@ -35,22 +30,15 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
     Gives ``item``, ``partner_rank``, ``partner``, the baskets they are in ``together``, and ``jaccard``. Ties go
     to the lower partner.
     """
-    members = materialize(members)
-    giants, work = _measure_baskets(members)
-    bits = (F.when(F.col("basket") == F.lit(giant.basket), 1 << index) for index, giant in enumerate(giants))
-    members = members.withColumn("bit", F.coalesce(*bits, F.lit(0)).cast("bigint"))
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("giants"))
-    items = items.where(F.col("baskets") >= min_together)
-    items, found = materialize_and_measure(
-        _with_unlisted(items, k) if giants else items.withColumn("unlisted", F.col("giants")),
-        listed=F.count_if(F.col("giants") != F.col("unlisted")),
-    )
+    members = materialize(_merge_equal_baskets(materialize(members)))
+    items = materialize(_describe_items(members, k, min_together))
+    members = materialize(lookup(members, items, ["item"]))
 
-    tiles = _tiles(materialize(lookup(members, items, ["item"])), *_grid(work, giants, found["listed"]))
+    tiles = _tiles(members, _floors(members, k), min_together)
     tallies = tiles.groupBy("block", "slice").applyInArrow(
-        _tile_counter(k, min_together), "item bigint, partner bigint, tallied bigint, by_bits bigint"
+        lambda tile: _count_tile(tile, k, min_together), "item bigint, partner bigint, together bigint"
     )
-    counts = tallies.groupBy("item", "partner").agg((F.sum("tallied") + F.max("by_bits")).alias("together"))
+    counts = tallies.groupBy("item", "partner").agg(F.sum("together").alias("together"))
     frequent = counts.where(F.col("together") >= min_together)
     best = top_per_group(frequent, ["item"], [F.desc("together"), "partner"], k, "partner_rank")
 
@@ -61,74 +49,82 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
     )
 
 
-def _measure_baskets(members: DataFrame) -> tuple[list[Row], float]:
-    """The giant baskets by falling ``size``, and the tallies that all baskets would take if listed in full."""
-    size = F.col("size")
-    sizes, found = materialize_and_measure(
-        members.groupBy("basket").agg(F.count("*").alias("size")),
-        any_giant=F.bool_or(size > GIANT_ITEMS),
-        work=sum_or_zero(size**2),
-    )
-    giants = sizes.where(size > GIANT_ITEMS).orderBy(size.desc(), "basket")
-    return giants.take(_GIANT_BITS) if found["any_giant"] else [], found["work"]
+def _digest_of_set(element: str) -> Column:
+    return F.struct(*(F.bit_xor(half) for half in wide_hash(element))).alias("digest")
 
 
-def _grid(work: float, giants: list[Row], listed: int) -> tuple[int, int]:
-    """The numbers of blocks and slices that keep lists and tiles small, with ``listed`` items left in giants."""
-    work -= sum(giant.size * max(giant.size - listed, 0) for giant in giants)
-    longest = max(listed, giants[-1].size if len(giants) == _GIANT_BITS else GIANT_ITEMS)
-    slices = longest // ITEMS_PER_SLICE + 1
-    return int(work / slices / TALLIES_PER_TILE) + 1, slices
+def _merge_equal_baskets(members: DataFrame) -> DataFrame:
+    contents = members.groupBy("basket").agg(_digest_of_set("item"))
+    weights = contents.groupBy("digest").agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+    return lookup(members, weights.drop("digest"), ["basket"])
 
 
-def _with_unlisted(items: DataFrame, k: int) -> DataFrame:
-    """Add the giants in whose lists an item goes ``unlisted``: all of its own, unless it is among their lowest."""
-    lowest = top_per_group(items, ["giants"], ["item"], k + 1, "place").select("item", "place")
-    unlisted = F.when(F.col("place").isNull(), F.col("giants")).otherwise(0)
-    return items.join(lowest, "item", "left").select(*items.columns, unlisted.alias("unlisted"))
+def _describe_items(members: DataFrame, k: int, min_together: int) -> DataFrame:
+    """The number of ``baskets`` of each item that is in enough, and whether it is ``eligible`` as a partner."""
+    items = members.groupBy("item").agg(F.sum("weight").alias("baskets"), _digest_of_set("basket"))
+    items = items.where(F.col("baskets") >= min_together)
+    lowest = top_per_group(items, ["digest"], ["item"], k + 1, "place").select("item", "place")
+    return items.join(lowest, "item", "left").select("item", "baskets", F.col("place").isNotNull().alias("eligible"))
+
 
+def _floors(members: DataFrame, k: int) -> DataFrame:
+    """A ``floor`` under each item's count with its k-th partner, from the few most common items of each basket."""
+    leaders = top_per_group(members, ["basket"], [F.desc("baskets"), "item"], k + 1, "place")
+    pairs = lookup(members, leaders.selectExpr("basket", "item AS partner"), ["basket"]).where("item <> partner")
+    counts = pairs.groupBy("item", "partner").agg(F.sum("weight").alias("floor"))
+    best = top_per_group(counts, ["item"], [F.desc("floor")], k, "place")
+    return best.where(F.col("place") == k).select("item", "floor")
 
-def _tiles(members: DataFrame, blocks: int, slices: int) -> DataFrame:
+
+def _tiles(members: DataFrame, floors: DataFrame, min_together: int) -> DataFrame:
     """Per basket and tile ``(block, slice)``: the items that the tile has ``owned`` and the ``partners`` to tally."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"), F.count_if("eligible").alias("listed"))
+    work, longest = sizes.agg(sum_or_zero(F.col("size") * F.col("listed").cast("double")), F.max("listed")).first()
+    slices = (longest or 0) // ITEMS_PER_SLICE + 1
+    blocks = int(work / slices / TALLIES_PER_TILE) + 1
+
     shares = F.ceil(F.col("baskets") / BASKETS_PER_SHARE)
     block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("basket"), shares)), F.lit(blocks))
-    owners = members.groupBy("basket", block.alias("block")).agg(
-        F.collect_list(F.struct("item", "giants", (shares > 1).alias("shared"))).alias("owned")
+    owners = (
+        lookup(members, floors, ["item"], "left")
+        .withColumns({"floor": F.greatest("floor", F.lit(min_together)), "shared": shares > 1})
+        .groupBy("basket", "weight", block.alias("block"))
+        .agg(F.collect_list(F.struct("item", "floor", "shared")).alias("owned"), F.min("floor").alias("lowest"))
     )
     lists = (
-        members.where(F.col("bit").bitwiseAND(F.col("unlisted")) == 0)
+        members.where("eligible")
         .groupBy("basket", F.pmod(F.hash("item"), F.lit(slices)).alias("slice"))
-        .agg(F.collect_list(F.struct("item", "unlisted")).alias("partners"))
+        .agg(F.sort_array(F.collect_list(F.struct("baskets", "item"))).alias("partners"))
     )
-    return lookup(owners, lists, ["basket"]).drop("basket")
-
-
-def _encode(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """A code for each entry of the lists, and the fields of the distinct items by code, lowest item first."""
-    entries = lists.flatten()
-    _, first, codes = np.unique(entries.field("item"), return_index=True, return_inverse=True)
-    return codes, {field.name: np.asarray(entries.field(field.name))[first] for field in entries.type}
-
-
-def _tile_counter(k: int, min_together: int) -> Callable[[pa.Table], pa.Table]:
-    def count_tile(tile: pa.Table) -> pa.Table:
-        owned, lists = tile["owned"].combine_chunks(), tile["partners"].combine_chunks()
-        (item_codes, items), (partner_codes, partners) = _encode(owned), _encode(lists)
-        width = len(partners["item"])
-        coded_lists = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), partner_codes)
-        seen = coded_lists.take(pc.list_parent_indices(owned))
-        cells = np.repeat(item_codes * width, seen.value_lengths()) + seen.flatten().to_numpy()
-        cells, tallied = np.unique(cells, return_counts=True)
-        item, partner = np.divmod(cells, width)
-        by_bits = np.bitwise_count(items["giants"][item] & partners["unlisted"][partner]).astype(np.int64)
-        counts = {"item": items["item"][item], "partner": partners["item"][partner]}
-        counts |= {"tallied": tallied, "by_bits": by_bits}
-
-        # The tallies of a shared item are only a part, so all of them leave the tile to be added up.
-        together, shared = tallied + by_bits, items["shared"][item]
-        kept = np.flatnonzero((counts["item"] != counts["partner"]) & (shared | (together >= min_together)))
-        kept = kept[np.lexsort((-together[kept], item[kept]))]
-        place = np.arange(len(kept)) - np.searchsorted(item[kept], item[kept])
-        return pa.table(counts).take(kept[(place < k) | shared[kept]])
-
-    return count_tile
+    common_enough = F.filter("partners", lambda partner: partner["baskets"] >= F.col("lowest"))
+    return lookup(owners, lists, ["basket"]).withColumn("partners", common_enough).drop("basket", "lowest")
+
+
+def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row of each entry of some lists of structs, and the entries' fields."""
+    lists = lists.combine_chunks()
+    fields = {field.name: np.asarray(lists.flatten().field(field.name)) for field in lists.type.value_type}
+    return lists.value_parent_indices().to_numpy(), fields
+
+
+def _count_tile(tile: pa.Table, k: int, min_together: int) -> pa.Table:
+    (basket, owned), (partner_basket, partners) = _entries(tile["owned"]), _entries(tile["partners"])
+    # Lists rise by number of baskets, so the partners that reach an item's floor are the end of its basket's list.
+    span = max(owned["floor"].max(), partners["baskets"].max(initial=0)) + 1
+    starts = np.searchsorted(partner_basket * span + partners["baskets"], basket * span + owned["floor"])
+    lengths = np.searchsorted(partner_basket, basket, "right") - starts
+    listed = np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
+    seen = {
+        "item": np.repeat(owned["item"], lengths),
+        "partner": partners["item"][listed],
+        "weight": np.repeat(tile["weight"].to_numpy()[basket], lengths),
+    }
+    counts = pa.table(seen).group_by(["item", "partner"], use_threads=False).aggregate([("weight", "sum")])
+    item, partner, together = (counts[name].to_numpy() for name in ("item", "partner", "weight_sum"))
+
+    # The tallies of a shared item are only a part, so all of them leave the tile to be added up.
+    shared = np.isin(item, owned["item"][owned["shared"]])
+    kept = np.flatnonzero((item != partner) & (shared | (together >= min_together)))
+    kept = kept[np.lexsort((partner[kept], -together[kept], item[kept]))]
+    kept = kept[(np.arange(len(kept)) - np.searchsorted(item[kept], item[kept]) < k) | shared[kept]]
+    return pa.table({"item": item[kept], "partner": partner[kept], "together": together[kept]})

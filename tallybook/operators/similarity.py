@@ -1,26 +1,25 @@
 """Finding a similar set for each set, without comparing everything with everything.
 
-MinHash bands put sets into buckets, and every partner that a bucket proposes is checked on the whole sets. The
-sets of a small bucket try each other. Crowds are taken apart without losing any partner:
-
-- equal sets pair up among themselves, and only one of them is placed in buckets;
-- a crowded bucket is tried against its smallest set, which settles a crowd that really is alike;
-- sets that are still alone, brought together by popular items, must also share one of their rare items.
+MinHash bands put sets into buckets. The sets of every bucket are lined up, each tries its few neighbours, and each
+such pair is checked on the whole sets. The work is therefore linear however full a bucket is. Two things keep popular
+items from hiding a partner in a crowd: equal sets pair up beforehand and are placed only once, and a line is ordered
+by one of each set's rarer items, so that sets which share it stand together.
 """
 
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import wide_hash
 from tallybook.operators.joins import lookup
-from tallybook.scratch import materialize, materialize_and_measure, write_table
+from tallybook.operators.ranking import number_in_order
+from tallybook.scratch import materialize, write_table
 
 # Two sets with a Jaccard similarity of 0.5 meet in at least one band with a probability of 95%.
 MIN_SIMILARITY = 0.5
 _BANDS, _HASHES_PER_BAND = 48, 4
-CROWDED_BUCKET = 64
+_NEIGHBOURS = 4
 
 
 def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
@@ -28,17 +27,9 @@ def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
     members = write_table(members.hint("rebalance", "name"))
     found, unlike = _pair_equal_sets(members, min_size)
     placed = write_table(_min_hash_buckets(members.join(unlike, "name", "left_semi")))
-    shared_buckets = placed.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    is_crowded = F.col("sets") > CROWDED_BUCKET
-    placed, has = materialize_and_measure(lookup(placed, shared_buckets, ["bucket"]), crowds=F.bool_or(is_crowded))
-
-    proposals = _meet(placed.where(~is_crowded), placed.where(~is_crowded), ["bucket"])
-    if has["crowds"]:
-        crowds = placed.where(is_crowded)
-        smallest = crowds.groupBy("bucket").agg(F.min(_as_proposed()).alias("proposed"))
-        found = materialize(found.union(_confirmed(lookup(crowds, smallest, ["bucket"]), members)))
-        proposals = proposals.union(_meet_on_rare_items(crowds, members, served=found))
-    found = found.union(_confirmed(proposals, members))
+    shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
+    alike = _confirmed(_neighbours(lookup(placed, shared_buckets, ["bucket"], "left_semi")), members)
+    found = found.union(alike.selectExpr("stack(2, name, other, other, name)", "similarity"))
     best = found.groupBy("name").agg(F.max(F.struct("similarity", "other")).alias("best"))
     return best.select("name", "best.other", "best.similarity")
 
@@ -57,58 +48,42 @@ def _pair_equal_sets(members: DataFrame, min_size: int) -> tuple[DataFrame, Data
 
 
 def _min_hash_buckets(members: DataFrame) -> DataFrame:
-    """``(name, size, bucket)`` for each band, but for bands that one item fills alone and would crowd with its sets.
+    """``(name, size, bucket, rare)`` for each band, but for bands that one item fills alone.
 
-    The high half of each hash orders the items anew, and the low half tells which item came first.
+    The high half of each hash orders the items anew, and the low half tells which item came first. ``rare`` stands for
+    an item that some other set has too, drawn with a strong preference for those in few sets.
     """
     low_half = (1 << 32) - 1
     picks = [f"min(xxhash64(item, {seed}) << 32 | item & {low_half})" for seed in range(_BANDS * _HASHES_PER_BAND)]
-    bands = ", ".join(f"array({', '.join(band)})" for band in batched(picks, _HASHES_PER_BAND))
+    bands = ", ".join(
+        f"struct(array({', '.join(band)}) AS band, min(abs(double(xxhash64(item, {~number}))) * commonness) AS rare)"
+        for number, band in enumerate(batched(picks, _HASHES_PER_BAND))
+    )
     signatures = (
-        members.withColumn("item", F.xxhash64("item"))
+        lookup(members, members.groupBy("item").count(), ["item"])
+        .withColumns({"item": F.xxhash64("item"), "commonness": F.when(F.col("count") > 1, F.col("count") ** 2)})
         .groupBy("name")
         .agg(F.count("*").alias("size"), F.expr(f"array({bands})").alias("bands"))
     )
     band = F.col("band")
     is_varied = F.greatest(*(band[0].bitwiseXOR(band[row]).bitwiseAND(low_half) for row in range(_HASHES_PER_BAND))) > 0
-    varied = signatures.withColumn("band", F.explode_outer("bands")).where(is_varied)
-    return varied.select("name", "size", F.xxhash64(band).alias("bucket"))
-
-
-def _as_proposed() -> Column:
-    return F.struct(F.col("size").alias("other_size"), F.col("name").alias("other"))
-
+    varied = signatures.select("name", "size", F.inline_outer("bands")).where(is_varied)
+    return varied.select("name", "size", F.xxhash64(band).alias("bucket"), "rare")
 
-def _meet(seeking: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
-    """Propose to each seeking set the offered ones with the same keys."""
-    offers = offered.select(*keys, _as_proposed().alias("proposed"))
-    return lookup(seeking, offers, keys).select("name", "size", "proposed")
 
-
-def _meet_on_rare_items(crowds: DataFrame, members: DataFrame, served: DataFrame) -> DataFrame:
-    """Proposals within crowded buckets for the sets not yet ``served``, by the prefix filter.
-
-    With items ordered from rare to common, the first that two similar sets share lies in the rarest third of
-    the smaller and the rarest half of the larger: Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection" (2008).
-    """
-    members = members.join(crowds.select("name").distinct(), "name", "left_semi")
-    rarer = F.row_number().over(Window.partitionBy("name").orderBy("count", "item")) - 1
-    ranked = lookup(members, members.groupBy("item").count(), ["item"]).withColumn("rarer", rarer)
-    may_differ = F.col("size") * (1 - MIN_SIMILARITY)
-    as_larger = materialize(ranked.join(crowds, "name").where(F.col("rarer") <= may_differ))
-    as_smaller = as_larger.where(F.col("rarer") * (1 + MIN_SIMILARITY) <= may_differ)
-    one_way, other_way = (
-        _meet(seeking.join(served, "name", "left_anti"), offered, ["bucket", "item"])
-        for seeking, offered in ((as_smaller, as_larger), (as_larger, as_smaller))
-    )
-    return one_way.union(other_way)
+def _neighbours(placed: DataFrame) -> DataFrame:
+    """Pair each set with those that follow it in its bucket's line. A long line runs over several tasks."""
+    order = F.struct("bucket", "rare", F.xxhash64("name", "bucket"))
+    lined_up = number_in_order(placed.withColumn("order", order), "order", "place")
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + _NEIGHBOURS))
+    others = lined_up.selectExpr("bucket", "place", "name AS other", "size AS other_size")
+    return lined_up.withColumn("place", following).join(others, ["bucket", "place"])
 
 
 def _confirmed(proposals: DataFrame, members: DataFrame) -> DataFrame:
     """The proposed pairs that are similar enough, with their exact similarity."""
     sizes_allow = F.least("size", "other_size") >= MIN_SIMILARITY * F.greatest("size", "other_size")
-    pairs = proposals.select("name", "size", "proposed.*").where((F.col("name") != F.col("other")) & sizes_allow)
+    pairs = proposals.select("name", "size", "other", "other_size").where(sizes_allow)
     own_items = pairs.distinct().join(members, "name")
     common = own_items.join(members.withColumnRenamed("name", "other"), ["other", "item"], "left_semi")
     similarity = F.count("*") / (F.col("size") + F.col("other_size") - F.count("*"))

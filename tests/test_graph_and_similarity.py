@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tallybook.operators import cooccurrence, graph
@@ -136,36 +137,49 @@ def test_similar_sets_at_the_threshold_among_crowds_and_with_a_hot_item(spark):
     _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
 
 
-def test_taking_crowds_apart_loses_no_partner(spark, monkeypatch):
+def test_similar_sets_when_every_set_has_the_same_two_items(spark):
     rng = random.Random(11)
     sets = {f"set{n}": {0, 1, *rng.sample(range(2, 40), rng.randint(3, 9))} for n in range(300)}
-    members = frame(spark, "name string, item bigint", [(name, item) for name, items in sets.items() for item in items])
-    served = []
-    for crowded_above in (len(sets), 1):
-        monkeypatch.setattr("tallybook.operators.similarity.CROWDED_BUCKET", crowded_above)
-        served.append(rows(similar_sets(members, 5), "name"))
-    assert served[0] == served[1] != []
-
-
-@pytest.mark.parametrize("giant_items", [2, 20, 1000], ids=["more giants than bits", "some giants", "no giants"])
-def test_top_partners_when_items_are_shared_and_baskets_sliced(spark, monkeypatch, giant_items):
-    limits = {"TALLIES_PER_TILE": 400, "BASKETS_PER_SHARE": 20, "ITEMS_PER_SLICE": 10, "GIANT_ITEMS": giant_items}
-    for limit, value in limits.items():
-        monkeypatch.setattr(cooccurrence, limit, value)
-    rng = random.Random(8)
-    baskets = [set(range(90)), set(range(30, 120)), set(range(0, 120, 3))]
-    baskets += [{0, *rng.sample(range(70), rng.randint(0, 6))} for _ in range(150)]
-    together = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
-    ranked = sorted((item, -count, partner) for (item, partner), count in together.items() if count >= 2)
+    members = [(name, item) for name, items in sets.items() for item in items]
+    _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
+
+
+def test_a_set_finds_its_only_partner_in_a_crowd(spark):
+    sets = {f"set{n}": [-1, -2, -3, n // 2, 1000 + n // 2, 2000 + n, 3000 + n] for n in range(600)}
+    members = [(name, item) for name, items in sets.items() for item in items]
+    _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
+
+
+def _assert_top_partners(spark, baskets: list[set[int]]) -> None:
+    members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    holds = np.zeros((len(baskets), max(map(max, baskets)) + 1))
+    holds[tuple(zip(*members))] = 1
+    together, sizes = (holds.T @ holds).astype(int), holds.sum(axis=0)
+    np.fill_diagonal(together, 0)
     expected = [
-        (item, rank, partner, -count, -count / sum(item in basket or partner in basket for basket in baskets))
-        for item, own in itertools.groupby(ranked, key=lambda entry: entry[0])
-        for rank, (_, count, partner) in zip((1, 2, 3), own)
+        (item, rank, partner, counts[partner], counts[partner] / (sizes[item] + sizes[partner] - counts[partner]))
+        for item, counts in enumerate(together)
+        for rank, partner in zip((1, 2, 3), np.argsort(-counts, kind="stable"))
+        if counts[partner] >= 2
     ]
-    members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     assert rows(cooccurrence.top_partners(frame(spark, "basket int, item bigint", members), 3, 2)) == expected
 
 
+def test_top_partners_when_items_are_shared_and_baskets_sliced(spark, monkeypatch):
+    for limit, value in {"TALLIES_PER_TILE": 400, "BASKETS_PER_SHARE": 20, "ITEMS_PER_SLICE": 10}.items():
+        monkeypatch.setattr(cooccurrence, limit, value)
+    rng = random.Random(8)
+    baskets = [set(range(90)), set(range(30, 120)), set(range(0, 120, 3))]
+    _assert_top_partners(spark, baskets + [{0, *rng.sample(range(70), rng.randint(0, 6))} for _ in range(150)])
+
+
+def test_top_partners_among_hundreds_of_large_baskets(spark):
+    chance = np.random.default_rng(3).permutation(np.minimum(1, 500 / np.arange(1, 2001)))
+    drawn = np.random.default_rng(4).random((250, 2000)) < chance
+    baskets = [set(np.flatnonzero(row).tolist()) for row in drawn]
+    _assert_top_partners(spark, baskets + baskets[:20] * 3 + [set(range(1500, 2700))] * 2)
+
+
 def test_numbering_runs_on_across_tasks(spark):
     keys = random.Random(9).sample(range(10_000), 500)
     with session_settings(spark, MANY_TASKS):
