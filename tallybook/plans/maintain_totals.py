@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import empty_to_null
+from tallybook.functions.basics import fingerprint, non_empty
 from tallybook.functions.times import local_day, local_week
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.cleaning import clean_records
@@ -19,12 +19,17 @@ from tallybook.sources.tables import read_records, read_table
 
 log = logging.getLogger(__name__)
 
+_WEEKLY_KEY = ("week", "page_id", "search_term", "block_id", "region", "platform")
+
 WEEKLY_TOTALS = Table(
     "weekly_totals",
     "week date, page_id string, search_term string, block_id string, region int, platform string, "
     "tracks bigint, max_position int, count_event bigint",
     partition=lambda: day_label(F.col("week")),
+    merge=lambda weeks: weeks.groupBy(*_WEEKLY_KEY).agg(F.sum("tracks").alias("tracks"), *merged_measures()),
 )
+# A digest of each weekly key and track that is counted in the week which has only partly aged out.
+_COUNTED_VISITORS = Table("counted_visitors", "week date, visitor string", partition=lambda: day_label(F.col("week")))
 
 
 def repeated_keys(totals: DataFrame) -> DataFrame:
@@ -94,8 +99,8 @@ def totals_restate_days(
 def age_out(totals: ParquetTotals, keep: timedelta = timedelta(weeks=4)) -> int:
     """Move rows dated more than ``keep`` before the newest into weekly totals without visitor ids.
 
-    Both tables change in one commit. Visitor counts cannot be merged once the ids are gone, so a week that
-    ages out over several runs gets rows from each. Returns the number of weekly rows written.
+    Both tables change in one commit. A week may age out over several runs and still counts each visitor once.
+    Only rows that arrive after their whole week has gone count as new visitors. Returns the weekly rows changed.
     """
     with totals.store.transaction() as change:
         change.create(WEEKLY_TOTALS)
@@ -104,15 +109,25 @@ def age_out(totals: ParquetTotals, keep: timedelta = timedelta(weeks=4)) -> int:
             return 0
         limit = F.timestamp_micros(F.unix_micros(F.max("date")) - keep // timedelta(microseconds=1))
         newest_day = change.read(TOTALS, days[-1:])
-        cutoff, cutoff_day = newest_day.agg(F.unix_micros(limit), day_label(local_day(limit))).first()
+        cutoff, cutoff_day, open_week = newest_day.agg(
+            F.unix_micros(limit), day_label(local_day(limit)), day_label(local_week(limit))
+        ).first()
         old_days = [day for day in days if day <= cutoff_day]
         is_old = F.unix_micros("date") < cutoff
-        weekly = (
+        old = (
             change.read(TOTALS, old_days)
             .where(is_old)
-            .groupBy(local_week("date").alias("week"), "page_id", "search_term", "block_id", "region", "platform")
-            .agg(F.count_distinct(empty_to_null("track_id")).alias("tracks"), *merged_measures())
+            .withColumn("week", local_week("date"))
+            .withColumn("visitor", fingerprint(*_WEEKLY_KEY, "track_id"))
+            .join(change.read(_COUNTED_VISITORS).withColumnRenamed("week", "counted_in"), "visitor", "left")
         )
+        is_new = non_empty("track_id") & F.col("counted_in").isNull()
+        tracks = F.count_distinct(F.when(is_new, F.col("visitor"))).alias("tracks")
+        weekly = old.groupBy(*_WEEKLY_KEY).agg(tracks, *merged_measures())
+
+        newcomers = old.where(is_new & (F.col("week") == open_week)).select("week", "visitor").distinct()
+        closed_weeks = [week for week in change.partitions(_COUNTED_VISITORS) if week < open_week]
+        change.replace(_COUNTED_VISITORS, newcomers, closed_weeks)
         change.replace(TOTALS, change.read(TOTALS, [cutoff_day]).where(~is_old), old_days)
         return change.append(WEEKLY_TOTALS, weekly)
 

@@ -16,13 +16,13 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from itertools import count as count_up
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.basics import quoted
-from tallybook.scratch import materialize_and_measure
 from tallybook.sources.folders import Folder, one_listing_task_per_core
 from tallybook.sources.tables import empty_table
 
@@ -30,6 +30,7 @@ UNDATED = "undated"
 
 _PART = "store_part"
 _WHOLE = "all"
+_FOLDED = "-folded"
 
 
 @dataclass(frozen=True)
@@ -38,15 +39,19 @@ class Table:
 
     ``partition`` builds the text label of the partition that a row belongs to; partitions can be read and
     replaced singly. ``folder_column`` instead names a column with too many values to list in a commit, which
-    only divides the files into folders. A small table that every run appends to sets ``max_folders``, and is
-    rewritten as one folder when it has that many.
+    only divides the files into folders.
+
+    A table with a ``merge`` rule takes changes as appended deltas, so a write costs what it brings. The rule is
+    applied when a partition of several folders is read. Whenever ``max_folders`` folders of a partition have been
+    folded equally often they are folded into one, so a row is rewritten ever more rarely as the table grows.
     """
 
     name: str
     schema: str
     partition: Callable[[], Column] | None = None
     folder_column: str | None = None
-    max_folders: int | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    max_folders: int | None = 16
 
 
 def day_label(day: Column) -> Column:
@@ -79,7 +84,19 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some partitions. A table that does not exist has none."""
-        folders = self.folders(table, partitions)
+        parts = self.partitions(table)
+        labels = parts.keys() & set(parts if partitions is None else partitions)
+        layered = {label for label in labels if table.merge and len(parts[label]) > 1}
+        settled = self._scan(table, self.folders(table, labels - layered))
+        if not layered:
+            return settled
+        return settled.unionByName(table.merge(self._scan(table, self.folders(table, layered))))
+
+    def holds_any(self, table: Table, keys: DataFrame) -> bool:
+        """Whether a row of the table equals one of ``keys`` in their columns."""
+        return bool(self.folders(table)) and not self.read(table).join(keys, keys.columns, "left_semi").isEmpty()
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema)
@@ -89,10 +106,6 @@ class Snapshot:
             rows = reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
         return rows.select(*(quoted(name) for name in StructType.fromDDL(table.schema).names))
 
-    def holds_any(self, table: Table, keys: DataFrame) -> bool:
-        """Whether a row of the table equals one of ``keys`` in their columns."""
-        return bool(self.folders(table)) and not self.read(table).join(keys, keys.columns, "left_semi").isEmpty()
-
 
 class Transaction(Snapshot):
     """Changes on top of a snapshot. It reads its own writes; nobody else does until it commits."""
@@ -105,8 +118,6 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        if table.max_folders and len(self.folders(table)) >= table.max_folders:
-            self.compact(table)
         return self.replace(table, rows, partitions=())
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
@@ -120,21 +131,10 @@ class Transaction(Snapshot):
             parts.pop(label, None)
         for label, folder in written.items():
             parts.setdefault(label, []).append(folder)
+        if table.max_folders:
+            self._fold(table)
         return count
 
-    def upsert(self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
-        """Bring ``rows``, one per key, into a partitioned table and return their number.
-
-        ``merge`` reduces stored and new rows to one per key. Only the partitions that the new rows fall into are
-        read and rewritten.
-        """
-        if not self.folders(table):
-            return self.append(table, rows)
-        rows, found = materialize_and_measure(rows, rows=F.count("*"), touched=F.collect_set(table.partition()))
-        if found["touched"]:
-            self.replace(table, merge(self.read(table, found["touched"]).unionByName(rows)), found["touched"])
-        return found["rows"]
-
     def compact(self, table: Table, partitions: Collection[str] | None = None) -> None:
         """Rewrite the many small folders that appends have left in a table, or in some of its partitions."""
         self.replace(table, self.read(table, partitions).hint("rebalance"), partitions)
@@ -146,8 +146,20 @@ class Transaction(Snapshot):
         self.state["streams"][stream_id] = batch_id
         return True
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, str], int]:
-        folder = f"write={self.version + 1}-{uuid.uuid4().hex}"
+    def _fold(self, table: Table) -> None:
+        parts = self.partitions(table)
+        for times in count_up():
+            peers = {label: [name for name in names if name.count(_FOLDED) == times] for label, names in parts.items()}
+            due = {label: names for label, names in peers.items() if len(names) >= table.max_folders}
+            if not due:
+                return
+            rows = self._scan(table, [f"{self.path}/{table.name}/{name}" for names in due.values() for name in names])
+            written, _ = self._write(table, (table.merge(rows) if table.merge else rows).hint("rebalance"), times + 1)
+            for label, names in due.items():
+                parts[label] = [*(name for name in parts[label] if name not in names), written[label]]
+
+    def _write(self, table: Table, rows: DataFrame, times_folded: int = 0) -> tuple[dict[str, str], int]:
+        folder = f"write={self.version + 1}-{uuid.uuid4().hex}{_FOLDED * times_folded}"
         path = f"{self.path}/{table.name}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         divided_by = [table.folder_column] if table.folder_column else []

@@ -1,17 +1,19 @@
 """The running totals as a Parquet table, with a ledger of what has been added to them."""
 
+from dataclasses import replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.functions.times import local_day
 from tallybook.operators.rollup import combine
 from tallybook.schema import TOTALS_SCHEMA
 from tallybook.sinks.store import Store, Table, day_label
 
-TOTALS = Table("totals", TOTALS_SCHEMA, partition=lambda: day_label(local_day("date")))
+TOTALS = Table("totals", TOTALS_SCHEMA, partition=lambda: day_label(local_day("date")), merge=combine)
 # A source is a file name or a batch; ``run`` is a free label for the run that took it.
-LEDGER = Table("ledger", "source string, run string", max_folders=32)
+LEDGER = Table("ledger", "source string, run string")
 
 
 class AlreadyLoadedError(RuntimeError):
@@ -38,7 +40,7 @@ class TotalsTarget(Protocol):
 
 
 class ParquetTotals:
-    """A ``TotalsTarget`` in a folder, partitioned by local day."""
+    """A ``TotalsTarget`` in a folder, partitioned by local day. A load writes only its own rollup."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.store = Store(spark, path)
@@ -65,4 +67,9 @@ class ParquetTotals:
             if change.holds_any(LEDGER, sources.select("source")):
                 raise AlreadyLoadedError(f"{self.store.path} already holds some of these sources.")
             change.append(LEDGER, sources.hint("rebalance"))
-            return change.upsert(TOTALS, rollup, combine)
+            before = {day: list(folders) for day, folders in change.partitions(TOTALS).items()}
+            rows = change.append(TOTALS, rollup)
+            # Counts too large to add must fail this load, and not every later read.
+            if grown := [day for day, folders in before.items() if change.partitions(TOTALS)[day] != folders]:
+                change.read(replace(TOTALS, merge=None), grown).agg(F.sum(F.abs("count_event"))).collect()
+            return rows

@@ -1,8 +1,8 @@
 """Streams that keep a table of aggregates current.
 
 Events may come weeks late, and some carry times in the future that would push a watermark past rows that
-still count. So the written table is the state: each micro-batch is aggregated and merged into the partitions
-that it touches.
+still count. So the written table is the state: each micro-batch appends its own aggregate, and the table's
+rule merges these when they are read or folded.
 """
 
 import logging
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.basics import evaluated_once, non_empty, parse_integer, sum_or_zero
-from tallybook.functions.times import DAY_SECONDS, event_instant, utc_day
+from tallybook.functions.times import event_instant, utc_day
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.cleaning import clean_lines
-from tallybook.operators.rollup import combine, roll_up
+from tallybook.operators.rollup import roll_up
 from tallybook.operators.timeline import VISIT_GAP_SECONDS, assign_visits, event_spans, tracked_events
 from tallybook.scratch import materialize_and_measure
 from tallybook.sinks.store import Store, Table, Transaction, day_label
@@ -25,28 +25,45 @@ from tallybook.streaming.sink import write_to_store
 
 log = logging.getLogger(__name__)
 
-_LONG_VISITS = "long"
+
+def _join_spans(spans: DataFrame) -> DataFrame:
+    return (
+        assign_visits(spans, VISIT_GAP_SECONDS)
+        .groupBy("track_id", F.timestamp_seconds("visit").alias("visit_start"))
+        .agg(F.timestamp_seconds(F.max("end")).alias("visit_end"), F.sum("impressions").alias("impressions"))
+    )
+
+
+def _merge_visits(visits: DataFrame) -> DataFrame:
+    return _join_spans(visits.withColumns({"start": F.unix_seconds("visit_start"), "end": F.unix_seconds("visit_end")}))
+
+
+def _merge_windows(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "term").agg(
+        F.sum("impressions").alias("impressions"), F.max("max_position").alias("max_position")
+    )
 
 
-def _visit_partition() -> Column:
-    """A visit is filed under its first day, unless it is so long that it could reach beyond the next."""
-    is_short = F.unix_seconds("visit_end") - F.unix_seconds("visit_start") <= DAY_SECONDS - VISIT_GAP_SECONDS
-    return F.when(is_short, day_label(utc_day("visit_start"))).otherwise(_LONG_VISITS)
+def _merge_hours(hours: DataFrame) -> DataFrame:
+    key = ("arrival_hour", "platform")
+    return hours.groupBy(*key).agg(*(F.sum(name).alias(name) for name in hours.drop(*key).columns))
 
 
 VISITS = Table(
-    "visits", "track_id string, visit_start timestamp, visit_end timestamp, impressions bigint", _visit_partition
+    "visits", "track_id string, visit_start timestamp, visit_end timestamp, impressions bigint", merge=_merge_visits
 )
 TERM_WINDOWS = Table(
     "term_windows",
     "window_start timestamp, term string, impressions bigint, max_position int",
     partition=lambda: day_label(utc_day("window_start")),
+    merge=_merge_windows,
 )
 QUALITY = Table(
     "quality",
     "arrival_hour timestamp, platform string, records bigint, missing_times bigint, bad_times bigint, "
     "bad_positions bigint, bad_regions bigint, late_records bigint",
     partition=lambda: day_label(F.trunc(utc_day("arrival_hour"), "month")),
+    merge=_merge_hours,
 )
 
 
@@ -59,7 +76,7 @@ def keep_totals(lines: DataFrame, target: str, every: str | None = None) -> Stre
     Store(lines.sparkSession, target).create(TOTALS)
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        change.upsert(TOTALS, roll_up(batch), combine)
+        change.append(TOTALS, roll_up(batch))
 
     return write_to_store(clean_lines(lines), target, apply, every)
 
@@ -68,23 +85,7 @@ def keep_visits(records: DataFrame, target: str, every: str | None = None) -> St
     """Keep ``VISITS`` current. A late record may extend a visit or join two."""
 
     def apply(events: DataFrame, change: Transaction) -> None:
-        day = utc_day(F.timestamp_seconds("start"))
-        spans, near = materialize_and_measure(
-            event_spans(events, VISIT_GAP_SECONDS).drop("period"),
-            days=F.concat(*(F.collect_set(day_label(F.date_add(day, shift))) for shift in (-1, 0, 1))),
-        )
-        if not near["days"]:
-            return
-        touched = {_LONG_VISITS, *near["days"]}
-        stored = change.read(VISITS, touched).select(
-            "track_id", F.unix_seconds("visit_start"), F.unix_seconds("visit_end"), "impressions"
-        )
-        merged = (
-            assign_visits(spans.union(stored), VISIT_GAP_SECONDS)
-            .groupBy("track_id", F.timestamp_seconds("visit").alias("visit_start"))
-            .agg(F.timestamp_seconds(F.max("end")).alias("visit_end"), F.sum("impressions").alias("impressions"))
-        )
-        change.replace(VISITS, merged, touched)
+        change.append(VISITS, _join_spans(event_spans(events, VISIT_GAP_SECONDS)))
 
     return write_to_store(tracked_events(records), target, apply, every)
 
@@ -97,11 +98,6 @@ def keep_term_windows(
     Lateness is judged from each record's own arrival, so it does not depend on how the stream is batched.
     """
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start", "term").agg(
-            F.sum("impressions").alias("impressions"), F.max("max_position").alias("max_position")
-        )
-
     def apply(searches: DataFrame, change: Transaction) -> None:
         quarters, left_out = materialize_and_measure(
             searches.groupBy(F.window("instant", "15 minutes").alias("quarter"), "term", "is_late").agg(
@@ -111,7 +107,7 @@ def keep_term_windows(
         )
         log.info("Left out %(rows)d records that came too late.", left_out)
         hours = quarters.where(~F.col("is_late")).withColumn("hour", F.window("quarter.start", "1 hour", "15 minutes"))
-        change.upsert(TERM_WINDOWS, merge(hours.withColumn("window_start", F.col("hour.start"))), merge)
+        change.append(TERM_WINDOWS, _merge_windows(hours.withColumn("window_start", F.col("hour.start"))))
 
     timed = records.where(non_empty("search_term")).withColumn("instant", evaluated_once(event_instant("fluentd_time")))
     searches = timed.dropna(subset="instant").select(
@@ -137,13 +133,10 @@ def monitor_quality(
         "late_records": _later_than(late),
     }
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("arrival_hour", "platform").agg(*(F.sum(name).alias(name) for name in counted))
-
     def apply(batch: DataFrame, change: Transaction) -> None:
         hours = batch.groupBy(F.window("received_at", "1 hour"), "platform").agg(
             *(F.count_if(condition).alias(name) for name, condition in counted.items())
         )
-        change.upsert(QUALITY, hours.select(F.col("window.start").alias("arrival_hour"), "platform", *counted), merge)
+        change.append(QUALITY, hours.select(F.col("window.start").alias("arrival_hour"), "platform", *counted))
 
     return write_to_store(records.withColumn("instant", event_instant("fluentd_time")), target, apply, every)

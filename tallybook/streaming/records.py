@@ -11,6 +11,7 @@ from tallybook.functions.times import utc_day
 from tallybook.functions.vietnamese import canonical_tones
 from tallybook.operators.archiving import core_columns
 from tallybook.operators.cleaning import record_fault
+from tallybook.operators.joins import broadcast_if_small
 from tallybook.schema import IMPRESSIONS_SCHEMA
 from tallybook.scratch import materialize_and_measure
 from tallybook.sinks.store import Table, Transaction, day_label
@@ -70,6 +71,7 @@ def drop_resent(
             return
         expired = {day for day in change.partitions(_LAST_SENDINGS) if day < reach["day"]}
         recent = change.read(_LAST_SENDINGS, change.partitions(_LAST_SENDINGS).keys() - expired)
+        recent = recent.join(broadcast_if_small(firsts.select("content")), "content", "left_semi")
         before = F.lag(F.unix_micros("last_received")).over(
             Window.partitionBy("content").orderBy("last_received", "record_id")
         )
