@@ -1,3 +1,4 @@
+import logging
 import uuid
 from datetime import date, timedelta
 
@@ -7,11 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import ArithmeticException
 
 from tallybook.plans.load import load_batches, load_totals, scheduled_catchup
-from tallybook.plans.maintain_totals import WEEKLY_TOTALS, age_out, totals_restate_days
+from tallybook.plans.maintain_totals import WEEKLY_TOTALS, age_out, totals_rekey_new_style, totals_restate_days
 from tallybook.schema import TOTALS_SCHEMA
 from tallybook.sinks import database
 from tallybook.sinks.totals import LEDGER, TOTALS, AlreadyLoadedError, ParquetTotals
-from tests.support import frame, midnight, rows, utc
+from tests.support import frame, midnight, rows, utc, write_tables
 
 MEASURES = ("track_id", "max_position", "count_event")
 
@@ -111,7 +112,7 @@ def test_unusable_database_settings_are_refused(spark, url, table):
         database.DatabaseTotals(spark, url, table)
 
 
-def test_a_load_rewrites_only_the_days_it_touches(spark, tmp_path):
+def test_a_load_changes_only_the_days_it_touches(spark, tmp_path):
     totals = ParquetTotals(spark, str(tmp_path))
     _add(spark, totals, "first", {"date": midnight(1)}, {"date": midnight(2)}, {"date": None})
     before = totals.store.snapshot().partitions(TOTALS)
@@ -142,3 +143,72 @@ def test_ageing_out_moves_exactly_the_old_rows(spark, tmp_path):
     assert [age_out(totals), age_out(totals)] == [2, 0]
     assert rows(totals.read(), "date") == [(row["date"],) for row in kept]
     assert rows(totals.store.read(WEEKLY_TOTALS), "week", "tracks") == [(date(2025, 2, 24), 1), (date(2025, 3, 3), 1)]
+
+
+def test_ageing_out_day_by_day_equals_doing_it_once(spark, tmp_path):
+    old = [
+        {"date": midnight(day), "track_id": track, "count_event": 1}
+        for day in range(5, 13)
+        for track in ("t", f"t{day}")
+    ]
+    daily, once = (ParquetTotals(spark, str(tmp_path / name)) for name in ("daily", "once"))
+    daily.start_from(frame(spark, TOTALS_SCHEMA, old))
+    for day in range(3, 10):
+        _add(spark, daily, f"april {day}", {"date": midnight(day, 4)})
+        age_out(daily)
+    once.start_from(frame(spark, TOTALS_SCHEMA, [*old, {"date": midnight(9, 4)}]))
+    age_out(once)
+    assert rows(daily.store.read(WEEKLY_TOTALS)) == rows(once.store.read(WEEKLY_TOTALS))
+    weeks = rows(daily.store.read(WEEKLY_TOTALS), "week", "tracks", "count_event")
+    assert weeks == [(date(2025, 3, 3), 6, 10), (date(2025, 3, 10), 3, 4)]
+
+
+def test_respelling_merges_keys_and_reports_the_row_counts(spark, tmp_path, caplog):
+    stored = [
+        {"search_term": term, "max_position": n, "count_event": n} for n, term in enumerate(["hòa", "hoà", ""], 1)
+    ]
+    with caplog.at_level(logging.INFO, "tallybook"):
+        migrated = totals_rekey_new_style(spark, write_tables(tmp_path, stored_totals=stored))
+    assert rows(migrated, "search_term", "max_position", "count_event") == [("", 3, 3), ("hoà", 2, 3)]
+    assert "The totals had 3 rows and now have 2." in caplog.messages
+
+
+def test_totals_can_start_from_those_kept_elsewhere(spark, totals):
+    existing = frame(spark, TOTALS_SCHEMA, [dict(zip(MEASURES, row)) for row in [("t", 1, 2), ("t", 5, 3)]])
+    assert totals.start_from(existing) == 1
+    with pytest.raises(AlreadyLoadedError):
+        totals.start_from(existing)
+    assert (rows(totals.read(), *MEASURES), rows(totals.ledger())) == ([("t", 5, 5)], [])
+
+
+def _keyless_table(spark, stored):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    stored.toDF(*map(str.upper, stored.columns)).write.jdbc(url, "totals")
+    return url, database.DatabaseTotals(spark, url, "totals", connections=3)
+
+
+def test_a_table_without_a_key_is_taken_over_whole_or_not_at_all(spark, monkeypatch):
+    stored = [("t", -1, 2), ("t", 5, 3), ("t ", None, None), (None, 1, 1), (None, 1, 1)]
+    stored = frame(
+        spark, f"{TOTALS_SCHEMA}, position string", [dict(zip(MEASURES, row), date=midnight(9)) for row in stored]
+    )
+    url, totals = _keyless_table(spark, stored)
+    with pytest.raises(ValueError, match="Take it over"):
+        totals.create()
+    with monkeypatch.context() as broken, pytest.raises(Py4JJavaError):
+        broken.setattr(database, "upsert_statement", lambda *_: "FAIL")
+        totals.take_over()
+    assert rows(spark.read.jdbc(url, "totals")) == rows(stored)
+
+    assert [totals.take_over(), totals.take_over()] == [3, 0]
+    _add(spark, totals, "file", {"date": midnight(9), "count_event": 5})
+    assert rows(totals.read(), *MEASURES) == [(None, 1, 7), ("t", 5, 5), ("t ", None, None)]
+
+
+def test_a_table_of_another_shape_is_refused_and_left_alone(spark):
+    stored = frame(spark, TOTALS_SCHEMA, [{"track_id": "t"}]).drop("region", "count_event")
+    url, totals = _keyless_table(spark, stored)
+    for step in (totals.take_over, totals.create):
+        with pytest.raises(ValueError, match="lacks the columns region, count_event"):
+            step()
+    assert rows(spark.read.jdbc(url, "totals")) == rows(stored)
