@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.catalog import jobs
 from tallybook.operators.discovery import describe_files
 from tallybook.plans.ingest import load_folder, names_of_slots, run_increment
+from tallybook.plans.maintain_archive import repair_archive
+from tallybook.plans.purge import purge_tracks, superseded_paths
+from tallybook.sinks.archive import Archive
 from tallybook.sinks.database import DatabaseTotals
 from tallybook.sinks.totals import ParquetTotals, TotalsTarget
 from tallybook.sources.landing import LandingFolder
@@ -23,12 +26,13 @@ _OPTIONS = {
     "--totals": {"required": True, "help": "the folder of the running totals, or a JDBC URL"},
     "--table": {"default": "impression_totals", "help": "the table, if the totals are in a database"},
     "--jdbc-properties": {"type": Path, "help": "a JSON file of connection properties, such as user and password"},
-    "--free-framing": {"action": "store_true", "help": "let JSON values share or span lines; reject damaged files"},
+    "--free-framing": {"action": "store_true", "help": "let JSON values share or span lines; set damaged files aside"},
     "--run": {"help": "a label for this run in the ledger"},
     "--slot": {"nargs": "+", "metavar": "UTC_TIME", "help": "take only the logs of these run times (20250310T014000)"},
     "--progress": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "--every": {"help": "keep looking at this interval ('1 minute'); by default take what is there and end"},
     "--quarantine": {"required": True, "help": "the folder in which unreadable files are listed"},
+    "--ids": {"required": True, "help": "a Parquet table with the column track_id"},
     "--data": {"required": True, "help": "the folder of the input tables"},
     "--target": {"help": "the folder of the tables that the job writes; by default a scratch folder"},
     "--output": {"help": "a new folder for the result as Parquet; by default its first rows are shown"},
@@ -74,6 +78,25 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_folder(spark, args.landing, _totals(spark, args), args.quarantine, args.run)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild faulty archives from the logs that are still in the landing folder."""
+    _deliver(repair_archive(spark, args.landing, args.archive, free_framing=args.free_framing), args.output)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take tracking ids out of Parquet totals and the archive, and list the superseded files."""
+    totals, archive = ParquetTotals(spark, args.totals), Archive(spark, args.archive)
+    purge_tracks(spark.read.parquet(args.ids), totals, archive)
+    _deliver(superseded_paths(totals, archive), args.output)
+
+
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give an existing database table a unique key, so that loads can go on into it."""
+    if not isinstance(totals := _totals(spark, args), DatabaseTotals):
+        raise SystemExit("take-over needs a JDBC URL as --totals.")
+    totals.take_over()
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the current totals, or write them out as plain Parquet."""
     _deliver(_totals(spark, args).read(), args.output)
@@ -105,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         ("watch", _watch, ("--landing", "--archive", *_TOTALS, "--run", "--free-framing", "--progress", "--every")),
         ("archive", _archive, ("--landing", "--archive", "--free-framing")),
         ("load", _load, ("--landing", *_TOTALS, "--run", "--quarantine")),
+        ("repair", _repair, ("--landing", "--archive", "--free-framing", "--output")),
+        ("purge", _purge, ("--ids", "--totals", "--archive", "--output")),
+        ("take-over", _take_over, _TOTALS),
         ("export", _export, (*_TOTALS, "--output")),
         ("manifest", _manifest, ("--landing", "--output")),
     ):

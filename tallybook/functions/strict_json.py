@@ -10,23 +10,26 @@ the end is reached only if the object closes with the text's final brace.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import ColumnOrName, as_column, quoted
+from tallybook.functions.basics import ColumnOrName, as_column, let, quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damage"}
 _TAG = " "
+_NUMBER = "-?[0-9][0-9.eE+-]*+"
+# From the last match on, past strings and plain integers, to the next number that the parser would respell.
+_UP_TO_FRACTION = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)({_NUMBER})'
 
 
 def parse_object(text: str, fields: Mapping[str, str | None]) -> Column:
     """A struct of some top-level ``fields`` of text that is exactly one JSON object; otherwise null.
 
     ``text`` is a column name or SQL expression, and ``fields`` maps each name to its value when absent. Strings
-    are unescaped, an explicit null is null, and any other value is its JSON text. Give the result a column of
-    its own, where Spark parses the text once.
+    are unescaped, an explicit null is null, and any other value is its JSON text, with numbers as written.
+    Give the result a column of its own, where Spark parses the text once.
     """
     head, tail = f"substring_index({text}, '{{', 1)", f"substring_index({text}, '}}', -1)"
     size = f"octet_length({text}) - octet_length({head} || {tail}) - 2"
@@ -40,7 +43,26 @@ def parse_object(text: str, fields: Mapping[str, str | None]) -> Column:
         _STRICT,
     )
     in_braces = F.expr(f"{size} >= 0") & is_blank(F.expr(f"{head} || {tail}"))
-    return F.when(parsed["_damage"].isNull() & (parsed["_seal"] == seal) & in_braces, parsed)
+
+    def if_sound(found: Column) -> Column:
+        is_sound = found["_damage"].isNull() & (found["_seal"] == seal) & in_braces
+        return F.when(is_sound, _with_exact_numbers(F.expr(text), found, fields) if fields else found)
+
+    return let(parsed, if_sound)
+
+
+def _with_exact_numbers(text: Column, found: Column, names: Collection[str]) -> Column:
+    """Spark's parser passes fractions through a double, so the rare object that has one here is read again."""
+    values = {name: found[name] for name in names}
+    joined = F.concat_ws(",", *values.values())
+    minus_zero = joined.rlike(r"(^|[,:\[])0($|[,\]}])") & text.rlike("-0[^0-9]")
+    respelled = joined.contains(".") | joined.contains("Infinity") | minus_zero
+
+    def as_written(texts: Column) -> Column:
+        return F.struct(*(F.coalesce(texts[_TAG + name], value).alias(name) for name, value in values.items()))
+
+    exact = F.transform_values(exact_fields(text), lambda _, value: value_text(value))
+    return F.when(respelled, let(exact, as_written)).otherwise(found.dropFields("_seal", "_damage"))
 
 
 def is_json_value(text: str) -> Column:
@@ -53,14 +75,23 @@ def is_blank(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"\A[ \t\r\n]*\z")
 
 
+def _tagged(text: ColumnOrName) -> Column:
+    return F.replace(F.replace(text, F.lit('"'), F.lit(f'"{_TAG}')), F.lit(f'\\"{_TAG}'), F.lit('\\"'))
+
+
 def tagged_fields(text: ColumnOrName) -> Column:
     """All top-level fields of a valid JSON object as a map, in which a tag tells ``"7"`` from ``7``.
 
     A space is put after every unescaped quote. Between tokens it means nothing; every key and string then
     starts with one. Read the entries with ``tagged_value``, ``json_type`` and ``untagged``.
     """
-    tagged = F.replace(F.replace(text, F.lit('"'), F.lit(f'"{_TAG}')), F.lit(f'\\"{_TAG}'), F.lit('\\"'))
-    return F.from_json(tagged, "map<string,string>")
+    return F.from_json(_tagged(text), "map<string,string>")
+
+
+def exact_fields(text: ColumnOrName) -> Column:
+    """The last value of each of the ``tagged_fields``. Fractions are quoted, untagged, to keep them as written."""
+    fields = F.from_json(F.regexp_replace(_tagged(text), _UP_TO_FRACTION, '$1"$2"'), "map<string,string>")
+    return let(fields, lambda parsed: last_values(parsed))
 
 
 def last_values(fields: ColumnOrName) -> Column:
@@ -82,6 +113,37 @@ def untagged(value: ColumnOrName) -> Column:
     return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
 
 
+def value_text(value: Column) -> Column:
+    """The text of a tagged string, or the JSON text of any other value."""
+    as_json = F.regexp_replace(value, rf'(?<!\\)(?:(")[{_TAG}]|"({_NUMBER})")', "$1$2")
+    return F.coalesce(untagged(value), as_json)
+
+
+def typed_fields(fields: Column) -> Column:
+    """``exact_fields`` as a map of variants. A value with a repeated key inside has no such form, and is text."""
+
+    def typed(value: Column) -> Column:
+        text = value_text(value)
+        return F.coalesce(F.when(~value.startswith(_TAG), F.try_parse_json(text)), text.cast("variant"))
+
+    return F.transform_keys(F.transform_values(fields, lambda _, value: typed(value)), lambda key, _: untagged(key))
+
+
+def strings_of_array(value: Column) -> Column:
+    """The elements of a tagged array, null where they are no strings. Null for a value of any other type."""
+    return F.when(value.startswith("["), F.transform(F.from_json(value, "array<string>"), lambda item: untagged(item)))
+
+
+def strings_of_object(value: Column, *names: str) -> Column:
+    """Some fields of a tagged object, null where they are no strings. Null for a value of any other type."""
+
+    def strings(fields: Column) -> Column:
+        return F.struct(*(untagged(tagged_value(fields, name)).alias(name) for name in names))
+
+    parsed = F.from_json(value, ", ".join(f"{quoted(_TAG + name)} string" for name in names))
+    return F.when(value.startswith("{"), let(parsed, strings))
+
+
 def json_type(value: ColumnOrName) -> Column:
     """The type of a tagged value. Numbers are ``integer`` without point or exponent, else ``fraction``."""
     value = as_column(value)

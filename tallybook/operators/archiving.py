@@ -1,47 +1,33 @@
 """Turn log lines into the cleaned rows of the Parquet archive."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallybook.functions.basics import evaluated_once, parse_integer, quoted
+from tallybook.functions import strict_json
+from tallybook.functions.basics import evaluated_once, parse_integer
 from tallybook.functions.file_names import log_stem
 from tallybook.functions.times import archive_day, event_instant
-from tallybook.operators.inference import column_names, infer_field_types, read_fields
+from tallybook.schema import ARCHIVE_SCHEMA
 
 # Log fields that the archive leaves out.
 DROPPED_FIELDS = ("HTTP_HOST", "event_name", "fluentd_time", "utm_term", "parent_dish_id")
 
-# How the fields behind the archive's fixed columns are parsed.
-_FIXED_FIELDS = {
-    "fluentd_time": "string",
-    "track_id": "string",
-    "page_id": "string",
-    "block_id": "string",
-    "search_term": "string",
-    "position": "string",
-    "region": "string",
-    "platform": "string",
-    "shop_id": "bigint",
-    "app_version": "string",
-    "sponsored": "boolean",
-    "distance_km": "decimal(6,2)",
-    "tags": "array<variant>",
-    "device": "struct<platform:variant,model:variant>",
-}
-_RESERVED_COLUMNS = ("source_stem", "date", "write")
-
-
-def _text(record: Column, name: str) -> Column:
-    return F.coalesce(record[name], F.lit("")).alias(name)
+# An archived row as it is stored. However many further fields there are, they share one column in which each value
+# has its own type. Rows that another system wrote are not ``cleaned``: their missing text is null instead of ``''``.
+STORED_SCHEMA = f"{ARCHIVE_SCHEMA}, further map<string,variant>, cleaned boolean"
+
+_TEXT_FIELDS = ("track_id", "page_id", "block_id", "search_term", "position", "region", "platform", "app_version")
+_TYPED_FIELDS = ("shop_id", "sponsored", "distance_km", "tags", "device")
 
 
-def _string_only(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _text(record: Column | Mapping[str, Column], name: str) -> Column:
+    return F.coalesce(record[name], F.lit("")).alias(name)
 
 
-def core_columns(record: Column) -> list[Column]:
+def core_columns(record: Column | Mapping[str, Column]) -> list[Column]:
     """The archived form of an impression, from a struct or map of its logged text.
 
     The day is the UTC day, the region is narrowed to 8 bits, missing text becomes ``''``, and the search
@@ -56,27 +42,53 @@ def core_columns(record: Column) -> list[Column]:
 
 
 def archive_rows(objects: DataFrame, dropped: Collection[str] = DROPPED_FIELDS) -> DataFrame:
-    """The archive's fixed columns and, with inferred types, every further field that is not ``dropped``.
+    """The stored form of accepted ``(file_name, payload)`` objects, with every further field not ``dropped``.
 
-    ``objects`` has the ``file_name`` and ``payload`` of the accepted log objects.
+    A repeated key's last value counts. A typed column is null unless that value has the right JSON type and fits.
     """
-    fixed = [name for name in _FIXED_FIELDS if name != "fluentd_time"]
-    further = infer_field_types(objects, skip={*fixed, *dropped})
-    names = column_names(further, taken=[*fixed, *_RESERVED_COLUMNS])
-    record = F.col("record")
-    device = F.struct(*(_string_only(record["device"][name]).alias(name) for name in ("platform", "model")))
-    parsed = objects.select("file_name", evaluated_once(read_fields(further | _FIXED_FIELDS, names)).alias("record"))
-    return parsed.select(
+    fields = F.col("fields")
+    text = {
+        name: strict_json.value_text(strict_json.tagged_value(fields, name)) for name in ("fluentd_time", *_TEXT_FIELDS)
+    }
+    shop, sponsored, distance, tags, device = (strict_json.tagged_value(fields, name) for name in _TYPED_FIELDS)
+    settled = [*_TEXT_FIELDS, *_TYPED_FIELDS, *dropped]
+    further = F.map_filter(fields, lambda key, _: ~strict_json.untagged(key).isin(settled))
+    return objects.select("file_name", evaluated_once(strict_json.exact_fields("payload")).alias("fields")).select(
         log_stem("file_name").alias("source_stem"),
-        *core_columns(record),
-        "record.shop_id",
-        _text(record, "app_version"),
-        "record.sponsored",
-        "record.distance_km",
-        F.transform(record["tags"], _string_only).alias("tags"),
-        F.when(record["device"].isNotNull(), device).alias("device"),
-        *(
-            _text(record, names[field]) if kind == "string" else F.col(f"record.{quoted(names[field])}")
-            for field, kind in further.items()
-        ),
+        *core_columns(text),
+        F.when(shop.rlike(r"\A-?[0-9]+\z"), shop.try_cast("bigint")).alias("shop_id"),
+        _text(text, "app_version"),
+        F.when(sponsored.isin("true", "false"), sponsored == "true").alias("sponsored"),
+        F.when(distance.rlike(r"\A-?[0-9]"), distance.try_cast("decimal(6,2)")).alias("distance_km"),
+        strict_json.strings_of_array(tags).alias("tags"),
+        strict_json.strings_of_object(device, "platform", "model").alias("device"),
+        strict_json.typed_fields(further).alias("further"),
+        F.lit(True).alias("cleaned"),
+    )
+
+
+def adopted_rows(rows: DataFrame, columns: Iterable[tuple[str, Column]] | None = None) -> DataFrame:
+    """The stored form of rows with a ``source_stem`` that were archived elsewhere. Nothing is cleaned.
+
+    ``columns`` names their values, by default as in ``rows``; a name may come once for each of its types. Lacking
+    columns are null, and a value that does not fit the archive's column of its name is kept as a further field.
+    """
+    if columns is None:
+        columns = [(name, rows[place]) for place, name in enumerate(rows.columns) if name != "source_stem"]
+    entries = [F.when(value.isNotNull(), F.struct(F.lit(name), _as_variant(value))) for name, value in columns]
+    filled = F.array_compact(F.array(*entries).cast("array<struct<key:string,value:variant>>"))
+    values = F.col("values")
+    _, *after_stem = StructType.fromDDL(ARCHIVE_SCHEMA)
+    fixed = {field.name: values[field.name].try_cast(field.dataType) for field in after_stem}
+    placed = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in fixed)))
+    return (
+        rows.select("source_stem", F.map_from_entries(filled).alias("values"))
+        .withColumns(fixed)
+        .withColumn("further", F.map_filter(values, lambda name, _: ~F.array_contains(placed, name)))
+        .select("source_stem", *fixed, "further", F.lit(False).alias("cleaned"))
     )
+
+
+def _as_variant(value: Column) -> Column:
+    """Unlike a cast, this takes structs and maps as well as scalars."""
+    return F.variant_get(F.to_variant_object(F.array(value)), "$[0]", "variant")

@@ -1,9 +1,9 @@
 """Which fields the log objects have, and of what types."""
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructType, VariantType
 
@@ -11,9 +11,6 @@ from tallybook.functions.basics import quoted
 from tallybook.functions.strict_json import json_type, last_values, tagged_fields, untagged
 from tallybook.operators.cleaning import keep_objects
 
-# More fields than this mean that the logs use data as keys, and no table can give each a column.
-MAX_FIELDS = 10_000
-
 # In a variant's type: a quoted name, or the word that a column type spells STRUCT.
 _OBJECT_WORD = re.compile(r"(`[^`]*`)|\bOBJECT<")
 
@@ -30,15 +27,21 @@ def field_type_counts(lines: DataFrame) -> DataFrame:
     return counts.count().withColumn("key", untagged("key")).toDF("file_name", "field", "json_type", "occurrences")
 
 
-def infer_field_types(objects: DataFrame, skip: Collection[str] = ()) -> dict[str, str]:
-    """The column type that fits all values of each top-level field, judged on the ``payload`` of every object."""
-    # An object that repeats a nested key has no variant form, so its fields count as text.
-    as_text = F.from_json("payload", "map<string,string>").cast("map<string,variant>")
-    values = objects.select(F.coalesce(F.from_json("payload", "map<string,variant>"), as_text).alias("values"))
-    fields = values.select(F.explode_outer("values")).where(F.col("key").isNotNull() & ~F.col("key").isin(list(skip)))
-    found = fields.groupBy("key").agg(F.schema_of_variant_agg("value")).orderBy("key").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The logs have more than {MAX_FIELDS} different top-level fields.")
+def spread_fields(rows: DataFrame, fields: str, reserved: Iterable[str] = ()) -> DataFrame:
+    """Replace ``fields``, a map of variants, by a column for each key, of the type that fits all its values."""
+    types, others = infer_field_types(rows, fields), rows.drop(fields).columns
+    if not types:
+        return rows.drop(fields)
+    names = column_names(types, taken=[*others, *reserved])
+    as_logged = ",".join(f"{quoted(field)}:{kind}" for field, kind in types.items())
+    typed = F.to_variant_object(fields).try_cast(f"struct<{as_logged}>")
+    return rows.select(*others, F.inline(F.array(typed))).toDF(*others, *(names[field] for field in types))
+
+
+def infer_field_types(rows: DataFrame, fields: str) -> dict[str, str]:
+    """The column type that fits all values of each key of ``fields``, a map of variants."""
+    entries = rows.select(F.explode_outer(fields)).where(F.col("key").isNotNull())
+    found = sorted(entries.groupBy("key").agg(F.schema_of_variant_agg("value")).collect())
     spelled = {name: _OBJECT_WORD.sub(lambda word: word[1] or "STRUCT<", kind) for name, kind in found}
     return {name: _column_type(DataType.fromDDL(kind)) for name, kind in spelled.items()}
 
@@ -63,12 +66,3 @@ def column_names(fields: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
         used.add(name.lower())
         names[field] = name
     return names
-
-
-def read_fields(types: dict[str, str], names: dict[str, str]) -> Column:
-    """Parse ``payload`` into a struct of the typed fields under their column names. Unfitting values are null."""
-    as_logged = ",".join(f"{quoted(field)}:{kind}" for field, kind in types.items())
-    renamed = ",".join(f"{quoted(names.get(field, field))}:{kind}" for field, kind in types.items())
-    # Spark gives one field name a special meaning, so that is set to a name that no field has.
-    options = {"columnNameOfCorruptRecord": max(types, key=len) + "_"}
-    return F.from_json("payload", f"struct<{as_logged}>", options).cast(f"struct<{renamed}>")

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import sum_or_zero
-from tallybook.functions.strict_json import last_values, tagged_fields, tagged_value, untagged
+from tallybook.functions.strict_json import (
+    exact_fields,
+    last_values,
+    tagged_fields,
+    tagged_value,
+    typed_fields,
+    untagged,
+)
 from tallybook.operators.cleaning import MALFORMED, faulty_lines, keep_objects
-from tallybook.operators.inference import column_names, field_type_counts, infer_field_types, read_fields
-from tallybook.operators.joins import lookup
+from tallybook.operators.inference import field_type_counts, spread_fields
+from tallybook.operators.joins import broadcast_if_small, lookup
+from tallybook.operators.reporting import report_when_read
 from tallybook.plans.files import unprocessed_files
-from tallybook.scratch import materialize, materialize_and_measure, new_folder
+from tallybook.scratch import materialize, new_folder
 from tallybook.sinks.store import Store, Table
 from tallybook.sources.gzip_json import UNREADABLE, extract_values
 from tallybook.sources.tables import read_log_lines, read_table, use_all_cores
@@ -22,13 +30,19 @@ REJECTED_LINES = Table("rejected_lines", "file_name string, line_no bigint, payl
 
 
 def gzip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every top-level JSON value of the gzip files, and one ``unreadable`` row for each damaged file."""
+    """Every top-level JSON value of the gzip files, and one ``unreadable`` row for each damaged file.
+
+    The numbers of both are logged once the result has been read.
+    """
     files = use_all_cores(read_table(spark, data_dir, "gzip_files"), "file_name")
     damaged = F.col("kind") == UNREADABLE
-    values, counts = materialize_and_measure(
-        extract_values(files), values=F.count_if(~damaged), damaged=F.count_if(damaged)
+    values = report_when_read(
+        extract_values(files),
+        log,
+        "Read %(values)d JSON values; %(damaged)d files are unreadable.",
+        values=F.count_if(~damaged),
+        damaged=F.count_if(damaged),
     )
-    log.info("Read %(values)d JSON values; %(damaged)d files are unreadable.", counts)
     fields = F.when(F.col("kind") == "object", tagged_fields("payload"))
     return values.withColumn("fields", fields).withColumn("fields", last_values("fields")).select(
         "file_name",
@@ -43,11 +57,8 @@ def gzip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_fields(lines: DataFrame) -> DataFrame:
     """One row per JSON object: the line's other columns, then a typed column for every field of any object."""
     origin = lines.drop("payload").columns
-    objects = keep_objects(lines)
-    types = infer_field_types(objects)
-    if not types:
-        return objects.select(*origin)
-    return objects.select(*origin, F.inline(F.array(read_fields(types, column_names(types, taken=origin)))))
+    objects = keep_objects(lines).select(*origin, typed_fields(exact_fields("payload")).alias("payload"))
+    return spread_fields(objects, "payload")
 
 
 def inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +108,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, target: str | None = None
 def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Whether each file would pass a run in which one malformed line, or any one fault, fails it."""
     faults = (
-        faulty_lines(lines)
+        faulty_lines(lines.join(broadcast_if_small(files.select("file_name")), "file_name", "left_semi"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("faults"),

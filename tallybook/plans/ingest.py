@@ -2,17 +2,17 @@
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from contextlib import closing
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallybook.functions.times import run_instant, slot_label
 from tallybook.operators.archiving import DROPPED_FIELDS, archive_rows
 from tallybook.operators.cleaning import OBJECT, clean_lines, line_fault, parse_lines, to_impressions
 from tallybook.operators.discovery import files_of_slots, pending_files
 from tallybook.operators.rollup import combine, roll_up
+from tallybook.scratch import materialize, temporary_table
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.store import Store, Table
 from tallybook.sinks.totals import TotalsTarget
@@ -23,9 +23,6 @@ log = logging.getLogger(__name__)
 
 UNREADABLE_FILES = Table("unreadable_files", "file_name string")
 
-# A longer backlog is committed in several parts, so that a failure loses only the work on the last.
-MAX_FILES_PER_COMMIT = 100_000
-
 
 @dataclass
 class RunReport:
@@ -36,57 +33,74 @@ class RunReport:
     lines_rejected: int = 0
     files_loaded: int = 0
     rollup_rows: int = 0
+    files_unreadable: int = 0
 
 
 def run_increment(
     spark: SparkSession,
     landing_folder: str,
-    archive_folder: str,
+    archive_folder: str | Archive,
     totals: TotalsTarget | None,
     *,
     names: Sequence[str] | None = None,
     free_framing: bool = False,
     dropped_fields: Collection[str] = DROPPED_FIELDS,
-    max_files_per_commit: int = MAX_FILES_PER_COMMIT,
     run: str | None = None,
     on_commit: Callable[[RunReport], None] = log.debug,
 ) -> RunReport:
     """The scheduled job: archive the unprocessed logs and add their rollup to the totals.
 
-    The archive and the totals each record their files in the commit that takes the rows. A run works out
-    from those two lists what is left to do, so after a stop at any point it is enough to run again.
+    The archive and the totals each take a whole run, however long, in one commit that also records its files.
+    A run works out from those two lists what is left to do, so after a stop at any point it is enough to run again.
 
     Args:
         totals: where to add the rollup; with ``None`` the logs are only archived.
         names: the logs to consider, by default all in the folder.
-        free_framing: let JSON values share or span lines, and reject damaged files instead of failing.
+        free_framing: let JSON values share or span lines. A damaged file is then quarantined instead of failing the
+            run, and stays pending until a sound copy replaces it.
         dropped_fields: the log fields that the archive leaves out.
         run: a label for this run in the ledger of the totals.
         on_commit: called after each commit to the archive or the totals.
     """
-    landing, archive, report = LandingFolder(spark, landing_folder), Archive(spark, archive_folder), RunReport()
+    landing, report = LandingFolder(spark, landing_folder), RunReport()
+    archive = Archive(spark, archive_folder) if isinstance(archive_folder, str) else archive_folder
     if totals:
         totals.create()
-    logs = name_table(spark, landing.log_names() if names is None else names)
-    for work in batched(_work_list(logs, archive, totals), max_files_per_commit):
-        with closing(_Batch(landing, [file.file_name for file in work], free_framing)) as batch:
-            if unarchived := [file.file_name for file in work if not file.archived]:
-                rows, rejects = batch.archive(unarchived, archive, dropped_fields)
-                report.files_archived += len(unarchived)
-                report.rows_archived += rows
-                report.lines_rejected += rejects
-                on_commit(report)
-            if unloaded := [file.file_name for file in work if not file.loaded]:
-                report.rollup_rows += batch.load(unloaded, totals, run)
-                report.files_loaded += len(unloaded)
-                on_commit(report)
+    work = _work_list(landing.logs() if names is None else name_table(spark, names), archive, totals)
+    if not work:
+        log.info("No logs are pending.")
+        return report
+
+    pending = [file.file_name for file in work]
+    judged = judge_lines(landing.read_values(pending) if free_framing else landing.read_lines(pending))
+    with temporary_table(judged if totals else judged.drop("fields")) as lines:
+
+        def part(names: list[str]) -> tuple[DataFrame, DataFrame]:
+            files = name_table(spark, names)
+            return files, lines if names == pending else lines.join(files, "file_name", "left_semi")
+
+        damaged = set(collect_names(lines.where(F.col("reason") == UNREADABLE)) if free_framing else ())
+        if damaged:
+            archive.quarantine(name_table(spark, sorted(damaged)))
+            report.files_unreadable = len(damaged)
+        readable = [file for file in work if file.file_name not in damaged]
+        if unarchived := [file.file_name for file in readable if not file.archived]:
+            files, own = part(unarchived)
+            report.rows_archived, report.lines_rejected = archive.add(files, *rows_and_rejects(own, dropped_fields))
+            report.files_archived = len(unarchived)
+            on_commit(report)
+        if unloaded := [file.file_name for file in readable if not file.loaded]:
+            files, own = part(unloaded)
+            rollup = roll_up(to_impressions(own.where(F.col("kind") == OBJECT)))
+            report.rollup_rows, report.files_loaded = totals.add(rollup, _as_sources(files, run)), len(unloaded)
+            on_commit(report)
     log.info("Finished: %s", report)
     return report
 
 
 def _work_list(logs: DataFrame, archive: Archive, totals: TotalsTarget | None) -> list[Row]:
     """The names of the logs that still need work, with whether each is ``archived`` and ``loaded``."""
-    files = pending_files(logs, archive.inherited_files()).select("file_name")
+    files = pending_files(logs, archive.inherited_files).select("file_name")
     files = files.join(archive.files().withColumn("archived", F.lit(True)), "file_name", "left")
     if totals:
         loaded = totals.ledger().select(F.col("source").alias("file_name"), F.lit(True).alias("loaded"))
@@ -97,32 +111,16 @@ def _work_list(logs: DataFrame, archive: Archive, totals: TotalsTarget | None) -
     return sorted(unfinished.collect(), key=lambda file: file.file_name)
 
 
-class _Batch:
-    """The lines of some logs, decompressed and parsed once for both the archive and the totals."""
-
-    def __init__(self, landing: LandingFolder, names: Sequence[str], free_framing: bool):
-        lines = landing.read_values(names) if free_framing else landing.read_lines(names)
-        reason = F.when(F.col("payload").isNull(), UNREADABLE).otherwise(line_fault()).alias("reason")
-        self._lines = to_impressions(parse_lines(lines), "file_name", "payload", "kind", reason).persist()
-        self._file_count = len(names)
-
-    def archive(self, names: Sequence[str], archive: Archive, dropped_fields: Collection[str]) -> tuple[int, int]:
-        files, lines = self._part(names)
-        accepted = lines.where((F.col("kind") == OBJECT) & F.col("reason").isNull())
-        return archive.add(files, archive_rows(accepted, dropped_fields), rejects=lines.dropna(subset="reason"))
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Parsed lines, each with the ``reason`` if the archive refuses it. A null payload stands for a damaged file."""
+    reason = F.when(F.col("payload").isNull(), UNREADABLE).otherwise(line_fault()).alias("reason")
+    return parse_lines(lines).select("file_name", "payload", "kind", "fields", reason)
 
-    def load(self, names: Sequence[str], totals: TotalsTarget, run: str | None) -> int:
-        files, lines = self._part(names)
-        return totals.add(roll_up(lines.where(F.col("kind") == OBJECT)), _as_sources(files, run))
 
-    def close(self) -> None:
-        self._lines.unpersist()
-
-    def _part(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        files = name_table(self._lines.sparkSession, names)
-        if len(names) == self._file_count:
-            return files, self._lines
-        return files, self._lines.join(files, "file_name", "left_semi")
+def rows_and_rejects(judged: DataFrame, dropped_fields: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """What the archive stores for judged lines, and the lines that it refuses."""
+    accepted = judged.where((F.col("kind") == OBJECT) & F.col("reason").isNull())
+    return archive_rows(accepted, dropped_fields), judged.dropna(subset="reason")
 
 
 def _as_sources(files: DataFrame, run: str | None) -> DataFrame:
@@ -139,26 +137,31 @@ def load_folder(
     """
     totals.create()
     landing = LandingFolder(spark, landing_folder)
-    logs = name_table(spark, landing.log_names())
-    names = collect_names(logs.join(totals.ledger(), F.col("file_name") == F.col("source"), "left_anti"))
+    names = collect_names(landing.logs().join(totals.ledger(), F.col("file_name") == F.col("source"), "left_anti"))
     if not names:
         return 0
-    values = landing.read_values(names).persist()
-    try:
-        with Store(spark, quarantine_folder).transaction() as quarantine:
-            damaged = quarantine.replace(UNREADABLE_FILES, values.where(F.col("kind") == UNREADABLE).hint("rebalance"))
-        readable = name_table(spark, names).join(quarantine.read(UNREADABLE_FILES), "file_name", "left_anti")
-        rows = totals.add(roll_up(clean_lines(values.where(F.col("kind") == OBJECT))), _as_sources(readable, run))
-    finally:
-        values.unpersist()
+    # Each damaged file rides along as a group of its own, so the logs are read once.
+    values = landing.read_values(names).withColumn("file_name", F.when(F.col("kind") == UNREADABLE, F.col("file_name")))
+    rollup = materialize(roll_up(to_impressions(parse_lines(values), "file_name", "kind"), "file_name", "kind"))
+    with Store(spark, quarantine_folder).transaction() as quarantine:
+        damaged = quarantine.replace(UNREADABLE_FILES, rollup.dropna(subset="file_name").hint("rebalance"))
+    readable = name_table(spark, names).join(quarantine.read(UNREADABLE_FILES), "file_name", "left_anti")
+    rows = totals.add(rollup.where(F.col("kind") == OBJECT).drop("file_name", "kind"), _as_sources(readable, run))
     log.info("Loaded %d rollup rows from %d files; %d more are unreadable.", rows, len(names) - damaged, damaged)
     return rows
 
 
+def _slot_files(landing: LandingFolder, requests: DataFrame) -> DataFrame:
+    """The logs of the requested slots. The others are left out while the folder is listed."""
+    slots = requests.select(slot_label(run_instant("ts_nodash")).alias("slot")).dropna().distinct().collect()
+    logs = landing.logs("*{" + ",".join(row.slot for row in slots) + "}*") if slots else name_table(landing.spark, [])
+    return files_of_slots(requests, logs)
+
+
 def names_of_slots(landing: LandingFolder, run_times: Sequence[str]) -> list[str]:
     """The logs named for the local minutes of UTC run times such as ``20250310T014000``."""
     requests = name_table(landing.spark, run_times).toDF("ts_nodash")
-    return collect_names(files_of_slots(requests, name_table(landing.spark, landing.log_names())))
+    return collect_names(_slot_files(landing, requests))
 
 
 def roll_up_slots(spark: SparkSession, landing_folder: str, requests: DataFrame) -> DataFrame:
@@ -167,6 +170,6 @@ def roll_up_slots(spark: SparkSession, landing_folder: str, requests: DataFrame)
     ``requests`` holds UTC run times such as ``20250310T014000`` in ``ts_nodash``.
     """
     landing = LandingFolder(spark, landing_folder)
-    chosen = files_of_slots(requests, name_table(spark, landing.log_names()))
+    chosen = _slot_files(landing, requests)
     by_file = roll_up(clean_lines(landing.read_lines(collect_names(chosen)), "file_name"), "file_name")
     return combine(by_file.join(chosen, "file_name"), "slot")

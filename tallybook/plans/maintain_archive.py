@@ -1,4 +1,7 @@
-"""Jobs that verify, reorganise and reuse the Parquet archive."""
+"""Jobs that verify, repair, reorganise and reuse the Parquet archive."""
+
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +9,19 @@ from pyspark.sql import functions as F
 from tallybook.functions.basics import parse_integer, sum_or_zero
 from tallybook.functions.file_names import archive_stem, is_log, log_stem
 from tallybook.functions.vietnamese import canonical_tones
-from tallybook.operators.archiving import core_columns
+from tallybook.operators.archiving import DROPPED_FIELDS, core_columns
 from tallybook.operators.cleaning import IMPRESSION_FIELDS, keep_objects, record_fault
 from tallybook.operators.joins import broadcast_if_small
+from tallybook.plans.ingest import judge_lines, rows_and_rejects
 from tallybook.schema import ROLLUP_KEY
-from tallybook.scratch import new_folder
+from tallybook.scratch import materialize_and_measure, new_folder, temporary_table
+from tallybook.sinks.archive import Archive
 from tallybook.sinks.store import Store, Table, day_label
+from tallybook.sources.landing import LandingFolder, collect_names, name_table
 from tallybook.sources.tables import read_log_lines, read_table
 
+log = logging.getLogger(__name__)
+
 
 def compare_with_logs(files: DataFrame, lines: DataFrame, archived: DataFrame) -> DataFrame:
     """Per ``file_name``, how far its archived rows match, copy for copy, the rows that its lines should give."""
@@ -50,6 +58,33 @@ def archive_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_archive(
+    spark: SparkSession,
+    landing_folder: str,
+    archive_folder: str,
+    *,
+    free_framing: bool = False,
+    dropped_fields: Collection[str] = DROPPED_FIELDS,
+) -> DataFrame:
+    """Rebuild, in one commit, each archived log that is still in the landing folder and does not verify.
+
+    Returns ``(source_stem, rows_before, rows_after)`` for each. The files of other stems are not touched, logs that are
+    not archived yet are not opened, and a damaged log replaces nothing. Give the options that archived the logs.
+    """
+    landing, archive = LandingFolder(spark, landing_folder), Archive(spark, archive_folder)
+    logs, read = landing.logs(), landing.read_values if free_framing else landing.read_lines
+    names = collect_names(logs.join(archive.unarchived(logs), "file_name", "left_anti"))
+    with temporary_table(read(names).select("file_name", "payload")) as lines:
+        readable = name_table(spark, names).join(lines.where(F.col("payload").isNull()), "file_name", "left_anti")
+        checked = compare_with_logs(readable, lines, archive.rows()).withColumn("source_stem", log_stem("file_name"))
+        faulty, found = materialize_and_measure(checked.where(~F.col("verified")), logs=F.count("*"))
+        if found["logs"]:
+            judged = judge_lines(lines.join(broadcast_if_small(faulty), "file_name", "left_semi"))
+            archive.replace(faulty.select("source_stem"), *rows_and_rejects(judged, dropped_fields))
+    log.info("Rebuilt %d of %d archived logs.", found["logs"], len(names))
+    return faulty.selectExpr("source_stem", "archived_rows AS rows_before", "expected_rows AS rows_after")
+
+
 def compact_by_day(archived: DataFrame, store: Store) -> Table:
     """Replace the store's copy of the archive with one divided by day rather than by log. Returns its table."""
     table = Table(

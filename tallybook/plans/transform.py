@@ -18,16 +18,16 @@ from tallybook.operators.cleaning import (
     parse_lines,
     to_impressions,
 )
+from tallybook.operators.reporting import report_when_read
 from tallybook.operators.rollup import roll_up, zero_bad_measures
 from tallybook.schema import ROLLUP_KEY
-from tallybook.scratch import materialize_and_measure
 from tallybook.sources.tables import read_log_lines, read_records, read_table
 
 log = logging.getLogger(__name__)
 
 
-def roll_up_lines(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The daily rollup of raw lines, and the numbers of ``values``, ``skipped`` values and ``malformed`` lines.
+def roll_up_lines(lines: DataFrame) -> DataFrame:
+    """The daily rollup of raw lines. Once it has been read, the values, skipped values and malformed lines are logged.
 
     Lines that hold no object ride along as one group per kind, so the counts cost no second pass.
     """
@@ -35,20 +35,20 @@ def roll_up_lines(lines: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     def lines_of(*kinds: str) -> Column:
         return sum_or_zero(F.when(F.col("kind").isin(*kinds), F.col("count_event")))
 
-    rollup, counts = materialize_and_measure(
+    rollup = report_when_read(
         roll_up(to_impressions(parse_lines(lines), "kind"), "kind"),
+        log,
+        "Read %(values)d values and skipped %(skipped)d of them; %(malformed)d lines are malformed.",
         values=lines_of(OBJECT, SKIPPED),
         skipped=lines_of(SKIPPED),
         malformed=lines_of(MALFORMED),
     )
-    return rollup.where(F.col("kind") == OBJECT).drop("kind"), counts
+    return rollup.where(F.col("kind") == OBJECT).drop("kind")
 
 
 def daily_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions and deepest position per day, visitor, page, search term, block, region and platform."""
-    rollup, counts = roll_up_lines(read_log_lines(spark, data_dir))
-    log.info("Read %(values)d values and skipped %(skipped)d of them; %(malformed)d lines are malformed.", counts)
-    return rollup
+    return roll_up_lines(read_log_lines(spark, data_dir))
 
 
 def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

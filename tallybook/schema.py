@@ -30,6 +30,7 @@ INPUT_TABLES = {
     "landing_files": "file_name string, size_bytes bigint, landed_at timestamp",
     "log_lines": "file_name string, line_no bigint, payload string",
     "gzip_files": "file_name string, landed_at timestamp, content binary",
+    "gzip_redeliveries": "file_name string, landed_at timestamp, content binary",
     "archive_files": "file_name string, written_at timestamp",
     "archived_impressions": ARCHIVE_SCHEMA,
     "stored_totals": TOTALS_SCHEMA,

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,6 +42,21 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
 
 def write_table(rows: DataFrame) -> DataFrame:
     """``materialize`` through Parquet, which gives Spark the true size when it plans the joins of a loop."""
-    folder = new_folder(rows.sparkSession, "table")
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``write_table`` for bulky rows. The folder that it makes for them is removed when the block ends."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "temporary")
+    try:
+        yield _written(rows, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

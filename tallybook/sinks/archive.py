@@ -1,55 +1,37 @@
 """The Parquet backup of the logs, in which each log file is archived once."""
 
-import hashlib
-from collections import defaultdict
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import quoted
-from tallybook.schema import ARCHIVE_SCHEMA
-from tallybook.sinks.store import Store, Table
+from tallybook.functions.file_names import archive_stem
+from tallybook.operators.archiving import STORED_SCHEMA, adopted_rows
+from tallybook.operators.discovery import pending_files
+from tallybook.operators.inference import spread_fields
+from tallybook.sinks.store import Snapshot, Store, Table, Transaction
 from tallybook.sources.folders import Folder
-from tallybook.sources.landing import name_table
-from tallybook.sources.tables import empty_table
+from tallybook.sources.gzip_json import UNREADABLE
+from tallybook.sources.parquet_files import read_drifting
 
-FILES = Table("files", "file_name string", max_folders=32)
+FILES = Table("files", "file_name string")
 REJECTS = Table("rejects", "file_name string, payload string, reason string")
+# A revision is the number of a commit. Replacing a stem hides its rows of earlier revisions, and rewrites no file.
+ROWS = Table("rows", f"{STORED_SCHEMA}, revision bigint", folder_column="source_stem", max_folders=None)
+_REPLACED = Table("replaced", "stem string, replaced_in bigint")
+_QUARANTINE = Table("quarantine", "file_name string")
 
 _STORE_FOLDER = "_archive"
-_ROWS_PREFIX = "rows-"
-
-
-def _rows_table(schema: str) -> Table:
-    """Log fields come, go and change type, so the rows of each schema form a table of their own."""
-    return Table(_ROWS_PREFIX + hashlib.sha256(schema.encode()).hexdigest()[:16], schema, folder_column="source_stem")
-
-
-def union_drifting(frames: list[DataFrame]) -> DataFrame:
-    """All rows with all columns. A column that has different types in different frames becomes text."""
-    types = defaultdict(set)
-    for frame in frames:
-        for name, kind in frame.dtypes:
-            types[name.lower()].add(kind)
-
-    def conform(frame: DataFrame) -> DataFrame:
-        drifted = {name: kind for name, kind in frame.dtypes if len(types[name.lower()]) > 1}
-        return frame.withColumns(
-            {
-                name: F.to_json(quoted(name)) if "<" in kind else F.col(quoted(name)).cast("string")
-                for name, kind in drifted.items()
-            }
-        )
-
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(conform, frames))
+# Earlier releases kept a table of plain columns for each schema of the logs.
+_EARLIER_ROWS = "rows-"
 
 
 class Archive:
     """Archived rows in one folder per source stem, the lines that were refused, and the list of files taken.
 
-    The folder may also hold ``STEM.parquet`` files from before this library was used. They are never
-    touched, and their logs count as both archived and loaded.
+    The folder may also hold ``STEM.parquet`` files from before this library was used. They are never touched,
+    their rows are part of the archive, and their logs count as both archived and loaded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,27 +39,40 @@ class Archive:
         self._folder = Folder(spark, path)
         self.store = Store(spark, f"{path}/{_STORE_FOLDER}")
 
+    @cached_property
     def inherited_files(self) -> DataFrame:
-        """The ``file_name`` of each entry that this library did not write."""
-        return name_table(self.spark, [name for name in self._folder.names() if name != _STORE_FOLDER])
+        """The ``file_name`` of each entry that this library did not write. They are listed once."""
+        return self._folder.name_table().where(F.col("file_name") != _STORE_FOLDER)
 
     def files(self) -> DataFrame:
-        """The ``file_name`` of each archived log, including those that gave no rows."""
+        """The ``file_name`` of each log that this library archived, including those that gave no rows."""
         return self.store.read(FILES)
 
+    def unarchived(self, listing: DataFrame) -> DataFrame:
+        """The logs of a landing listing that the archive lacks."""
+        return pending_files(listing, self.inherited_files).join(self.files(), "file_name", "left_anti")
+
     def rejects(self) -> DataFrame:
-        return self.store.read(REJECTS)
+        """The refused lines, and a row without payload for each damaged file of which no sound copy has come."""
+        snapshot = self.store.snapshot()
+        damaged = snapshot.read(_QUARANTINE).join(snapshot.read(FILES), "file_name", "left_anti")
+        return snapshot.read(REJECTS).union(damaged.select("file_name", F.lit(None), F.lit(UNREADABLE)))
+
+    def rows(self, *, inherited: bool = True) -> DataFrame:
+        """The archived rows as they are stored, with all further fields in one column."""
+        return self._versions(self.store.snapshot(), "left_anti", inherited).drop("revision", "path")
 
     def read(self) -> DataFrame:
-        """The archived rows, with every field that any of them has."""
-        snapshot = self.store.snapshot()
-        tables = [_rows_table(schema) for name, schema in snapshot.schemas().items() if name.startswith(_ROWS_PREFIX)]
-        if not tables:
-            return empty_table(self.spark, ARCHIVE_SCHEMA)
-        # A folder name cannot tell the empty stem from null.
-        return union_drifting([snapshot.read(table) for table in tables]).withColumn(
-            "source_stem", F.coalesce("source_stem", F.lit(""))
-        )
+        """The archived rows with a typed column for every field that any of them has, which takes a pass to find."""
+        stored = self.rows()
+        wide = spread_fields(stored, "further", reserved=["write"])
+        further_text = [name for name, kind in wide.dtypes[len(stored.columns) - 1 :] if kind == "string"]
+        blank = F.when(F.col("cleaned"), "")
+        return wide.withColumns({name: F.coalesce(quoted(name), blank) for name in further_text}).drop("cleaned")
+
+    def superseded_files(self) -> DataFrame:
+        """The ``path`` of each file whose rows have been replaced."""
+        return self._versions(self.store.snapshot(), "left_semi", inherited=True).select("path").distinct()
 
     def add(self, files: DataFrame, rows: DataFrame, rejects: DataFrame) -> tuple[int, int]:
         """Archive new files, all or nothing. Returns the numbers of rows and of rejects."""
@@ -85,5 +80,45 @@ class Archive:
             if change.holds_any(FILES, files):
                 raise FileExistsError(f"{self.store.path} already holds some of these files.")
             change.append(FILES, files.hint("rebalance"))
-            archived = change.append(_rows_table(rows.schema.toNullable().toDDL()), rows)
-            return archived, change.append(REJECTS, rejects.hint("rebalance"))
+            return _append_rows(change, rows), change.append(REJECTS, rejects.hint("rebalance"))
+
+    def replace(self, stems: DataFrame, rows: DataFrame, rejects: DataFrame | None = None) -> int:
+        """Put ``rows`` in place of all those of each ``source_stem``, all or nothing. Returns their number.
+
+        ``rejects`` are added for the logs that have none yet.
+        """
+        with self.store.transaction() as change:
+            change.append(_REPLACED, stems.select("source_stem", F.lit(change.version + 1)).toDF("stem", "replaced_in"))
+            if rejects is not None:
+                change.append(REJECTS, rejects.join(change.read(REJECTS), "file_name", "left_anti").hint("rebalance"))
+            return _append_rows(change, rows)
+
+    def quarantine(self, files: DataFrame) -> None:
+        """Note damaged files, each once. They do not count as archived."""
+        with self.store.transaction() as change:
+            unlisted = files.join(change.read(_QUARANTINE), "file_name", "left_anti")
+            if not unlisted.isEmpty():
+                change.append(_QUARANTINE, unlisted.hint("rebalance"))
+
+    def _versions(self, snapshot: Snapshot, how: str, inherited: bool) -> DataFrame:
+        """All rows ever stored, with their ``revision`` and ``path``, joined with the replacements that hide them."""
+        parts = [snapshot.read(ROWS).withColumn("path", F.input_file_name())]
+        for name, schema in snapshot.schemas().items():
+            if name.startswith(_EARLIER_ROWS):
+                plain = snapshot.read(Table(name, schema, folder_column="source_stem"))
+                parts.append(adopted_rows(plain).select("*", F.lit(0), F.input_file_name()))
+        old_files = self.inherited_files.where(F.col("file_name").endswith(".parquet")) if inherited else None
+        if old_files is not None and not old_files.isEmpty():
+            plain, columns = read_drifting(old_files, self._folder.uri)
+            adopted = adopted_rows(plain.withColumn("source_stem", archive_stem("file_name")), columns)
+            path = F.concat(F.lit(f"{self._folder.uri}/"), "source_stem", F.lit(".parquet"))
+            parts.append(adopted.select("*", F.lit(0), path))
+        # A folder name cannot tell the empty stem from null.
+        rows = reduce(DataFrame.union, parts).fillna({"source_stem": ""})
+        hides = (F.col("source_stem") == F.col("stem")) & (F.col("revision") < F.col("replaced_in"))
+        return rows.join(snapshot.read(_REPLACED), hides, how)
+
+
+def _append_rows(change: Transaction, rows: DataFrame) -> int:
+    """Regrouping gives a stem one file, or a few if it is large, however many tasks parsed its log."""
+    return change.append(ROWS, rows.withColumn("revision", F.lit(change.version + 1)).hint("rebalance", "source_stem"))

@@ -4,11 +4,14 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 # Unless told otherwise, Spark lists up to 10,000 paths with a task for each, which costs far more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_NAMES_PER_PAGE = 10_000
 
 
 @contextmanager
@@ -41,10 +44,17 @@ def open_file_stream(spark: SparkSession, read: Callable[[DataStreamReader], Dat
         spark.catalog.dropGlobalTempView(view)
 
 
+def open_in_task(folder_uri: str, name: str) -> pa.NativeFile:
+    """Open a file from Python code in a task, as is needed for names that Spark's readers refuse."""
+    files, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+    return files.open_input_file(f"{folder}/{name}")
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._jvm = spark._jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(path)
@@ -60,18 +70,25 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names of all entries, including the empty and hidden ones that Spark's readers pass over."""
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The entries that match a glob, including the empty and hidden ones that Spark's readers pass over."""
+        return sorted(name for page in self._pages(pattern) for name in page)
+
+    def name_table(self, pattern: str = "*") -> DataFrame:
+        """``names`` as the column ``file_name``, for a folder of any size."""
+        return self._spark.createDataFrame(pa.table({"file_name": pa.chunked_array(self._pages(pattern), pa.string())}))
+
+    def _pages(self, pattern: str) -> Iterator[list[str]]:
+        """One call for each page of names; asking the JVM entry by entry takes minutes for a large folder."""
         if not self.exists():
-            return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
-        # One call for the whole listing; asking the JVM entry by entry takes minutes for a large folder.
-        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
-
-    def mean_file_bytes(self) -> float:
-        summary = self._files.getContentSummary(self._path)
-        return summary.getLength() / max(summary.getFileCount(), 1)
+            return
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern)))
+        pages = self._jvm.scala.Predef.genericWrapArray(paths).grouped(_NAMES_PER_PAGE)
+        while pages.hasNext():
+            yield [path.rpartition("/")[2] for path in pages.next().mkString("\0").split("\0")]
 
     def size_and_time(self, name: str) -> tuple[int, int]:
         """An entry's size in bytes and the time of its last change in epoch milliseconds."""

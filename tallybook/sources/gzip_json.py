@@ -17,11 +17,12 @@ from itertools import batched, islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallybook.sources.folders import open_in_task
+
 UNREADABLE = "unreadable"
 VALUES_SCHEMA = "file_name string, value_no bigint, kind string, payload string"
 LINES_SCHEMA = "file_name string, payload string"
@@ -84,11 +85,6 @@ def _line_rows(name: str, open_file: _Opener) -> Iterable[tuple]:
             yield name, line.removesuffix(b"\n").decode(errors="replace")
 
 
-def _open_in_folder(folder_uri: str, name: str) -> BinaryIO:
-    files, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
-    return files.open_input_stream(f"{folder}/{name}", compression=None)
-
-
 def _unpack(files: DataFrame, file_rows: Callable, schema: str, folder_uri: str | None) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -98,7 +94,7 @@ def _unpack(files: DataFrame, file_rows: Callable, schema: str, folder_uri: str
                 if content.is_valid:
                     yield from file_rows(name, partial(io.BytesIO, content.as_py()))
                 else:
-                    yield from file_rows(name, partial(_open_in_folder, folder_uri, name))
+                    yield from file_rows(name, partial(open_in_task, folder_uri, name))
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in batched(rows(batches), _BATCH_ROWS):

@@ -12,9 +12,8 @@ from tallybook.functions.file_names import LOG_SUFFIX
 from tallybook.sources.folders import Folder, one_listing_task_per_core, open_file_stream
 from tallybook.sources.gzip_json import extract_lines, extract_values
 
-# Gzip cannot be split, so what a large file holds is dealt out to other tasks for parsing. Between these two
-# compressed sizes, a file is large if it exceeds one core's share of the files being read.
-NEVER_LARGE_BYTES, ALWAYS_LARGE_BYTES = 256 << 10, 32 << 20
+# Gzip cannot be split, so what a file above this compressed size holds is dealt out to other tasks for parsing.
+LARGE_FILE_BYTES = 32 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -29,13 +28,8 @@ def collect_names(files: DataFrame) -> list[str]:
     return sorted({file.file_name for file in files.select("file_name").collect()})
 
 
-def _is_hidden(name: str) -> bool:
-    """Whether Spark leaves a file of this name out of its listings."""
-    return name.startswith(("_", "."))
-
-
 def _spark_can_read(name: str) -> bool:
-    return not _is_hidden(name) and ":" not in name
+    return not name.startswith(("_", ".")) and ":" not in name
 
 
 def _scanned_name() -> Column:
@@ -57,22 +51,21 @@ class LandingFolder:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._cores = spark.sparkContext.defaultParallelism
         if not self._folder.exists():
             raise FileNotFoundError(path)
 
-    def log_names(self) -> list[str]:
-        """The names of the finished logs, empty ones included."""
-        return [name for name in self._folder.names() if name.endswith(LOG_SUFFIX)]
+    def logs(self, pattern: str = "*") -> DataFrame:
+        """The ``file_name`` of each finished log, empty ones included, whose stem matches a glob."""
+        return self._folder.name_table(pattern + LOG_SUFFIX)
 
     def hidden_log_names(self) -> list[str]:
         """The names of the logs that ``arrivals`` does not report."""
-        return list(filter(_is_hidden, self.log_names()))
+        return self._folder.names("{_*,.*,}" + LOG_SUFFIX)
 
     def listing(self) -> DataFrame:
         """``(file_name, size_bytes, landed_at)`` for every entry, without reading any content."""
         seen = self.spark.read.load(self.path, "binaryFile").select(_scanned_name(), "length", "modificationTime")
-        unseen = name_table(self.spark, self._folder.names()).join(seen, "file_name", "left_anti")
+        unseen = self._folder.name_table().join(seen, "file_name", "left_anti")
         described = [(name, *self._folder.size_and_time(name)) for name in collect_names(unseen)]
         rest = self.spark.createDataFrame(described, "file_name string, size_bytes bigint, landed_at bigint")
         return rest.withColumn("landed_at", F.timestamp_millis("landed_at")).union(seen)
@@ -92,22 +85,21 @@ class LandingFolder:
         small, large = self._scan(names, "text", F.col("value").alias("payload"), lineSep="\n")
         if not all(map(_spark_can_read, names)):
             large = large.union(extract_lines(self._refused(names), self._folder.uri))
-        return small.union(large.repartition(self._cores))
+        return small.union(large.hint("rebalance"))
 
     def read_values(self, names: Sequence[str]) -> DataFrame:
         """The freely framed JSON values of the named gzip files, as ``extract_values`` gives them."""
         small, large = self._scan(names, "binaryFile", F.col("content"))
-        streamed = _without_content(large).union(self._refused(names)).repartition(self._cores, "file_name")
-        streamed_values = extract_values(streamed, self._folder.uri)
-        return extract_values(small).union(streamed_values.repartition(self._cores, "value_no"))
+        tasks = max(1, min(len(names), self.spark.sparkContext.defaultParallelism))
+        streamed = _without_content(large).union(self._refused(names)).repartition(tasks, "file_name")
+        return extract_values(small).union(extract_values(streamed, self._folder.uri).hint("rebalance"))
 
     def _scan(self, names: Sequence[str], source: str, content: Column, **options: str) -> tuple[DataFrame, DataFrame]:
         """``file_name`` and ``content`` of the small and of the large files. Each side opens only its own."""
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.path}/{name}") for name in names if _spark_can_read(name)]
         with one_listing_task_per_core(self.spark):
             scan = self.spark.read.load(paths, source, **options)
-        share = self._folder.mean_file_bytes() * len(names) / self._cores
-        is_large = F.col("_metadata.file_size") > int(min(max(share, NEVER_LARGE_BYTES), ALWAYS_LARGE_BYTES))
+        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
         columns = _scanned_name(), content
         return scan.where(~is_large).select(*columns), scan.where(is_large).select(*columns)
 

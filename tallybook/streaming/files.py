@@ -1,47 +1,47 @@
 """Streams that watch the landing folder.
 
 The stream carries the names of the new files. Each micro-batch drops those that are done and reads the rest,
-so a file that needs no work is never decompressed.
+so a file that needs no work is never decompressed, and no batch lists a folder.
 """
 
+import hashlib
+import logging
+import time
+from collections.abc import Callable
+from threading import Thread
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators.cleaning import keep_objects
-from tallybook.operators.discovery import pending_files
-from tallybook.plans.ingest import MAX_FILES_PER_COMMIT, run_increment
+from tallybook.plans.ingest import run_increment
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.store import Store, Table, Transaction
 from tallybook.sinks.totals import TotalsTarget
-from tallybook.sources.landing import LandingFolder, collect_names, name_table
+from tallybook.sources.folders import Folder
+from tallybook.sources.landing import LandingFolder, collect_names
 from tallybook.streaming.sink import start_batches, write_to_store
 
+log = logging.getLogger(__name__)
+
 RAW_OBJECTS = Table("raw_objects", "file_name string, payload string")
-_HIDDEN_LOGS_SEEN = Table("hidden_logs_seen", "file_name string")
+_FILES_PER_TRIGGER = 100_000
+_SHORTEST_PAUSE_SECONDS = 0.2
 
 
 def collect_objects(
     spark: SparkSession, landing_folder: str, archive_folder: str, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the JSON objects of each unprocessed log to ``RAW_OBJECTS``, once, as the log lands.
-
-    Spark's file source does not report names that start with ``_`` or ``.``; those logs are taken at each start.
-    """
-    landing, store = LandingFolder(spark, landing_folder), Store(spark, target)
+    """Append the JSON objects of each unprocessed log to ``RAW_OBJECTS``, once, as the log lands."""
+    landing, archive = LandingFolder(spark, landing_folder), Archive(spark, archive_folder)
 
     def take(files: DataFrame, change: Transaction) -> None:
-        archive = Archive(change.spark, archive_folder)
-        unprocessed = pending_files(files, archive.inherited_files()).join(archive.files(), "file_name", "left_anti")
-        if names := collect_names(unprocessed):
+        if names := collect_names(archive.unarchived(files)):
             change.append(RAW_OBJECTS, keep_objects(landing.read_lines(names)))
 
-    with store.transaction() as start:
-        start.create(RAW_OBJECTS)
-        if hidden := landing.hidden_log_names():
-            new = name_table(spark, hidden).join(start.read(_HIDDEN_LOGS_SEEN), "file_name", "left_anti")
-            take(new, start)
-            start.append(_HIDDEN_LOGS_SEEN, new)
-    return write_to_store(landing.arrivals(MAX_FILES_PER_COMMIT), target, take, every)
+    Store(spark, target).create(RAW_OBJECTS)
+    return _watch(landing, target, lambda files: write_to_store(files, target, take, every), every)
 
 
 def watch_landing_folder(
@@ -57,13 +57,43 @@ def watch_landing_folder(
 
     ``options`` are those of ``run_increment``, whose own records of files make a repeated micro-batch harmless.
     """
-    landing = LandingFolder(spark, landing_folder)
+    landing, archive = LandingFolder(spark, landing_folder), Archive(spark, archive_folder)
 
-    def take(names: list[str]) -> None:
-        run_increment(spark, landing_folder, archive_folder, totals, names=names, **options)
+    def take(files: DataFrame, _: int) -> None:
+        run_increment(spark, landing_folder, archive, totals, names=collect_names(files), **options)
 
     totals.create()
-    if hidden := landing.hidden_log_names():
-        take(hidden)
-    arrivals = landing.arrivals(MAX_FILES_PER_COMMIT)
-    return start_batches(arrivals, progress_folder, lambda files, _: take(collect_names(files)), every)
+    return _watch(landing, progress_folder, lambda files: start_batches(files, progress_folder, take, every), every)
+
+
+def _watch(
+    landing: LandingFolder, own_folder: str, start: Callable[[DataFrame], StreamingQuery], every: str | None
+) -> StreamingQuery:
+    """Start a query on the ``file_name`` of every log that lands.
+
+    Spark's file source does not report names that start with ``_`` or ``.``. For as long as the query runs, each such
+    log gets a small notice file, and the notices are a second source.
+    """
+    spark, notice_folder = landing.spark, f"{own_folder}/hidden_logs"
+    notices = Folder(spark, notice_folder)
+    notices.create()
+
+    def post_notices() -> None:
+        hidden = {hashlib.sha256(name.encode()).hexdigest(): name for name in landing.hidden_log_names()}
+        for notice in hidden.keys() - notices.names():
+            notices.publish_text(notice, hidden[notice])
+
+    def keep_posting() -> None:
+        interval = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every).intervalMs() / 1000
+        while query.isActive:
+            try:
+                post_notices()
+            except Py4JJavaError:
+                log.exception("Could not look for hidden logs; trying again.")
+            time.sleep(max(interval, _SHORTEST_PAUSE_SECONDS))
+
+    post_notices()
+    query = start(landing.arrivals(_FILES_PER_TRIGGER).union(spark.readStream.text(notice_folder, wholetext=True)))
+    if every:
+        Thread(target=keep_posting, daemon=True).start()
+    return query

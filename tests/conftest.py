@@ -1,8 +1,11 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tallybook.plans.ingest import run_increment
+from tallybook.sinks.archive import Archive
+from tallybook.sinks.totals import ParquetTotals
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +31,24 @@ def odd_folder(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+class Site:
+    """The folders of one installation of the scheduled job."""
+
+    def __init__(self, spark, root):
+        self.spark, self.landing, self.archive_folder = spark, root / "landing", root / "archive"
+        self.landing.mkdir()
+        self.archive = Archive(spark, str(self.archive_folder))
+        self.totals = ParquetTotals(spark, str(root / "totals"))
+
+    def run(self, **options):
+        return run_increment(self.spark, str(self.landing), str(self.archive_folder), self.totals, **options)
+
+    def counts(self):
+        return rows(self.totals.read(), "search_term", "max_position", "count_event")
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)

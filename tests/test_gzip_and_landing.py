@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import logging
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from tallybook.plans.extract import gzip_extract
 from tallybook.sources import gzip_json
 from tallybook.sources.landing import LandingFolder
 from tallybook.sources.tables import read_table
-from tests.support import MORNING, data_folder, frame, rows, values_in, write_log, write_tables
+from tests.support import MORNING, data_folder, eventually, frame, plan_of, rows, values_in, write_log, write_tables
 
 ODD_NAMES = ["_a.json.gz", ".b.json.gz", "c:d.json.gz", "ghi chú+[1]{x}*%20'.json.gz", "_k=v.json.gz", "plain.json.gz"]
 
@@ -35,6 +36,15 @@ def test_values_may_touch_share_lines_and_span_members(spark, tmp_path):
     ]
 
 
+def test_extraction_stays_lazy_and_reports_its_counts_once_read(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, gzip_files=[("a", MORNING, gzip.compress(b"{} 1 []")), ("b", MORNING, b"junk")])
+    with caplog.at_level(logging.INFO, "tallybook"):
+        values = gzip_extract(spark, data_dir)
+        assert "MapInArrow" in plan_of(values) and "ExistingRDD" not in plan_of(values)
+        assert len(values.collect()) == 4
+        assert eventually(lambda: "Read 3 JSON values; 1 files are unreadable." in caplog.messages)
+
+
 def test_the_sample_files_give_the_values_of_a_plain_decoder(spark):
     expected = []
     for name, content in rows(read_table(spark, data_folder("sf0.1"), "gzip_files"), "file_name", "content"):
@@ -78,7 +88,7 @@ def test_long_files_come_back_whole_wherever_the_pieces_end(spark, monkeypatch):
 
 @pytest.mark.parametrize("large_file_bytes", [1, 10_000])
 def test_only_the_named_files_are_read_whatever_their_names(spark, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr("tallybook.sources.landing.ALWAYS_LARGE_BYTES", large_file_bytes)
+    monkeypatch.setattr("tallybook.sources.landing.LARGE_FILE_BYTES", large_file_bytes)
     folder = tmp_path / "thư mục"
     for name in ODD_NAMES:
         write_log(folder, name, {"name": name}, "1\r")
@@ -97,7 +107,17 @@ def test_the_listing_has_empty_and_hidden_entries(spark, tmp_path):
         (tmp_path / name).write_bytes(b"x" * size)
     landing = LandingFolder(spark, str(tmp_path))
     assert rows(landing.listing(), "file_name", "size_bytes") == sorted(sizes.items())
-    assert landing.log_names() == ["a b.json.gz", "empty.json.gz"]
+    assert rows(landing.logs()) == [("a b.json.gz",), ("empty.json.gz",)]
+
+
+def test_listings_are_filtered_and_come_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybook.sources.folders._NAMES_PER_PAGE", 2)
+    for name in [*ODD_NAMES, ".json.gz", "line\nbreak.json.gz", "_done"]:
+        (tmp_path / name).touch()
+    landing = LandingFolder(spark, str(tmp_path))
+    assert landing.logs().count() == len(ODD_NAMES) + 2
+    assert rows(landing.logs("*{lain,:}*")) == [("c:d.json.gz",), ("plain.json.gz",)]
+    assert landing.hidden_log_names() == [".b.json.gz", ".json.gz", "_a.json.gz", "_k=v.json.gz"]
 
 
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):

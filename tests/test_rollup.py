@@ -12,7 +12,7 @@ from tallybook.operators.rollup import combine, roll_up
 from tallybook.plans.extract import all_fields, inferred_scan
 from tallybook.plans.transform import daily_impressions, roll_up_lines
 from tallybook.sources.tables import read_table
-from tests.support import data_folder, dicts, lines_of, logged_time, midnight, rows, write_tables
+from tests.support import data_folder, dicts, eventually, lines_of, logged_time, midnight, rows, write_tables
 
 
 def test_absent_keys_get_defaults_and_nulls_stay(spark):
@@ -28,17 +28,41 @@ def test_spellings_share_a_row_and_positions_compare_as_numbers(spark):
     assert rollup == [(midnight(10), "Hòa", None, 1), (midnight(10), "hòa", 10, 3)]
 
 
-def test_lines_without_an_object_are_counted_but_not_rolled_up(spark):
-    rollup, counts = roll_up_lines(lines_of(spark, {}, {}, "42", "[{}]", "null", "{bad", "{} {}", ""))
-    assert rows(rollup, "count_event") == [(2,)]
-    assert counts == {"values": 5, "skipped": 3, "malformed": 2}
+def test_lines_without_an_object_are_counted_but_not_rolled_up(spark, caplog):
+    with caplog.at_level(logging.INFO, "tallybook"):
+        rollup = roll_up_lines(lines_of(spark, {}, {}, "42", "[{}]", "null", "{bad", "{} {}", ""))
+        assert rows(rollup, "count_event") == [(2,)]
+        assert eventually(lambda: "Read 5 values and skipped 3 of them; 2 lines are malformed." in caplog.messages)
 
 
 def test_the_daily_job_reports_its_counts(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path, log_lines=[("a", 1, "{}"), ("a", 2, "7"), ("a", 3, "{")])
     with caplog.at_level(logging.INFO, "tallybook"):
-        daily_impressions(spark, data_dir)
-    assert "Read 2 values and skipped 1 of them; 1 lines are malformed." in caplog.messages
+        daily_impressions(spark, data_dir).write.parquet(str(tmp_path / "rollup"))
+        assert eventually(lambda: "Read 2 values and skipped 1 of them; 1 lines are malformed." in caplog.messages)
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    written = ["12345678.5", "1e400", "0.12345678901234567891", "0.12345678901234567892", "-0", "1.50", "1E+2"]
+    written += ['[1.0,"2.0",{"a \\" b":-0}]']
+    lines = lines_of(spark, *(f'{{"track_id": 1, "page_id": "v1.0", "track_id": {value}}}' for value in written))
+    cleaned = rows(clean_lines(lines, "line_no"), "line_no", "track_id", "page_id", "region")
+    assert cleaned == [(number, value, "v1.0", 0) for number, value in enumerate(written, 1)]
+
+
+def test_a_repeated_nested_key_turns_only_its_own_field_into_text(spark):
+    table = all_fields(
+        lines_of(spark, '{"count": 1, "paid": true, "device": {"model": "m"}, "twice": {"k": 1, "k": 2}}')
+    )
+    assert table.dtypes[2:] == [
+        ("count", "bigint"), ("device", "struct<model:string>"), ("paid", "boolean"), ("twice", "string")
+    ]
+
+
+def test_the_inferred_scan_takes_any_number_of_fields(spark):
+    table = all_fields(lines_of(spark, {f"key{n}": n for n in range(10_001)}))
+    assert len(table.columns) == 2 + 10_001
+    assert rows(table.select("key0", "key10000")) == [(0, 10_000)]
 
 
 @settings(max_examples=3, deadline=None, database=None)

@@ -1,36 +1,28 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
-import io
 import re
 import subprocess
 import sys
-from contextlib import redirect_stdout
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 
 from tallybook.functions import vietnamese
 from tallybook.operators.cleaning import clean_lines
 from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.operators.rollup import roll_up
+from tallybook.plans.extract import strict_file_check
 from tallybook.reports.delivery import arrival_curve
 from tallybook.reports.searches import top_terms_daily
 from tallybook.scratch import new_folder, shared_folder
 from tallybook.sources.tables import read_table, use_all_cores
-from tests.support import session_settings
-
-
-def _plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+from tests.support import plan_of, session_settings
 
 
 def test_the_rollup_parses_in_one_place_and_combines_before_its_only_shuffle(spark, odd_folder):
-    plan = _plan(roll_up(clean_lines(read_table(spark, odd_folder, "log_lines"))))
+    plan = plan_of(roll_up(clean_lines(read_table(spark, odd_folder, "log_lines"))))
     assert sum("from_json" in operator for operator in plan.splitlines()) == 1
     assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), plan.count("BatchEvalPython")) == (1, 1, 0)
     assert "partial_count" in plan
@@ -38,13 +30,18 @@ def test_the_rollup_parses_in_one_place_and_combines_before_its_only_shuffle(spa
 
 
 def test_a_report_reads_only_its_columns_and_parses_times_once(spark, odd_folder):
-    plan = _plan(arrival_curve(read_table(spark, odd_folder, "impressions")))
+    plan = plan_of(arrival_curve(read_table(spark, odd_folder, "impressions")))
     assert "ReadSchema: struct<received_at:timestamp,fluentd_time:string>" in plan
     assert plan.count("RLIKE") == 1
 
 
+def test_only_the_lines_of_pending_files_are_parsed_for_the_strict_check(spark, odd_folder):
+    plan = plan_of(strict_file_check(spark, odd_folder))
+    assert "LeftSemi" in plan[plan.rindex("from_json") : plan.index("payload:string>")]
+
+
 def test_a_top_list_is_filtered_in_the_scan_and_cut_before_the_shuffle(spark, odd_folder):
-    plan = _plan(top_terms_daily(spark, odd_folder))
+    plan = plan_of(top_terms_daily(spark, odd_folder))
     assert re.search(r"PushedFilters: \[.*IsNotNull\(date\)", plan)
     assert re.search("WindowGroupLimit.*Partial", plan)
 
@@ -60,7 +57,7 @@ def test_a_hot_key_is_split_when_its_aggregate_is_looked_up(spark):
     with session_settings(spark, settings):
         joined = lookup(skewed, skewed.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
-        assert "skew=true" in _plan(joined)
+        assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [(10_000, True), (100, False)])
@@ -68,7 +65,7 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit,
     monkeypatch.setattr("tallybook.operators.joins.MAX_BROADCAST_BYTES", limit)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup(spark.range(1000), broadcast_if_small(spark.range(50)), ["id"])
-        assert ("BroadcastHashJoin" in _plan(joined)) == broadcasts
+        assert ("BroadcastHashJoin" in plan_of(joined)) == broadcasts
         assert joined.count() == 50
 
 

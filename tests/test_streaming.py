@@ -9,7 +9,7 @@ from tallybook.plans.ingest import run_increment
 from tallybook.sinks.store import Store
 from tallybook.sinks.totals import TOTALS, ParquetTotals
 from tallybook.streaming import aggregates, files, records
-from tests.support import MORNING, frame, logged_time, rows, write_log
+from tests.support import MORNING, eventually, frame, logged_time, rows, write_log
 
 
 class Feed:
@@ -24,6 +24,14 @@ class Feed:
         portion.write.parquet(self.inbox, mode="append")
         self.start(self.spark.readStream.schema(portion.schema).parquet(self.inbox), self.store.path).awaitTermination()
 
+    def rows_written_for(self, table, *delivered):
+        """Deliver rows, see that every stored folder stays, and count the rows in the new ones."""
+        before = set(self.store.snapshot().folders(table))
+        self.deliver(*delivered)
+        now = set(self.store.snapshot().folders(table))
+        assert before < now
+        return sum(self.spark.read.parquet(folder).count() for folder in now - before)
+
     def forget_last_batch(self):
         """As after a stop between the store's commit and Spark's, which makes Spark repeat the micro-batch."""
         commits = Path(self.store.path, "_progress", "commits")
@@ -54,6 +62,27 @@ def test_totals_are_current_after_each_portion_and_ignore_a_repeated_one(spark,
     assert rows(feed.store.read(TOTALS), "max_position", "count_event") == [(2, 1), (4, 2)]
 
 
+def test_a_late_row_is_written_without_its_day_or_the_undated_rows(spark, tmp_path):
+    def line(number, track, time):
+        return "f", number, f'{{"fluentd_time": "{time}", "track_id": {track}}}'
+
+    feed = Feed(spark, tmp_path, aggregates.keep_totals, "log_lines")
+    feed.deliver(*(line(n, n, logged_time(0) if n % 2 else "") for n in range(500)))
+    assert feed.rows_written_for(TOTALS, line(500, 1, logged_time(0)), line(501, 2, "")) == 2
+    assert rows(feed.store.read(TOTALS).groupBy("count_event").count()) == [(1, 498), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "written"),
+    [(aggregates.keep_visits, aggregates.VISITS, 1), (aggregates.keep_term_windows, aggregates.TERM_WINDOWS, 4)],
+)
+def test_a_batch_of_records_writes_only_what_it_brings(spark, tmp_path, start, table, written):
+    feed = Feed(spark, tmp_path, start)
+    feed.deliver(*(record(n, track_id=str(n), search_term=str(n)) for n in range(300)))
+    assert feed.rows_written_for(table, record(300, at=5, track_id="1", search_term="1")) == written
+    assert feed.store.read(table).count() == 300 * written
+
+
 def test_late_records_join_and_extend_visits_of_any_length(spark, tmp_path):
     feed = Feed(spark, tmp_path, aggregates.keep_visits)
     days = [record(100 + n, at=1800 * n, track_id="crawler") for n in range(200)]
@@ -161,6 +190,22 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, folders):
     assert Store(spark, str(tmp_path / "raw")).read(files.RAW_OBJECTS).count() == 4
 
 
+def test_a_running_stream_takes_a_hidden_log_that_lands_alone(spark, tmp_path, folders):
+    totals = ParquetTotals(spark, str(tmp_path / "totals"))
+    query = files.watch_landing_folder(
+        spark, *map(str, folders), totals, str(tmp_path / "progress"), "200 milliseconds"
+    )
+    try:
+        query.processAllAvailable()
+        loads = totals.store.snapshot().version
+        write_log(folders[0], "_x.json.gz.tmp", {})
+        (folders[0] / "_x.json.gz.tmp").rename(folders[0] / "_x.json.gz")
+        assert eventually(lambda: totals.store.snapshot().version > loads)
+    finally:
+        query.stop()
+    assert rows(totals.read(), "count_event") == [(4,)]
+
+
 def test_watching_loads_each_file_once_even_without_its_progress(spark, tmp_path, folders):
     def watch(progress):
         files.watch_landing_folder(spark, *map(str, folders), totals, str(tmp_path / progress)).awaitTermination()
