@@ -3,6 +3,9 @@
 Training minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 Estimator" (2017). The features are the lower-cased words, and their beginnings, that confirmed texts use
 unusually often.
+
+Every row is scored by itself, so repeated rows score alike and an empty table stays empty. Other columns pass through,
+and one named ``score`` is replaced.
 """
 
 from dataclasses import dataclass
@@ -18,9 +21,9 @@ from tallybook.llm.words import WordMemo, as_lists, join_by_text, offsets_of, sp
 from tallybook.scratch import write_table
 
 _STEM_LETTERS = 5
-# The likelihood-ratio statistic that a term must reach, which chance gives about once in a thousand.
-_MIN_EVIDENCE = 10.0
-_STEPS, _LEARNING_RATE, _SHRINKAGE = 300, 0.15, 0.02
+# The likelihood-ratio statistic that a term must reach to become a feature.
+_MIN_EVIDENCE = 14.0
+_STEPS, _LEARNING_RATE, _SHRINKAGE = 300, 0.15, 0.1
 
 
 @dataclass(frozen=True)
@@ -113,25 +116,33 @@ def _terms_of_words(words: pa.Array) -> pa.ListArray:
 
 
 def _telling_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int) -> list[str]:
-    """The terms that are most surely in a greater share of the confirmed texts than of the unlabelled ones."""
+    """The terms that confirmed texts most surely use at a higher rate than unlabelled ones.
+
+    A text's uses of a term weigh at most two, so that no single text can make it a feature.
+    """
     splitter = per_worker(examples.sparkSession, lambda: WordMemo(_terms_of_words))
 
-    def distinct_terms(texts: pa.Array) -> list[pa.Array]:
+    def weighed_terms(texts: pa.Array) -> list[pa.Array]:
         words = split_words(texts)
         terms = join_by_text(words, splitter()(words.values))
         coded = terms.values.dictionary_encode()
-        offsets, codes, _ = _count_in_lists(as_lists(terms.offsets, coded.indices))
-        return [as_lists(offsets, coded.dictionary.take(codes))]
-
-    def fit(hits: Column, total: int) -> Column:
-        return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0.0) for count in (hits, total - hits))
-
-    uses = map_column(examples, "text", distinct_terms, "terms array<string>").withColumn("term", F.explode("terms"))
-    counts = uses.groupBy("term").agg(F.count_if("confirmed").alias("toxic"), F.count("*").alias("all"))
+        offsets, codes, counts = _count_in_lists(as_lists(terms.offsets, coded.indices))
+        fields = [coded.dictionary.take(codes), np.minimum(np.log2(1 + counts), 2)]
+        return [as_lists(offsets, pa.StructArray.from_arrays(fields, ["term", "weight"]))]
+
+    def fit(uses: Column, texts: int) -> Column:
+        return F.when(uses > 0, uses * F.log(uses / texts)).otherwise(0.0)
+
+    weighed = map_column(examples, "text", weighed_terms, "terms array<struct<term:string,weight:double>>")
+    rates = (
+        weighed.select("confirmed", F.inline("terms"))
+        .groupBy("term")
+        .agg(F.sum(F.when(F.col("confirmed"), F.col("weight"))).alias("toxic"), F.sum("weight").alias("all"))
+    )
     toxic, others = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = 2 * (fit(toxic, sizes[True]) + fit(others, sizes[False]) - fit(toxic + others, sum(sizes.values())))
-    telling = counts.where((toxic / sizes[True] > others / sizes[False]) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    telling = rates.where((toxic / sizes[True] > others / sizes[False]) & (evidence >= _MIN_EVIDENCE))
+    return [row.term for row in telling.orderBy(F.round(evidence, 6).desc(), "term").limit(max_terms).collect()]
 
 
 def _term_finder(terms: list[str]) -> WordMemo:
