@@ -4,7 +4,8 @@ A block of rows keeps one bitmap for each binary digit of each attribute. A quer
 arithmetic, 64 rows to a machine word, and picks the best rows from the most significant slice of the sum downward.
 
 Vectors are read from ``vec_id`` and an integer array ``vector``; a shorter one counts as padded with zeros.
-Repeated rows are candidates of their own, but ask only once. Other columns are ignored.
+Repeated rows are candidates of their own, but ask only once. Other columns are ignored, and an empty index or
+query table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -6,6 +6,7 @@ which are broadcast so that each task settles those copies itself. Every other d
 
 Texts are equal when they are identical without their ASCII white space; null counts as empty. Of equal texts the
 one with the most characters stays, then the smallest ``doc_id``, a null id coming last. Of a repeated row, one stays.
+Texts of any length are compared in full, further columns may have any names, and an empty table stays empty.
 """
 
 from collections.abc import Iterator

@@ -3,6 +3,9 @@
 Each language has its own probability for each piece. A text's likelihood is the sum over every way to cut it into
 pieces, which the forward algorithm finds; expectation-maximisation learns the probabilities from the same sums.
 Texts are lower-cased, and no piece runs from one word into the next, so the sum is a product over words.
+
+Every row is judged by itself, so repeated rows fare alike and an empty table stays empty. Other columns pass through,
+and those named like a result are replaced.
 """
 
 from collections.abc import Callable

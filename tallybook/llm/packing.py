@@ -1,7 +1,7 @@
 """Packing documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 A sequence is filled greedily with the longest pieces that fit. Its shortest piece then gives way to the two
-unpacked pieces that fill the widened gap most tightly, if they fill more of it.
+unpacked pieces that fill the widened gap most tightly, if they fill more of it. An empty table gives no sequences.
 """
 
 from bisect import bisect_right, insort

@@ -3,7 +3,8 @@
 Labelers vote on candidate spans. Expectation-maximisation estimates each labeler's reliability from how the votes
 agree over the whole corpus, and the resulting soft labels train a logistic span classifier. Candidates with equal
 features are counted by Spark, so fitting sees only the few distinct combinations. Applying the classifier is a
-projection, with no shuffle.
+projection, with no shuffle: texts of any length are read in full, repeated rows fare alike, further columns may have
+any names, and an empty table stays empty. A candidate on which the votes tie is left alone.
 """
 
 from collections.abc import Callable

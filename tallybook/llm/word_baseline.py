@@ -1,7 +1,8 @@
 """A smoothed unigram model over the words of a corpus, the yardstick for a neural language model's scores.
 
 A text's tokens are its words, split at ASCII white space and with A-Z lower-cased, and then one end token.
-A null text counts as empty, and repeated rows count each time.
+A null text counts as empty, and repeated rows count each time. Texts of any length are read in full, an empty table
+stays empty, and other columns pass through unless they are named like a result.
 """
 
 from collections.abc import Iterator
