@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before has kept. All but the last return the columns that they were given, and an
-empty table stays empty.
+Each stage takes what the one before has kept. All but the last return the columns that they were given, whatever
+their names. Every stage reads texts of any length in full and leaves an empty table empty. The two that drop copies
+keep one of a repeated row, and the others treat each row by itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
