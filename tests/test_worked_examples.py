@@ -190,7 +190,8 @@ def test_null_keys_collide_with_each_other_but_not_with_empty_ones(run):
 
 def test_the_backfill_respells_terms_and_counts_logs(run):
     archived = [("a", "hoà", "9"), ("a", "hòa", " 10"), ("b", "hòa", "11.0"), ("b", "", "")]
-    found = run("archive_rollup_backfill", archived_impressions=[dict(zip(("source_stem", "search_term", "position"), row)) for row in archived])
+    archived = [dict(zip(("source_stem", "search_term", "position"), row)) for row in archived]
+    found = run("archive_rollup_backfill", archived_impressions=archived)
     assert [(row[3], *row[7:]) for row in found] == [("", None, 1, 1), ("hòa", 10, 3, 2)]
 
 
