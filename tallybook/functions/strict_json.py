@@ -20,6 +20,7 @@ from tallybook.functions.basics import ColumnOrName, as_column, let, quoted
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_damage"}
 _TAG = " "
 _NUMBER = "-?[0-9][0-9.eE+-]*+"
+_ZERO = r"(^|[,:\[])0($|[,\]}])"
 # From the last match on, past strings and plain integers, to the next number that the parser would respell.
 _UP_TO_FRACTION = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]++(?![.eE]))*+)({_NUMBER})'
 
@@ -55,7 +56,7 @@ def _with_exact_numbers(text: Column, found: Column, names: Collection[str]) ->
     """Spark's parser passes fractions through a double, so the rare object that has one here is read again."""
     values = {name: found[name] for name in names}
     joined = F.concat_ws(",", *values.values())
-    minus_zero = joined.rlike(r"(^|[,:\[])0($|[,\]}])") & text.rlike("-0[^0-9]")
+    minus_zero = joined.rlike(_ZERO) & text.rlike("-0[^0-9]")
     respelled = joined.contains(".") | joined.contains("Infinity") | minus_zero
 
     def as_written(texts: Column) -> Column:
@@ -88,10 +89,21 @@ def tagged_fields(text: ColumnOrName) -> Column:
     return F.from_json(_tagged(text), "map<string,string>")
 
 
-def exact_fields(text: ColumnOrName) -> Column:
-    """The last value of each of the ``tagged_fields``. Fractions are quoted, untagged, to keep them as written."""
-    fields = F.from_json(F.regexp_replace(_tagged(text), _UP_TO_FRACTION, '$1"$2"'), "map<string,string>")
-    return let(fields, lambda parsed: last_values(parsed))
+def exact_fields(text: ColumnOrName, rounded: Collection[str] = ()) -> Column:
+    """The last value of each of the ``tagged_fields``, with numbers as written except in the ``rounded`` fields.
+
+    An object in which the parser may have respelled one is read again with such numbers in quotes, untagged.
+    """
+
+    def is_respelled(entry: Column) -> Column:
+        matters = ~entry["value"].startswith(_TAG) & ~entry["key"].isin([_TAG + name for name in rounded])
+        return matters & entry["value"].rlike(rf"[0-9]\.[0-9]|Infinity|{_ZERO}")
+
+    def exact(fields: Column) -> Column:
+        again = F.from_json(F.regexp_replace(_tagged(text), _UP_TO_FRACTION, '$1"$2"'), "map<string,string>")
+        return F.when(F.exists(F.map_entries(fields), is_respelled), again).otherwise(fields)
+
+    return let(let(tagged_fields(text), exact), lambda fields: last_values(fields))
 
 
 def last_values(fields: ColumnOrName) -> Column:

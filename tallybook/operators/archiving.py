@@ -53,7 +53,8 @@ def archive_rows(objects: DataFrame, dropped: Collection[str] = DROPPED_FIELDS)
     shop, sponsored, distance, tags, device = (strict_json.tagged_value(fields, name) for name in _TYPED_FIELDS)
     settled = [*_TEXT_FIELDS, *_TYPED_FIELDS, *dropped]
     further = F.map_filter(fields, lambda key, _: ~strict_json.untagged(key).isin(settled))
-    return objects.select("file_name", evaluated_once(strict_json.exact_fields("payload")).alias("fields")).select(
+    parsed = strict_json.exact_fields("payload", rounded=["distance_km"])
+    return objects.select("file_name", evaluated_once(parsed).alias("fields")).select(
         log_stem("file_name").alias("source_stem"),
         *core_columns(text),
         F.when(shop.rlike(r"\A-?[0-9]+\z"), shop.try_cast("bigint")).alias("shop_id"),
