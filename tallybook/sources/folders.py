@@ -78,7 +78,7 @@ class Folder:
         return sorted(name for page in self._pages(pattern) for name in page)
 
     def name_table(self, pattern: str = "*") -> DataFrame:
-        """``names`` as the column ``file_name``, for a folder of any size."""
+        """``names`` as the column ``file_name``. Python holds only a page of them as strings at a time."""
         return self._spark.createDataFrame(pa.table({"file_name": pa.chunked_array(self._pages(pattern), pa.string())}))
 
     def _pages(self, pattern: str) -> Iterator[list[str]]:

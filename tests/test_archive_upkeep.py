@@ -13,6 +13,7 @@ from tallybook.plans.ingest import RunReport
 from tallybook.plans.maintain_archive import repair_archive
 from tallybook.plans.purge import purge_tracks
 from tallybook.sinks.archive import Archive
+from tallybook.sinks.store import Table
 from tests.support import frame, logged_time, rows, write_log
 
 BLANK = dict.fromkeys(["page_id", "block_id", "search_term", "position", "platform"], "")
@@ -51,6 +52,13 @@ def test_inherited_files_of_any_schema_are_read_along_with_new_rows(site):
     assert inherited.items() <= _contents(site.archive_folder).items()
 
 
+def test_rows_that_were_stored_as_plain_columns_are_still_read(site):
+    table = Table("rows-0a1b", "source_stem string, track_id string, ab_group bigint", folder_column="source_stem")
+    with site.archive.store.transaction() as change:
+        change.append(table, frame(site.spark, table.schema, [("007", "t", 2)]))
+    assert rows(site.archive.read(), "source_stem", "track_id", "ab_group") == [("007", "t", 2)]
+
+
 def test_repair_rebuilds_short_doubled_and_empty_stems_and_nothing_else(site):
     def repair():
         return rows(repair_archive(site.spark, str(site.landing), str(site.archive_folder)))
