@@ -61,7 +61,7 @@ def score(docs: DataFrame, counts: WordCounts) -> DataFrame:
     begun = write_table(begun.withColumn(row, F.monotonically_increasing_id()))
 
     gain = F.log10(1 + F.col("count") / SMOOTHING)
-    rare_counts = begun.select(row, F.explode(rare).alias("word")).join(counts.table.hint("shuffle_hash"), "word")
+    rare_counts = begun.select(row, F.explode(rare).alias("word")).join(counts.table, "word")
     gains = rare_counts.groupBy(row).agg(F.struct(F.count("*").alias("known"), F.sum(gain).alias("gain")).alias(found))
     unseen = log10(SMOOTHING / (counts.tokens + SMOOTHING * (counts.distinct + 1)))
     completed = {
