@@ -59,26 +59,33 @@ class Attention:
         """The natural log of the probability of each window's last ``stride`` ids, each given those before it."""
         targets = windows[:, -self.shape.stride :]
         odds = self._forward(windows)[-1]
-        return self._log_frequency[targets] + np.log(odds.take(self._cells(targets)) / self._total(odds))
+        lift = odds.take(self._cells(self._class_of.take(targets))) / self._total(odds)
+        return self._log_frequency.take(targets) + np.log(lift)
 
     def gradient(self, windows: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights on which the scored ids' negative log-probability depends, and its gradient."""
-        targets, mass = windows[:, -self.shape.stride :], self._class_mass
-        read, keys, asking, query, attention, mixed, hidden, odds = self._forward(windows)
+        classes, mass = self._class_of.take(windows[:, -self.shape.stride :]), self._class_mass
+        read, keys, asking, query, attention, attention_sum, mixed, hidden, odds = self._forward(windows)
         total = self._total(odds)
         # The logits' gradient is scale * odds * mass after this; both factors are applied to narrower matrices.
-        odds.ravel()[self._cells(targets)] -= total / mass[self._class_of[targets]]
+        odds.ravel()[self._cells(classes)] -= total / mass.take(classes)
         scale = np.repeat(scored / total, self.shape.width).reshape(hidden.shape)
-        d_hidden = scale * (odds @ (mass[:, None] * self._output))
-        d_output = mass[:, None] * _summed_outer(odds, scale * hidden)
+        d_hidden = odds @ (mass[:, None] * self._output)
+        d_hidden *= scale
+        hidden *= scale
+        d_output = mass[:, None] * _summed_outer(odds, hidden)
 
         d_mixed = _project(d_hidden, self._value.T)
+        d_mixed /= attention_sum
         d_match = d_mixed @ keys
-        d_match -= np.einsum("ijk,ijk->ij", d_mixed, mixed)[..., None]
+        d_match -= _row_sums(d_mixed * mixed, self.shape.window)
         d_match *= attention
         d_query = d_match @ read
-        d_read = d_match.mT @ query + attention.mT @ d_mixed
-        d_read[:, -self.shape.stride :] += d_hidden + _project(d_query, self._query.T)
+        d_read = d_match.mT @ query
+        d_read += attention.mT @ d_mixed
+        d_asking = _project(d_query, self._query.T)
+        d_asking += d_hidden
+        d_read[:, -self.shape.stride :] += d_asking
 
         ids, d_embedding = _sum_by_id(windows[:, :-1], d_read, len(self._embedding))
         rows = np.concatenate([ids, np.arange(len(self._embedding), len(self._rows))])
@@ -88,27 +95,31 @@ class Attention:
     def learn(self, windows: np.ndarray, scored: np.ndarray, rate: float) -> None:
         """One step of Adagrad."""
         rows, gradient = self.gradient(windows, scored)
-        self._energy[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.shape.width
-        self._rows[rows] -= gradient * (rate / np.sqrt(self._energy[rows]))[:, None]
+        self._energy[rows] = energy = self._energy[rows] + _row_sums(gradient * gradient, 1)[:, 0] / self.shape.width
+        gradient *= (rate / np.sqrt(energy))[:, None]
+        self._rows[rows] = self._rows.take(rows, axis=0) - gradient
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The layer's activations. Dividing by the sum of the attention after mixing is cheaper than before."""
         read = self._embedding.take(windows[:, :-1], axis=0)
         read += self._position
         keys, asking = read.mT.copy(), read[:, -self.shape.stride :].copy()
         query = _project(asking, self._query)
         attention = _bounded_exp(query @ keys)
         attention *= self._mask
-        attention *= 1 / np.einsum("ijk->ij", attention)[..., None]
-        mixed = attention @ read
-        hidden = asking + _project(mixed, self._value)
-        return read, keys, asking, query, attention, mixed, hidden, _bounded_exp(hidden @ self._output.T.copy())
+        mixed, attention_sum = attention @ read, _row_sums(attention, self.shape.width)
+        mixed /= attention_sum
+        hidden = _project(mixed, self._value)
+        hidden += asking
+        odds = _bounded_exp(hidden @ self._output.T.copy())
+        return read, keys, asking, query, attention, attention_sum, mixed, hidden, odds
 
     def _total(self, odds: np.ndarray) -> np.ndarray:
         return (odds.reshape(-1, self.shape.classes) @ self._class_mass).reshape(odds.shape[:-1])
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
         """Where the odds of each target's class lie in the flattened odds."""
-        return np.arange(targets.size).reshape(targets.shape) * self.shape.classes + self._class_of[targets]
+        return np.arange(0, classes.size * self.shape.classes, self.shape.classes).reshape(classes.shape) + classes
 
 
 def window_batches(
@@ -126,13 +137,13 @@ def window_batches(
     starts = np.arange(len(text)) * shape.stride + text * lead
     remaining = sizes[text] - (np.arange(len(text)) - windows_before[text]) * shape.stride
 
-    padded = np.full(len(text) * shape.stride + len(sizes) * lead, start_id, np.intp)
+    padded = np.full(len(text) * shape.stride + len(sizes) * lead, start_id, ids.dtype)
     shift = windows_before * shape.stride + np.arange(1, len(sizes) + 1) * lead - offsets[:-1]
     padded[np.arange(len(ids)) + np.repeat(shift, sizes)] = ids
     windows = sliding_window_view(padded, shape.window + 1)
     order = np.random.default_rng(len(ids)).permutation(len(text)) if shuffle else np.arange(len(text))
     for some in np.array_split(order, -(-len(order) // _WINDOWS_PER_BATCH)):
-        yield text[some], windows[starts[some]], np.arange(shape.stride) < remaining[some, None]
+        yield text[some], windows[starts[some]].astype(np.intp), np.arange(shape.stride) < remaining[some, None]
 
 
 def _bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -145,6 +156,11 @@ def _project(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
     return (vectors.reshape(-1, len(square)) @ np.ascontiguousarray(square)).reshape(vectors.shape)
 
 
+def _row_sums(values: np.ndarray, copies: int) -> np.ndarray:
+    """The sums along the last axis, each ``copies`` times. Over so short an axis a product beats broadcasting."""
+    return values @ np.ones((values.shape[-1], copies), np.float32)
+
+
 def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 

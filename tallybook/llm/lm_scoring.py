@@ -1,8 +1,11 @@
 """Training a causal self-attention model on the subword ids of a whole corpus, and scoring texts with it.
 
-Training is one pass over every text, in a few rounds. In each, all tasks start from the same weights and learn from
+Training is one pass over every text, in a few phases. In each, all tasks start from the same weights and learn from
 their own share of the texts, and Spark averages their changes (McMahan et al., 2017). The weights, and with them
 the scores, therefore vary a little with how the table is split.
+
+Texts of any length are scored in full. Repeated rows score alike, an empty table stays empty, and other columns pass
+through unless they are named like a result.
 """
 
 from base64 import b64decode
@@ -19,7 +22,7 @@ from tiktoken import Encoding
 
 from tallybook.llm.attention import Attention, Shape, window_batches
 from tallybook.llm.frames import map_column, per_worker, vocabulary_file
-from tallybook.llm.words import chunks, from_binary
+from tallybook.llm.words import WordMemo, as_binary, chunks, from_binary, join_by_text, split_before_spaces
 from tallybook.scratch import write_table
 
 # The usual split of byte-level BPE, but with white space taken singly, so that no run of it makes the search backtrack.
@@ -46,19 +49,19 @@ def tokenize(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     The end id is the first that the tiktoken rank file leaves free. A null or empty text is just the end id.
     """
     ranks = _read_ranks(ranks_path)
-    encoding = partial(Encoding, "subwords", pat_str=_SPLIT, special_tokens={})
-    encoder = per_worker(docs.sparkSession, lambda ranks: encoding(mergeable_ranks=ranks), ranks)
-    end = np.array(len(ranks), _ID_TYPE).tobytes()
+    encoder, end_id = per_worker(docs.sparkSession, _word_encoder, ranks), len(ranks)
 
     def subwords(texts: pa.Array) -> list[pa.Array]:
-        encoded = (encoder().encode_to_numpy(text or "") for text in texts.to_pylist())
-        return [pa.array([ids.astype(_ID_TYPE).tobytes() + end for ids in encoded], pa.binary())]
+        words = split_before_spaces(texts)
+        ids = join_by_text(words, encoder()(words.values))
+        offsets = ids.offsets.to_numpy()
+        return [as_binary(offsets + np.arange(len(offsets)), np.insert(ids.values.to_numpy(), offsets[1:], end_id))]
 
     return write_table(map_column(docs, "text", subwords, "subwords binary"))
 
 
 def train(
-    tokenized: DataFrame, shape: Shape = Shape(), rounds: int = 3, rate: float = 0.2, ranks_path: str | None = None
+    tokenized: DataFrame, shape: Shape = Shape(), phases: int = 3, rate: float = 0.2, ranks_path: str | None = None
 ) -> AttentionModel:
     """Learn from every row, repeated ones each time. Without rows, all ids stay equally likely."""
     ranks = _read_ranks(ranks_path)
@@ -69,8 +72,8 @@ def train(
     class_of[alphabetical] = (np.cumsum(frequency[alphabetical]) - frequency[alphabetical] / 2) * shape.classes
     model = AttentionModel(shape, len(ranks), class_of, frequency, Attention.initial_weights(shape, len(frequency)))
 
-    for number in range(rounds):
-        share = tokenized.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("subwords")
+    for number in range(phases):
+        share = tokenized.where(F.pmod(F.xxhash64("doc_id"), F.lit(phases)) == number).select("subwords")
         learn = partial(_learn_in_task, shape, model.start_id, model.share(tokenized), rate)
         changes = share.mapInArrow(learn, "row bigint, ids bigint, change array<double>")
         sums = [F.sum(F.col("change")[column]) for column in range(shape.width + 1)]
@@ -102,6 +105,15 @@ def _read_ranks(path: str | None) -> dict[bytes, int]:
     return {b64decode(spelling): int(rank) for spelling, rank in map(bytes.split, lines)}
 
 
+def _word_encoder(ranks: dict[bytes, int]) -> WordMemo:
+    encode = Encoding("subwords", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        return pa.array(list(map(encode, words.to_numpy(zero_copy_only=False))), pa.list_(pa.uint16()))
+
+    return WordMemo(encode_words)
+
+
 def _frequencies(tokenized: DataFrame, vocabulary: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(vocabulary, np.int64)

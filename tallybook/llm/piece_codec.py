@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallybook.llm.frames import map_column, per_worker, vocabulary_file
-from tallybook.llm.words import WordMemo, as_binary, as_lists, chunks, from_binary, join_by_text
+from tallybook.llm.words import WordMemo, as_binary, as_lists, chunks, from_binary, join_by_text, split_before_spaces
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
@@ -103,7 +103,7 @@ class PieceCodec:
         self._spellings = pa.array([spellings.get(number, b"") for number in range(len(model) + 1)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = _split_before_spaces(texts)
+        words = split_before_spaces(_with_leading_space(texts))
         ids = join_by_text(words, self._memo(words.values))
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
 
@@ -151,13 +151,6 @@ class PieceCodec:
         return parts == ([left, right] if left else [right])
 
 
-def _split_before_spaces(texts: pa.Array) -> pa.ListArray:
-    """Put a space before each non-empty text and cut it before every run of spaces, losing nothing."""
-    plain = pc.replace_substring(texts.cast(pa.string()).fill_null(""), _SPACE_MARK, " ")
-    offsets, data = from_binary(pc.if_else(pc.equal(plain, ""), "", pc.binary_replace_slice(plain, 0, 0, " ")), "u1")
-    space = data == ord(" ")
-    starts = np.append(space, True)
-    starts[1:-1] &= ~space[:-1]
-    starts[offsets] = True
-    cuts = np.flatnonzero(starts)
-    return as_lists(np.searchsorted(cuts, offsets), as_binary(cuts, data).view(pa.string()))
+def _with_leading_space(texts: pa.Array) -> pa.Array:
+    plain = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
+    return pc.if_else(pc.equal(plain, ""), "", pc.binary_replace_slice(plain, 0, 0, " "))

@@ -56,6 +56,17 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return without_empty(pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null("")))
 
 
+def split_before_spaces(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before every run of spaces, losing nothing. A null text has no parts."""
+    offsets, data = from_binary(texts.fill_null(""), "u1")
+    space = data == ord(" ")
+    starts = np.append(space, True)
+    starts[1:-1] &= ~space[:-1]
+    starts[offsets] = True
+    cuts = np.flatnonzero(starts)
+    return as_lists(np.searchsorted(cuts, offsets), as_binary(cuts, data).view(pa.string()))
+
+
 def join_by_text(words: pa.ListArray, per_word: pa.ListArray) -> pa.ListArray:
     """One list per text, from a list for each of its words."""
     return as_lists(per_word.offsets.to_numpy()[words.offsets.to_numpy()], per_word.values)
