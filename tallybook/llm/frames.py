@@ -32,11 +32,9 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def map_batches(rows: DataFrame, apply: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
-    """``mapInArrow`` for columns of any name. On its own it takes a dot in a name for a nested field."""
-    names = rows.columns
-    numbered = rows.toDF(*(f"column{place}" for place in range(len(names))))
-    return numbered.mapInArrow(lambda batches: apply(batch.rename_columns(names) for batch in batches), schema)
+def numbered_columns(rows: DataFrame) -> DataFrame:
+    """Columns named by their places, for Spark's Arrow functions, which take a dot in a name for a nested field."""
+    return rows.toDF(*(f"column{place}" for place in range(len(rows.columns))))
 
 
 def map_column(
@@ -48,14 +46,16 @@ def map_column(
     """
     added = StructType.fromDDL(results)
     rows = rows.drop(*added.names)
-    carried = [field for field in rows.schema if keep or field.name != column]
+    carried = {place: field for place, field in enumerate(rows.schema) if keep or field.name != column}
+    numbered = numbered_columns(rows)
+    source = numbered.columns[rows.columns.index(column)]
 
     def apply(batches: Batches) -> Batches:
-        for chunk in chunks(batches, column):
-            columns = {field.name: chunk[field.name] for field in carried}
-            yield pa.record_batch(columns | dict(zip(added.names, compute(chunk[column]), strict=True)))
+        for chunk in chunks(batches, source):
+            columns = {field.name: chunk[place] for place, field in carried.items()}
+            yield pa.record_batch(columns | dict(zip(added.names, compute(chunk[source]), strict=True)))
 
-    return map_batches(rows, apply, StructType([*carried, *added]))
+    return numbered.mapInArrow(apply, StructType([*carried.values(), *added]))
 
 
 def vocabulary_file(path: str | None, default_name: str) -> bytes:

@@ -4,10 +4,10 @@ A sequence is filled greedily with the longest pieces that fit. Its shortest pie
 unpacked pieces that fill the widened gap most tightly, if they fill more of it. An empty table gives no sequences.
 """
 
+import os
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
 from math import ceil
 
 import numpy as np
@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallybook.llm.frames import map_batches, per_worker, vocabulary_file
-from tallybook.llm.words import WordMemo, as_binary, as_lists, chunks, join_by_text, offsets_of, split_words
+from tallybook.llm.frames import numbered_columns, per_worker, vocabulary_file
+from tallybook.llm.words import WordMemo, as_binary, chunks, join_by_text, offsets_of, split_words
 from tallybook.scratch import write_table
 
 CAPACITY = 4096
 END_ID = 1
-_WORDS_PER_ENCODING = 256
 
 
 def cut_documents(
@@ -52,16 +51,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = 16_384
     """Give each ``(doc_id, piece, length)`` row a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     Pieces are dealt by hash into groups of about ``group_pieces``, which therefore have the same mix of lengths, and
-    each task packs one. Equal lengths are taken in order of id. Further columns travel along, except that
+    each is packed by itself. Equal lengths are taken in order of id. Further columns travel along, except that
     ``sequence_id`` and ``offset`` are replaced. Lengths must be from 1 to ``capacity``.
     """
     pieces = write_table(pieces.drop("sequence_id", "offset"))
     groups = max(1, ceil(pieces.count() / group_pieces))
     # A group numbers its sequences from its own number on, in steps of the number of groups.
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
-    grouped = dealt.repartitionById(groups, F.col("sequence_id").cast("int"))
-    schema = dealt.withColumn("offset", F.lit(None).cast("bigint")).schema
-    return map_batches(grouped, partial(_pack_group, capacity, groups), schema)
+    names, numbered = dealt.columns, numbered_columns(dealt)
+    return numbered.groupBy(numbered.columns[-1]).applyInArrow(
+        lambda group: _pack_group(group.rename_columns(names), capacity, groups),
+        dealt.withColumn("offset", F.lit(None).cast("bigint")).schema,
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -139,18 +140,15 @@ class _Unpacked:
 
 
 def _word_encoder(definition: bytes) -> WordMemo:
+    # A task has one core, and the tokenizer would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_PER_ENCODING):
-            some = words.slice(start, _WORDS_PER_ENCODING).to_numpy(zero_copy_only=False).tolist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return as_lists(offsets_of(sizes), np.array(ids, "<u4"))
+        encodings = tokenizer.encode_batch_fast(words.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
     return WordMemo(encode)
 
@@ -173,18 +171,15 @@ def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int)
     )
 
 
-def _pack_group(capacity: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (received := list(batches)):
-        return
-    group = pa.Table.from_batches(received).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+def _pack_group(group: pa.Table, capacity: int, groups: int) -> pa.Table:
+    group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
     bins = best_two_fit(group["length"].to_numpy().tolist(), capacity)
     group = group.take(np.concatenate(bins))
     sizes = [len(content) for content in bins]
     number = np.repeat(np.arange(len(bins)), sizes)
     before = offsets_of(group["length"].to_numpy())
-    yield from (
+    return (
         group.drop_columns("sequence_id")
         .append_column("sequence_id", [group["sequence_id"].to_numpy() + number * groups])
         .append_column("offset", [before[:-1] - before[offsets_of(sizes)[number]]])
-        .to_batches()
     )
