@@ -4,7 +4,7 @@ Each table of Pagh's "Locality-sensitive Hashing without False Negatives" (2016)
 one mask. However the differing bits of a close pair lie, some mask avoids them all, and there the pair collides.
 
 A null text or one without words has fingerprint 0 and links like any other. Only distinct fingerprints are searched,
-so copies and repeated rows cost nothing extra.
+so copies and repeated rows cost nothing extra. Texts of any length are read in full, and an empty table stays empty.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ RADIUS = 4
 BUCKET_SIZE = 1024
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_PLACINGS_PER_TASK = 1 << 22
 
 
 def label_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -83,12 +84,12 @@ def close_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: int
     No task compares more than ``bucket_size`` fingerprints with each other. Those of a fuller bucket agree on its
     mask, so covering the remaining bits divides it further and still loses no pair.
     """
-    spark = fingerprints.sparkSession
-    members, masks, links = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
-    while masks:
-        families = pa.table({"mask": masks, "family": [covering_masks(radius, mask) for mask in masks]})
+    spark, links = fingerprints.sparkSession, []
+    members = fingerprints.withColumn("family", F.lit(covering_masks(radius)).cast("array<bigint>"))
+    while True:
+        tasks = max(spark.sparkContext.defaultParallelism, (members.count() << radius + 1) // _PLACINGS_PER_TASK)
         placed = (
-            members.join(broadcast_if_small(spark.createDataFrame(families)), "mask")
+            members.repartition(tasks, "fingerprint")
             .select("fingerprint", F.explode("family").alias("mask"))
             .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         )
@@ -97,9 +98,14 @@ def close_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: int
         buckets = lookup(placed, crowded, ["mask", "key"], "left_anti").repartition("key", "mask")
         in_order = buckets.sortWithinPartitions("key", "mask")
         links.append(in_order.mapInArrow(partial(_link_buckets, radius), "node bigint, root bigint"))
-        if masks := [row.mask for row in crowded.select("mask").distinct().collect()]:
-            members = write_table(lookup(placed, crowded, ["mask", "key"], "left_semi").drop("key"))
-    return reduce(DataFrame.union, links).distinct()
+
+        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not masks:
+            return reduce(DataFrame.union, links).distinct()
+        families = pa.table({"mask": masks, "family": [covering_masks(radius, mask) for mask in masks]})
+        crowds = lookup(placed, crowded, ["mask", "key"], "left_semi")
+        crowds = crowds.join(broadcast_if_small(spark.createDataFrame(families)), "mask")
+        members = write_table(crowds.select("fingerprint", "family"))
 
 
 def _with_groups(rows: DataFrame, radius: int) -> DataFrame:
