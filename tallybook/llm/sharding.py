@@ -40,16 +40,18 @@ def document_size() -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.001, task_bytes: int = 256 << 20
+    docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.001, task_bytes: int | None = None
 ) -> DataFrame:
     """The documents with a ``shard`` from 0 and a gapless ``slot`` in it, both rising with a string or binary key.
 
-    Each boundary misses its ideal place by at most ``tolerance`` of a shard, or by half the rows of one key if that
-    is more. A shard above ``task_bytes`` is sorted by several tasks, whose first slots the histogram gives.
+    Each boundary misses its ideal place by at most ``tolerance`` of a shard, or by half the bytes of one key if that
+    is more. A shard above ``task_bytes``, by default the size of the session's file splits, is sorted by several
+    tasks, whose first slots the histogram gives.
 
     The default key is a hash of the text, then ``doc_id``. It mixes the corpus and keeps equal texts next to each
     other; a boundary cuts through them only if the tolerance demands it. Null keys and ids come first, repeated
-    rows get a slot each, shards may stay empty, and columns named ``shard`` or ``slot`` are replaced.
+    rows get a slot each, shards may stay empty, and columns named ``shard`` or ``slot`` are replaced. No text is
+    cut, however long, and an empty table stays empty.
     """
     order, task = spare_name(docs, "order"), spare_name(docs, "task")
     keyed = docs.withColumn(order, _mixing_key() if key is None else F.coalesce(F.hex(key), F.lit("")))
@@ -57,6 +59,7 @@ def assign_shards(
 
     cells = _histogram(sizes, [""])
     shard_bytes = sum(cell.size for cell in cells) / shards
+    task_bytes = task_bytes or docs.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     per_shard = max(1, ceil(shard_bytes / task_bytes))
     goals = [
         (cut * shard_bytes / per_shard, shard_bytes * (_TASK_TOLERANCE / per_shard if cut % per_shard else tolerance))
@@ -120,6 +123,8 @@ def _array_literal(values: Sequence) -> Column:
 
 def _last_not_above(splitters: Sequence[str], key: Column) -> Column:
     """Binary search among sorted splitters, the first of which is below every key."""
-    table = _array_literal(splitters)
-    steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(_array_literal(splitters), at + step) <= key, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))]), F.lit(0), advance)
