@@ -5,15 +5,16 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.llm.words import chunks
-from tallybook.operators.ranking import top_per_group
 
 Batches = Iterator[pa.RecordBatch]
 
+_STRATUM_ROWS = 50
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
@@ -82,12 +83,16 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *inputs) -> Call
 def sample_per_class(examples: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` rows for each non-null ``label``, drawn by a hash of ``doc_id``. Small classes stay whole.
 
-    Large classes are thinned in the scan, so hardly more than the sample is shuffled.
+    Large classes are thinned in the scan, so hardly more than the sample is shuffled. The limit is then enforced in
+    many small strata, so no task gets a whole class.
     """
     sizes = examples.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("class_size"))
     draw = F.pmod(F.xxhash64("doc_id", label), F.lit(1 << 52)) / (1 << 52)
     rates = [F.lit(value) for name, size in sizes.collect() for value in (name, limit / size)]
     if not rates:
         return examples.limit(0)
-    thinned = examples.where(draw < F.create_map(*rates)[F.col(label)])
-    return top_per_group(thinned, [label], [draw], limit, "drawn").drop("drawn")
+    rate = F.create_map(*rates)[F.col(label)]
+    thinned = examples.where(draw < rate)
+    strata = max(1, limit // _STRATUM_ROWS)
+    place = F.row_number().over(Window.partitionBy(label, F.pmod(F.hash("doc_id"), F.lit(strata))).orderBy(draw))
+    return thinned.withColumn("drawn", (place <= limit // strata) | (rate >= 1)).where("drawn").drop("drawn")
