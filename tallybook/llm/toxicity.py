@@ -48,7 +48,7 @@ def train(
     examples = write_table(dealt.select("text", "confirmed").distinct())
     sizes = dict(examples.groupBy("confirmed").count().collect())
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    terms = _telling_terms(examples, sizes, max_terms) if len(sizes) == 2 else []
+    terms = _telling_terms(examples, sizes, prior, max_terms) if len(sizes) == 2 else []
     if not terms:
         return ToxicityModel([], np.zeros(0), float(np.log(prior / (1 - prior))))
 
@@ -115,8 +115,8 @@ def _terms_of_words(words: pa.Array) -> pa.ListArray:
     return as_lists(2 * runs.offsets.to_numpy(), pa.concat_arrays([runs.values, stems]).take(in_turn))
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int) -> list[str]:
-    """The terms that confirmed texts most surely use at a higher rate than unlabelled ones.
+def _telling_terms(examples: DataFrame, sizes: dict[bool, int], prior: float, max_terms: int) -> list[str]:
+    """The terms that confirmed texts most surely use at a much higher rate than unlabelled ones.
 
     A text's uses of a term weigh at most two, so that no single text can make it a feature.
     """
@@ -141,7 +141,9 @@ def _telling_terms(examples: DataFrame, sizes: dict[bool, int], max_terms: int)
     )
     toxic, others = F.col("toxic"), F.col("all") - F.col("toxic")
     evidence = 2 * (fit(toxic, sizes[True]) + fit(others, sizes[False]) - fit(toxic + others, sum(sizes.values())))
-    telling = rates.where((toxic / sizes[True] > others / sizes[False]) & (evidence >= _MIN_EVIDENCE))
+    # Many examples make even a slight difference sure. A term of toxic texts alone has a lift of 1 / prior.
+    lift = min(2.0, prior**-0.5)
+    telling = rates.where((toxic / sizes[True] > lift * others / sizes[False]) & (evidence >= _MIN_EVIDENCE))
     return [row.term for row in telling.orderBy(F.round(evidence, 6).desc(), "term").limit(max_terms).collect()]
 
 
