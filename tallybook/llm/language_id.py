@@ -33,6 +33,8 @@ _LETTER = r"\p{L}"
 _UNKNOWN, _SEPARATOR = "\t", "\n"
 # Shares of a language's distribution that go to that of all languages, and to all pieces alike.
 _POOLED, _UNIFORM = 0.02, 0.001
+# Little training text, or a short text, is little ground to call a text foreign. So much more is taken as neutral.
+_NEUTRAL_PIECES, _NEUTRAL_CHARACTERS = 100, 16
 
 
 @dataclass(frozen=True)
@@ -65,30 +67,41 @@ def train(docs: DataFrame, max_docs: int = 2000, iterations: int = 3, model_path
         uses = np.zeros_like(log_probabilities)
         uses.flat[summed[0].to_numpy()] = summed[1].to_numpy()
         shares = uses / uses.sum(axis=0)
-        smoothing = _POOLED * shares.mean(axis=1, keepdims=True) + _UNIFORM / len(pieces)
-        log_probabilities = np.log((1 - _POOLED - _UNIFORM) * shares + smoothing)
+        pooled = (1 - _POOLED) * shares + _POOLED * shares.mean(axis=1, keepdims=True)
+        uniform = max(_UNIFORM, _NEUTRAL_PIECES / (_NEUTRAL_PIECES + uses.sum()))
+        log_probabilities = np.log((1 - uniform) * pooled + uniform / len(pieces))
     return LanguageModel(pieces, languages, log_probabilities)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score``, its posterior probability if all languages are equally likely.
 
+    That score only weighs the learned languages against each other, and may be high for a text in none of them.
+    ``familiarity`` tells those apart: the log10, per character, of how much likelier the text is in ``lang_pred`` than
+    if all pieces were equally likely. It is about -1 for other scripts and for noise.
+
     Every text is read in full, and ties go to the first language by name. A null text, one without a letter, or any
-    text under a model without languages is ``und`` with score 0.
+    text under a model without languages is ``und``, with 0 for both numbers.
     """
-    return map_column(docs, "text", _predictor(docs, model), "lang_pred string, score double")
+    return map_column(docs, "text", _predictor(docs, model), "lang_pred string, score double, familiarity double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose language is identified with at least ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = -0.5
+) -> DataFrame:
+    """The rows, with all their columns, to which ``identify`` gives at least ``min_score`` and ``min_familiarity``.
 
     A model without languages has no ground to reject a text, and keeps all that have a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))
     predict, verdict = _predictor(docs, model), spare_name(docs, "identified")
-    judged = map_column(docs, "text", lambda texts: [predict(texts)[1] >= min_score], f"{verdict} boolean", keep=True)
-    return judged.where(verdict).drop(verdict)
+
+    def judge(texts: pa.Array) -> list[np.ndarray]:
+        _, score, familiarity = predict(texts)
+        return [(score >= min_score) & (familiarity >= min_familiarity)]
+
+    return map_column(docs, "text", judge, f"{verdict} boolean", keep=True).where(verdict).drop(verdict)
 
 
 class PieceFinder:
@@ -180,19 +193,23 @@ def _word_scorer(pieces: list[str], log_probabilities: np.ndarray) -> WordMemo:
     return WordMemo(likelihoods)
 
 
-def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray]]:
-    scorer = per_worker(docs.sparkSession, _word_scorer, model.pieces, model.log_probabilities)
-    languages = model.languages
+def _predictor(docs: DataFrame, model: LanguageModel) -> Callable[[pa.Array], tuple[pa.Array, np.ndarray, np.ndarray]]:
+    uniform = np.full(len(model.pieces), -np.log(len(model.pieces)))
+    log_probabilities = np.column_stack([model.log_probabilities, uniform])
+    scorer, languages = per_worker(docs.sparkSession, _word_scorer, model.pieces, log_probabilities), model.languages
 
-    def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def predict(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         if not languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), np.zeros(len(texts))
         words = _words_of(texts)
-        by_word = scorer()(words.values).flatten().to_numpy().reshape(-1, len(languages))
-        by_text = sum_runs(words.offsets.to_numpy(), by_word)
-        posterior = 1 / np.exp(by_text - by_text.max(axis=1, keepdims=True)).sum(axis=1)
-        lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
+        by_word = scorer()(words.values).flatten().to_numpy().reshape(-1, len(languages) + 1)
+        by_text, by_chance = np.hsplit(sum_runs(words.offsets.to_numpy(), by_word), [len(languages)])
+        greatest = by_text.max(axis=1, keepdims=True)
+        posterior = 1 / np.exp(by_text - greatest).sum(axis=1)
+        characters = pc.utf8_length(texts).fill_null(0).to_numpy() + _NEUTRAL_CHARACTERS
+        familiarity = (greatest - by_chance)[:, 0] / np.log(10) / characters
+        lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         best = pa.array(languages).take(by_text.argmax(axis=1))
-        return pc.if_else(lettered, best, UNDETERMINED), posterior * lettered.to_numpy(zero_copy_only=False)
+        return pc.if_else(lettered, best, UNDETERMINED), posterior * lettered, np.where(lettered, familiarity, 0.0)
 
     return predict

@@ -62,3 +62,14 @@ def test_without_any_language_every_text_is_undetermined_and_none_with_a_letter_
     model = language_id.train(docs)
     assert rows(language_id.identify(docs, model), "lang_pred", "score") == [("und", 0)] * 2
     assert rows(language_id.keep_identified(docs, model), "doc_id") == [(1,)]
+
+
+def test_other_scripts_and_noise_are_rejected_but_unseen_documents_and_quotations_stay(spark):
+    sample = sample_rows()
+    model = language_id.train(documents(spark, sample[200:]))
+    # The last of these is keyboard noise, made up for the test.
+    foreign = ["Это текст о погоде и о жизни. " * 40, "这是一段关于天气的文字。" * 40, "qzxv jkqw xqzt wvvk " * 40]
+    longest = max((doc["text"] for doc in sample[:200]), key=len)
+    known = [*(doc["text"] for doc in sample[:200]), f"{longest} {foreign[0]}", "The committee met again yesterday."]
+    docs = with_clashing_columns(documents(spark, enumerate([*known, *foreign])), "familiarity")
+    assert rows(language_id.keep_identified(docs, model, min_score=0), "doc_id") == [(n,) for n in range(len(known))]
