@@ -49,7 +49,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     claim = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.col(name).alias("name"))
     grouped = _with_groups(named.select(claim.alias("claim"), fingerprint(shingle_words).alias("fingerprint")), radius)
     winners = grouped.groupBy("group").agg(F.min("claim")["name"].alias(name)).select(name)
-    return top_per_group(named.join(winners, name, "left_semi"), [name], [name], 1, place).drop(name, place)
+    # Repeats of a row are cut to one per task before the shuffle, which the join then reuses.
+    return top_per_group(named, [name], [name], 1, place).join(winners, name, "left_semi").drop(name, place)
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:

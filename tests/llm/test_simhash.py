@@ -9,7 +9,7 @@ import xxhash
 from tallybook.llm.queries import near_copies
 from tallybook.llm.simhash import close_links, covering_masks, drop_near_copies, label_near_copies
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, sample_rows, with_clashing_columns
-from tests.support import data_folder, frame, rows, session_settings
+from tests.support import data_folder, frame, plan_of, rows, session_settings
 
 
 def _fingerprint(text: str | None) -> int:
@@ -67,3 +67,11 @@ def test_odd_rows_are_labelled_and_one_of_each_group_stays(spark):
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "name") == [(doc_id, "name") for doc_id in (None, 0, 3, 4, 5, 6, 7, 50)]
+
+
+def test_a_much_repeated_row_is_thinned_before_texts_are_shuffled(spark):
+    docs = documents(spark, [(None, "the same nameless row")] * 500 + [(1, "another text")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_copies(docs)
+        assert "row_number(), 1, Partial" in plan_of(kept)
+        assert rows(kept, "doc_id") == [(None,), (1,)]
