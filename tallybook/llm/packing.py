@@ -12,12 +12,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallybook.llm.frames import numbered_columns, per_worker, vocabulary_file
+from tallybook.llm.frames import numbered_columns, per_worker, spare_name, vocabulary_file
 from tallybook.llm.words import WordMemo, as_binary, chunks, join_by_text, offsets_of, split_words
+from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.scratch import write_table
 
 CAPACITY = 4096
@@ -54,10 +55,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = 16_384
     each is packed by itself. Equal lengths are taken in order of id. Further columns travel along, except that
     ``sequence_id`` and ``offset`` are replaced. Lengths must be from 1 to ``capacity``.
     """
-    pieces = write_table(pieces.drop("sequence_id", "offset"))
-    groups = max(1, ceil(pieces.count() / group_pieces))
     # A group numbers its sequences from its own number on, in steps of the number of groups.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)))
+    dealt, groups = _deal(pieces.drop("sequence_id", "offset"), group_pieces)
     names, numbered = dealt.columns, numbered_columns(dealt)
     return numbered.groupBy(numbered.columns[-1]).applyInArrow(
         lambda group: _pack_group(group.rename_columns(names), capacity, groups),
@@ -171,6 +170,25 @@ def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int)
     )
 
 
+def _deal(pieces: DataFrame, group_pieces: int) -> tuple[DataFrame, int]:
+    """The pieces with their group as a last column ``sequence_id``, and the number of groups.
+
+    A null or much repeated id would crowd a group, so the pieces of such a group are dealt again one by one.
+    """
+
+    def group_of(*key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(groups))
+
+    row, crowded = spare_name(pieces, "row"), spare_name(pieces, "crowded")
+    pieces = write_table(pieces.withColumn(row, F.monotonically_increasing_id()))
+    groups = max(1, ceil(pieces.count() / group_pieces))
+    dealt = pieces.withColumn("sequence_id", group_of("doc_id", "piece", "length"))
+    crowds = dealt.groupBy("sequence_id").agg((F.count("*") > 2 * group_pieces).alias(crowded)).where(crowded)
+    marked = lookup(dealt, broadcast_if_small(crowds), ["sequence_id"], "left")
+    evened = F.when(F.col(crowded), group_of(row)).otherwise(F.col("sequence_id"))
+    return marked.withColumn("sequence_id", evened).drop(row, crowded), groups
+
+
 def _pack_group(group: pa.Table, capacity: int, groups: int) -> pa.Table:
     group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
     bins = best_two_fit(group["length"].to_numpy().tolist(), capacity)

@@ -90,3 +90,11 @@ def test_sequences_from_several_groups_give_back_every_odd_row(spark):
         for doc_id, (start, end) in zip(doc_ids, itertools.pairwise([*offsets, 128]))
     ]
     assert Counter(unpacked) == Counter((piece[0], piece[4]) for piece in _pieces(odd, 128))
+
+
+def test_a_third_of_all_pieces_under_one_id_crowds_no_group(spark):
+    pieces = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "5L AS length")
+    packed = pack(with_clashing_columns(pieces, "crowded"), 10, group_pieces=200).toArrow()
+    group_sizes = Counter(sequence % 30 for (sequence,) in rows(packed, "sequence_id"))
+    assert group_sizes.total() == 6000 and max(group_sizes.values()) <= 400
+    assert len(_sequence_lengths(packed, 10)) <= 3000 + 15
