@@ -18,7 +18,7 @@ from tallybook.llm import (
 )
 from tallybook.llm.frames import row_key, text_or_empty
 from tallybook.llm.pii_labelers import BASE_KINDS
-from tallybook.operators.joins import broadcast_if_small
+from tallybook.operators.joins import broadcast_if_small, lookup
 
 TOXIC_FROM = 0.3
 
@@ -50,7 +50,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenized = lm_scoring.tokenize(docs)
     model = lm_scoring.train(tokenized.where("NOT held_out"))
     scores = lm_scoring.score(tokenized.select("key", "subwords"), model).dropDuplicates(["key"])
-    both = word_baseline.score(docs, counts).join(scores, "key")
+    both = lookup(word_baseline.score(docs, counts), scores, ["key"])
     return both.withColumn("train_tokens", F.lit(counts.tokens).cast("bigint")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
     )
@@ -74,7 +74,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three in four."""
     docs = _spread_documents(spark, data_dir)
     model = language_id.train(docs.where(~in_fold(2, 4)))
-    return language_id.identify(docs.select("doc_id", in_fold(2, 4).alias("held_out"), "text"), model)
+    identified = language_id.identify(docs.select("doc_id", in_fold(2, 4).alias("held_out"), "text"), model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
