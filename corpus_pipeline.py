@@ -17,7 +17,7 @@ from tallybook.scratch import write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are marked with, and keep the texts that are clearly in one of them.
 
-    Null texts and those without a letter go. A null or wrong ``lang`` is no reason to go.
+    Null texts, those without a letter and those in an unlearned script go. A null or wrong ``lang`` is no reason to go.
     """
     docs = spread(docs)
     return language_id.keep_identified(docs, language_id.train(docs))
