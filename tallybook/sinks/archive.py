@@ -11,7 +11,7 @@ from tallybook.operators.archiving import STORED_SCHEMA, adopted_rows
 from tallybook.operators.discovery import pending_files
 from tallybook.operators.inference import spread_fields
 from tallybook.sinks.store import Snapshot, Store, Table, Transaction
-from tallybook.sources.folders import Folder
+from tallybook.sources.folders import Folder, writing_on_all_cores
 from tallybook.sources.gzip_json import UNREADABLE
 from tallybook.sources.parquet_files import read_drifting
 
@@ -121,4 +121,6 @@ class Archive:
 
 def _append_rows(change: Transaction, rows: DataFrame) -> int:
     """Regrouping gives a stem one file, or a few if it is large, however many tasks parsed its log."""
-    return change.append(ROWS, rows.withColumn("revision", F.lit(change.version + 1)).hint("rebalance", "source_stem"))
+    by_stem = rows.withColumn("revision", F.lit(change.version + 1)).hint("rebalance", "source_stem")
+    with writing_on_all_cores(rows.sparkSession):
+        return change.append(ROWS, by_stem)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,20 +11,31 @@ from pyspark.sql.streaming import DataStreamReader
 
 # Unless told otherwise, Spark lists up to 10,000 paths with a task for each, which costs far more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _NAMES_PER_PAGE = 10_000
 
 
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """For opening a table of many folders."""
+    return _default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """For writing a table of many folders, whose cost lies in its files. By bytes, one task might get them all."""
+    return _default_setting(spark, _LEAST_TASK_BYTES, 1)
+
+
 @contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """For opening a table of many folders. A session that has its own setting is left alone."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
+def _default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Apply a setting within the block. A session that has its own is left alone."""
+    if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        spark.conf.unset(name)
 
 
 def open_file_stream(spark: SparkSession, read: Callable[[DataStreamReader], DataFrame]) -> DataFrame:
