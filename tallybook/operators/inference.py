@@ -28,19 +28,20 @@ def field_type_counts(lines: DataFrame) -> DataFrame:
 
 
 def spread_fields(rows: DataFrame, fields: str, reserved: Iterable[str] = ()) -> DataFrame:
-    """Replace ``fields``, a map of variants, by a column for each key, of the type that fits all its values."""
+    """Replace ``fields``, a variant object or map of variants, by a column per key, typed to fit all its values."""
     types, others = infer_field_types(rows, fields), rows.drop(fields).columns
     if not types:
         return rows.drop(fields)
     names = column_names(types, taken=[*others, *reserved])
     as_logged = ",".join(f"{quoted(field)}:{kind}" for field, kind in types.items())
-    typed = F.to_variant_object(fields).try_cast(f"struct<{as_logged}>")
+    is_object = isinstance(rows.schema[fields].dataType, VariantType)
+    typed = (F.col(fields) if is_object else F.to_variant_object(fields)).try_cast(f"struct<{as_logged}>")
     return rows.select(*others, F.inline(F.array(typed))).toDF(*others, *(names[field] for field in types))
 
 
 def infer_field_types(rows: DataFrame, fields: str) -> dict[str, str]:
-    """The column type that fits all values of each key of ``fields``, a map of variants."""
-    entries = rows.select(F.explode_outer(fields)).where(F.col("key").isNotNull())
+    """The column type that fits all values of each key of ``fields``, a variant object or map of variants."""
+    entries = rows.select(F.explode_outer(F.col(fields).cast("map<string,variant>"))).where(F.col("key").isNotNull())
     found = sorted(entries.groupBy("key").agg(F.schema_of_variant_agg("value")).collect())
     spelled = {name: _OBJECT_WORD.sub(lambda word: word[1] or "STRUCT<", kind) for name, kind in found}
     return {name: _column_type(DataType.fromDDL(kind)) for name, kind in spelled.items()}

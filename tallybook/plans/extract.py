@@ -58,7 +58,7 @@ def all_fields(lines: DataFrame) -> DataFrame:
     """One row per JSON object: the line's other columns, then a typed column for every field of any object."""
     origin = lines.drop("payload").columns
     # Only an object with a repeated key has no variant form as a whole, and is typed field by field.
-    fields = F.coalesce(F.try_parse_json("payload").cast("map<string,variant>"), typed_fields(exact_fields("payload")))
+    fields = F.coalesce(F.try_parse_json("payload"), F.to_variant_object(typed_fields(exact_fields("payload"))))
     return spread_fields(keep_objects(lines).select(*origin, fields.alias("payload")), "payload")
 
 
