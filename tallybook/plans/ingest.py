@@ -16,6 +16,7 @@ from tallybook.scratch import materialize, temporary_table
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.store import Store, Table
 from tallybook.sinks.totals import TotalsTarget
+from tallybook.sources.folders import parsing_in_even_tasks
 from tallybook.sources.gzip_json import UNREADABLE
 from tallybook.sources.landing import LandingFolder, collect_names, name_table
 
@@ -73,7 +74,7 @@ def run_increment(
 
     pending = [file.file_name for file in work]
     judged = judge_lines(landing.read_values(pending) if free_framing else landing.read_lines(pending))
-    with temporary_table(judged if totals else judged.drop("fields")) as lines:
+    with parsing_in_even_tasks(spark), temporary_table(judged if totals else judged.drop("fields")) as lines:
 
         def part(names: list[str]) -> tuple[DataFrame, DataFrame]:
             files = name_table(spark, names)
@@ -142,7 +143,8 @@ def load_folder(
         return 0
     # Each damaged file rides along as a group of its own, so the logs are read once.
     values = landing.read_values(names).withColumn("file_name", F.when(F.col("kind") == UNREADABLE, F.col("file_name")))
-    rollup = materialize(roll_up(to_impressions(parse_lines(values), "file_name", "kind"), "file_name", "kind"))
+    with parsing_in_even_tasks(spark):
+        rollup = materialize(roll_up(to_impressions(parse_lines(values), "file_name", "kind"), "file_name", "kind"))
     with Store(spark, quarantine_folder).transaction() as quarantine:
         damaged = quarantine.replace(UNREADABLE_FILES, rollup.dropna(subset="file_name").hint("rebalance"))
     readable = name_table(spark, names).join(quarantine.read(UNREADABLE_FILES), "file_name", "left_anti")

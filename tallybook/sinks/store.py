@@ -13,7 +13,7 @@ nothing is overwritten or deleted. A store has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from copy import deepcopy
 from dataclasses import dataclass
 from itertools import count as count_up
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.basics import quoted
-from tallybook.sources.folders import Folder, one_listing_task_per_core
+from tallybook.sources.folders import Folder, one_listing_task_per_core, writing_on_all_cores
 from tallybook.sources.tables import empty_table
 
 UNDATED = "undated"
@@ -167,7 +167,8 @@ class Transaction(Snapshot):
             # Rebalancing gives each partition files of even size, however many rows it has.
             rows, divided_by = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART), [_PART]
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=divided_by)
+        with writing_on_all_cores(rows.sparkSession) if divided_by else nullcontext():
+            rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=divided_by)
         count = written.get["rows"]
         if table.partition is None:
             return {_WHOLE: folder} if count else {}, count

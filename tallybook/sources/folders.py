@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 # Unless told otherwise, Spark lists up to 10,000 paths with a task for each, which costs far more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+# Parsing this many compressed bytes takes about as long as opening a file in an object store.
+_LOG_OPEN_BYTES = 16 << 10
 _NAMES_PER_PAGE = 10_000
 
 
@@ -20,6 +23,11 @@ def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[Non
     return _default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
+def parsing_in_even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """For scanning gzip logs, whose cost lies in their bytes. By number of files, one task gets all the largest."""
+    return _default_setting(spark, _OPEN_COST, _LOG_OPEN_BYTES)
+
+
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """For writing a table of many folders, whose cost lies in its files. By bytes, one task might get them all."""
     return _default_setting(spark, _LEAST_TASK_BYTES, 1)

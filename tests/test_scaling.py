@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job survives large and skewed data."""
 
+import random
 import re
 import subprocess
 import sys
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from tallybook.functions import vietnamese
 from tallybook.operators.cleaning import clean_lines
@@ -17,8 +19,11 @@ from tallybook.plans.extract import strict_file_check
 from tallybook.reports.delivery import arrival_curve
 from tallybook.reports.searches import top_terms_daily
 from tallybook.scratch import new_folder, shared_folder
+from tallybook.sinks.store import Store, Table
+from tallybook.sources.folders import parsing_in_even_tasks
+from tallybook.sources.landing import LandingFolder
 from tallybook.sources.tables import read_table, use_all_cores
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, rows, session_settings, write_log
 
 
 def test_the_rollup_parses_in_one_place_and_combines_before_its_only_shuffle(spark, odd_folder):
@@ -74,6 +79,27 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     assert use_all_cores(scan, "id") is scan
 
 
+def test_the_largest_logs_do_not_share_a_task(spark, tmp_path):
+    rng, names = random.Random(3), [f"{number}.json.gz" for number in range(24)]
+    for number, name in enumerate(names):
+        write_log(tmp_path, name, *({"track_id": rng.randbytes(100).hex()} for _ in range(2000 if number < 4 else 1)))
+    with parsing_in_even_tasks(spark):
+        lines = LandingFolder(spark, str(tmp_path)).read_lines(names)
+        per_task = [count for (count,) in rows(lines.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 8020
+    assert max(per_task) <= 2020 + 8000 / spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_small_partitions_are_written_by_several_tasks_as_one_file_each(spark, tmp_path):
+    table = Table("days", "id bigint", partition=lambda: (F.col("id") % 12).cast("string"))
+    with Store(spark, str(tmp_path)).transaction() as change:
+        assert change.append(table, spark.range(600)) == 600
+    files = list(tmp_path.rglob("part-*.parquet"))
+    assert len(files) == len({file.parent for file in files}) == 12
+    assert len({file.name.split("-")[1] for file in files}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_worker_code_runs_where_the_package_is_not_installed(spark, tmp_path):
     shipped = cloudpickle.dumps(partial(vietnamese._fold, "Bún Đậu"))
     program = "import pickle, sys; sys.modules['tallybook'] = None; print(pickle.load(sys.stdin.buffer)())"
