@@ -14,6 +14,7 @@ from tallybook.operators.discovery import describe_files
 from tallybook.plans.ingest import load_folder, names_of_slots, run_increment
 from tallybook.plans.maintain_archive import repair_archive
 from tallybook.plans.purge import purge_tracks, superseded_paths
+from tallybook.session import session_builder
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.database import DatabaseTotals
 from tallybook.sinks.totals import ParquetTotals, TotalsTarget
@@ -147,4 +148,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallybook").setLevel(logging.INFO)
-    args.action(SparkSession.builder.appName("tallybook").getOrCreate(), args)
+    args.action(session_builder().getOrCreate(), args)

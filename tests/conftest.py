@@ -1,7 +1,7 @@
 import pytest
-from pyspark.sql import SparkSession
 
 from tallybook.plans.ingest import run_increment
+from tallybook.session import session_builder
 from tallybook.sinks.archive import Archive
 from tallybook.sinks.totals import ParquetTotals
 from tests.odd_tables import odd_tables
@@ -12,7 +12,8 @@ from tests.support import rows, write_tables
 def spark():
     """A session in a zone that changes to summer time within the test data, which no result may notice."""
     return (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
