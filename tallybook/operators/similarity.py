@@ -1,14 +1,16 @@
 """Finding a similar set for each set, without comparing everything with everything.
 
 MinHash bands put sets into buckets. The sets of every bucket are lined up, each tries its few neighbours, and each
-such pair is checked on the whole sets. The work is therefore linear however full a bucket is. Two things keep popular
+such pair is checked on the whole sets. That work is linear however full a bucket is. Two things keep popular
 items from hiding a partner in a crowd: equal sets pair up beforehand and are placed only once, and a line is ordered
 by one of each set's rarer items, so that sets which share it stand together.
+
+Every set that is still alone then goes through an exact prefix filter, so a set that has a partner always gets one.
 """
 
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import wide_hash
@@ -20,6 +22,7 @@ from tallybook.scratch import materialize, write_table
 MIN_SIMILARITY = 0.5
 _BANDS, _HASHES_PER_BAND = 48, 4
 _NEIGHBOURS = 4
+_SETS_PER_BLOCK = 256
 
 
 def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
@@ -29,7 +32,10 @@ def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
     placed = write_table(_min_hash_buckets(members.join(unlike, "name", "left_semi")))
     shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
     alike = _confirmed(_neighbours(lookup(placed, shared_buckets, ["bucket"], "left_semi")), members)
-    found = found.union(alike.selectExpr("stack(2, name, other, other, name)", "similarity"))
+    found = write_table(found.union(alike.selectExpr("stack(2, name, other, other, name)", "similarity")))
+    prefixes = write_table(_prefixes(members.join(unlike, "name", "left_semi")))
+    alone = prefixes.join(found, "name", "left_anti")
+    found = found.union(_confirmed(_possible_partners(alone, prefixes), members))
     best = found.groupBy("name").agg(F.max(F.struct("similarity", "other")).alias("best"))
     return best.select("name", "best.other", "best.similarity")
 
@@ -80,6 +86,49 @@ def _neighbours(placed: DataFrame) -> DataFrame:
     return lined_up.withColumn("place", following).join(others, ["bucket", "place"])
 
 
+def _prefixes(members: DataFrame) -> DataFrame:
+    """``(name, size, item, rest)`` for each item that can be the rarest which a set shares with a similar one.
+
+    ``rest`` counts the item and the set's more common ones, and so is the most that such a pair can share.
+    """
+    whole_set = Window.partitionBy("name")
+    ranked = lookup(members, members.groupBy("item").count(), ["item"]).select(
+        "*",
+        F.count("*").over(whole_set).alias("size"),
+        F.row_number().over(whole_set.orderBy(F.desc("count"), "item")).alias("rest"),
+    )
+    return ranked.where((F.col("count") > 1) & (F.col("rest") >= MIN_SIMILARITY * F.col("size"))).drop("count")
+
+
+def _possible_partners(seekers: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pair the prefixes of ``seekers`` with those of every other set that can be similar enough.
+
+    An item's sets are split into blocks on both sides, and each pair of blocks is a join key of its own.
+    """
+    keys = ["item", "seeker_is_smaller"]
+
+    def in_roles(sets: DataFrame, seeking: bool) -> DataFrame:
+        # The smaller set of a pair must share more of its items, so crowds that are alike only in part never meet.
+        as_smaller = sets.where((1 + MIN_SIMILARITY) * F.col("rest") >= 2 * MIN_SIMILARITY * F.col("size"))
+        return as_smaller.withColumn(keys[1], F.lit(seeking)).union(sets.withColumn(keys[1], F.lit(not seeking)))
+
+    def in_blocks(sets: DataFrame, own: str, opposite: str) -> DataFrame:
+        placed = lookup(sets, blocks, keys).withColumn(own, F.pmod(F.xxhash64("name"), F.col(own)))
+        return placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+
+    seekers, others = in_roles(seekers, True), in_roles(prefixes, False)
+    needed = F.ceil(F.count("*") / _SETS_PER_BLOCK)
+    across, down = seekers.groupBy(keys).agg(needed.alias("across")), others.groupBy(keys).agg(needed.alias("down"))
+    blocks = write_table(across.join(down, keys))
+    renamed = {"name": "other", "size": "other_size", "rest": "other_rest"}
+    others = in_blocks(others, "down", "across").withColumnsRenamed(renamed)
+    # A broadcast would leave the blocks in the few tasks that read them.
+    pairs = in_blocks(seekers, "across", "down").join(others.hint("merge"), [*keys, "across", "down"])
+    shared = F.least("rest", "other_rest")
+    can_reach = shared >= MIN_SIMILARITY * (F.col("size") + F.col("other_size") - shared)
+    return pairs.where((F.col("name") != F.col("other")) & can_reach)
+
+
 def _confirmed(proposals: DataFrame, members: DataFrame) -> DataFrame:
     """The proposed pairs that are similar enough, with their exact similarity."""
     sizes_allow = F.least("size", "other_size") >= MIN_SIMILARITY * F.greatest("size", "other_size")

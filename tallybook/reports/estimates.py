@@ -108,7 +108,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synonyms(records: DataFrame, min_dishes: int = 5) -> DataFrame:
-    """For each term with enough dishes, another whose dishes are at least half the same, if one is found."""
+    """For each term with enough dishes, another whose dishes are at least half the same, if there is one."""
     members = searched_dishes(records).toDF("name", "item").distinct()
     return similar_sets(members, min_dishes).toDF("term", "other_term", "similarity")
 

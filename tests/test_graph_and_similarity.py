@@ -150,6 +150,29 @@ def test_a_set_finds_its_only_partner_in_a_crowd(spark):
     _assert_partners(rows(similar_sets(frame(spark, "name string, item bigint", members), 5)), members)
 
 
+def test_thousands_of_spokes_all_find_their_one_hub(spark):
+    spokes = {f"spoke{n}": [*range(-6, 0), *range(4 * n, 4 * n + 4)] for n in range(3000)}
+    members = [(name, item) for name, items in (spokes | {"hub": range(-6, 0)}).items() for item in items]
+    hub, *found = rows(similar_sets(frame(spark, "name string, item bigint", members), 5))
+    assert len(found) == len(spokes)
+    assert found == sorted((name, "hub", 0.6) for name in spokes)
+    assert hub[::2] == ("hub", 0.6) and hub[1] in spokes
+
+
+def test_every_set_with_a_partner_gets_one_even_without_neighbours(spark, monkeypatch):
+    no_pairs = frame(spark, "name string, size bigint, other string, other_size bigint", [])
+    monkeypatch.setattr("tallybook.operators.similarity._neighbours", lambda placed: no_pairs)
+    monkeypatch.setattr("tallybook.operators.similarity._SETS_PER_BLOCK", 7)
+    rng = random.Random(12)
+    sets = {f"set{n}": {0, *rng.sample(range(1, 40), rng.randint(3, 14))} for n in range(300)}
+    sets |= {"half": set(range(100, 105)), "whole": set(range(100, 110)), "twin": set(range(100, 110))}
+    members = [(name, item) for name, items in sets.items() for item in items]
+    found = rows(similar_sets(frame(spark, "name string, item bigint", members), 5))
+    _assert_partners(found, members)
+    pairs = itertools.permutations([name for name, items in sets.items() if len(items) >= 5], 2)
+    assert {row[0] for row in found} == {a for a, b in pairs if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+
+
 def _assert_top_partners(spark, baskets: list[set[int]]) -> None:
     members = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     holds = np.zeros((len(baskets), max(map(max, baskets)) + 1))
