@@ -6,9 +6,11 @@ unpacked pieces that fill the widened gap most tightly, if they fill more of it.
 
 import os
 from bisect import bisect_right, insort
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from tokenizers import Tokenizer
 from tallybook.llm.frames import numbered_columns, per_worker, spare_name, vocabulary_file
 from tallybook.llm.words import WordMemo, as_binary, chunks, join_by_text, offsets_of, split_words
 from tallybook.operators.joins import broadcast_if_small, lookup
+from tallybook.operators.ranking import number_in_order
 from tallybook.scratch import write_table
 
 CAPACITY = 4096
@@ -52,16 +55,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = 16_384
     """Give each ``(doc_id, piece, length)`` row a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     Pieces are dealt by hash into groups of about ``group_pieces``, which therefore have the same mix of lengths, and
-    each is packed by itself. Equal lengths are taken in order of id. Further columns travel along, except that
+    each is packed by itself. They are then packed again together, so there are never more sequences than best-two-fit
+    needs for all pieces at once. Equal lengths are taken in order of id. Further columns travel along, except that
     ``sequence_id`` and ``offset`` are replaced. Lengths must be from 1 to ``capacity``.
     """
     # A group numbers its sequences from its own number on, in steps of the number of groups.
     dealt, groups = _deal(pieces.drop("sequence_id", "offset"), group_pieces)
     names, numbered = dealt.columns, numbered_columns(dealt)
-    return numbered.groupBy(numbered.columns[-1]).applyInArrow(
+    packed = numbered.groupBy(numbered.columns[-1]).applyInArrow(
         lambda group: _pack_group(group.rename_columns(names), capacity, groups),
         dealt.withColumn("offset", F.lit(None).cast("bigint")).schema,
     )
+    return _pack_across_groups(write_table(packed), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -83,41 +88,60 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Bins of indexes into ``lengths``."""
     if not all(0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
-    unpacked, bins = _Unpacked(lengths), []
+    waiting = defaultdict(list)
+    for index in reversed(range(len(lengths))):
+        waiting[lengths[index]].append(index)
+    layouts = _layouts(Counter(lengths), capacity)
+    return [[waiting[length].pop() for length in content] for content, repeats in layouts for _ in range(repeats)]
+
+
+def _layouts(counts: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
+    """Best-two-fit on the number of pieces of each length: a bin's lengths, and how many bins in a row have them.
+
+    A layout repeats until one of its lengths runs short, so the work depends on the capacity and not on the counts.
+    """
+    unpacked, layouts = _Unpacked(counts), []
     while unpacked.lengths:
-        content, gap = [], capacity
+        content, gap, replaced = [], capacity, 0
         while length := unpacked.longest_within(gap):
             content.append(unpacked.take(length))
             gap -= length
-        shortest = lengths[content[-1]]
         if gap and len(content) > 1:
-            pair = unpacked.tightest_pair(gap + shortest)
-            if sum(pair) > shortest:
+            pair = unpacked.tightest_pair(gap + content[-1])
+            if sum(pair) > content[-1]:
                 replaced = content.pop()
                 content.extend(map(unpacked.take, pair))
-                unpacked.put(replaced, shortest)
-        bins.append(content)
-    return bins
+        layouts.append((content, 1 + unpacked.take_repeatedly(content)))
+        if replaced:
+            unpacked.put(replaced)
+    return layouts
 
 
 class _Unpacked:
     """Waiting pieces by length. There are no more ``lengths`` than the capacity, however many pieces wait."""
 
-    def __init__(self, lengths: Sequence[int]):
-        self.lengths: list[int] = []
-        self._waiting: dict[int, list[int]] = defaultdict(list)
-        for index in reversed(range(len(lengths))):
-            self.put(index, lengths[index])
+    def __init__(self, counts: Mapping[int, int]):
+        self.lengths = sorted(counts)
+        self._waiting = dict(counts)
 
-    def put(self, index: int, length: int) -> None:
+    def put(self, length: int) -> None:
         if not self._waiting[length]:
             insort(self.lengths, length)
-        self._waiting[length].append(index)
+        self._waiting[length] += 1
 
-    def take(self, length: int) -> int:
-        if len(self._waiting[length]) == 1:
+    def take(self, length: int, copies: int = 1) -> int:
+        self._waiting[length] -= copies
+        if copies and not self._waiting[length]:
             self.lengths.remove(length)
-        return self._waiting[length].pop()
+        return length
+
+    def take_repeatedly(self, content: Sequence[int]) -> int:
+        """Take pieces of all these lengths as often as there are enough, and tell how often."""
+        needed = Counter(content)
+        times = min(self._waiting[length] // copies for length, copies in needed.items())
+        for length, copies in needed.items():
+            self.take(length, times * copies)
+        return times
 
     def longest_within(self, gap: int) -> int:
         fitting = bisect_right(self.lengths, gap)
@@ -132,7 +156,7 @@ class _Unpacked:
             if short + long > gap:
                 high = bisect_right(self.lengths, gap - short) - 1
                 continue
-            if short + long > filled and (low < high or len(self._waiting[short]) > 1):
+            if short + long > filled and (low < high or self._waiting[short] > 1):
                 best, filled = (long, short), short + long
             low += 1
         return best
@@ -201,3 +225,56 @@ def _pack_group(group: pa.Table, capacity: int, groups: int) -> pa.Table:
         .append_column("sequence_id", [group["sequence_id"].to_numpy() + number * groups])
         .append_column("offset", [before[:-1] - before[offsets_of(sizes)[number]]])
     )
+
+
+def _pack_across_groups(packed: DataFrame, capacity: int) -> DataFrame:
+    """Pack the underfilled sequences once more, or all of them, whichever saves more sequences.
+
+    Full sequences may hold the short pieces that another group lacked. A plan is made from the count of each length
+    alone, so any number of pieces can take part.
+    """
+
+    def plan(kept: DataFrame) -> tuple:
+        loose = lookup(packed, kept, ["sequence_id"], "left_anti")
+        counts = dict(loose.groupBy("length").count().collect())
+        layouts = _layouts(counts, capacity)
+        return kept.count() + sum(repeats for _, repeats in layouts), kept, loose, counts, layouts
+
+    sequences = write_table(packed.groupBy("sequence_id").agg(F.sum("length").alias("filled")))
+    full = sequences.where(F.col("filled") == capacity).select("sequence_id")
+    needed, kept, loose, counts, layouts = min(plan(full), plan(full.limit(0)), key=itemgetter(0))
+    if needed >= sequences.count():
+        return packed
+
+    order, place, slot_name = (spare_name(packed, name) for name in ("order", "place", "slot"))
+    keyed = loose.withColumn(order, F.struct("length", "doc_id", "piece", "sequence_id", "offset"))
+    first_id = packed.agg(F.max("sequence_id")).first()[0] + 1
+    slots = packed.sparkSession.createDataFrame(_slots(layouts, counts, first_id))
+    slot = F.col(slot_name)
+    nth = F.col(place) - slot["place"]
+    fits = (F.col("length") == slot["length"]) & (nth >= 0) & (nth < slot["copies"] * slot["repeats"])
+    moved = (
+        number_in_order(keyed, order, place)
+        .join(F.broadcast(slots.select(F.struct("*").alias(slot_name))), fits)
+        .withColumn("sequence_id", slot["sequence_id"] + F.floor(nth / slot["copies"]))
+        .withColumn("offset", slot["offset"] + nth % slot["copies"] * slot["length"])
+    )
+    return lookup(packed, kept, ["sequence_id"], "left_semi").union(moved.drop(order, place, slot_name))
+
+
+def _slots(layouts: Sequence[tuple[list[int], int]], counts: Mapping[int, int], sequence_id: int) -> pa.Table:
+    """Where pieces go that are numbered from 1 in order of length.
+
+    Those from ``place`` on fill ``repeats`` sequences from ``sequence_id`` on, ``copies`` in each from ``offset`` on.
+    """
+    lengths, slots = sorted(counts), []
+    places = dict(zip(lengths, accumulate((counts[length] for length in lengths), initial=1)))
+    for content, repeats in layouts:
+        offset = 0
+        for length, equals in groupby(content):
+            copies = len(list(equals))
+            slots.append((length, places[length], copies, repeats, sequence_id, offset))
+            places[length] += copies * repeats
+            offset += copies * length
+        sequence_id += repeats
+    return pa.table(list(np.array(slots).T), names=["length", "place", "copies", "repeats", "sequence_id", "offset"])

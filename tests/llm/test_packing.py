@@ -12,7 +12,7 @@ from tallybook.llm.frames import vocabulary_file
 from tallybook.llm.packing import assemble_sequences, best_two_fit, cut_documents, pack
 from tallybook.llm.queries import packed_pieces
 from tests.llm.support import ODD_ROWS, documents, sample_rows, with_clashing_columns
-from tests.support import data_folder, rows
+from tests.support import data_folder, frame, rows
 
 
 def _pieces(docs, capacity: int) -> list[tuple]:
@@ -98,3 +98,14 @@ def test_a_third_of_all_pieces_under_one_id_crowds_no_group(spark):
     group_sizes = Counter(sequence % 30 for (sequence,) in rows(packed, "sequence_id"))
     assert group_sizes.total() == 6000 and max(group_sizes.values()) <= 400
     assert len(_sequence_lengths(packed, 10)) <= 3000 + 15
+
+
+@pytest.mark.parametrize(("lengths", "fewest"), [([5], 300), ([3], 200), ([7, 2], 300)])
+def test_underfilled_sequences_of_all_groups_are_packed_together(spark, lengths, fewest):
+    given = [(n, 0, lengths[n % len(lengths)]) for n in range(600)]
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", given)
+    pieces = with_clashing_columns(pieces, "order", "place", "slot", "filled")
+    packed = pack(pieces, 10, group_pieces=20).toArrow()
+    assert packed.column_names == [*pieces.columns, "sequence_id", "offset"]
+    assert [row[:-2] for row in rows(packed)] == rows(pieces)
+    assert len(_sequence_lengths(packed, 10)) == fewest
