@@ -74,6 +74,8 @@ def run_increment(
 
     pending = [file.file_name for file in work]
     judged = judge_lines(landing.read_values(pending) if free_framing else landing.read_lines(pending))
+    if all(file.archived for file in work):
+        judged = judged.drop("payload")
     with parsing_in_even_tasks(spark), temporary_table(judged if totals else judged.drop("fields")) as lines:
 
         def part(names: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybook.functions.basics import quoted
+from tallybook.sinks.small_files import write_by_value
 from tallybook.sources.folders import Folder, one_listing_task_per_core, writing_on_all_cores
 from tallybook.sources.tables import empty_table
 
@@ -166,10 +167,13 @@ class Transaction(Snapshot):
         if table.partition:
             # Rebalancing gives each partition files of even size, however many rows it has.
             rows, divided_by = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART), [_PART]
-        written = Observation()
         with writing_on_all_cores(rows.sparkSession) if divided_by else nullcontext():
-            rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=divided_by)
-        count = written.get["rows"]
+            if divided_by == [table.folder_column] and (uri := Folder(self.spark, path).uri).startswith("file:"):
+                count = write_by_value(rows, table.folder_column, uri)
+            else:
+                written = Observation()
+                rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=divided_by)
+                count = written.get["rows"]
         if table.partition is None:
             return {_WHOLE: folder} if count else {}, count
         names = [name for name in Folder(self.spark, path).names() if name.startswith(f"{_PART}=")]

@@ -6,6 +6,7 @@ import json
 import math
 import os
 import time
+import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -123,6 +124,25 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """After the block, the list holds Spark's figures for each stage that ran in it, those of streams included."""
+    context, stages = spark.sparkContext, []
+
+    def next_stage() -> int:
+        context.addJobTag(tag := uuid.uuid4().hex)
+        spark.range(1, numPartitions=1).collect()
+        context.removeJobTag(tag)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        [job] = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+        return context.statusTracker().getJobInfo(job).stageIds[0]
+
+    first = next_stage()
+    yield stages
+    known = filter(context.statusTracker().getStageInfo, range(first + 1, next_stage()))
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, known)
+
+
 def eventually(condition: Callable[[], bool], seconds: float = 60) -> bool:
     """Whether something that another thread brings about comes true in time."""
     deadline = time.monotonic() + seconds
