@@ -6,10 +6,16 @@ items from hiding a partner in a crowd: equal sets pair up beforehand and are pl
 by one of each set's rarer items, so that sets which share it stand together.
 
 Every set that is still alone then goes through an exact prefix filter, so a set that has a partner always gets one.
+Its pairs can be many, so a small sketch of both sets rules out most of them in the task that forms them. Pairs are
+checked in tiles, each of which gets a set once, however many of its pairs the set is in.
 """
 
+import math
 from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,9 @@ MIN_SIMILARITY = 0.5
 _BANDS, _HASHES_PER_BAND = 48, 4
 _NEIGHBOURS = 4
 _SETS_PER_BLOCK = 256
+_SKETCH_WORDS = 8
+_ITEMS_PER_TILE, _PAIRS_PER_TILE = 2_000_000, 250_000
+_LOOKUPS_AT_ONCE = 500_000
 
 
 def similar_sets(members: DataFrame, min_size: int) -> DataFrame:
@@ -87,14 +96,20 @@ def _neighbours(placed: DataFrame) -> DataFrame:
 
 
 def _prefixes(members: DataFrame) -> DataFrame:
-    """``(name, size, item, rest)`` for each item that can be the rarest which a set shares with a similar one.
+    """``(name, size, sketch, item, rest)`` for each item that can be the rarest which two similar sets share.
 
-    ``rest`` counts the item and the set's more common ones, and so is the most that such a pair can share.
+    ``rest`` counts the item and the set's more common ones, and so is the most that such a pair can share. Each item
+    flips one bit of the ``sketch``, so two sets differ in at least as many items as their sketches do in bits.
     """
     whole_set = Window.partitionBy("name")
+    flips = [
+        F.expr(f"if(pmod(hash(item) >> 6, {_SKETCH_WORDS}) = {word}, 1L << (hash(item) & 63), 0L)")
+        for word in range(_SKETCH_WORDS)
+    ]
     ranked = lookup(members, members.groupBy("item").count(), ["item"]).select(
         "*",
         F.count("*").over(whole_set).alias("size"),
+        F.array(*(F.bit_xor(flip).over(whole_set) for flip in flips)).alias("sketch"),
         F.row_number().over(whole_set.orderBy(F.desc("count"), "item")).alias("rest"),
     )
     return ranked.where((F.col("count") > 1) & (F.col("rest") >= MIN_SIMILARITY * F.col("size"))).drop("count")
@@ -120,21 +135,54 @@ def _possible_partners(seekers: DataFrame, prefixes: DataFrame) -> DataFrame:
     needed = F.ceil(F.count("*") / _SETS_PER_BLOCK)
     across, down = seekers.groupBy(keys).agg(needed.alias("across")), others.groupBy(keys).agg(needed.alias("down"))
     blocks = write_table(across.join(down, keys))
-    renamed = {"name": "other", "size": "other_size", "rest": "other_rest"}
+    renamed = {"name": "other", "size": "other_size", "sketch": "other_sketch", "rest": "other_rest"}
     others = in_blocks(others, "down", "across").withColumnsRenamed(renamed)
     # A broadcast would leave the blocks in the few tasks that read them.
     pairs = in_blocks(seekers, "across", "down").join(others.hint("merge"), [*keys, "across", "down"])
     shared = F.least("rest", "other_rest")
     can_reach = shared >= MIN_SIMILARITY * (F.col("size") + F.col("other_size") - shared)
-    return pairs.where((F.col("name") != F.col("other")) & can_reach)
+    apart = sum(F.expr(f"bit_count(sketch[{word}] ^ other_sketch[{word}])") for word in range(_SKETCH_WORDS))
+    look_alike = (1 + MIN_SIMILARITY) * apart <= (1 - MIN_SIMILARITY) * (F.col("size") + F.col("other_size"))
+    return pairs.where(can_reach & look_alike & (F.col("name") != F.col("other")))
 
 
 def _confirmed(proposals: DataFrame, members: DataFrame) -> DataFrame:
-    """The proposed pairs that are similar enough, with their exact similarity."""
+    """The proposed pairs that are similar enough, with their exact similarity.
+
+    The sets are dealt into groups, and a tile holds the pairs between two groups.
+    """
     sizes_allow = F.least("size", "other_size") >= MIN_SIMILARITY * F.greatest("size", "other_size")
-    pairs = proposals.select("name", "size", "other", "other_size").where(sizes_allow)
-    own_items = pairs.distinct().join(members, "name")
-    common = own_items.join(members.withColumnRenamed("name", "other"), ["other", "item"], "left_semi")
-    similarity = F.count("*") / (F.col("size") + F.col("other_size") - F.count("*"))
-    scored = common.groupBy(*pairs.columns).agg(similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= MIN_SIMILARITY).select("name", "other", "similarity")
+    pairs = write_table(proposals.select("name", "size", "other", "other_size").where(sizes_allow).distinct())
+    tiles = max(pairs.count() / _PAIRS_PER_TILE, pairs.sparkSession.sparkContext.defaultParallelism)
+    groups = math.ceil(max(math.sqrt(2 * tiles), 2 * members.count() / _ITEMS_PER_TILE))
+    sides = [F.pmod(F.xxhash64(side), F.lit(groups)) for side in ("name", "other")]
+    tile = (F.least(*sides) * groups + F.greatest(*sides)).alias("tile")
+
+    needed = pairs.select(tile, F.explode(F.array("name", "other")).alias("name")).distinct()
+    sets = needed.join(members.groupBy("name").agg(F.collect_list("item").alias("items")), "name")
+    scored = pairs.select("name", "other", F.lit(None).cast("double").alias("similarity")).schema
+    return pairs.select("*", tile).groupBy("tile").cogroup(sets.groupBy("tile")).applyInArrow(_check_tile, scored)
+
+
+def _check_tile(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    names, lists = sets["name"].combine_chunks(), sets["items"].combine_chunks()
+    items = lists.flatten().dictionary_encode()
+    # One number for each set and item of it, so that a search tells whether a set has an item.
+    span = len(items.dictionary)
+    held = np.sort(lists.value_parent_indices().to_numpy() * span + items.indices.to_numpy())
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    one, two = (pc.index_in(pairs[side], names).to_numpy().astype(np.int64) for side in ("name", "other"))
+    smaller, larger = np.where(sizes[one] <= sizes[two], (one, two), (two, one))
+
+    shared, ends = np.zeros(len(pairs)), sizes.cumsum()
+    cuts = np.flatnonzero(np.diff(sizes[smaller].cumsum() // _LOOKUPS_AT_ONCE)) + 1
+    for part in np.split(np.arange(len(pairs)), cuts):
+        lengths = sizes[smaller[part]]
+        own = np.arange(lengths.sum()) + np.repeat(ends[smaller[part]] - lengths.cumsum(), lengths)
+        wanted = held[own] + np.repeat((larger[part] - smaller[part]) * span, lengths)
+        is_held = held.take(np.searchsorted(held, wanted), mode="clip") == wanted
+        shared[part] = np.bincount(np.repeat(np.arange(len(part)), lengths), is_held, len(part))
+
+    similarity = shared / (pairs["size"].to_numpy() + pairs["other_size"].to_numpy() - shared)
+    scored = pairs.select(["name", "other"]).append_column("similarity", pa.array(similarity))
+    return scored.filter(similarity >= MIN_SIMILARITY)

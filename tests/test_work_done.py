@@ -2,8 +2,11 @@
 
 import random
 
+from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
-from tests.support import stages_run, write_log
+from tests.support import frame, rows, session_settings, stages_run, write_log
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_loading_archived_logs_does_not_store_their_text_again(site):
@@ -14,3 +17,15 @@ def test_loading_archived_logs_does_not_store_their_text_again(site):
         site.run()
     assert site.counts() == [("", None, 500)]
     assert 0 < sum(stage.outputBytes() for stage in stages) < 100_000
+
+
+def test_similar_sets_are_not_shuffled_once_for_every_pair(spark, monkeypatch):
+    monkeypatch.setattr("tallybook.operators.similarity._LOOKUPS_AT_ONCE", 1000, raising=False)
+    rng = random.Random(2)
+    sets = {f"set{n}": rng.sample(range(400), 100) for n in range(300)}
+    sets["part"] = sets["set0"][:50]
+    members = [(name, item) for name, items in sets.items() for item in items]
+    with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
+        found = rows(similar_sets(frame(spark, "name string, item bigint", members), 5))
+    assert found == [("part", "set0", 0.5), ("set0", "part", 0.5)]
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 30 * len(members)
