@@ -13,8 +13,10 @@ from pyspark.sql.streaming import DataStreamReader
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
+_LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 # Parsing this many compressed bytes takes about as long as opening a file in an object store.
 _LOG_OPEN_BYTES = 16 << 10
+_PARSING_TASKS_PER_CORE = 4
 _NAMES_PER_PAGE = 10_000
 
 
@@ -23,9 +25,15 @@ def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[Non
     return _default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
-def parsing_in_even_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """For scanning gzip logs, whose cost lies in their bytes. By number of files, one task gets all the largest."""
-    return _default_setting(spark, _OPEN_COST, _LOG_OPEN_BYTES)
+@contextmanager
+def parsing_in_even_tasks(spark: SparkSession) -> Iterator[None]:
+    """For scanning gzip logs, whose cost lies in their bytes. By number of files, one task gets all the largest.
+
+    Even by bytes the first tasks get the most lines, so each core gets several tasks.
+    """
+    tasks = _PARSING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with _default_setting(spark, _OPEN_COST, _LOG_OPEN_BYTES), _default_setting(spark, _LEAST_SCAN_TASKS, tasks):
+        yield
 
 
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:

@@ -2,8 +2,12 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
+from tallybook.sources.folders import parsing_in_even_tasks
+from tallybook.sources.landing import LandingFolder
 from tests.support import frame, rows, session_settings, stages_run, write_log
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -29,3 +33,13 @@ def test_similar_sets_are_not_shuffled_once_for_every_pair(spark, monkeypatch):
         found = rows(similar_sets(frame(spark, "name string, item bigint", members), 5))
     assert found == [("part", "set0", 0.5), ("set0", "part", 0.5)]
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 30 * len(members)
+
+
+def test_every_core_gets_several_tasks_of_logs_to_parse(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    names = [f"{number}.json.gz" for number in range(16 * cores)]
+    for name in names:
+        write_log(tmp_path, name, {})
+    with parsing_in_even_tasks(spark):
+        tasks = LandingFolder(spark, str(tmp_path)).read_lines(names).select(F.spark_partition_id()).distinct().count()
+    assert tasks >= 3 * cores
