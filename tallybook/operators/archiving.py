@@ -76,14 +76,21 @@ def adopted_rows(rows: DataFrame, columns: Iterable[tuple[str, Column]] | None =
     """
     if columns is None:
         columns = [(name, rows[place]) for place, name in enumerate(rows.columns) if name != "source_stem"]
-    entries = [F.when(value.isNotNull(), F.struct(F.lit(name), _as_variant(value))) for name, value in columns]
-    filled = F.array_compact(F.array(*entries).cast("array<struct<key:string,value:variant>>"))
-    values = F.col("values")
     _, *after_stem = StructType.fromDDL(ARCHIVE_SCHEMA)
-    fixed = {field.name: values[field.name].try_cast(field.dataType) for field in after_stem}
+    # A column that has the archive's type already is spared the costly way through a variant.
+    typed_names = {field.simpleString() for field in after_stem}
+    fitting, entries = {field.name: F.lit(None).cast(field.dataType) for field in after_stem}, []
+    for name, value in columns:
+        if name in fitting and rows.select(value.alias(name)).schema[0].simpleString() in typed_names:
+            fitting[name] = F.coalesce(value, fitting[name])
+        else:
+            entries.append(F.when(value.isNotNull(), F.struct(F.lit(name), _as_variant(value))))
+    filled = F.array_compact(F.array(*entries).cast("array<struct<key:string,value:variant>>"))
+    values, as_they_are = F.col("values"), [value.alias(name) for name, value in fitting.items()]
+    fixed = {field.name: F.coalesce(field.name, values[field.name].try_cast(field.dataType)) for field in after_stem}
     placed = F.array_compact(F.array(*(F.when(F.col(name).isNotNull(), name) for name in fixed)))
     return (
-        rows.select("source_stem", F.map_from_entries(filled).alias("values"))
+        rows.select("source_stem", *as_they_are, F.map_from_entries(filled).alias("values"))
         .withColumns(fixed)
         .withColumn("further", F.map_filter(values, lambda name, _: ~F.array_contains(placed, name)))
         .select("source_stem", *fixed, "further", F.lit(False).alias("cleaned"))

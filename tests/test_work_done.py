@@ -4,11 +4,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from tallybook.operators.archiving import adopted_rows
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
 from tallybook.sources.folders import parsing_in_even_tasks
 from tallybook.sources.landing import LandingFolder
-from tests.support import frame, rows, session_settings, stages_run, write_log
+from tests.support import frame, plan_of, rows, session_settings, stages_run, write_log
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,3 +44,10 @@ def test_every_core_gets_several_tasks_of_logs_to_parse(spark, tmp_path):
     with parsing_in_even_tasks(spark):
         tasks = LandingFolder(spark, str(tmp_path)).read_lines(names).select(F.spark_partition_id()).distinct().count()
     assert tasks >= 3 * cores
+
+
+def test_only_unfitting_columns_are_converted_when_rows_are_adopted(spark):
+    plain = spark.range(1).selectExpr("'a' AS source_stem", "string(id) AS track_id", "id AS shop_id", "id AS position")
+    assert rows(adopted_rows(plain).select("track_id", "shop_id", "position", F.size("further"))) == [("0", 0, "0", 0)]
+    assert "to_variant_object" in plan_of(adopted_rows(plain))
+    assert "to_variant_object" not in plan_of(adopted_rows(plain.drop("position")))
