@@ -30,7 +30,9 @@ def purge_tracks(ids: DataFrame, totals: ParquetTotals, archive: Archive) -> tup
             change.replace(TOTALS, change.read(TOTALS, days).join(ids, "track_id", "left_anti"), days)
 
     archived = archive.rows()
-    stems = broadcast_if_small(archived.join(ids, "track_id", "left_semi").select("source_stem").distinct())
+    found = broadcast_if_small(archived.join(ids, "track_id", "left_semi").groupBy("source_stem").count())
+    # Only a join with a filtered table makes Spark skip the folders of the other stems.
+    stems = found.where(F.col("count") > 0).select("source_stem")
     if stem_count := stems.count():
         archive.replace(stems, archived.join(stems, "source_stem", "left_semi").join(ids, "track_id", "left_anti"))
     log.info("Rewrote %d days of the totals and %d stems of the archive.", len(days), stem_count)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallybook.operators.archiving import adopted_rows
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
+from tallybook.plans.purge import purge_tracks
 from tallybook.sources.folders import parsing_in_even_tasks
 from tallybook.sources.landing import LandingFolder
 from tests.support import frame, plan_of, rows, session_settings, stages_run, write_log
@@ -51,3 +52,14 @@ def test_only_unfitting_columns_are_converted_when_rows_are_adopted(spark):
     assert rows(adopted_rows(plain).select("track_id", "shop_id", "position", F.size("further"))) == [("0", 0, "0", 0)]
     assert "to_variant_object" in plan_of(adopted_rows(plain))
     assert "to_variant_object" not in plan_of(adopted_rows(plain.drop("position")))
+
+
+def test_a_purge_reads_the_stems_that_it_leaves_alone_once(site):
+    write_log(site.landing, "people.json.gz", *[{"track_id": "t"}] * 1000)
+    write_log(site.landing, ".json.gz", {"track_id": "bot"}, {"track_id": "t"})
+    site.run()
+    with stages_run(site.spark) as stages:
+        assert purge_tracks(frame(site.spark, "track_id string", [("bot",)]), site.totals, site.archive) == (1, 1)
+    kept = site.archive.rows().groupBy("source_stem", "track_id").count()
+    assert rows(kept) == [("", "t", 1), ("people", "t", 1000)]
+    assert 1000 < sum(stage.inputRecords() for stage in stages) < 1500
