@@ -11,16 +11,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import evaluated_once, non_empty
+from tallybook.functions.basics import evaluated_once, non_empty, sum_or_zero
 from tallybook.functions.vietnamese import canonical_tones, folded, tidied
 from tallybook.models.holdout import FIRST_LATER_DAY, split_by_day
 from tallybook.operators.joins import lookup
-from tallybook.scratch import materialize
+from tallybook.scratch import materialize_and_measure
 from tallybook.sources.tables import read_table
 
 _CONTEXT_WEIGHTS = {"term": 16.0, "before": 2.0, "after": 2.0, "alone": 1.0}
 # Added to a context's count, so that one seen only once has less say.
 _DOUBT = 0.5
+_SYLLABLES_PER_TASK = 25_000
+
+
+def _in_even_tasks(terms: DataFrame) -> tuple[DataFrame, int]:
+    """The ``folded`` terms, each with a ``term_id`` by which they are dealt to tasks, and the number of these tasks.
+
+    A short term grows into dozens of rows, so by bytes Spark would give one task far more terms than it can hold.
+    """
+    terms, size = materialize_and_measure(
+        terms.withColumn("term_id", F.monotonically_increasing_id()),
+        syllables=sum_or_zero(F.size(F.split("folded", " "))),
+    )
+    tasks = max(size["syllables"] // _SYLLABLES_PER_TASK + 1, terms.sparkSession.sparkContext.defaultParallelism)
+    return terms.repartition(tasks, "term_id"), tasks
 
 
 def _in_context(terms: DataFrame) -> DataFrame:
@@ -50,7 +64,7 @@ class AccentModel:
     def fit(cls, searches: DataFrame) -> "AccentModel":
         """Learn from the accented values of a ``search_term`` column."""
         forms = F.struct(folded("search_term").alias("folded"), tidied(canonical_tones("search_term")).alias("text"))
-        terms = (
+        terms, _ = _in_even_tasks(
             searches.where(non_empty("search_term"))
             .groupBy("search_term")
             .agg(F.count("*").alias("rows"))
@@ -68,9 +82,11 @@ class AccentModel:
 
     def restore(self, forms: DataFrame) -> DataFrame:
         """Add ``restored`` to distinct ``folded`` terms. A syllable that training never saw stays bare."""
-        forms = materialize(forms.withColumn("term_id", F.monotonically_increasing_id()))
-        cast = lookup(_in_context(forms), self.votes, ["syllable", "kind", "context"], "left")
-        tallies = cast.groupBy("term_id", "place", F.coalesce("spelling", "syllable").alias("spelling"))
+        forms, tasks = _in_even_tasks(forms)
+        # Spark takes the votes to be no larger than the terms that they come from, and would broadcast them.
+        cast = lookup(_in_context(forms), self.votes.hint("merge"), ["syllable", "kind", "context"], "left")
+        cast = cast.select("term_id", "place", F.coalesce("spelling", "syllable").alias("spelling"), "vote")
+        tallies = cast.repartition(tasks, "term_id").groupBy("term_id", "place", "spelling")
         winners = (
             tallies.agg(F.sum("vote").alias("votes"))
             .groupBy("term_id", "place")

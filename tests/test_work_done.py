@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tallybook.models.accents import AccentModel
 from tallybook.operators.archiving import adopted_rows
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
@@ -63,3 +64,13 @@ def test_a_purge_reads_the_stems_that_it_leaves_alone_once(site):
     kept = site.archive.rows().groupBy("source_stem", "track_id").count()
     assert rows(kept) == [("", "t", 1), ("people", "t", 1000)]
     assert 1000 < sum(stage.inputRecords() for stage in stages) < 1500
+
+
+def test_a_task_of_the_accent_model_gets_a_bounded_number_of_syllables(spark, monkeypatch):
+    monkeypatch.setattr("tallybook.models.accents._SYLLABLES_PER_TASK", 200, raising=False)
+    terms = spark.range(2000, numPartitions=1).selectExpr("'phở ' || id AS search_term", "'pho ' || id AS folded")
+    with stages_run(spark) as stages:
+        restored = rows(AccentModel.fit(terms).restore(terms.select("folded")))
+    assert restored == sorted((f"pho {n}", f"phở {n}") for n in range(2000))
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stages)
+    assert sum(stage.numCompleteTasks() > 4000 // 200 for stage in stages) >= 3
