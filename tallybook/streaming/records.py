@@ -13,7 +13,7 @@ from tallybook.operators.archiving import core_columns
 from tallybook.operators.cleaning import record_fault
 from tallybook.operators.joins import broadcast_if_small
 from tallybook.schema import IMPRESSIONS_SCHEMA
-from tallybook.scratch import materialize_and_measure
+from tallybook.scratch import materialize, temporary_table
 from tallybook.sinks.store import Table, Transaction, day_label
 from tallybook.streaming.sink import write_to_store
 
@@ -53,32 +53,39 @@ def drop_resent(
 
     Records must come in order of arrival. Every copy restarts the clock, which Spark's own streaming
     deduplication does not do, so the arrivals of the latest days are kept in a table.
+
+    Few records have a copy. Short marks of the contents find those that may, and only they are shuffled whole.
     """
     limit = within // timedelta(microseconds=1)
     content = records.drop("record_id", "received_at").columns
     arrival = F.unix_micros("received_at")
+    digest, mark = F.unhex(fingerprint(*content)).alias("content"), F.xxhash64("content").alias("mark")
 
     def apply(batch: DataFrame, change: Transaction) -> None:
+        first_day = batch.agg(utc_day(F.timestamp_micros(F.min(arrival) - limit)).cast("string")).first()[0]
+        if first_day is None:
+            return
+        expired = {day for day in change.partitions(_LAST_SENDINGS) if day < first_day}
+        recent = change.read(_LAST_SENDINGS, change.partitions(_LAST_SENDINGS).keys() - expired).select("*", mark)
+        batch = batch.select("*", digest).select("*", mark)
+        with temporary_table(batch.groupBy("mark").count()) as marks:
+            seen_before = recent.join(marks, "mark", "left_semi").select("mark")
+            repeated = broadcast_if_small(marks.where(F.col("count") > 1).select("mark").union(seen_before).distinct())
+        single = batch.join(repeated, "mark", "left_anti").withColumn("last_received", F.col("received_at"))
+        copies, recent = (rows.join(repeated, "mark", "left_semi") for rows in (batch, recent))
+
         # Of the copies within one period of the limit's length only the first can stay, however many there are.
-        periods = batch.groupBy(*content, arrival - F.pmod(arrival, F.lit(limit))).agg(
+        periods = copies.groupBy(*content, arrival - F.pmod(arrival, F.lit(limit))).agg(
             F.min(F.struct("received_at", "record_id")).alias("first"), F.max("received_at").alias("last_received")
         )
-        firsts, reach = materialize_and_measure(
-            periods.select("first.*", *content, "last_received", F.unhex(fingerprint(*content)).alias("content")),
-            day=utc_day(F.timestamp_micros(F.min(arrival) - limit)).cast("string"),
-        )
-        if reach["day"] is None:
-            return
-        expired = {day for day in change.partitions(_LAST_SENDINGS) if day < reach["day"]}
-        recent = change.read(_LAST_SENDINGS, change.partitions(_LAST_SENDINGS).keys() - expired)
-        recent = recent.join(broadcast_if_small(firsts.select("content")), "content", "left_semi")
+        firsts = materialize(periods.select("first.*", *content, "last_received", digest))
         before = F.lag(F.unix_micros("last_received")).over(
             Window.partitionBy("content").orderBy("last_received", "record_id")
         )
         timed = firsts.unionByName(recent, allowMissingColumns=True).withColumn("pause", arrival - before)
         is_first = F.col("record_id").isNotNull() & (F.col("pause").isNull() | (F.col("pause") > limit))
-        change.append(FIRST_SENDINGS, timed.where(is_first))
-        change.replace(_LAST_SENDINGS, firsts, expired)
+        change.append(FIRST_SENDINGS, single.unionByName(timed, allowMissingColumns=True).where(is_first))
+        change.replace(_LAST_SENDINGS, single.unionByName(firsts, allowMissingColumns=True), expired)
 
     return write_to_store(records, target, apply, every)
 

@@ -9,9 +9,11 @@ from tallybook.operators.archiving import adopted_rows
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
 from tallybook.plans.purge import purge_tracks
+from tallybook.sinks.store import Store
 from tallybook.sources.folders import parsing_in_even_tasks
 from tallybook.sources.landing import LandingFolder
-from tests.support import frame, plan_of, rows, session_settings, stages_run, write_log
+from tallybook.streaming.records import FIRST_SENDINGS, drop_resent
+from tests.support import MORNING, frame, plan_of, rows, session_settings, stages_run, write_log
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -74,3 +76,14 @@ def test_a_task_of_the_accent_model_gets_a_bounded_number_of_syllables(spark, mo
     assert restored == sorted((f"pho {n}", f"phở {n}") for n in range(2000))
     assert 0 < max(stage.shuffleWriteRecords() for stage in stages)
     assert sum(stage.numCompleteTasks() > 4000 // 200 for stage in stages) >= 3
+
+
+def test_records_without_a_copy_are_not_shuffled(spark, tmp_path):
+    rng, inbox, target = random.Random(3), str(tmp_path / "inbox"), str(tmp_path / "target")
+    sent = [{"record_id": n, "received_at": MORNING, "utm_term": rng.randbytes(500).hex()} for n in range(1000)]
+    records = frame(spark, "impressions", [*sent, sent[0], sent[1] | {"record_id": 1000}, sent[2] | {"page_id": ""}])
+    records.write.parquet(inbox)
+    with stages_run(spark) as stages:
+        drop_resent(spark.readStream.schema(records.schema).parquet(inbox), target).awaitTermination()
+    assert rows(Store(spark, target).read(FIRST_SENDINGS), "record_id") == sorted(zip([*range(1000), 2]))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 200 * len(sent)
