@@ -7,6 +7,8 @@ baskets is shared between tiles. Three rules, the same for baskets of any size,
 - equal baskets are tallied once, with a weight;
 - of the items that are in just the same baskets, only the lowest few can be anybody's partner;
 - a partner must be in at least as many baskets as the item is known to share with ``k`` others.
+
+The last rule takes shuffles of its own, so it is applied only to a table whose baskets are long enough to repay them.
 """
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.basics import sum_or_zero, wide_hash
+from tallybook.functions.basics import wide_hash
 from tallybook.operators.joins import lookup
 from tallybook.operators.ranking import top_per_group
 from tallybook.scratch import materialize
@@ -22,6 +24,8 @@ from tallybook.scratch import materialize
 TALLIES_PER_TILE = 1_000_000
 BASKETS_PER_SHARE = 20_000
 ITEMS_PER_SLICE = 50_000
+# A pair that is counted for a floor costs at least as much as this many tallies in a tile.
+_TALLIES_PER_PAIR = 4
 
 
 def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
@@ -34,7 +38,7 @@ def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
     items = materialize(_describe_items(members, k, min_together))
     members = materialize(lookup(members, items, ["item"]))
 
-    tiles = _tiles(members, _floors(members, k), min_together)
+    tiles = _tiles(members, k, min_together)
     tallies = tiles.groupBy("block", "slice").applyInArrow(
         lambda tile: _count_tile(tile, k, min_together), "item bigint, partner bigint, together bigint"
     )
@@ -54,9 +58,11 @@ def _digest_of_set(element: str) -> Column:
 
 
 def _merge_equal_baskets(members: DataFrame) -> DataFrame:
+    """One ``basket`` of each content with its ``weight``, under a number that is cheaper to shuffle than its name."""
     contents = members.groupBy("basket").agg(_digest_of_set("item"))
     weights = contents.groupBy("digest").agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
-    return lookup(members, weights.drop("digest"), ["basket"])
+    numbered = materialize(weights.select("basket", "weight", F.monotonically_increasing_id().alias("number")))
+    return lookup(members, numbered, ["basket"]).selectExpr("number AS basket", "item", "weight")
 
 
 def _describe_items(members: DataFrame, k: int, min_together: int) -> DataFrame:
@@ -76,28 +82,46 @@ def _floors(members: DataFrame, k: int) -> DataFrame:
     return best.where(F.col("place") == k).select("item", "floor")
 
 
-def _tiles(members: DataFrame, floors: DataFrame, min_together: int) -> DataFrame:
+def _tiles(members: DataFrame, k: int, min_together: int) -> DataFrame:
     """Per basket and tile ``(block, slice)``: the items that the tile has ``owned`` and the ``partners`` to tally."""
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"), F.count_if("eligible").alias("listed"))
-    work, longest = sizes.agg(sum_or_zero(F.col("size") * F.col("listed").cast("double")), F.max("listed")).first()
-    slices = (longest or 0) // ITEMS_PER_SLICE + 1
+    tallies = F.col("size") * F.col("listed").cast("double")
+    totals = sizes.agg(F.sum(tallies), F.sum("size"), F.max("size"), F.max("listed")).first()
+    work, rows, largest, longest = (total or 0 for total in totals)
+    slices = longest // ITEMS_PER_SLICE + 1
     blocks = int(work / slices / TALLIES_PER_TILE) + 1
 
+    if work > _TALLIES_PER_PAIR * (k + 1) * rows:
+        floored = lookup(members, _floors(members, k), ["item"], "left")
+    else:
+        floored = members.withColumn("floor", F.lit(min_together).cast("bigint"))
+    # Unless a basket is too large for one task, one shuffle of each side serves its grouping as well as the join.
+    if fits_a_task := largest <= ITEMS_PER_SLICE:
+        floored, members = floored.repartition("basket"), members.repartition("basket")
+
     shares = F.ceil(F.col("baskets") / BASKETS_PER_SHARE)
     block = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("basket"), shares)), F.lit(blocks))
     owners = (
-        lookup(members, floors, ["item"], "left")
-        .withColumns({"floor": F.greatest("floor", F.lit(min_together)), "shared": shares > 1})
+        floored.withColumns({"floor": F.greatest("floor", F.lit(min_together)), "shared": shares > 1})
         .groupBy("basket", "weight", block.alias("block"))
-        .agg(F.collect_list(F.struct("item", "floor", "shared")).alias("owned"), F.min("floor").alias("lowest"))
+        .agg(
+            F.collect_list(F.struct("item", "floor", "shared")).alias("owned"),
+            F.min("floor").alias("lowest"),
+            F.max("floor").alias("highest"),
+        )
     )
     lists = (
         members.where("eligible")
         .groupBy("basket", F.pmod(F.hash("item"), F.lit(slices)).alias("slice"))
         .agg(F.sort_array(F.collect_list(F.struct("baskets", "item"))).alias("partners"))
     )
+    joined = owners.join(lists.hint("merge"), "basket") if fits_a_task else lookup(owners, lists, ["basket"])
     common_enough = F.filter("partners", lambda partner: partner["baskets"] >= F.col("lowest"))
-    return lookup(owners, lists, ["basket"]).withColumn("partners", common_enough).drop("basket", "lowest")
+    # A tile only compares these with its floors. Cut off at the highest, they are mostly equal and compress well.
+    reach = F.transform("partners.baskets", lambda baskets: F.least(baskets, "highest")).alias("reach")
+    return joined.withColumn("partners", common_enough).select(
+        "block", "slice", "weight", "owned", F.col("partners.item").alias("partners"), reach
+    )
 
 
 def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -108,15 +132,17 @@ def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]
 
 
 def _count_tile(tile: pa.Table, k: int, min_together: int) -> pa.Table:
-    (basket, owned), (partner_basket, partners) = _entries(tile["owned"]), _entries(tile["partners"])
+    basket, owned = _entries(tile["owned"])
+    partner_basket = tile["partners"].combine_chunks().value_parent_indices().to_numpy()
+    partners, reach = (tile[name].combine_chunks().flatten().to_numpy() for name in ("partners", "reach"))
     # Lists rise by number of baskets, so the partners that reach an item's floor are the end of its basket's list.
-    span = max(owned["floor"].max(), partners["baskets"].max(initial=0)) + 1
-    starts = np.searchsorted(partner_basket * span + partners["baskets"], basket * span + owned["floor"])
+    span = owned["floor"].max() + 1
+    starts = np.searchsorted(partner_basket * span + reach, basket * span + owned["floor"])
     lengths = np.searchsorted(partner_basket, basket, "right") - starts
     listed = np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
     seen = {
         "item": np.repeat(owned["item"], lengths),
-        "partner": partners["item"][listed],
+        "partner": partners[listed],
         "weight": np.repeat(tile["weight"].to_numpy()[basket], lengths),
     }
     counts = pa.table(seen).group_by(["item", "partner"], use_threads=False).aggregate([("weight", "sum")])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallybook.models.accents import AccentModel
 from tallybook.operators.archiving import adopted_rows
+from tallybook.operators.cooccurrence import top_partners
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
 from tallybook.plans.purge import purge_tracks
@@ -87,3 +88,11 @@ def test_records_without_a_copy_are_not_shuffled(spark, tmp_path):
         drop_resent(spark.readStream.schema(records.schema).parquet(inbox), target).awaitTermination()
     assert rows(Store(spark, target).read(FIRST_SENDINGS), "record_id") == sorted(zip([*range(1000), 2]))
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 200 * len(sent)
+
+
+def test_short_baskets_are_shuffled_only_a_few_times(spark):
+    rng = random.Random(4)
+    members = [(basket, item) for basket in range(1000) for item in rng.sample(range(500), 8)]
+    with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
+        assert rows(top_partners(frame(spark, "basket int, item bigint", members), 5, 2))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 9 * len(members)
