@@ -11,6 +11,7 @@ from tallybook.functions.times import run_instant, slot_label
 from tallybook.operators.archiving import DROPPED_FIELDS, archive_rows
 from tallybook.operators.cleaning import OBJECT, clean_lines, line_fault, parse_lines, to_impressions
 from tallybook.operators.discovery import files_of_slots, pending_files
+from tallybook.operators.joins import broadcast_if_small
 from tallybook.operators.rollup import combine, roll_up
 from tallybook.scratch import materialize, temporary_table
 from tallybook.sinks.archive import Archive
@@ -77,16 +78,19 @@ def run_increment(
     if all(file.archived for file in work):
         judged = judged.drop("payload")
     with parsing_in_even_tasks(spark), temporary_table(judged if totals else judged.drop("fields")) as lines:
-
-        def part(names: list[str]) -> tuple[DataFrame, DataFrame]:
-            files = name_table(spark, names)
-            return files, lines if names == pending else lines.join(files, "file_name", "left_semi")
-
         damaged = set(collect_names(lines.where(F.col("reason") == UNREADABLE)) if free_framing else ())
         if damaged:
             archive.quarantine(name_table(spark, sorted(damaged)))
             report.files_unreadable = len(damaged)
         readable = [file for file in work if file.file_name not in damaged]
+
+        def part(names: list[str]) -> tuple[DataFrame, DataFrame]:
+            files = name_table(spark, names)
+            if len(names) < len(readable):
+                return files, lines.join(broadcast_if_small(files), "file_name", "left_semi")
+            # A damaged file has no line but the one that says so.
+            return files, lines.where(~F.col("reason").eqNullSafe(UNREADABLE)) if damaged else lines
+
         if unarchived := [file.file_name for file in readable if not file.archived]:
             files, own = part(unarchived)
             report.rows_archived, report.lines_rejected = archive.add(files, *rows_and_rejects(own, dropped_fields))

@@ -22,6 +22,10 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 _ROW_GROUP_BYTES = 32 << 20
+# Without a buffer, every page and page header of every column is a write of its own.
+_BUFFER_BYTES = 64 << 10
+# For fewer rows, setting up a dictionary for each column takes longer than writing them does.
+_DICTIONARY_ROWS = 256
 
 
 def write_by_value(rows: DataFrame, column: str, folder_uri: str) -> int:
@@ -40,7 +44,7 @@ def _write_task(
     for name, runs in groupby(_runs(column, batches), itemgetter(0)):
         files.create_dir(f"{root}/{name}")
         draft = f"{root}/{name}/_draft-{task.taskAttemptId()}"
-        with files.open_output_stream(draft, compression=None) as stream:
+        with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             count += _write_file(stream, _row_groups(run for _, run in runs), spark_schema)
         files.move(draft, f"{root}/{name}/part-{task.partitionId():05d}.parquet")
     yield pa.record_batch({"rows": [count]})
@@ -68,7 +72,8 @@ def _row_groups(runs: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _write_file(stream: pa.NativeFile, groups: Iterator[pa.Table], spark_schema: str) -> int:
     group, count = next(groups), 0
-    with pq.ParquetWriter(stream, group.schema, store_schema=False, write_page_checksum=True) as writer:
+    options = {"use_dictionary": len(group) >= _DICTIONARY_ROWS, "store_schema": False, "write_page_checksum": True}
+    with pq.ParquetWriter(stream, group.schema, **options) as writer:
         writer.add_key_value_metadata({_SPARK_SCHEMA_KEY: spark_schema})
         while group is not None:
             writer.write_table(group)

@@ -168,8 +168,8 @@ class Transaction(Snapshot):
             # Rebalancing gives each partition files of even size, however many rows it has.
             rows, divided_by = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART), [_PART]
         with writing_on_all_cores(rows.sparkSession) if divided_by else nullcontext():
-            if divided_by == [table.folder_column] and (uri := Folder(self.spark, path).uri).startswith("file:"):
-                count = write_by_value(rows, table.folder_column, uri)
+            if divided_by == [table.folder_column] and (target := Folder(self.spark, path)).is_mounted:
+                count = write_by_value(rows, table.folder_column, target.uri)
             else:
                 written = Observation()
                 rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=divided_by)

@@ -1,8 +1,9 @@
 """Names and small control files in any folder that Spark can reach, through Hadoop's file system API."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,10 +15,12 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_BYTES_IN_PLAN = "spark.sql.execution.arrow.localRelationThreshold"
 # Parsing this many compressed bytes takes about as long as opening a file in an object store.
 _LOG_OPEN_BYTES = 16 << 10
-_PARSING_TASKS_PER_CORE = 4
+PARSING_TASKS_PER_CORE = 4
 _NAMES_PER_PAGE = 10_000
+_SHORT_LIST_BYTES = 64 << 10
 
 
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
@@ -31,7 +34,7 @@ def parsing_in_even_tasks(spark: SparkSession) -> Iterator[None]:
 
     Even by bytes the first tasks get the most lines, so each core gets several tasks.
     """
-    tasks = _PARSING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = PARSING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     with _default_setting(spark, _OPEN_COST, _LOG_OPEN_BYTES), _default_setting(spark, _LEAST_SCAN_TASKS, tasks):
         yield
 
@@ -71,6 +74,16 @@ def open_file_stream(spark: SparkSession, read: Callable[[DataStreamReader], Dat
         spark.catalog.dropGlobalTempView(view)
 
 
+def table_of_names(spark: SparkSession, pages: Iterable[Iterable[str]]) -> DataFrame:
+    """Pages of names as the column ``file_name``.
+
+    Only a short list becomes part of the plan, where one thread would filter and copy it anew for every job.
+    """
+    names = pa.table({"file_name": pa.chunked_array(pages, pa.string())})
+    with _default_setting(spark, _BYTES_IN_PLAN, _SHORT_LIST_BYTES):
+        return spark.createDataFrame(names)
+
+
 def open_in_task(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a file from Python code in a task, as is needed for names that Spark's readers refuse."""
     files, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
@@ -94,6 +107,11 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary path, which Arrow can open as well as Hadoop can."""
+        return self.uri.startswith("file:")
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -106,7 +124,7 @@ class Folder:
 
     def name_table(self, pattern: str = "*") -> DataFrame:
         """``names`` as the column ``file_name``. Python holds only a page of them as strings at a time."""
-        return self._spark.createDataFrame(pa.table({"file_name": pa.chunked_array(self._pages(pattern), pa.string())}))
+        return table_of_names(self._spark, self._pages(pattern))
 
     def _pages(self, pattern: str) -> Iterator[list[str]]:
         """One call for each page of names; asking the JVM entry by entry takes minutes for a large folder."""
@@ -117,6 +135,12 @@ class Folder:
         while pages.hasNext():
             yield [path.rpartition("/")[2] for path in pages.next().mkString("\0").split("\0")]
 
+    def sizes(self, names: Iterable[str]) -> Iterator[int]:
+        """The bytes of each named file of a mounted folder; 0 if there is no such file."""
+        files, root = FileSystem.from_uri(self.uri)
+        for page in batched(names, _NAMES_PER_PAGE):
+            yield from (file.size or 0 for file in files.get_file_info([f"{root}/{name}" for name in page]))
+
     def size_and_time(self, name: str) -> tuple[int, int]:
         """An entry's size in bytes and the time of its last change in epoch milliseconds."""
         status = self._files.getFileStatus(self._entry(name))

@@ -3,13 +3,18 @@
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallybook.functions.file_names import LOG_SUFFIX
-from tallybook.sources.folders import Folder, one_listing_task_per_core, open_file_stream
+from tallybook.sources.folders import (
+    PARSING_TASKS_PER_CORE,
+    Folder,
+    one_listing_task_per_core,
+    open_file_stream,
+    table_of_names,
+)
 from tallybook.sources.gzip_json import extract_lines, extract_values
 
 # Gzip cannot be split, so what a file above this compressed size holds is dealt out to other tasks for parsing.
@@ -20,7 +25,7 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return table_of_names(spark, [names])
 
 
 def collect_names(files: DataFrame) -> list[str]:
@@ -89,10 +94,25 @@ class LandingFolder:
 
     def read_values(self, names: Sequence[str]) -> DataFrame:
         """The freely framed JSON values of the named gzip files, as ``extract_values`` gives them."""
-        small, large = self._scan(names, "binaryFile", F.col("content"))
+        if self._folder.is_mounted:
+            small, large = self._deal(names)
+        else:
+            small, large = self._scan(names, "binaryFile", F.col("content"))
+            large = _without_content(large).union(self._refused(names))
         tasks = max(1, min(len(names), self.spark.sparkContext.defaultParallelism))
-        streamed = _without_content(large).union(self._refused(names)).repartition(tasks, "file_name")
-        return extract_values(small).union(extract_values(streamed, self._folder.uri).hint("rebalance"))
+        streamed = large.repartition(tasks, "file_name")
+        uri = self._folder.uri
+        return extract_values(small, uri).union(extract_values(streamed, uri).hint("rebalance"))
+
+    def _deal(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The small and the large files without content, for tasks to open. That spares Spark's index of every path."""
+        sizes = list(zip(names, self._folder.sizes(names)))
+        small = [name for name, size in sizes if size <= LARGE_FILE_BYTES]
+        large = [name for name, size in sizes if size > LARGE_FILE_BYTES]
+        by_bytes = sum(size for _, size in sizes if size <= LARGE_FILE_BYTES) // LARGE_FILE_BYTES
+        tasks = min(len(small), max(by_bytes, PARSING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism))
+        dealt = name_table(self.spark, small).repartition(max(1, tasks), "file_name")
+        return _without_content(dealt), _without_content(name_table(self.spark, large))
 
     def _scan(self, names: Sequence[str], source: str, content: Column, **options: str) -> tuple[DataFrame, DataFrame]:
         """``file_name`` and ``content`` of the small and of the large files. Each side opens only its own."""
