@@ -57,16 +57,30 @@ def _default_setting(spark: SparkSession, name: str, value: int) -> Iterator[Non
         spark.conf.unset(name)
 
 
+def _opener(spark: SparkSession) -> SparkSession:
+    """A copy of the session as it is set now. A source keeps the settings of the session that opened it."""
+    opener = spark.newSession()
+    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
+        opener.conf.set(name, value)
+    return opener
+
+
+def load_paths(spark: SparkSession, paths: list[str], source: str, **options: str) -> DataFrame:
+    """``spark.read.load`` that hands all paths to the JVM in one call, where PySpark makes a call for each."""
+    reader = spark.read.format(source).options(**options)
+    if not paths:
+        return reader.load(paths)
+    array = spark._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(paths))
+    return DataFrame(reader._jreader.load(array), spark)
+
+
 def open_file_stream(spark: SparkSession, read: Callable[[DataStreamReader], DataFrame]) -> DataFrame:
-    """A file stream that lists with one task per core for as long as it runs.
+    """A file stream that lists and scans in a few tasks per core for as long as it runs.
 
-    A source keeps the settings of the session that opened it, so a copy of the session does. The stream is
-    handed back through a view, and its query belongs to ``spark`` like any other.
+    The stream is handed back through a view, and its query belongs to ``spark`` like any other.
     """
-    opener, view = spark.newSession(), f"files_{uuid.uuid4().hex}"
-    with one_listing_task_per_core(spark):
-        for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-            opener.conf.set(name, value)
+    with one_listing_task_per_core(spark), _default_setting(spark, _OPEN_COST, _LOG_OPEN_BYTES):
+        opener, view = _opener(spark), f"files_{uuid.uuid4().hex}"
     read(opener.readStream).createGlobalTempView(view)
     try:
         return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -11,6 +11,7 @@ from tallybook.functions.file_names import LOG_SUFFIX
 from tallybook.sources.folders import (
     PARSING_TASKS_PER_CORE,
     Folder,
+    load_paths,
     one_listing_task_per_core,
     open_file_stream,
     table_of_names,
@@ -118,7 +119,7 @@ class LandingFolder:
         """``file_name`` and ``content`` of the small and of the large files. Each side opens only its own."""
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.path}/{name}") for name in names if _spark_can_read(name)]
         with one_listing_task_per_core(self.spark):
-            scan = self.spark.read.load(paths, source, **options)
+            scan = load_paths(self.spark, paths, source, **options)
         is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
         columns = _scanned_name(), content
         return scan.where(~is_large).select(*columns), scan.where(is_large).select(*columns)

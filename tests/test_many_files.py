@@ -1,6 +1,7 @@
 """What very many small files cost. The logs and damaged files here are made up for the tests."""
 
 import random
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,13 @@ from tallybook.sources.landing import LandingFolder, name_table
 from tests.support import plan_of, rows, session_settings, stages_run, write_log
 
 
+def _small_logs(spark, folder, per_core: int) -> list[str]:
+    names = [f"{number}.20250310_0840.json.gz" for number in range(per_core * spark.sparkContext.defaultParallelism)]
+    for name in names:
+        write_log(folder, name, {})
+    return names
+
+
 def test_a_damaged_file_does_not_get_the_text_of_the_others_shuffled(site):
     rng = random.Random(1)
     write_log(site.landing, "a.json.gz", *({"utm_term": rng.randbytes(500).hex()} for _ in range(500)))
@@ -37,3 +45,21 @@ def test_a_long_list_of_names_stays_out_of_the_plan(spark):
     names = [f"{number:05}.json.gz" for number in range(20_000)]
     assert "LocalTableScan" not in plan_of(name_table(spark, names))
     assert rows(name_table(spark, names).where(F.col("file_name") >= "1")) == list(zip(names[10_000:]))
+
+
+def test_the_tasks_that_report_arrivals_do_not_multiply_with_the_files(spark, tmp_path):
+    names, seen = _small_logs(spark, tmp_path / "landing", 100), []
+    arrivals = LandingFolder(spark, str(tmp_path / "landing")).arrivals(len(names))
+    placed = arrivals.select("file_name", F.spark_partition_id())
+    writer = placed.writeStream.foreachBatch(lambda files, _: seen.extend(rows(files)))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert [name for name, _ in seen] == sorted(names)
+    assert len({task for _, task in seen}) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_opening_logs_takes_no_call_to_the_jvm_for_each(spark, tmp_path):
+    names, landing = _small_logs(spark, tmp_path, 200), LandingFolder(spark, str(tmp_path))
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as sent:
+        landing.read_lines(names)
+    assert sum(".json.gz" in call.args[0] for call in sent.call_args_list) == 1
