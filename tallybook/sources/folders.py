@@ -16,11 +16,13 @@ _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _BYTES_IN_PLAN = "spark.sql.execution.arrow.localRelationThreshold"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Parsing this many compressed bytes takes about as long as opening a file in an object store.
 _LOG_OPEN_BYTES = 16 << 10
 PARSING_TASKS_PER_CORE = 4
 _NAMES_PER_PAGE = 10_000
 _SHORT_LIST_BYTES = 64 << 10
+_SMALL_BATCH_BYTES = 2 << 20
 
 
 def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
@@ -44,6 +46,11 @@ def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return _default_setting(spark, _LEAST_TASK_BYTES, 1)
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For handing rows of any width to Python, whose workers hold several batches and keep the memory afterwards."""
+    return _default_setting(spark, _BATCH_BYTES, _SMALL_BATCH_BYTES)
+
+
 @contextmanager
 def _default_setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
     """Apply a setting within the block. A session that has its own is left alone."""
