@@ -18,6 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tallybook.sources.folders import in_small_batches
+
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
@@ -34,7 +36,8 @@ def write_by_value(rows: DataFrame, column: str, folder_uri: str) -> int:
     A task that runs again replaces its own files. A failed job leaves some behind, so its folder must not be read.
     """
     write = partial(_write_task, column, folder_uri, rows.drop(column).schema.json())
-    return sum(task.rows for task in rows.sortWithinPartitions(column).mapInArrow(write, "rows bigint").collect())
+    with in_small_batches(rows.sparkSession):
+        return sum(task.rows for task in rows.sortWithinPartitions(column).mapInArrow(write, "rows bigint").collect())
 
 
 def _write_task(

@@ -31,3 +31,12 @@ def test_a_large_value_is_written_in_row_groups(spark, tmp_path, monkeypatch):
     stored = [("a", number) for number in range(10)]
     assert rows(_write(spark, tmp_path, stored).read(BY_STEM), "stem", "id") == stored
     assert [pq.read_metadata(file).num_row_groups for file in tmp_path.rglob("*.parquet")] == [3]
+
+
+def test_wide_rows_reach_the_writer_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallybook.sinks.small_files._ROW_GROUP_BYTES", 1)
+    wide = spark.range(200, numPartitions=1).selectExpr("'a' AS stem", "lpad(id, 100000, 'x') AS note")
+    with Store(spark, str(tmp_path)).transaction() as change:
+        assert change.append(Table("rows", "stem string, note string", folder_column="stem"), wide) == 200
+    [written] = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert max(written.row_group(number).num_rows for number in range(written.num_row_groups)) < 50
