@@ -24,7 +24,13 @@ from pyspark.sql.types import StructType
 
 from tallybook.functions.basics import quoted
 from tallybook.sinks.small_files import write_by_value
-from tallybook.sources.folders import Folder, one_listing_task_per_core, writing_on_all_cores
+from tallybook.sources.folders import (
+    Folder,
+    one_listing_task_per_core,
+    open_scan,
+    scanning_many_folders,
+    writing_on_all_cores,
+)
 from tallybook.sources.tables import empty_table
 
 UNDATED = "undated"
@@ -100,12 +106,16 @@ class Snapshot:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema)
+
+        def read_divided(opener: SparkSession) -> DataFrame:
+            rows = opener.read.schema(table.schema).option("basePath", f"{self.path}/{table.name}").parquet(*folders)
+            return rows.select(*(quoted(name) for name in StructType.fromDDL(table.schema).names))
+
         with one_listing_task_per_core(self.spark):
             if table.folder_column is None:
-                return reader.parquet(*folders)
-            rows = reader.option("basePath", f"{self.path}/{table.name}").parquet(*folders)
-        return rows.select(*(quoted(name) for name in StructType.fromDDL(table.schema).names))
+                return self.spark.read.schema(table.schema).parquet(*folders)
+            with scanning_many_folders(self.spark):
+                return open_scan(self.spark, read_divided)
 
 
 class Transaction(Snapshot):

@@ -10,6 +10,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallybook.sources.tables import empty_table
+
 # Unless told otherwise, Spark lists up to 10,000 paths with a task for each, which costs far more than the listing.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -17,8 +19,10 @@ _OPEN_COST = "spark.sql.files.openCostInBytes"
 _LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _BYTES_IN_PLAN = "spark.sql.execution.arrow.localRelationThreshold"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 # Parsing this many compressed bytes takes about as long as opening a file in an object store.
 _LOG_OPEN_BYTES = 16 << 10
+_PARQUET_OPEN_BYTES = 128 << 10
 PARSING_TASKS_PER_CORE = 4
 _NAMES_PER_PAGE = 10_000
 _SHORT_LIST_BYTES = 64 << 10
@@ -41,6 +45,16 @@ def parsing_in_even_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def scanning_many_folders(spark: SparkSession) -> Iterator[None]:
+    """For a table of known schema with a small Parquet file in each folder.
+
+    By default Spark starts a task for every 32 files, however small, and tries each folder's name as every type.
+    """
+    with _default_setting(spark, _OPEN_COST, _PARQUET_OPEN_BYTES), _default_setting(spark, _GUESS_FOLDER_TYPES, False):
+        yield
+
+
 def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     """For writing a table of many folders, whose cost lies in its files. By bytes, one task might get them all."""
     return _default_setting(spark, _LEAST_TASK_BYTES, 1)
@@ -72,6 +86,12 @@ def _opener(spark: SparkSession) -> SparkSession:
     return opener
 
 
+def open_scan(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A scan that is divided into tasks by the present settings, whenever it runs. The union hands it to ``spark``."""
+    scan = read(_opener(spark))
+    return empty_table(spark, scan.schema.toNullable().toDDL()).union(scan)
+
+
 def load_paths(spark: SparkSession, paths: list[str], source: str, **options: str) -> DataFrame:
     """``spark.read.load`` that hands all paths to the JVM in one call, where PySpark makes a call for each."""
     reader = spark.read.format(source).options(**options)

@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from tallybook.sinks.store import Store, Table
 from tallybook.sources.folders import Folder
 from tallybook.sources.landing import LandingFolder, name_table
 from tests.support import plan_of, rows, session_settings, stages_run, write_log
@@ -63,3 +64,15 @@ def test_opening_logs_takes_no_call_to_the_jvm_for_each(spark, tmp_path):
     with patch.object(client, "send_command", wraps=client.send_command) as sent:
         landing.read_lines(names)
     assert sum(".json.gz" in call.args[0] for call in sent.call_args_list) == 1
+
+
+def test_the_tasks_that_read_a_table_back_do_not_multiply_with_its_folders(spark, tmp_path):
+    cores, store = spark.sparkContext.defaultParallelism, Store(spark, str(tmp_path))
+    table = Table("rows", "stem string, id bigint", folder_column="stem")
+    with store.transaction() as change:
+        change.append(table, spark.range(100 * cores).selectExpr("'0' || id AS stem", "id"))
+    stored = store.read(table)
+    found = rows(stored.select("id", "stem", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(number, f"0{number}") for number in range(100 * cores)]
+    assert len({task for *_, task in found}) <= 2 * cores
+    assert stored.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
