@@ -14,6 +14,8 @@ from tallybook.sources.folders import (
     load_paths,
     one_listing_task_per_core,
     open_file_stream,
+    open_scan,
+    parsing_in_even_tasks,
     table_of_names,
 )
 from tallybook.sources.gzip_json import extract_lines, extract_values
@@ -118,11 +120,11 @@ class LandingFolder:
     def _scan(self, names: Sequence[str], source: str, content: Column, **options: str) -> tuple[DataFrame, DataFrame]:
         """``file_name`` and ``content`` of the small and of the large files. Each side opens only its own."""
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.path}/{name}") for name in names if _spark_can_read(name)]
-        with one_listing_task_per_core(self.spark):
-            scan = load_paths(self.spark, paths, source, **options)
-        is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
-        columns = _scanned_name(), content
-        return scan.where(~is_large).select(*columns), scan.where(is_large).select(*columns)
+        columns = _scanned_name(), content, "_metadata.file_size"
+        with one_listing_task_per_core(self.spark), parsing_in_even_tasks(self.spark):
+            scan = open_scan(self.spark, lambda opener: load_paths(opener, paths, source, **options).select(*columns))
+        is_large = F.col("file_size") > LARGE_FILE_BYTES
+        return scan.where(~is_large).drop("file_size"), scan.where(is_large).drop("file_size")
 
     def _refused(self, names: Sequence[str]) -> DataFrame:
         return _without_content(name_table(self.spark, [name for name in names if not _spark_can_read(name)]))

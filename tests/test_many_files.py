@@ -5,10 +5,11 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from tallybook.plans.ingest import roll_up_slots
 from tallybook.sinks.store import Store, Table
 from tallybook.sources.folders import Folder
 from tallybook.sources.landing import LandingFolder, name_table
-from tests.support import plan_of, rows, session_settings, stages_run, write_log
+from tests.support import frame, plan_of, rows, session_settings, stages_run, write_log
 
 
 def _small_logs(spark, folder, per_core: int) -> list[str]:
@@ -76,3 +77,12 @@ def test_the_tasks_that_read_a_table_back_do_not_multiply_with_its_folders(spark
     assert [row[:2] for row in found] == [(number, f"0{number}") for number in range(100 * cores)]
     assert len({task for *_, task in found}) <= 2 * cores
     assert stored.sparkSession is spark and spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_the_tasks_of_a_slot_do_not_multiply_with_its_files(spark, tmp_path):
+    names = _small_logs(spark, tmp_path, 240)
+    rollup = roll_up_slots(spark, str(tmp_path), frame(spark, "ts_nodash string", [("20250310T014000",)]))
+    with stages_run(spark) as stages:
+        assert rows(rollup, "slot", "count_event") == [("20250310_0840", len(names))]
+    assert sum(stage.inputRecords() for stage in stages) == len(names)
+    assert max(stage.numTasks() for stage in stages) <= 6 * spark.sparkContext.defaultParallelism
