stream_drop_resent: read and fingerprint each batch once

Symptom: Each micro-batch was scanned five times and fingerprinted with SHA-256 four times, and a table of all its marks was read back twice.
Evidence: For 2.5 million records the query read 24.3 million rows and took 97 CPU seconds; 7.5 million of those rows are the replay of the input and the reading of the result.
Fix: The fingerprinted batch goes to a checkpoint that serves every later step and is removed once the batch is applied, so the marks table holds only the records that can meet an earlier batch.
Effect: at 1 GB of input CPU 1241 -> 904 s, shuffle 1.66 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 1.71 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5440 -> 4054 s, shuffle 9.94 -> 9.06 GB, spill 4.99 -> 4.99 GB, read 26.86 -> 10.73 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1129 -> 906 s, shuffle 1.60 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 1.74 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -53,8 +53,23 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def temporary_checkpoint(rows: DataFrame, /, **aggregates: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """``materialize_and_measure`` for each batch of a stream. Its checkpoint is removed when the block ends."""
+    stored, measured = materialize_and_measure(rows, **aggregates)
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    try:
+        yield stored, measured
+    finally:
+        _remove(rows.sparkSession, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:

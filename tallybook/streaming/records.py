@@ -13,8 +13,8 @@ from tallybook.operators.archiving import core_columns
 from tallybook.operators.cleaning import record_fault
 from tallybook.operators.joins import broadcast_if_small
 from tallybook.schema import IMPRESSIONS_SCHEMA
-from tallybook.scratch import materialize, temporary_table
-from tallybook.sinks.store import Table, Transaction, day_label
+from tallybook.scratch import materialize, temporary_checkpoint, temporary_table
+from tallybook.sinks.store import UNDATED, Table, Transaction, day_label
 from tallybook.streaming.sink import write_to_store
 
 ARCHIVED_RECORDS = Table(
@@ -54,23 +54,31 @@ def drop_resent(
     Records must come in order of arrival. Every copy restarts the clock, which Spark's own streaming
     deduplication does not do, so the arrivals of the latest days are kept in a table.
 
-    Few records have a copy. Short marks of the contents find those that may, and only they are shuffled whole.
+    A batch is read and fingerprinted once, into a checkpoint that lasts until it is applied. Few records have a copy.
+    Short marks of the contents find those that may, and only they are shuffled whole.
     """
     limit = within // timedelta(microseconds=1)
     content = records.drop("record_id", "received_at").columns
     arrival = F.unix_micros("received_at")
+    look_back_day = utc_day(F.timestamp_micros(arrival - limit))
     digest, mark = F.unhex(fingerprint(*content)).alias("content"), F.xxhash64("content").alias("mark")
 
     def apply(batch: DataFrame, change: Transaction) -> None:
-        first_day = batch.agg(utc_day(F.timestamp_micros(F.min(arrival) - limit)).cast("string")).first()[0]
-        if first_day is None:
-            return
-        expired = {day for day in change.partitions(_LAST_SENDINGS) if day < first_day}
-        recent = change.read(_LAST_SENDINGS, change.partitions(_LAST_SENDINGS).keys() - expired).select("*", mark)
-        batch = batch.select("*", digest).select("*", mark)
-        with temporary_table(batch.groupBy("mark").count()) as marks:
+        first_day = F.min(look_back_day).cast("string")
+        with temporary_checkpoint(batch.select("*", digest), first_day=first_day) as (stored, measured):
+            if measured["first_day"] is not None:
+                keep_firsts(stored.select("*", mark), measured["first_day"], change)
+
+    def keep_firsts(batch: DataFrame, first_day: str, change: Transaction) -> None:
+        days = set(change.partitions(_LAST_SENDINGS))
+        expired = {day for day in days if day < first_day}
+        recent = change.read(_LAST_SENDINGS, days - expired).select("*", mark)
+        # Earlier batches matter only to the records that look back as far as a stored day.
+        early = batch.where(look_back_day.cast("string") <= max(days - {UNDATED}, default=None))
+        with temporary_table(early.select("mark").distinct()) as marks:
             seen_before = recent.join(marks, "mark", "left_semi").select("mark")
-            repeated = broadcast_if_small(marks.where(F.col("count") > 1).select("mark").union(seen_before).distinct())
+            counts = batch.select("mark").union(seen_before).groupBy("mark").count()
+            repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("mark"))
         single = batch.join(repeated, "mark", "left_anti").withColumn("last_received", F.col("received_at"))
         copies, recent = (rows.join(repeated, "mark", "left_semi") for rows in (batch, recent))
 

@@ -18,9 +18,9 @@ from tallybook.operators.rollup import roll_up
 from tallybook.plans.extract import strict_file_check
 from tallybook.reports.delivery import arrival_curve
 from tallybook.reports.searches import top_terms_daily
-from tallybook.scratch import new_folder, shared_folder
+from tallybook.scratch import materialize, new_folder, shared_folder, temporary_checkpoint
 from tallybook.sinks.store import Store, Table
-from tallybook.sources.folders import parsing_in_even_tasks
+from tallybook.sources.folders import Folder, parsing_in_even_tasks
 from tallybook.sources.landing import LandingFolder
 from tallybook.sources.tables import read_table, use_all_cores
 from tests.support import plan_of, rows, session_settings, write_log
@@ -106,6 +106,18 @@ def test_worker_code_runs_where_the_package_is_not_installed(spark, tmp_path):
     assert subprocess.check_output([sys.executable, "-c", program], input=shipped, cwd=tmp_path) == b"bun dau\n"
 
 
+def test_a_temporary_checkpoint_is_removed_after_a_failure_and_others_stay(spark):
+    other = materialize(spark.range(2))
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names())
+    with pytest.raises(InterruptedError), temporary_checkpoint(spark.range(3), last=F.max("id")) as (stored, measured):
+        assert (rows(stored), measured) == ([(0,), (1,), (2,)], {"last": 2})
+        assert set(checkpoints.names()) > before
+        raise InterruptedError
+    assert set(checkpoints.names()) == before
+    assert rows(other) == [(0,), (1,)]
+
+
 def _cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

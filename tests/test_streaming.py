@@ -106,6 +106,28 @@ def test_a_dropped_copy_restarts_the_clock(spark, tmp_path):
     assert rows(feed.store.read(records.FIRST_SENDINGS), "record_id") == [(1,), (3,), (7,), (8,)]
 
 
+def test_resent_records_with_missing_or_repeated_ids_and_missing_arrivals(spark, tmp_path):
+    feed, day = Feed(spark, tmp_path, records.drop_resent), 86_400
+    feed.deliver()
+    feed.deliver({"record_id": 1})
+    feed.deliver(
+        *[record(2, page_id="twice")] * 2,
+        record(2, page_id="same id"),
+        record(None, page_id="no id"),
+        record(3, received=1, page_id="no id"),
+        *({"record_id": number, "page_id": "no arrival"} for number in (4, 5)),
+        record(6),
+    )
+    feed.deliver(
+        record(7, received=day),
+        record(8, received=day, page_id=""),
+        record(9, received=day + 1, page_id="twice"),
+        record(10, received=9 * day, page_id="same id"),
+        {"record_id": 11, "page_id": "no arrival"},
+    )
+    assert rows(feed.store.read(records.FIRST_SENDINGS), "record_id") == list(zip([2, 2, 4, 6, 8, 9, 10, 11]))
+
+
 def test_every_record_is_archived_or_refused_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, records.archive_records)
     feed.deliver(record(1), record(2, region="128"))

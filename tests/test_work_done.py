@@ -14,7 +14,7 @@ from tallybook.sinks.store import Store
 from tallybook.sources.folders import parsing_in_even_tasks
 from tallybook.sources.landing import LandingFolder
 from tallybook.streaming.records import FIRST_SENDINGS, drop_resent
-from tests.support import MORNING, frame, plan_of, rows, session_settings, stages_run, write_log
+from tests.support import MORNING, frame, numbered, plan_of, rows, session_settings, stages_run, write_log
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -90,6 +90,16 @@ def test_records_without_a_copy_are_not_shuffled(spark, tmp_path):
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 200 * len(sent)
 
 
+def test_a_batch_is_read_once_when_resent_records_are_dropped(spark, tmp_path):
+    inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
+    records = frame(spark, "impressions", numbered({"parent_dish_id": n % 900} for n in range(1000)))
+    records.write.parquet(inbox)
+    with stages_run(spark) as stages:
+        drop_resent(spark.readStream.schema(records.schema).parquet(inbox), target).awaitTermination()
+    assert rows(Store(spark, target).read(FIRST_SENDINGS), "record_id") == list(zip(range(1, 901)))
+    assert sum(stage.inputRecords() for stage in stages) == 1000
+
+
 def test_short_baskets_are_shuffled_only_a_few_times(spark):
     rng = random.Random(4)
     members = [(basket, item) for basket in range(1000) for item in rng.sample(range(500), 8)]
