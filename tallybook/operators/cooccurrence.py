dish_co_impressions: shuffle each showing as one list of dishes

Symptom: The query shuffled 370 MB for a 36 MB table of impressions.
Evidence: Removing repeats and merging equal showings took 151 MB in five shuffles, because the first scattered each showing and its 16-byte name then travelled with nearly every dish.
Fix: The dishes of a showing are gathered into one list before the first shuffle, and equal lists are grouped directly; showings of more than 50,000 rows are still merged as rows, so no list grows with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 983 s, shuffle 4.80 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 5128 -> 4404 s, shuffle 33.54 -> 20.99 GB, spill 2.61 -> 2.31 GB, read 1.15 -> 1.15 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 604 -> 554 MB; with hot keys, at 1 GB of input CPU 957 -> 899 s, shuffle 4.17 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 352 -> 344 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.basics import wide_hash
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import broadcast_if_small, lookup
 from tallybook.operators.ranking import top_per_group
 from tallybook.scratch import materialize
 
@@ -29,12 +29,12 @@ _TALLIES_PER_PAIR = 4
 
 
 def top_partners(members: DataFrame, k: int, min_together: int) -> DataFrame:
-    """For distinct ``(basket, item)`` rows with bigint items, each item's ``k`` most frequent partners.
+    """For ``(basket, item)`` rows with bigint items, each item's ``k`` most frequent partners.
 
     Gives ``item``, ``partner_rank``, ``partner``, the baskets they are in ``together``, and ``jaccard``. Ties go
-    to the lower partner.
+    to the lower partner, and a repeated row counts once.
     """
-    members = materialize(_merge_equal_baskets(materialize(members)))
+    members = materialize(_weighted_members(materialize(members)))
     items = materialize(_describe_items(members, k, min_together))
     members = materialize(lookup(members, items, ["item"]))
 
@@ -57,6 +57,27 @@ def _digest_of_set(element: str) -> Column:
     return F.struct(*(F.bit_xor(half) for half in wide_hash(element))).alias("digest")
 
 
+def _weighted_members(members: DataFrame) -> DataFrame:
+    """The distinct items of one numbered ``basket`` of each content, whose ``weight`` is how many baskets have it.
+
+    A basket is shuffled as one list, so that its name travels only once. The few with too many rows for a list stay
+    rows, and get the negative numbers.
+    """
+    sizes = members.groupBy("basket").count()
+    huge = broadcast_if_small(sizes.where(F.col("count") > ITEMS_PER_SLICE).select("basket"))
+    from_rows = _merge_equal_baskets(materialize(lookup(members, huge, ["basket"], "left_semi").distinct()))
+    from_lists = (
+        lookup(members, huge, ["basket"], "left_anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("basket", F.monotonically_increasing_id())
+        .select("basket", F.explode("items").alias("item"), "weight")
+    )
+    return from_lists.unionByName(from_rows.withColumn("basket", -1 - F.col("basket")))
+
+
 def _merge_equal_baskets(members: DataFrame) -> DataFrame:
     """One ``basket`` of each content with its ``weight``, under a number that is cheaper to shuffle than its name."""
     contents = members.groupBy("basket").agg(_digest_of_set("item"))

@@ -53,7 +53,7 @@ def competitors(records: DataFrame, k: int = 5, min_showings: int = 2) -> DataFr
     shown = tracked_events(records.dropna(subset="parent_dish_id"), *place, "parent_dish_id")
     halves = wide_hash("track_id", period(60), *place, *map(F.isnull, place))
     showing = F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
-    members = shown.select(showing.alias("basket"), F.col("parent_dish_id").alias("item")).distinct()
+    members = shown.select(showing.alias("basket"), F.col("parent_dish_id").alias("item"))
     return top_partners(members, k, min_showings).toDF(
         "parent_dish_id", "partner_rank", "other_dish_id", "showings", "jaccard"
     )

@@ -11,12 +11,12 @@ from tallybook.operators import cooccurrence, graph
 from tallybook.operators.edits import one_edit_links
 from tallybook.operators.ranking import number_in_order
 from tallybook.operators.similarity import similar_sets
-from tallybook.reports.dishes import searched_dishes
+from tallybook.reports.dishes import competitors, searched_dishes
 from tallybook.reports.estimates import approx_similar_terms
 from tallybook.reports.searches import nearest_popular_term, search_refinements, term_importance
 from tallybook.reports.spelling import typo_groups, unaccented_term_map
 from tallybook.sources.tables import read_table
-from tests.support import data_folder, frame, rows, session_settings
+from tests.support import data_folder, frame, logged_time, rows, session_settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -203,6 +203,25 @@ def test_top_partners_among_hundreds_of_large_baskets(spark):
     _assert_top_partners(spark, baskets + baskets[:20] * 3 + [set(range(1500, 2700))] * 2)
 
 
+@pytest.mark.parametrize("limit", [1, 3, 100])
+def test_top_partners_with_repeated_rows_and_a_basket_without_a_name(spark, monkeypatch, limit):
+    monkeypatch.setattr(cooccurrence, "ITEMS_PER_SLICE", limit)
+    baskets = {None: [1, 2, 1, 2], "a": [2, 1], "b": [1, 2, 3], "c": [3, 4, 4], "d": [3, 3]}
+    members = [(basket, item) for basket, items in baskets.items() for item in items]
+    found = rows(cooccurrence.top_partners(frame(spark, "basket string, item bigint", members), 3, 2))
+    assert found == [(1, 1, 2, 3, 1.0), (2, 1, 1, 3, 1.0)]
+
+
+def test_competitors_among_repeated_and_incomplete_records(spark):
+    shown = {"fluentd_time": logged_time(0), "track_id": "t"}
+    lists = [shown, shown, shown | {"page_id": ""}, shown | {"block_id": ""}]
+    lists += [shown | unusable for unusable in ({"track_id": ""}, {"track_id": None}, {"fluentd_time": None})]
+    records = [place | {"parent_dish_id": dish} for place in lists for dish in (1, 2, None)]
+    records += [shown | {"search_term": "", "parent_dish_id": 1}, {}]
+    assert rows(competitors(frame(spark, "impressions", records))) == [(1, 1, 2, 3, 0.75), (2, 1, 1, 3, 0.75)]
+    assert rows(competitors(frame(spark, "impressions", []))) == []
+
+
 def test_numbering_runs_on_across_tasks(spark):
     keys = random.Random(9).sample(range(10_000), 500)
     with session_settings(spark, MANY_TASKS):

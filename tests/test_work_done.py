@@ -106,3 +106,11 @@ def test_short_baskets_are_shuffled_only_a_few_times(spark):
     with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
         assert rows(top_partners(frame(spark, "basket int, item bigint", members), 5, 2))
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 9 * len(members)
+
+
+def test_the_name_of_a_basket_is_not_shuffled_with_each_of_its_items(spark):
+    rng = random.Random(5)
+    members = [(name, item) for name in map(rng.randbytes, [2000] * 300) for item in rng.sample(range(100), 8)]
+    with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
+        assert rows(top_partners(frame(spark, "basket binary, item bigint", members), 5, 2))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 4 * 2000 * 300
