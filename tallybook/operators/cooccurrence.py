dish_co_impressions: send tiles only the counts that they prune by

Symptom: Copying the partner lists to the tiles that tally them was the largest shuffle, 135 of 253 MB.
Evidence: Each of its 1.77 million rows carried a second list with every partner's number of showings, though a tile uses such a number only if it is below one of the row's pruning bounds.
Fix: That list now holds only the numbers below the row's highest bound, which prunes the same partners and is mostly empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1045 -> 983 s, shuffle 4.80 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 5128 -> 4404 s, shuffle 33.54 -> 20.99 GB, spill 2.61 -> 2.31 GB, read 1.15 -> 1.15 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 604 -> 554 MB; with hot keys, at 1 GB of input CPU 957 -> 899 s, shuffle 4.17 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 352 -> 344 MB.

@@ -138,8 +138,8 @@ def _tiles(members: DataFrame, k: int, min_together: int) -> DataFrame:
     )
     joined = owners.join(lists.hint("merge"), "basket") if fits_a_task else lookup(owners, lists, ["basket"])
     common_enough = F.filter("partners", lambda partner: partner["baskets"] >= F.col("lowest"))
-    # A tile only compares these with its floors. Cut off at the highest, they are mostly equal and compress well.
-    reach = F.transform("partners.baskets", lambda baskets: F.least(baskets, "highest")).alias("reach")
+    # A tile only compares these with its floors, so it is sent just those below the highest: mostly none.
+    reach = F.filter("partners.baskets", lambda baskets: baskets < F.col("highest")).alias("reach")
     return joined.withColumn("partners", common_enough).select(
         "block", "slice", "weight", "owned", F.col("partners.item").alias("partners"), reach
     )
@@ -154,11 +154,13 @@ def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, dict[str, np.ndarray]]
 
 def _count_tile(tile: pa.Table, k: int, min_together: int) -> pa.Table:
     basket, owned = _entries(tile["owned"])
-    partner_basket = tile["partners"].combine_chunks().value_parent_indices().to_numpy()
-    partners, reach = (tile[name].combine_chunks().flatten().to_numpy() for name in ("partners", "reach"))
+    lists = [tile[name].combine_chunks() for name in ("partners", "reach")]
+    partner_basket, reach_basket = (column.value_parent_indices().to_numpy() for column in lists)
+    partners, reach = (column.flatten().to_numpy() for column in lists)
     # Lists rise by number of baskets, so the partners that reach an item's floor are the end of its basket's list.
     span = owned["floor"].max() + 1
-    starts = np.searchsorted(partner_basket * span + reach, basket * span + owned["floor"])
+    below_floor = np.searchsorted(reach_basket * span + reach, basket * span + owned["floor"])
+    starts = np.searchsorted(partner_basket, basket) + below_floor - np.searchsorted(reach_basket, basket)
     lengths = np.searchsorted(partner_basket, basket, "right") - starts
     listed = np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
     seen = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallybook.models.accents import AccentModel
 from tallybook.operators.archiving import adopted_rows
-from tallybook.operators.cooccurrence import top_partners
+from tallybook.operators.cooccurrence import _tiles, top_partners
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
 from tallybook.plans.purge import purge_tracks
@@ -114,3 +114,9 @@ def test_the_name_of_a_basket_is_not_shuffled_with_each_of_its_items(spark):
     with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
         assert rows(top_partners(frame(spark, "basket binary, item bigint", members), 5, 2))
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 4 * 2000 * 300
+
+
+def test_tiles_get_no_basket_counts_when_all_floors_are_equal(spark):
+    members = [(basket, item, 1, 3, True) for basket in range(3) for item in range(4)]
+    described = frame(spark, "basket bigint, item bigint, weight bigint, baskets bigint, eligible boolean", members)
+    assert rows(_tiles(described, 5, 2), "partners", "reach") == [([0, 1, 2, 3], [])] * 3
