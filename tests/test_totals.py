@@ -7,12 +7,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ArithmeticException
 
-from tallybook.plans.load import load_batches, load_totals, scheduled_catchup
+from tallybook.plans.load import catch_up, load_batches, load_totals, scheduled_catchup
 from tallybook.plans.maintain_totals import WEEKLY_TOTALS, age_out, totals_rekey_new_style, totals_restate_days
 from tallybook.schema import TOTALS_SCHEMA
 from tallybook.sinks import database
 from tallybook.sinks.totals import LEDGER, TOTALS, AlreadyLoadedError, ParquetTotals
-from tests.support import frame, midnight, rows, utc, write_tables
+from tests.support import as_line, frame, midnight, rows, utc, write_tables
 
 MEASURES = ("track_id", "max_position", "count_event")
 
@@ -133,6 +133,23 @@ def test_catching_up_records_the_run_of_each_file_and_is_then_done(spark, odd_fo
     assert scheduled_catchup(spark, odd_folder, str(tmp_path)).isEmpty()
 
 
+def test_catching_up_tells_null_empty_and_shifted_keys_apart(spark, tmp_path):
+    nulls = dict.fromkeys(["track_id", "page_id", "search_term", "block_id", "region", "platform"])
+    stored = [{}, {}, {"track_id": "a"}, {"track_id": "ab", "page_id": "c"}]
+    first = [{}, {}, {"track_id": "a"}, {"page_id": "a"}, {"track_id": ""}, {"track_id": "a", "page_id": "bc"}]
+    logs = {"first": first, "second": [{}, {"page_id": "a"}, {"region": 0}], "empty": []}
+    files = [(name, 1, midnight(day)) for day, name in enumerate(logs, 1)]
+    lines = [(name, number, as_line(nulls | key)) for name, keys in logs.items() for number, key in enumerate(keys)]
+    totals = ParquetTotals(spark, str(tmp_path))
+    totals.start_from(frame(spark, TOTALS_SCHEMA, stored), merge_keys=False)
+    assert rows(catch_up(frame(spark, "landing_files", files), frame(spark, "log_lines", lines), totals)) == [
+        (date(2025, 3, 1), 1, 6, 3, 2),
+        (date(2025, 3, 2), 1, 3, 1, 2),
+        (date(2025, 3, 3), 1, 0, 0, 0),
+    ]
+    assert totals.read().count() == 7
+
+
 def test_ageing_out_moves_exactly_the_old_rows(spark, tmp_path):
     newest = midnight(31) + timedelta(hours=7)
     limit = newest - timedelta(weeks=4)

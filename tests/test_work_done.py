@@ -1,6 +1,7 @@
 """How much a job reads, shuffles and gives to one task, by Spark's own counts."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -9,12 +10,13 @@ from tallybook.operators.archiving import adopted_rows
 from tallybook.operators.cooccurrence import _tiles, top_partners
 from tallybook.operators.similarity import similar_sets
 from tallybook.plans.ingest import run_increment
+from tallybook.plans.load import catch_up
 from tallybook.plans.purge import purge_tracks
 from tallybook.sinks.store import Store
 from tallybook.sources.folders import parsing_in_even_tasks
 from tallybook.sources.landing import LandingFolder
 from tallybook.streaming.records import FIRST_SENDINGS, drop_resent
-from tests.support import MORNING, frame, numbered, plan_of, rows, session_settings, stages_run, write_log
+from tests.support import MORNING, frame, lines_of, numbered, plan_of, rows, session_settings, stages_run, write_log
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -120,3 +122,18 @@ def test_tiles_get_no_basket_counts_when_all_floors_are_equal(spark):
     members = [(basket, item, 1, 3, True) for basket in range(3) for item in range(4)]
     described = frame(spark, "basket bigint, item bigint, weight bigint, baskets bigint, eligible boolean", members)
     assert rows(_tiles(described, 5, 2), "partners", "reach") == [([0, 1, 2, 3], [])] * 3
+
+
+def test_catching_up_neither_broadcasts_stored_keys_nor_shuffles_their_text(site):
+    spark, rng = site.spark, random.Random(6)
+    absent = {"track_id": "", "page_id": "", "block_id": "", "region": 0, "platform": ""}
+    stored = [absent | {"search_term": rng.randbytes(200).hex()} for _ in range(1000)]
+    site.totals.start_from(frame(spark, "stored_totals", stored[:501]))
+    site.totals.add(frame(spark, "stored_totals", stored[500:]), site.totals.ledger())
+    files = frame(spark, "landing_files", [("a.json.gz", 1, MORNING)])
+    lines = lines_of(spark, *stored[499:502], {})
+    with stages_run(spark) as stages:
+        runs = catch_up(files, lines, site.totals)
+        assert rows(runs, "keys_inserted", "keys_updated") == [(1, 3)]
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 50 * len(stored)
+    assert set(re.findall(r"(\w+Join) .*hash0", plan_of(runs))) == {"SortMergeJoin"}
